@@ -74,11 +74,15 @@ def extract_pages(
 
 
 def check_yields(
-    spark: SparkSession, input_dir: str, output_dir: str, admin_chat: str, threshold: int = MIN_YIELD
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    admin_chat: str,
+    min_yield: int = MIN_YIELD,
 ) -> DataFrame:
     """Warn about sources that gave too few events, and store the raw events of the others."""
     harvested = materialize(read_harvest(spark, input_dir))
-    yields = materialize(detect_low_yield(harvested, threshold))
+    yields = materialize(detect_low_yield(harvested, min_yield))
     run_together(
         spark,
         lambda: warn_of_low_yields(yields, output_dir, admin_chat),
