@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,13 +36,17 @@ _LISTED = (
 _ASKED = rf"(?<!\d)(\d\d?)(?:/(\d\d?)(?!\d)(?:/(\d{{4}})(?!\d))?|{_NAMED_MONTH})"
 
 # Each form is a pattern and the rewriting of its match into these fields.
-_FIELDS = "year month day hour minute second zone offset_hours offset_minutes".split()
+_FIELDS = "year month day hour minute second offset_hours offset_minutes".split()
 _EVENT_FORMS = (
-    (_ISO, "$1,$2,$3,$4,$5,$6,$7$8,$9,$10"),
-    (_FEED, "$3,$2,$1,$4,$5,$6,$7$8,$9,$10"),
-    (_LISTED, "$3$5,$2$4,$1,$6,$7,,,,"),
+    (_ISO, "$1,$2,$3,0$4,0$5,0$6,$7$8$9,$8$10"),
+    (_FEED, "$3,$2,$1,$4,$5,$6,$7$8$9,$8$10"),
+    (_LISTED, "$3$5,$2$4,$1,0$6,0$7,0,,"),
 )
-_REQUEST_FORMS = ((_ASKED, "$3$5,$2$4,$1,,,,,,"),)
+_REQUEST_FORMS = ((_ASKED, "$3$5,$2$4,$1,0,0,0,,"),)
+
+# The numbers that words in those fields stand for: months, and offsets from UTC.
+_NUMBER_WORDS = {name: n for names in (MONTHS, FEED_MONTHS) for n, name in enumerate(names, 1)}
+_NUMBER_WORDS |= {"z": 0, "gmt": 0}
 
 
 def event_time(text: ColumnOrName, written_at: ColumnOrName, time_zone: str = "UTC") -> Column:
@@ -52,56 +56,45 @@ def event_time(text: ColumnOrName, written_at: ColumnOrName, time_zone: str = "U
     ``10 de febrero [de 2024]`` with the first ``21:00`` after it. No time means midnight, and
     no offset means ``time_zone``.
     """
-    return _read(text, _EVENT_FORMS, lambda fields: _instant(fields, written_at, time_zone))
+    fields = _read_fields(text, _EVENT_FORMS)
+    return bind(fields, lambda numbers: _instant(numbers, written_at, time_zone))
 
 
 def requested_day(text: ColumnOrName, written_at: ColumnOrName) -> Column:
     """The leftmost ``12/2[/2024]`` or ``12 de febrero [de 2024]`` in a message, as a date."""
-    midnight = _read(text, _REQUEST_FORMS, lambda fields: _instant(fields, written_at, "UTC"))
-    return bind(midnight, utc_day)
+    fields = _read_fields(text, _REQUEST_FORMS)
+    return bind(fields, lambda numbers: utc_day(_instant(numbers, written_at, "UTC")))
 
 
-def _read(
-    text: ColumnOrName,
-    forms: tuple[tuple[str, str], ...],
-    convert: Callable[[dict[str, Column]], Column],
-) -> Column:
-    """Convert the fields of the first form that the text fits."""
+def _read_fields(text: ColumnOrName, forms: tuple[tuple[str, str], ...]) -> Column:
+    """The ``_FIELDS`` of the first form that the text fits, as numbers; null where not given."""
 
-    def fields_of(plain: Column) -> Column:
+    def split_fields(plain: Column) -> Column:
         rewritten = [
-            F.regexp_replace(F.regexp_substr(plain, F.lit(pattern)), pattern, layout)
+            F.when(plain.rlike(pattern), F.regexp_replace(plain, f"^.*?{pattern}.*", layout))
             for pattern, layout in forms
         ]
         return F.split(F.coalesce(*rewritten), ",")
 
-    fields = bind(F.lower(collapse_spaces(text)), fields_of)
-    return bind(fields, lambda found: convert({name: found[i] for i, name in enumerate(_FIELDS)}))
+    def number(field: Column) -> Column:
+        words = F.from_json(F.lit(json.dumps(_NUMBER_WORDS)), "map<string, int>")
+        is_word = field >= "a"
+        return F.when(is_word, F.try_element_at(words, field)).when(field != "", field.cast("int"))
 
+    return F.transform(bind(F.lower(collapse_spaces(text)), split_fields), number)
 
-def _instant(fields: dict[str, Column], written_at: ColumnOrName, time_zone: str) -> Column:
-    def number(name: str, default: Column | int = 0) -> Column:
-        return F.when(fields[name] != "", fields[name].try_cast("int")).otherwise(default)
 
-    name_position = F.array_position(F.lit(MONTHS + FEED_MONTHS), fields["month"])
-    month = F.when(name_position > 0, (name_position - 1) % 12 + 1).otherwise(number("month"))
-    earliest = F.date_sub(utc_day(written_at), LOOKBACK_DAYS)
-    has_passed = month * 100 + number("day") < F.month(earliest) * 100 + F.day(earliest)
-    year = number("year", F.year(earliest) + has_passed.cast("int"))
-
-    on_the_clock = F.try_make_timestamp(
-        year,
-        month.cast("int"),
-        *map(number, ["day", "hour", "minute", "second"]),
-        F.when(fields["zone"] == "", time_zone).otherwise("UTC"),
+def _instant(numbers: Column, written_at: ColumnOrName, time_zone: str) -> Column:
+    year, month, day, hour, minute, second, offset_hours, offset_minutes = (
+        numbers[position] for position in range(len(_FIELDS))
     )
-    sign = F.when(fields["zone"] == "-", -1).otherwise(1)
-    offset_minutes = sign * (number("offset_hours") * 60 + number("offset_minutes"))
-    possible = (
-        (year > 0)
-        & (number("second") < 60)
-        & (number("offset_hours") < 24)
-        & (number("offset_minutes") < 60)
-    )
-    offset = offset_minutes.cast("bigint") * micros(MINUTE)
-    return F.when(possible, F.timestamp_micros(F.unix_micros(on_the_clock) - offset))
+    earliest = F.date_sub(utc_day(written_at), LOOKBACK_DAYS)
+    has_passed = month * 100 + day < F.month(earliest) * 100 + F.day(earliest)
+    full_year = F.coalesce(year, F.year(earliest) + has_passed.cast("int"))
+    zone = F.when(offset_hours.isNull(), time_zone).otherwise("UTC")
+    on_the_clock = F.try_make_timestamp(full_year, month, day, hour, minute, second, zone)
+
+    ahead = F.coalesce(offset_hours * 60 + offset_minutes, F.lit(0)).cast("bigint") * micros(MINUTE)
+    impossible = (year == 0) | (second > 59)
+    impossible |= (F.abs(offset_hours) > 23) | (F.abs(offset_minutes) > 59)
+    return F.when(impossible, None).otherwise(F.timestamp_micros(F.unix_micros(on_the_clock) - ahead))

@@ -15,7 +15,7 @@ def indicator(condition: ColumnOrName) -> Column:
 
 def floor_div(dividend: Column, divisor: Column | int) -> Column:
     """The whole quotient, rounded down; null when the divisor is 0."""
-    divisor = F.nullif(F.lit(divisor).cast("bigint"), F.lit(0))
+    divisor = F.lit(divisor) if isinstance(divisor, int) else F.nullif(divisor, F.lit(0))
     return F.call_function("div", dividend - F.pmod(dividend, divisor), divisor)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from agendario.functions.columns import bind, or_empty
+from agendario.functions.columns import or_empty
 from agendario.operators.keyed import first_per_key, lookup, top_per_key
 
 # Keys with fewer rows than this session setting are not worth cutting.
@@ -29,6 +29,7 @@ MAX_SLICES = 8192
 SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 16
 
+_POSITION = "_position"
 _SLICE = "_slice"
 _EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
@@ -40,13 +41,21 @@ class Timeline:
     frame: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
+    is_cut: Column | None = None
     descending: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
         """Measure ``rows`` and cut their hot keys. Without keys, all rows are one sequence."""
-        number = _slice_number(rows, keys, order)
-        return cls(rows if number is None else rows.withColumn(_SLICE, number), keys, order)
+        key_hash = F.xxhash64(F.lit(0), *keys)
+        placed = rows.withColumn(_POSITION, F.struct(key_hash.alias("_key"), *order))
+        setting = rows.sparkSession.conf.get(MIN_SLICE_SETTING, str(MIN_SLICE_ROWS))
+        cuts = _cut_points(placed, min_slice_rows=int(setting) if keys else 1)
+        if not cuts:
+            return cls(rows, keys, order)
+        hot_keys, points = zip(*cuts)
+        is_cut = key_hash.isin(*set(hot_keys))
+        return cls(_with_slices(placed, is_cut, points), keys, order, is_cut)
 
     @property
     def rows(self) -> DataFrame:
@@ -56,7 +65,7 @@ class Timeline:
     @property
     def is_sliced(self) -> bool:
         """Whether any key was cut."""
-        return _SLICE in self.frame.columns
+        return self.is_cut is not None
 
     def reversed(self) -> Timeline:
         """The same rows from last to first, so that "previous" means "following"."""
@@ -121,54 +130,45 @@ class Timeline:
         return Window.partitionBy(*keys).orderBy(*self._sorted(self.order))
 
     def _cut_rows(self) -> DataFrame:
-        return self.frame.where(F.col(_SLICE).isNotNull())
+        return self.frame.where(self.is_cut)
 
     def _join_slices(self, frame: DataFrame, per_slice: DataFrame) -> DataFrame:
         return lookup(frame, F.broadcast(per_slice), [*self.keys, _SLICE])
 
 
-def _slice_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column | None:
-    """A number that rises along each hot key and is null for other keys; None if none is hot."""
-    settings = rows.sparkSession.conf
-    partitions = int(settings.get("spark.sql.shuffle.partitions"))
-    smallest = int(settings.get(MIN_SLICE_SETTING, str(MIN_SLICE_ROWS))) if keys else 1
-    total = rows.count()
+def _cut_points(placed: DataFrame, min_slice_rows: int) -> list[tuple[int, str]]:
+    """The key hash and the position, as JSON, of each row at which a new slice begins."""
+    partitions = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    total = placed.count()
     share = math.ceil(total / min(SLICES_PER_PARTITION * partitions, MAX_SLICES))
-    slice_rows = max(share, smallest, SAMPLES_PER_SLICE)
+    slice_rows = max(share, min_slice_rows, SAMPLES_PER_SLICE)
     if total <= 2 * slice_rows:
-        return None
-
-    key_hash = F.xxhash64(F.lit(0), *keys)
-    position = F.struct(key_hash.alias("_key"), *order)
-    positions = rows.select(position.alias("position"))
+        return []
     sample = (
-        positions.sample(fraction=SAMPLES_PER_SLICE / slice_rows, seed=0)
-        .orderBy("position")
+        placed.select(_POSITION)
+        .sample(fraction=SAMPLES_PER_SLICE / slice_rows, seed=0)
+        .orderBy(_POSITION)
         .limit(2 * SAMPLES_PER_SLICE * MAX_SLICES)
-        .select("position._key", F.to_json("position", _EXACT_JSON))
+        .select(F.col(_POSITION)["_key"], F.to_json(_POSITION, _EXACT_JSON))
         .collect()
     )
-    cuts = [
+    return [
         cut
         for _, of_key in groupby(sample, key=lambda row: row[0])
         for cut in list(of_key)[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE]
     ]
-    if not cuts:
-        return None
-
-    hot_keys, texts = zip(*cuts)
-    cut_type = ArrayType(positions.schema["position"].dataType)
-    points = F.sort_array(F.from_json(F.lit(f"[{','.join(texts)}]"), cut_type, _EXACT_JSON))
-    number = bind(position, lambda here: _count_up_to(points, len(cuts), here))
-    return F.when(key_hash.isin(*set(hot_keys)), number)
-
 
-def _count_up_to(points: Column, size: int, value: Column) -> Column:
-    """How many of the ``size`` sorted points are at most ``value``, by binary search."""
 
-    def advance(count: Column, step: Column) -> Column:
-        passed = F.try_element_at(points, count + step) <= value
-        return F.when(passed, count + step).otherwise(count)
+def _with_slices(placed: DataFrame, is_cut: Column, cuts: Sequence[str]) -> DataFrame:
+    """Number the rows of cut keys by how many cut points they have reached; others get null.
 
-    steps = [2**power for power in reversed(range(size.bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+    This is a binary search with one projection per step, which keeps it in generated code.
+    """
+    array_type = ArrayType(placed.schema[_POSITION].dataType)
+    points = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), array_type, _EXACT_JSON))
+    placed = placed.withColumn(_SLICE, F.when(is_cut, 0))
+    for power in reversed(range(len(cuts).bit_length())):
+        further = F.col(_SLICE) + 2**power
+        reached = F.try_element_at(points, further) <= F.col(_POSITION)
+        placed = placed.withColumn(_SLICE, F.when(reached, further).otherwise(F.col(_SLICE)))
+    return placed.drop(_POSITION)

@@ -42,3 +42,15 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
+
+
+def remove(spark: SparkSession, own_folder: str) -> None:
+    """Remove a folder that the caller named and made itself in this run."""
+    file_system, location = _resolve(spark, own_folder)
+    file_system.delete(location, True)
+
+
+def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    """Like ``remove``, but when the application ends."""
+    file_system, location = _resolve(spark, own_folder)
+    file_system.deleteOnExit(location)

@@ -1,8 +1,8 @@
 """Tables that are replaced as a whole, without readers ever seeing half a write.
 
 Each version is a new folder of Parquet tables. It counts only once its ``_COMMITTED`` marker
-exists, so a job that stops leaves the previous version in force. Nothing is overwritten or
-deleted; expiring old versions is left to whoever owns the storage.
+exists, so a job that stops leaves the previous version in force. Nothing is overwritten. A
+long-running writer removes its own old versions; those of earlier runs are never touched.
 """
 
 from __future__ import annotations
@@ -18,6 +18,9 @@ from pyspark.sql.types import StructType
 
 from agendario.sources import files
 
+# How many of its own versions a writer keeps, for readers that are still at work on them.
+KEPT_VERSIONS = 20
+
 _VERSION_FOLDER = re.compile(r"v(\d{10})-[0-9a-f]+")
 _CONTENTS = "_contents.json"
 _MARKER = "_COMMITTED"
@@ -62,6 +65,7 @@ class Snapshots:
 
     spark: SparkSession
     path: str
+    _own_drafts: list[Snapshot] = field(default_factory=list, init=False, compare=False)
 
     def latest(self) -> Snapshot | None:
         """The newest committed version, if there is one."""
@@ -77,7 +81,11 @@ class Snapshots:
         """An empty version that follows the newest committed one."""
         latest = self.latest()
         number = latest.number + 1 if latest else 1
-        return Snapshot(self.spark, f"{self.path}/v{number:010d}-{uuid.uuid4().hex[:12]}", number)
+        while self._own_drafts and self._own_drafts[0].number < number - KEPT_VERSIONS:
+            files.remove(self.spark, self._own_drafts.pop(0).path)
+        draft = Snapshot(self.spark, f"{self.path}/v{number:010d}-{uuid.uuid4().hex[:12]}", number)
+        self._own_drafts.append(draft)
+        return draft
 
     def current(self) -> Snapshot:
         """The newest committed version, which must exist."""

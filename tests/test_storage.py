@@ -10,8 +10,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from agendario.session import run_together, shared_folder
-from agendario.sources import exports
+from agendario.session import materialize, run_together, shared_folder, temporary_tables
+from agendario.sources import exports, files
 from agendario.sources.constraints import apply_defaults, check_constraints
 from agendario.sources.logs import DailyLog, append_error_log, append_query_log
 from agendario.sources.schemas import ERRORS_LOG, EVENTOS, QUERIES_LOG
@@ -153,3 +153,20 @@ def test_scratch_space_is_the_configured_folder_and_never_a_local_one_on_a_clust
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=cluster))
+
+
+def test_tables_of_a_block_are_removed_with_it_and_others_stay(spark):
+    outside = materialize(spark.range(3))
+    with temporary_tables(spark):
+        (inside,) = run_together(spark, lambda: materialize(spark.range(3)))
+    assert outside.count() == 3
+    assert not any(files.exists(spark, path) for path in inside.inputFiles())
+
+
+def test_a_writer_expires_only_its_own_old_versions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("agendario.sources.snapshots.KEPT_VERSIONS", 2)
+    Snapshots(spark, str(tmp_path)).draft().commit()
+    writer = Snapshots(spark, str(tmp_path))
+    for _ in range(6):
+        writer.draft().commit()
+    assert sorted(int(path.name[1:11]) for path in tmp_path.iterdir()) == [1, 5, 6, 7]
