@@ -42,7 +42,7 @@ def reply_format_audit(replies: DataFrame) -> DataFrame:
 def prompt_ab_comparison(
     replies: DataFrame, messages: DataFrame, wait: timedelta = REASK_WAIT
 ) -> DataFrame:
-    """Per prompt version, how often a reply was unusable or the chat wrote again within ``wait``."""
+    """Per prompt version, the unusable replies and those followed by a message in ``wait``."""
     versioned = replies.where(F.col("prompt_version").isNotNull()).select(
         "reply_id", "chat_id", "ts", "prompt_version", "tokens_out", is_usable().alias("usable")
     )

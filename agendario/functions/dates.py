@@ -97,4 +97,6 @@ def _instant(numbers: Column, written_at: ColumnOrName, time_zone: str) -> Colum
     ahead = F.coalesce(offset_hours * 60 + offset_minutes, F.lit(0)).cast("bigint") * micros(MINUTE)
     impossible = (year == 0) | (second > 59)
     impossible |= (F.abs(offset_hours) > 23) | (F.abs(offset_minutes) > 59)
-    return F.when(impossible, None).otherwise(F.timestamp_micros(F.unix_micros(on_the_clock) - ahead))
+    return F.when(impossible, None).otherwise(
+        F.timestamp_micros(F.unix_micros(on_the_clock) - ahead)
+    )

@@ -76,7 +76,9 @@ class PageExtractor:
         pages = labelled.groupBy("fetch_id").agg(
             F.sort_array(F.collect_list(F.when(F.col("predicted") != OTHER, field))).alias("fields")
         )
-        events = explode_events(pages.select("fetch_id", _assemble(F.col("fields")).alias("events")))
+        events = explode_events(
+            pages.select("fetch_id", _assemble(F.col("fields")).alias("events"))
+        )
         return (
             categorize_events(self.categories, events)
             .withColumns({"categoria": F.col("predicted"), "confidence": F.col("certainty")})
@@ -155,7 +157,9 @@ def _decoded(text: Column) -> Column:
 
 def _fragment_tokens() -> Column:
     text, kind = F.col("fragment.text"), F.col("fragment.kind")
-    markup = F.transform("fragment.around", lambda tag, i: F.format_string("%s:%d:%s", kind, i, tag))
+    markup = F.transform(
+        "fragment.around", lambda tag, i: F.format_string("%s:%d:%s", kind, i, tag)
+    )
     size = F.format_string("size:%d", F.floor(F.log2(F.length(text))))
     return F.array_union(F.array_append(markup, size), words(F.regexp_replace(text, r"\d", "0")))
 
@@ -170,9 +174,8 @@ def _labelled(answered: DataFrame) -> DataFrame:
     def with_label(fragment: Column) -> Column:
         matches = {name: F.array_contains(name, fragment["text"]) for name in PAGE_FIELDS}
         markup = F.concat_ws(" ", fragment["kind"], F.slice(fragment["around"], 1, 2))
-        return F.struct(
-            fragment.alias("fragment"), markup.alias("markup"), first_label(matches, OTHER).alias("label")
-        )
+        label = first_label(matches, OTHER)
+        return F.struct(fragment.alias("fragment"), markup.alias("markup"), label.alias("label"))
 
     def trusted(labelled: Column) -> Column:
         matched = F.array_distinct(F.filter(labelled, lambda one: one["label"] != OTHER)["markup"])

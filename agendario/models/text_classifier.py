@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,16 +65,26 @@ class TokenClassifier:
         return cls(regression.fit(_hashed(weighted, HASHED_FEATURES)), tuple(labels))
 
     def predict(self, rows: DataFrame, tokens: Column) -> DataFrame:
-        """Add the most likely label as ``predicted`` and its probability as ``confidence``."""
-        features = _hashed(rows.withColumn("_tokens", tokens), self.regression.numFeatures)
-        scored = self.regression.transform(features)
-        best = F.array_max("_chances")
-        position = F.array_position("_chances", best).cast("int")
-        return scored.withColumn("_chances", vector_to_array("_probabilities")).select(
-            *rows.columns,
-            F.element_at(F.lit(list(self.labels)), position).alias("predicted"),
-            F.round(best, 6).alias("confidence"),
-        )
+        """Add the most likely label as ``predicted`` and its probability as ``confidence``.
+
+        Rows are scored in Arrow batches by looking up their tokens' weights. The model's own
+        ``transform`` would go through all its weights for every row.
+        """
+        weights = self.regression.coefficientMatrix.toArray().T.copy()
+        intercepts, labels = self.regression.interceptVector.toArray(), self.labels
+
+        @F.arrow_udf("predicted string, confidence double")
+        def best_label(features: pa.Array) -> pa.Array:
+            margins = np.tile(intercepts, (len(features), 1))
+            row_numbers = pc.list_parent_indices(features).to_numpy()
+            np.add.at(margins, row_numbers, weights[features.flatten().to_numpy()])
+            odds = np.exp(margins - margins.max(axis=1, keepdims=True))
+            best = [pa.array(labels).take(odds.argmax(axis=1)), (1 / odds.sum(axis=1)).round(6)]
+            return pa.StructArray.from_arrays(best, ["predicted", "confidence"])
+
+        hashed = _hashed(rows.withColumn("_tokens", tokens), len(weights))
+        best = best_label(F.unwrap_udt("_features")["indices"])
+        return hashed.select(*rows.columns, best.alias("_best")).select(*rows.columns, "_best.*")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model as the newest version under ``path``."""

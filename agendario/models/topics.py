@@ -64,7 +64,13 @@ def ambiguous_request_topics(log: DataFrame) -> DataFrame:
     pairs = assigned.select("topic", F.explode(word_pairs(F.col("words"))).alias("phrase"))
     commonest = [F.desc("count"), "phrase"]
     phrases = (
-        top_per_key(pairs.groupBy("topic", "phrase").count(), ["topic"], commonest, PHRASES_PER_TOPIC, "rank")
+        top_per_key(
+            pairs.groupBy("topic", "phrase").count(),
+            ["topic"],
+            commonest,
+            PHRASES_PER_TOPIC,
+            "rank",
+        )
         .groupBy("topic")
         .agg(F.sort_array(F.collect_list(F.struct("rank", "phrase")))["phrase"].alias("phrases"))
     )

@@ -32,7 +32,9 @@ def predict_returns(
     """
     requests = timed_requests_of(log)
     backtest = _habits(requests.where(F.col("ts") < instant(cutoff)), cutoff - horizon, horizon)
-    examples = materialize(backtest.select("features", F.col("returned").cast("int").alias("label")))
+    examples = materialize(
+        backtest.select("features", F.col("returned").cast("int").alias("label"))
+    )
     chats, returned = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
 
     current = _habits(requests, cutoff, horizon)

@@ -15,7 +15,14 @@ from agendario.operators.timeline import Timeline
 from agendario.sources.schemas import EVENTOS
 
 # What a new sighting of a stored event overwrites, even with null, and what it leaves alone.
-UPDATED_COLUMNS = ("titulo", "fecha_original", "fecha_iso", "ubicacion", "descripcion", "scraped_at")
+UPDATED_COLUMNS = (
+    "titulo",
+    "fecha_original",
+    "fecha_iso",
+    "ubicacion",
+    "descripcion",
+    "scraped_at",
+)
 KEPT_COLUMNS = ("id", "categoria", "fuente", "fuente_tipo")
 
 # The columns and the size of one search by the assistant, and the events in one reply.
@@ -145,7 +152,7 @@ def search_events(
 def paginate_results(
     events: DataFrame, keys: Sequence[str] = ("categoria",), page_size: int = PAGE_SIZE
 ) -> DataFrame:
-    """Deal each key's events, earliest first, into pages: adds ``page``, ``slot``, ``remaining``."""
+    """Deal each key's events into pages by date: adds ``page``, ``slot`` and ``remaining``."""
     numbered = (
         Timeline.of(events, keys, ["fecha_iso", "link"])
         .with_running_sums(_from_start=F.lit(1))

@@ -51,7 +51,9 @@ def duplicate_event_clusters(listings: DataFrame) -> DataFrame:
     )
 
 
-def similar_event_pairs(catalog: DataFrame, threshold: Fraction = MIN_TITLE_SIMILARITY) -> DataFrame:
+def similar_event_pairs(
+    catalog: DataFrame, threshold: Fraction = MIN_TITLE_SIMILARITY
+) -> DataFrame:
     """All pairs of events that different sources list for one UTC day under similar titles.
 
     Similarity is the Jaccard index of the titles' words, and the result is exact. Events with

@@ -71,7 +71,9 @@ def carry_forward_intent(
     """
     remembered = Timeline.of(turns, keys, order).with_previous("_turns", INTENT_COLUMNS, n_turns)
     filled = {
-        dimension: F.coalesce(intent, F.try_element_at(F.array_compact(f"_turns.{intent}"), F.lit(-1)))
+        dimension: F.coalesce(
+            intent, F.try_element_at(F.array_compact(f"_turns.{intent}"), F.lit(-1))
+        )
         for dimension, intent in zip(DIMENSIONS, INTENT_COLUMNS)
     }
     return (

@@ -29,7 +29,7 @@ def is_usable(min_length: int = MIN_REPLY_LENGTH, markers: Sequence[str] = ()) -
 def validate_responses(
     replies: DataFrame, min_length: int = MIN_REPLY_LENGTH, markers: Sequence[str] = ()
 ) -> DataFrame:
-    """Add ``valid``, the ``sent_text``, and for invalid replies the error's ``tipo``, ``detalle``."""
+    """Add ``valid``, the ``sent_text``, and an invalid reply's error ``tipo`` and ``detalle``."""
     valid = F.col("valid")
     return replies.withColumn("valid", is_usable(min_length, markers)).withColumns(
         {
@@ -75,9 +75,8 @@ def check_grounding(replies: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def summarize_results(replies: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per reply, how many distinct catalog events it cites and which source has most of them."""
-    cited = replies.select(
-        "reply_id", "message_id", F.explode_outer(F.array_distinct(citations("output"))).alias("link")
-    )
+    links = F.explode_outer(F.array_distinct(citations("output")))
+    cited = replies.select("reply_id", "message_id", links.alias("link"))
     most_first = F.struct(-F.col("events"), "fuente")
     return (
         lookup(cited, catalog.select("link", "fuente"), ["link"])

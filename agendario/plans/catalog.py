@@ -61,7 +61,9 @@ def refresh_catalog(
     """
     harvested = materialize(read_harvest(spark, input_dir))
     yields = materialize(detect_low_yield(harvested, min_yield))
-    events = materialize(prepare_events(passed_events(harvested, yields), instant(as_of), time_zone))
+    events = materialize(
+        prepare_events(passed_events(harvested, yields), instant(as_of), time_zone)
+    )
 
     store = CatalogStore(spark, input_dir, output_dir)
     previous, catalog = store.versions.latest(), store.read()
@@ -123,7 +125,9 @@ def upsert_staged_events(
     return draft.read(EVENTOS.name)
 
 
-def purge_catalog(spark: SparkSession, input_dir: str, output_dir: str, as_of: datetime) -> DataFrame:
+def purge_catalog(
+    spark: SparkSession, input_dir: str, output_dir: str, as_of: datetime
+) -> DataFrame:
     """Delete the events before ``as_of``; return one row on what went and what is left."""
     store = CatalogStore(spark, input_dir, output_dir)
     catalog = store.read()
@@ -176,7 +180,10 @@ def _report_load(
     )
     text = F.format_string(
         "*Carga del catálogo: %s*\n%d eventos nuevos, %d actualizados y %d eliminados.",
-        *["estado", "inserted", "updated", "purged"],
+        "estado",
+        "inserted",
+        "updated",
+        "purged",
     )
     run_together(
         spark,

@@ -13,9 +13,9 @@ from agendario.analytics.sketches import active_users, daily_user_sketches
 from agendario.operators.catalog import eventos_futuros
 from agendario.session import run_together
 from agendario.sources.catalog_store import CatalogStore
+from agendario.sources.logs import read_whole_log
 from agendario.sources.schemas import ERRORS_LOG, EVENTOS, QUERIES_LOG
 from agendario.sources.snapshots import Snapshot, Snapshots
-from agendario.sources.tables import read_table, read_tables
 
 MANIFEST = "manifest"
 USER_SKETCHES = "user_sketches"
@@ -48,7 +48,8 @@ def publish_dashboard(
 ) -> DataFrame:
     """Publish the catalog and its views as one new version, and return the manifest."""
     catalog = CatalogStore(spark, input_dir, output_dir).read()
-    log, errors = read_tables(spark, input_dir, QUERIES_LOG, ERRORS_LOG)
+    log = read_whole_log(spark, input_dir, output_dir, QUERIES_LOG)
+    errors = read_whole_log(spark, input_dir, output_dir, ERRORS_LOG)
     datasets = {EVENTOS.name: catalog, **register_views(catalog, log, errors, as_of, time_zone)}
 
     draft = Snapshots(spark, f"{output_dir}/dashboard").draft()
@@ -62,7 +63,7 @@ def publish_dashboard(
 
 def publish_active_users(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Store one user sketch per day, and return the active users estimated from those alone."""
-    sketches = daily_user_sketches(read_table(spark, input_dir, QUERIES_LOG))
+    sketches = daily_user_sketches(read_whole_log(spark, input_dir, output_dir, QUERIES_LOG))
     store = Snapshots(spark, f"{output_dir}/{USER_SKETCHES}")
     return active_users(store.publish(USER_SKETCHES, sketches))
 

@@ -95,8 +95,13 @@ def report_runs(spark: SparkSession, input_dir: str, output_dir: str, admin_chat
     """Queue one report per scrape run for the admin, and return the figures."""
     report = materialize(etl_run_report(materialize(read_harvest(spark, input_dir))))
     text = F.format_string(
-        "*Corrida %d: %s*\n%d eventos para cargar, de %d encontrados.\n%d de %d descargas fallaron.",
-        *["run_id", "estado", "eventos", "found", "failed_fetches", "n_fetches"],
+        "*Corrida %d: %s*\n%d de %d eventos se pueden cargar.\n%d de %d descargas fallaron.",
+        "run_id",
+        "estado",
+        "eventos",
+        "found",
+        "failed_fetches",
+        "n_fetches",
     )
     queue_messages(
         report,

@@ -40,7 +40,7 @@ def classify_intent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flag_ambiguous(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each logged interaction's intents call for a clarifying question, and what was logged."""
+    """Whether each interaction's intents call for a clarifying question, and the logged flag."""
     log = read_table(spark, data_dir, QUERIES_LOG).withColumn("as_logged", F.col("intent_ambiguo"))
     return intents.flag_ambiguous(log).select("id", "intent_ambiguo", "as_logged")
 

@@ -63,7 +63,8 @@ def _with_memory(turns: str, order: str) -> str:
         f" AS {name}"
         for name in ("categoria", "fecha", "zona")
     )
-    return f"(SELECT *, {filled} FROM {turns} WINDOW chat AS (PARTITION BY chat_id ORDER BY {order}))"
+    window = f"PARTITION BY chat_id ORDER BY {order}"
+    return f"(SELECT *, {filled} FROM {turns} WINDOW chat AS ({window}))"
 
 
 def _with_range(requests: str, intent: str, text: str, ts: str) -> str:

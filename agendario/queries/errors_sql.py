@@ -81,7 +81,10 @@ SELECT delivery_id::VARCHAR AS message_key, ts, 'admin' AS chat_id, texto AS tex
 FROM alerts
 """
 
-ALERT_LOG_ROWS = f"{WITH_ALERTS} SELECT ts, level, workflow, nodo, tipo, mensaje, detalle FROM alerts"
+ALERT_LOG_ROWS = f"""
+{WITH_ALERTS}
+SELECT ts, level, workflow, nodo, tipo, mensaje, detalle FROM alerts
+"""
 
 HOURLY_ACTIVITY = f"""(
     SELECT {truncated("hour", "ts")} AS hour_start, level, chat_id

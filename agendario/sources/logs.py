@@ -14,6 +14,7 @@ from agendario.operators.keyed import first_per_key, without_keys
 from agendario.session import materialize
 from agendario.sources import files
 from agendario.sources.schemas import ERRORS_LOG, QUERIES_LOG, Table
+from agendario.sources.tables import read_table
 
 # Rows that agree in these columns record one interaction, whatever their ids.
 INTERACTION_KEY = ("chat_id", "ts", "mensaje_raw")
@@ -95,6 +96,15 @@ class DailyLog:
         return self.table.shared and not self.origin
 
 
+def read_whole_log(spark: SparkSession, input_dir: str, output_dir: str, table: Table) -> DataFrame:
+    """A log's past rows from the input folder, and those that jobs have appended since."""
+    past = read_table(spark, input_dir, table)
+    appended = table.conform(DailyLog(spark, output_dir, table).read())
+    if appended.isEmpty():
+        return past
+    return past.unionByName(materialize(without_keys(appended, past, table.key)))
+
+
 def append_query_log(interactions: DataFrame, output_dir: str) -> DataFrame:
     """Log each interaction once, also if it was inserted twice under different ids.
 

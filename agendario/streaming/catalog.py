@@ -17,7 +17,11 @@ from agendario.streaming.runner import CATCH_UP, Cadence, run_stream
 
 
 def follow_scraped_events(
-    spark: SparkSession, input_dir: str, output_dir: str, state_dir: str, cadence: Cadence = CATCH_UP
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    state_dir: str,
+    cadence: Cadence = CATCH_UP,
 ) -> DataFrame:
     """Merge each batch of scraped events into a new catalog version; return the catalog.
 

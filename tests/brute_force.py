@@ -118,7 +118,9 @@ def cleaned_and_dated(events: list[dict]) -> list[dict]:
         event | {name: (trimmed(event[name]) or "")[: LIMITS.get(name)] or None for name in texts}
         for event in events
     ]
-    complete = [row for row in cleaned if all(map(row.get, ["titulo", "categoria", "link", "fuente"]))]
+    complete = [
+        row for row in cleaned if all(map(row.get, ["titulo", "categoria", "link", "fuente"]))
+    ]
     if not complete:
         return []
     with duckdb.connect() as connection:
@@ -153,7 +155,9 @@ def quota_decisions(rows: Iterable[tuple], limit: int, window: timedelta) -> lis
         counted = admitted[key] = [earlier for earlier in admitted[key] if ts - earlier < window]
         fits = len(counted) < limit
         retry_at = None if fits else counted[0] + window
-        decisions.append({"id": row_id, "used": len(counted), "admitted": fits, "retry_at": retry_at})
+        decisions.append(
+            {"id": row_id, "used": len(counted), "admitted": fits, "retry_at": retry_at}
+        )
         if fits:
             counted.append(ts)
     return decisions

@@ -85,7 +85,8 @@ def test_a_purged_link_comes_back_as_new_but_a_rescheduled_one_stays(spark):
         ("purged", "cultura", "inserted"),
         ("rescheduled", "shows", "updated"),
     ]
-    assert by_key(states.dropna(subset="purged_in"), "link", "purged_in") == {"purged": 2, "gone": 2}
+    purged = states.dropna(subset="purged_in")
+    assert by_key(purged, "link", "purged_in") == {"purged": 2, "gone": 2}
 
 
 def test_a_return_to_earlier_values_is_a_new_version(spark):
@@ -102,15 +103,21 @@ def test_a_return_to_earlier_values_is_a_new_version(spark):
 def test_clusters_follow_renames_but_not_wordless_titles(spark):
     listings = [("c", "Peña 1"), (" b", "¡PENA  1!"), ("b", "Otro"), ("a", "otro"), ("", "otro")]
     listings += [("x", "..."), ("y", "!"), ("z", None)]
-    clusters = duplicates.duplicate_event_clusters(frame(spark, "link string, titulo string", listings))
-    assert sorted(tuples(clusters)) == [(link, "a", 3) for link in "abc"] + [(x, x, 1) for x in "xyz"]
+    clusters = duplicates.duplicate_event_clusters(
+        frame(spark, "link string, titulo string", listings)
+    )
+    assert sorted(tuples(clusters)) == [(link, "a", 3) for link in "abc"] + [
+        (x, x, 1) for x in "xyz"
+    ]
 
 
 @pytest.mark.parametrize("threshold", [Fraction(7, 10), Fraction(11, 20), Fraction(1)])
 def test_similar_pairs_are_exact_for_short_and_long_titles(spark, threshold):
     draw = random.Random(6)
     shapes = [(12, size) for size in range(12)] * 20 + [(90, size) for size in range(50, 90)] * 2
-    titles = {f"{n:03}": set(draw.sample(range(pool), size)) for n, (pool, size) in enumerate(shapes)}
+    titles = {
+        f"{n:03}": set(draw.sample(range(pool), size)) for n, (pool, size) in enumerate(shapes)
+    }
     rows = [
         event(link, titulo=" ".join(map(str, words)), fuente=link[-1], fecha_iso=START)
         for link, words in titles.items()
@@ -120,7 +127,9 @@ def test_similar_pairs_are_exact_for_short_and_long_titles(spark, threshold):
         for (a, x), (b, y) in combinations(titles.items(), 2)
         if a[-1] != b[-1] and x and len(x & y) >= threshold * len(x | y)
     ]
-    assert_same_rows(duplicates.similar_event_pairs(frame(spark, EVENTOS, rows), threshold), expected)
+    assert_same_rows(
+        duplicates.similar_event_pairs(frame(spark, EVENTOS, rows), threshold), expected
+    )
 
 
 def test_an_extractor_failure_stays_with_its_page(spark):

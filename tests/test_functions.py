@@ -99,7 +99,9 @@ def test_words_ignore_case_and_accents_of_either_form(check):
         "...": [],
     }
     check(text.words, cases)
-    check(lambda value: text.word_pairs(text.words(value)), {"a b c": ["a b", "b c"], "a": [], "": []})
+    check(
+        lambda value: text.word_pairs(text.words(value)), {"a b c": ["a b", "b c"], "a": [], "": []}
+    )
 
 
 def test_redaction(check):
@@ -141,8 +143,11 @@ def test_exact_halves_round_away_from_zero(spark):
 
 
 def test_calendar_functions_use_utc_also_before_the_epoch(spark):
-    rows = frame(spark, "ts timestamp", zip([utc(2024, 2, 4, 23, 59, 59, 999_999), utc(1969, 12, 31, 1)]))
-    assert tuples(rows.select(times.utc_day("ts"), times.utc_week("ts"), times.iso_millis("ts"))) == [
+    rows = frame(
+        spark, "ts timestamp", zip([utc(2024, 2, 4, 23, 59, 59, 999_999), utc(1969, 12, 31, 1)])
+    )
+    results = rows.select(times.utc_day("ts"), times.utc_week("ts"), times.iso_millis("ts"))
+    assert tuples(results) == [
         (date(2024, 2, 4), date(2024, 1, 29), "2024-02-04T23:59:59.999Z"),
         (date(1969, 12, 31), date(1969, 12, 29), "1969-12-31T01:00:00.000Z"),
     ]

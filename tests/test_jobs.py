@@ -17,7 +17,17 @@ from agendario.sources.logs import DailyLog
 from agendario.sources.outbox import OUTBOX
 from agendario.sources.snapshots import Snapshot, Snapshots
 from tests.samples import RULES, USABLE_OUTPUT, crash, event, fetch, reply, sighting
-from tests.support import START, add_file, assert_same_rows, at, by_key, frame, records, run_sql, tuples
+from tests.support import (
+    START,
+    add_file,
+    assert_same_rows,
+    at,
+    by_key,
+    frame,
+    records,
+    run_sql,
+    tuples,
+)
 
 
 @pytest.fixture
@@ -58,7 +68,10 @@ def scrape(give):
         ],
     )
     answers = [(1, "no sé"), (1, json.dumps(listed)), (2, json.dumps([event("z")] * 4))]
-    give(schemas.EXTRACTOR_OUTPUTS, [(n, page, START, text) for n, (page, text) in enumerate(answers)])
+    give(
+        schemas.EXTRACTOR_OUTPUTS,
+        [(n, page, START, text) for n, (page, text) in enumerate(answers)],
+    )
 
 
 @pytest.mark.parametrize("stop", ["before the commit", "before the report"])
@@ -75,11 +88,21 @@ def test_a_refresh_that_stops_is_completed_by_a_rerun(folders, scrape, written,
 
     loaded = refresh().drop("action")
     assert_same_rows(refresh(), loaded)
-    assert by_key(loaded, "link", "categoria") == {"a": "shows", "b": "cultura", "c": "cultura", "kept": "shows"}
+    assert by_key(loaded, "link", "categoria") == {
+        "a": "shows",
+        "b": "cultura",
+        "c": "cultura",
+        "kept": "shows",
+    }
     counts = tuples(written("catalog_loads"), "estado", "inserted", "updated", "purged")
     assert counts == [("Completado", 2, 1, 1)]
-    assert tuples(written("quarantine/fetches"), "fetch_id", "reason", "raw") == [(3, "malformed_feed", "<rss>")]
-    assert by_key(written("quarantine/fetched_events"), "link", "reason") == {"d": "past", "e": "missing_titulo"}
+    assert tuples(written("quarantine/fetches"), "fetch_id", "reason", "raw") == [
+        (3, "malformed_feed", "<rss>")
+    ]
+    assert by_key(written("quarantine/fetched_events"), "link", "reason") == {
+        "d": "past",
+        "e": "missing_titulo",
+    }
     assert tuples(written("errors_log"), "level") == [("WARN",)] * 3
     assert sorted(tuples(written("outbox"), "origin")) == [("catalog_load",)] + [("yield",)] * 3
 
@@ -120,7 +143,10 @@ def test_dead_letters_leave_the_table_once_recovered(spark, folders, give, writt
     assert by_key(letters, "reason", "response") == {"malformed_json": "[{", "empty_response": None}
 
     later = [(1, "x"), (1, "[{}, {}]"), (1, "[{}]"), (2, "x")]
-    give(schemas.EXTRACTOR_OUTPUTS, [(n, page, at(days=1), text) for n, (page, text) in enumerate(later, 4)])
+    give(
+        schemas.EXTRACTOR_OUTPUTS,
+        [(n, page, at(days=1), text) for n, (page, text) in enumerate(later, 4)],
+    )
     with stopped_at(Snapshot, "commit"):
         dead_letters.replay_failures(*folders)
     for _ in range(2):
@@ -132,9 +158,17 @@ def test_dead_letters_leave_the_table_once_recovered(spark, folders, give, writt
     assert written("recovered_events").count() == 2
 
 
-def test_a_backfill_resumes_without_loading_a_run_twice(folders, give, written, stopped_at, tmp_path):
+def test_a_backfill_resumes_without_loading_a_run_twice(
+    folders, give, written, stopped_at, tmp_path
+):
     give(schemas.EVENTOS, [event("a", fecha_iso=at(hours=12)), event("b")])
-    runs = [(1, "b", None), (1, "c", "2024-02-01"), (2, "c", "2024-01-01"), (3, "a", None), (4, None, None)]
+    runs = [
+        (1, "b", None),
+        (1, "c", "2024-02-01"),
+        (2, "c", "2024-01-01"),
+        (3, "a", None),
+        (4, None, None),
+    ]
     give(
         schemas.SCRAPED_EVENTS,
         [
@@ -155,7 +189,10 @@ def test_a_backfill_resumes_without_loading_a_run_twice(folders, give, written,
         (3, 1, 0, 1),
         (4, 0, 0, 0),
     ]
-    assert by_key(written("quarantine/run_events"), "run_id", "reason") == {2: "past", 4: "missing_link"}
+    assert by_key(written("quarantine/run_events"), "run_id", "reason") == {
+        2: "past",
+        4: "missing_link",
+    }
     catalog.purge_catalog(*folders, START)
     assert store.loaded_runs().count() == 4
 
@@ -177,10 +214,24 @@ def test_the_single_catalog_steps_can_be_repeated(folders, give, written):
 
 @pytest.fixture
 def dialogue(give):
-    sent = {0: "/start", 60: "en Güemes", 120: "música", 121: "hoy", 180: "teatro", 240: "pop-up", 300: " "}
-    give(schemas.CHAT_MESSAGES, [(second, "chat", at(seconds=second), sent[second]) for second in sent])
+    sent = {
+        0: "/start",
+        60: "en Güemes",
+        120: "música",
+        121: "hoy",
+        180: "teatro",
+        240: "pop-up",
+        300: " ",
+    }
+    give(
+        schemas.CHAT_MESSAGES,
+        [(second, "chat", at(seconds=second), sent[second]) for second in sent],
+    )
     give(schemas.INTENT_RULES, RULES)
-    give(schemas.EVENTOS, [event("a", fecha_iso=START, ubicacion="Güemes"), event("b", fecha_iso=START)])
+    give(
+        schemas.EVENTOS,
+        [event("a", fecha_iso=START, ubicacion="Güemes"), event("b", fecha_iso=START)],
+    )
 
 
 def test_catalog_answers_are_logged_and_sent_once(folders, dialogue, written, stopped_at):
@@ -229,25 +280,36 @@ def test_model_answers_fall_back_and_log_errors(folders, dialogue, give, written
 
 def test_suggestions_are_queued_once_per_weekend(folders, give, written):
     give(schemas.USER_PREFERENCES, [(1, "chat", START, ["shows"], None)])
-    give(schemas.EVENTOS, [event("this", fecha_iso=at(days=3)), event("next", fecha_iso=at(days=10))])
+    give(
+        schemas.EVENTOS, [event("this", fecha_iso=at(days=3)), event("next", fecha_iso=at(days=10))]
+    )
     for day in (0, 2, 7):
         chat.send_recommendations(*folders, at(days=day))
     texts = [text for (text,) in tuples(written("outbox").orderBy("ts"), "text")]
-    assert [text.splitlines()[1:] for text in texts] == [["1. [Recital](this)"], ["1. [Recital](next)"]]
+    assert [text.splitlines()[1:] for text in texts] == [
+        ["1. [Recital](this)"],
+        ["1. [Recital](next)"],
+    ]
 
 
 def test_alerts_reach_the_log_even_if_the_outbox_fails(folders, give, written, stopped_at):
-    give(schemas.ERROR_PAYLOADS, [crash(n, at(minutes=40 * n), message="token=abc") for n in range(3)])
+    give(
+        schemas.ERROR_PAYLOADS,
+        [crash(n, at(minutes=40 * n), message="token=abc") for n in range(3)],
+    )
     with stopped_at(DailyLog, "append_all", when=writes_outbox):
         errors.alert_on_crashes(*folders, "admin")
     assert written("errors_log").count() == 2
 
     errors.alert_on_crashes(*folders, "admin")
     assert tuples(written("errors_log"), "mensaje") == [("token=***",)] * 2
-    assert [("token=***" in text, to) for text, to in tuples(written("outbox"), "text", "chat_id")] == [(True, "admin")] * 2
+    sent = tuples(written("outbox"), "text", "chat_id")
+    assert [("token=***" in text, chat_id) for text, chat_id in sent] == [(True, "admin")] * 2
 
 
-def test_the_error_log_takes_each_row_once_and_refuses_bad_ones(spark, folders, scrape, give, written):
+def test_the_error_log_takes_each_row_once_and_refuses_bad_ones(
+    spark, folders, scrape, give, written
+):
     give(schemas.ERRORS_LOG, [{"id": "taken", "level": "INFO"}])
     give(schemas.ERROR_PAYLOADS, [crash(1, START)])
     give(schemas.AGENT_REPLIES, [reply(1, 1, START, output=""), reply(2, 1, START)])
@@ -269,7 +331,10 @@ def test_a_publication_is_whole_and_holds_nothing_private(spark, tiny_dir, tmp_p
     assert len(manifest) == 12
     for entry in manifest:
         stored = spark.read.parquet(entry["location"])
-        assert (stored.count(), sorted(stored.columns)) == (entry["row_count"], entry["column_names"])
+        assert (stored.count(), sorted(stored.columns)) == (
+            entry["row_count"],
+            entry["column_names"],
+        )
         assert not {"chat_id", "mensaje_raw", "mensaje", "detalle"} & set(stored.columns)
     assert_same_rows(spark.sql("SELECT * FROM kpi_resumen"), run_sql(kpis_sql.HEADLINE, tiny_dir))
 
@@ -278,6 +343,14 @@ def test_a_publication_is_whole_and_holds_nothing_private(spark, tiny_dir, tmp_p
     assert_same_rows(Snapshots(spark, f"{tmp_path}/dashboard").read(dashboard.MANIFEST), manifest)
 
 
+def test_the_dashboard_counts_what_the_chat_job_logged(spark, folders, dialogue, give):
+    give(schemas.QUERIES_LOG, [{"id": "past", "chat_id": "other", "es_comando": False}])
+    give(schemas.ERRORS_LOG, [])
+    chat.answer_requests(*folders)
+    dashboard.publish_dashboard(*folders, START)
+    assert tuples(spark.table("kpi_resumen")) == [(5, 2, None, 20.0, 1)]
+
+
 def test_the_command_line_runs_a_job(spark, folders, give, tmp_path, monkeypatch):
     give(schemas.EVENTOS, [event("a", fecha_iso=at(hours=2)), event("b", fecha_iso=at(hours=3))])
     monkeypatch.setattr(cli, "build_session", lambda name: spark)

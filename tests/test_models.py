@@ -13,7 +13,13 @@ from agendario.models import categories, error_causes, forecast, topics, users
 from agendario.models.page_extractor import PageExtractor
 from agendario.plans import training
 from agendario.queries import TRAINING_CUTOFF, models
-from agendario.sources.schemas import CATEGORIES, ERRORS_LOG, EXTRACTOR_OUTPUTS, FETCHES, QUERIES_LOG
+from agendario.sources.schemas import (
+    CATEGORIES,
+    ERRORS_LOG,
+    EXTRACTOR_OUTPUTS,
+    FETCHES,
+    QUERIES_LOG,
+)
 from agendario.sources.tables import read_table, read_tables
 from tests import brute_force
 from tests.samples import fetch
@@ -29,8 +35,12 @@ def categorized(large_dir):
     return [row for row in requests if row["intent_categoria"] in CATEGORIES]
 
 
-def test_request_categories_are_learned_and_the_stored_model_scores_messages(spark, data_dir, tmp_path):
-    held_out = records(training.train_request_model(spark, data_dir, str(tmp_path), TRAINING_CUTOFF))
+def test_request_categories_are_learned_and_the_stored_model_scores_messages(
+    spark, data_dir, tmp_path
+):
+    held_out = records(
+        training.train_request_model(spark, data_dir, str(tmp_path), TRAINING_CUTOFF)
+    )
     assert mean(row["predicted"] == row["actual"] for row in held_out) >= 0.9
     assert all(0 <= row["confidence"] <= 1 for row in held_out)
     scored = training.categorize_messages(spark, data_dir, str(tmp_path))
@@ -47,12 +57,15 @@ def test_event_categories_are_learned_and_the_stored_model_agrees(spark, data_di
 def test_a_classifier_without_examples_still_answers(spark):
     model = categories.train_request_classifier(QUERIES_LOG.empty(spark))
     texts = frame(spark, "text string", zip(["", None, "🙂", "zzz"]))
-    assert categories.categorize_requests(model, texts, "text").dropna(subset="predicted").count() == 4
+    scored = categories.categorize_requests(model, texts, "text")
+    assert scored.dropna(subset="predicted").count() == 4
 
 
 def test_returning_users_get_higher_probabilities(spark, data_dir):
     chats = tuples(models.user_return_model(spark, data_dir), "returned", "return_probability")
-    back, gone = ([chance for returned, chance in chats if returned == side] for side in (True, False))
+    back, gone = (
+        [chance for returned, chance in chats if returned == side] for side in (True, False)
+    )
     assert mean((a > b) + (a == b) / 2 for a in back for b in gone) >= 0.85
 
 
@@ -60,7 +73,9 @@ def test_the_top_interest_beats_the_most_popular_category(spark, large_dir, cate
     ranked = models.user_interest_model(spark, large_dir)
     favourite = by_key(ranked.where("interest_rank = 1"), "chat_id", "categoria")
     earlier = [row["intent_categoria"] for row in categorized if row["ts"] < TRAINING_CUTOFF]
-    assert tuples(ranked.agg(F.count("*"), F.sum("past_requests"))) == [(5 * len(favourite), len(earlier))]
+    assert tuples(ranked.agg(F.count("*"), F.sum("past_requests"))) == [
+        (5 * len(favourite), len(earlier))
+    ]
 
     later = [row for row in categorized[len(earlier) :] if row["chat_id"] in favourite]
     next_request = {row["chat_id"]: row["intent_categoria"] for row in reversed(later)}
@@ -71,7 +86,9 @@ def test_the_top_interest_beats_the_most_popular_category(spark, large_dir, cate
 
 def test_the_forecast_beats_a_flat_one(spark, large_dir, categorized):
     start = TRAINING_CUTOFF.date()
-    counts = Counter(((row["ts"].date() - start).days, row["intent_categoria"]) for row in categorized)
+    counts = Counter(
+        ((row["ts"].date() - start).days, row["intent_categoria"]) for row in categorized
+    )
     flat = {name: mean(counts[day, name] for day in range(-28, 0)) for name in CATEGORIES}
     days = records(models.demand_forecast(spark, large_dir))
     assert len(days) == 70
@@ -101,7 +118,10 @@ def test_the_page_extractor_reads_pages_of_later_runs(spark, data_dir, tmp_path)
     is_earlier = F.col("fetched_at") < instant(TRAINING_CUTOFF)
     PageExtractor.train(fetches.where(is_earlier), outputs).save(spark, str(tmp_path))
     model = PageExtractor.load(spark, str(tmp_path))
-    found = {(row["fetch_id"], row["link"]): row for row in records(model.extract(fetches.where(~is_earlier)))}
+    found = {
+        (row["fetch_id"], row["link"]): row
+        for row in records(model.extract(fetches.where(~is_earlier)))
+    }
 
     pages = [row for row in stored_rows(data_dir, FETCHES) if row["fuente_tipo"] != "rss"]
     bodies = {row["fetch_id"]: (row["body"] or "").replace("&amp;", "&") for row in pages}
@@ -111,7 +131,9 @@ def test_the_page_extractor_reads_pages_of_later_runs(spark, data_dir, tmp_path)
         if on_page and answer["fetched_at"] >= TRAINING_CUTOFF:
             ours = found.get((answer["fetch_id"], answer["link"]), {})
             values = {name: brute_force.trimmed(answer[name]) for name in brute_force.FIELDS}
-            agreements += [(name, ours.get(name) == value) for name, value in values.items() if value]
+            agreements += [
+                (name, ours.get(name) == value) for name, value in values.items() if value
+            ]
     for field in brute_force.FIELDS:
         least = 0.7 if field == "categoria" else 0.9
         assert mean(agrees for name, agrees in agreements if name == field) >= least, field
@@ -124,12 +146,18 @@ def test_topics_ignore_filler_that_served_requests_have_too(spark):
     # The requests are made up for the test.
     wishes = {"teatro": "cultura", "un recital": "shows", "Karaoke": None, "juegos de mesa": None}
     rows = [
-        {"mensaje_raw": pattern % wish, "intent_categoria": category, "intent_ambiguo": not category}
+        {
+            "mensaje_raw": pattern % wish,
+            "intent_categoria": category,
+            "intent_ambiguo": not category,
+        }
         for wish, category in wishes.items()
         for pattern in ("busco %s", "%s cerca de Güemes", "hay %s?", "busco %s, gracias")
     ]
     rows += [{"mensaje_raw": text, "intent_ambiguo": True} for text in ("gracias", None)]
-    numbered = [row | {"id": str(n), "chat_id": "c", "es_comando": False} for n, row in enumerate(rows)]
+    numbered = [
+        row | {"id": str(n), "chat_id": "c", "es_comando": False} for n, row in enumerate(rows)
+    ]
     found = topics.ambiguous_request_topics(frame(spark, QUERIES_LOG, numbered))
     assert by_key(found, "topic", "requests") == {"karaoke": 4, "juegos": 4, topics.NO_TOPIC: 2}
 

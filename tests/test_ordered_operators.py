@@ -60,7 +60,8 @@ def test_timeline_cuts_hot_keys_even_at_a_single_instant(spark, scaled_out):
 
 
 def test_timeline_leaves_small_keys_whole(spark):
-    assert not Timeline.of(frame(spark, EVENTS, skewed_events(300)), ["key"], ["ts", "id"]).is_sliced
+    rows = frame(spark, EVENTS, skewed_events(300))
+    assert not Timeline.of(rows, ["key"], ["ts", "id"]).is_sliced
 
 
 @pytest.mark.parametrize(
@@ -91,7 +92,8 @@ def test_quota_refuses_senseless_limits():
 def test_sessions_continue_over_a_gap_of_exactly_the_limit(spark):
     minutes = [0, 30, 30, 59, 89.001, 200]
     rows = frame(spark, EVENTS, [(None, at(minutes=minute), 0) for minute in minutes])
-    assert sorted(tuples(sessions(rows, ["key"], 30 * MINUTE), "started_at", "ended_at", "size")) == [
+    found = sessions(rows, ["key"], 30 * MINUTE)
+    assert sorted(tuples(found, "started_at", "ended_at", "size")) == [
         (at(minutes=0), at(minutes=59), 4),
         (at(minutes=89.001), at(minutes=89.001), 1),
         (at(minutes=200), at(minutes=200), 1),

@@ -1,4 +1,4 @@
-"""Feeds, extractor answers and crash payloads. All texts are made up, and many broken on purpose."""
+"""Feeds, extractor answers and crash payloads. All are made up, many broken on purpose."""
 
 from __future__ import annotations
 
@@ -15,7 +15,22 @@ from agendario.sources.webhook import read_messages
 from tests import brute_force
 from tests.support import assert_same_rows, at, by_key, frame, tuples
 
-ODD_VALUES = [None, False, True, 0, 0.0, 7, 2.5, "", " ", "0", "false", 'a "b"\n🙂', [], {"z": 1, "a": [2]}]
+ODD_VALUES = [
+    None,
+    False,
+    True,
+    0,
+    0.0,
+    7,
+    2.5,
+    "",
+    " ",
+    "0",
+    "false",
+    'a "b"\n🙂',
+    [],
+    {"z": 1, "a": [2]},
+]
 
 
 def damaged(texts: list[str], copies: int) -> list[str]:
@@ -25,7 +40,9 @@ def damaged(texts: list[str], copies: int) -> list[str]:
     results = set(texts)
     for text in draw.choices(texts, k=copies):
         start = draw.choice([0, len(text), draw.randrange(len(text) + 1)])
-        results.add(text[:start] + draw.choice(pieces) + text[start + draw.choice([0, 1, 9, 999]) :])
+        results.add(
+            text[:start] + draw.choice(pieces) + text[start + draw.choice([0, 1, 9, 999]) :]
+        )
     return sorted(results)
 
 
@@ -33,7 +50,8 @@ def test_feeds(spark):
     items = (
         "<item><m:title>no</m:title><title> a &amp;amp; &#233; </title><title>second</title></item>"
         "<item/><item><description><![CDATA[<b>&amp;</b>]]> x<i>y</i>\r\nz<!-- c --></description>"
-        "<link>\xa0</link><pubDate>hoy</pubDate></item><group><item><title>no</title></item></group>"
+        "<link>\xa0</link><pubDate>hoy</pubDate></item>"
+        "<group><item><title>no</title></item></group>"
     )
     feed = f'<rss xmlns:m="urn:m"><channel><title>site</title>{items}</channel></rss>'
     declared = '<?xml version="1.0" encoding="ISO-8859-1"?>' + feed.replace("hoy", "mañana")
@@ -102,7 +120,12 @@ def test_crash_payloads(spark):
 
 def test_webhook_deliveries(spark):
     message = '{"message": {"message_id": 1, "chat": {"id": -42}, "text": "hola"}}'
-    others = [message[:-1], '{"poll": {}}', '{"message": {"message_id": 2, "text": "sin chat"}}', None]
+    others = [
+        message[:-1],
+        '{"poll": {}}',
+        '{"message": {"message_id": 2, "text": "sin chat"}}',
+        None,
+    ]
     deliveries = [(at(seconds=n), text) for n, text in enumerate([message, message, *others])]
     messages = read_messages(frame(spark, "received_at timestamp, payload string", deliveries))
     assert tuples(messages) == [(1, "-42", at(), "hola")]

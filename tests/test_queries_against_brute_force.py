@@ -6,7 +6,16 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from agendario.queries import AS_OF, catalog, chat, chat_sql, errors, errors_sql, ingest, replies_sql
+from agendario.queries import (
+    AS_OF,
+    catalog,
+    chat,
+    chat_sql,
+    errors,
+    errors_sql,
+    ingest,
+    replies_sql,
+)
 from agendario.sources.schemas import (
     AGENT_REPLIES,
     ERRORS_LOG,
@@ -108,7 +117,9 @@ def test_dead_letters(spark, data_dir, outputs):
         for attempt in attempts:
             events = brute_force.response_events(attempt["response"])
             if events is not None:
-                row.update(status="recovered", recovered_by=attempt["output_id"], n_events=len(events))
+                row.update(
+                    status="recovered", recovered_by=attempt["output_id"], n_events=len(events)
+                )
                 break
             row["failures"] += 1
         if row["failures"]:
@@ -122,12 +133,18 @@ def test_extraction_grounding(spark, data_dir, fetches, raw_events):
     for event in (event for event in raw_events if event["fuente_tipo"] != "rss"):
         link, body = brute_force.trimmed(event["link"]), bodies[event["fetch_id"]]
         found = link and (link in body or link.replace("&", "&amp;") in body)
-        counts[source_of(event)]["grounded" if found else "invented" if link else "without_link"] += 1
+        verdict = "grounded" if found else "invented" if link else "without_link"
+        counts[source_of(event)][verdict] += 1
     expected = []
     for (run_id, fuente), count in counts.items():
         linked = count["grounded"] + count["invented"]
         rate = count["invented"] / linked if linked else None
-        row = {"run_id": run_id, "fuente": fuente, "extracted": count.total(), "invented_rate": rate}
+        row = {
+            "run_id": run_id,
+            "fuente": fuente,
+            "extracted": count.total(),
+            "invented_rate": rate,
+        }
         expected.append(row | dict(count))
     assert_same_rows(ingest.extraction_grounding_audit(spark, data_dir), expected)
 
@@ -147,7 +164,9 @@ def test_catalog_backfill(spark, data_dir):
     for run_id in sorted({row["run_id"] for row in staged}):
         run = [row for row in staged if row["run_id"] == run_id]
         clock = max(row["fetched_at"] for row in run)
-        expected = brute_force.load(expected, brute_force.cleaned_and_dated(run), clock, ["item_id"])
+        expected = brute_force.load(
+            expected, brute_force.cleaned_and_dated(run), clock, ["item_id"]
+        )
     for row in expected:
         del row["action"]
     assert_same_rows(catalog.catalog_backfill_job(spark, data_dir), expected)
@@ -199,7 +218,11 @@ def test_rendered_replies(spark, data_dir):
         texts = [_reply(heading, listed, count) for count in range(min(len(listed), 8) + 1)]
         shown = max(count for count, text in enumerate(texts) if len(text) <= 4000)
         assert heading and row["reply"] == texts[shown]
-        assert (row["found"], row["shown"], row["remaining"]) == (len(listed), shown, len(listed) - shown)
+        assert (row["found"], row["shown"], row["remaining"]) == (
+            len(listed),
+            shown,
+            len(listed) - shown,
+        )
 
 
 def _reply(heading: str, entries: list[str], shown: int) -> str:

@@ -32,8 +32,15 @@ def test_null_and_negative_counts_are_only_in_the_total(spark):
 
 
 def test_the_mean_rounds_away_from_zero_and_percentiles_to_even(spark):
-    latencies = {None: [0, 10], at(days=1): [100, 101], START: [-101, -100], at(days=-1): [2**31 - 1] * 2}
-    log = log_of(spark, *[{"ts": ts, "latencia_ms": ms} for ts in latencies for ms in latencies[ts]])
+    latencies = {
+        None: [0, 10],
+        at(days=1): [100, 101],
+        START: [-101, -100],
+        at(days=-1): [2**31 - 1] * 2,
+    }
+    log = log_of(
+        spark, *[{"ts": ts, "latencia_ms": ms} for ts in latencies for ms in latencies[ts]]
+    )
     assert tuples(usage.kpi_latencia(log)) == [
         (None, 5, 5, 10),
         (date(2024, 2, 1), 101, 100, 101),
@@ -43,20 +50,26 @@ def test_the_mean_rounds_away_from_zero_and_percentiles_to_even(spark):
 
 
 def test_days_can_follow_a_local_time_zone(spark):
-    daily = usage.kpi_queries_por_dia(log_of(spark, {}, {"ts": at(hours=3)}), "America/Argentina/Cordoba")
+    daily = usage.kpi_queries_por_dia(
+        log_of(spark, {}, {"ts": at(hours=3)}), "America/Argentina/Cordoba"
+    )
     assert tuples(daily) == [(date(2024, 1, 31), 1, 1), (date(2024, 1, 30), 1, 1)]
 
 
 def test_a_source_without_counts_sorts_first(spark):
     counts = {"few": 1, "none": None, "many": 9}
-    log = log_of(spark, *[{"fuente_resuelta": name, "eventos_devueltos": n} for name, n in counts.items()])
+    log = log_of(
+        spark, *[{"fuente_resuelta": name, "eventos_devueltos": n} for name, n in counts.items()]
+    )
     assert tuples(usage.kpi_fuentes(log), "fuente") == [("none",), ("many",), ("few",)]
 
 
 def test_a_missing_category_merges_with_its_label_but_a_missing_type_does_not(spark):
     log = log_of(spark, {}, {"intent_categoria": "sin_categoria"}, {"intent_categoria": ""})
     assert tuples(usage.kpi_top_categorias(log)) == [("sin_categoria", 2, 66.7), ("", 1, 33.3)]
-    errors = frame(spark, ERRORS_LOG, [{"level": "INFO", "tipo": t} for t in (None, None, "desconocido")])
+    errors = frame(
+        spark, ERRORS_LOG, [{"level": "INFO", "tipo": t} for t in (None, None, "desconocido")]
+    )
     by_type = reliability.kpi_errores_por_tipo(errors)
     assert tuples(by_type, "tipo", "total") == [("desconocido", 2), ("desconocido", 1)]
 
@@ -64,12 +77,15 @@ def test_a_missing_category_merges_with_its_label_but_a_missing_type_does_not(sp
 def test_the_last_24_hours_include_their_start_and_have_no_end(spark):
     times = [at(hours=-24, microseconds=-1), at(hours=-24), at(hours=5), None]
     errors = frame(spark, ERRORS_LOG, [{"level": "INFO", "ts": ts} for ts in times])
-    assert tuples(reliability.kpi_errores_24h(errors, log_of(spark, {}), START)) == [(2, 0, 0, 1, 200.0)]
+    recent = reliability.kpi_errores_24h(errors, log_of(spark, {}), START)
+    assert tuples(recent) == [(2, 0, 0, 1, 200.0)]
 
 
 def test_a_digest_covers_requests_up_to_its_own_instant(spark):
     command = {"es_comando": True, "comando": "/metrics"}
-    log = log_of(spark, command | {"ts": at(days=-1)}, command, {"latencia_ms": 1234}, {"ts": at(days=1)})
+    log = log_of(
+        spark, command | {"ts": at(days=-1)}, command, {"latencia_ms": 1234}, {"ts": at(days=1)}
+    )
     before, during = records(usage.metrics_digest(log).orderBy("ts"))
     assert list(before.values())[2:-1] == [0, 0, None, None, None]
     assert list(during.values())[2:-1] == [1, 1, 1234, 0.0, 0]
@@ -94,7 +110,10 @@ def test_active_user_estimates_are_within_five_percent(spark, large_dir):
     exact = run_sql(f"{audience_sql.EXACT_ACTIVE_USERS} ORDER BY dia", large_dir)
     estimated = records(audience_queries.active_users_approx(spark, large_dir).orderBy("dia"))
     for truth, estimate in zip(exact, estimated, strict=True):
-        assert (truth["dia"], truth["total_queries"]) == (estimate["dia"], estimate["total_queries"])
+        assert (truth["dia"], truth["total_queries"]) == (
+            estimate["dia"],
+            estimate["total_queries"],
+        )
         for span in ("users_1d", "users_7d", "users_30d"):
             assert abs(estimate[span] - truth[span]) <= max(2, 0.05 * truth[span])
 

@@ -38,7 +38,11 @@ def test_retried_and_redelivered_interactions_are_logged_once(spark, tmp_path):
     second = [*first, interaction("0", None, None), interaction("late", at(days=-9))]
     append_query_log(frame(spark, QUERIES_LOG, first), str(tmp_path))
     log = append_query_log(frame(spark, QUERIES_LOG, second), str(tmp_path))
-    assert by_key(log, "id", "dia") == {"a": date(2024, 1, 31), "c": None, "late": date(2024, 1, 22)}
+    assert by_key(log, "id", "dia") == {
+        "a": date(2024, 1, 31),
+        "c": None,
+        "late": date(2024, 1, 22),
+    }
     assert (tmp_path / "queries_log" / "dia=2024-01-22").is_dir()
 
 
@@ -47,7 +51,9 @@ def test_an_append_that_was_killed_halfway_can_be_repeated(spark, tmp_path):
     log = DailyLog(spark, str(tmp_path), QUERIES_LOG)
     log.append(frame(spark, QUERIES_LOG, rows[:1]))
     # What a killed job leaves: one day in place, and the other among its finished task files.
-    DailyLog(spark, str(tmp_path / "other"), QUERIES_LOG).append(frame(spark, QUERIES_LOG, rows[1:]))
+    DailyLog(spark, str(tmp_path / "other"), QUERIES_LOG).append(
+        frame(spark, QUERIES_LOG, rows[1:])
+    )
     task_folder = tmp_path / "queries_log" / "_temporary" / "0" / "task_1_0001_m_000000"
     shutil.copytree(tmp_path / "other" / "queries_log", task_folder)
 
@@ -96,14 +102,19 @@ def test_dumps_read_back_unchanged(spark, tmp_path, file_format):
 @pytest.mark.parametrize(
     ("file_format", "lines"),
     [
-        ("csv", [",".join(ERRORS_LOG.columns), "a,,INFO,,,,,", "b,ayer,INFO,,,,,", "c,,,,,,,", "d"]),
+        (
+            "csv",
+            [",".join(ERRORS_LOG.columns), "a,,INFO,,,,,", "b,ayer,INFO,,,,,", "c,,,,,,,", "d"],
+        ),
         ("json", ['{"id":"a","level":"INFO"}', '{"id":"b","ts":"ayer"}', '{"id":"c"}', '{"id']),
     ],
 )
 def test_records_that_do_not_fit_are_quarantined(spark, tmp_path, file_format, lines):
     # The last three records are broken on purpose.
     (tmp_path / "dump").write_text("\n".join(lines))
-    rows = exports.import_export(spark, ERRORS_LOG, str(tmp_path / "dump"), file_format, str(tmp_path))
+    rows = exports.import_export(
+        spark, ERRORS_LOG, str(tmp_path / "dump"), file_format, str(tmp_path)
+    )
     rejects = Snapshots(spark, f"{tmp_path}/quarantine/errors_log_{file_format}").read("rejects")
     assert tuples(rows, "id") == [("a",)]
     assert sorted(tuples(rejects, "reason")) == [("malformed",), ("malformed",), ("null_level",)]
@@ -112,7 +123,11 @@ def test_records_that_do_not_fit_are_quarantined(spark, tmp_path, file_format, l
 def test_defaults_fill_absent_columns_but_not_nulls(spark):
     rows = frame(spark, "n int, eventos_devueltos int", [(1, None), (2, None)])
     log, events, errors = (
-        apply_defaults(rows, table, START, identity="n") for table in (QUERIES_LOG, EVENTOS, ERRORS_LOG)
+        apply_defaults(rows, table, START, identity="n") for table in (
+            QUERIES_LOG,
+            EVENTOS,
+            ERRORS_LOG,
+        )
     )
     columns = ["ts", "es_comando", "resultado_count", "eventos_devueltos", "latencia_ms"]
     assert set(tuples(log, *columns)) == {(START, False, 0, None, None)}
@@ -122,7 +137,13 @@ def test_defaults_fill_absent_columns_but_not_nulls(spark):
 
 
 def test_log_constraints(spark):
-    inserts = [(1, "a", "INFO"), (2, "a", "error"), (3, None, None), (4, "old", "WARN"), (5, None, "WARN")]
+    inserts = [
+        (1, "a", "INFO"),
+        (2, "a", "error"),
+        (3, None, None),
+        (4, "old", "WARN"),
+        (5, None, "WARN"),
+    ]
     checked = check_constraints(
         frame(spark, "n int, id string, level string", inserts),
         ERRORS_LOG,
@@ -144,7 +165,11 @@ def test_log_constraints(spark):
 def test_all_actions_finish_before_a_failure_is_raised(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):
-        run_together(spark, lambda: 1 / 0, lambda: finished.append(spark.range(4).agg(F.sum("id")).first()[0]))
+        run_together(
+            spark, lambda: 1 / 0, lambda: finished.append(
+                spark.range(4).agg(F.sum("id")).first()[0]
+            )
+        )
     assert finished == [6]
 
 

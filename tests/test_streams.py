@@ -25,14 +25,31 @@ from agendario.sources.snapshots import Snapshot
 from agendario.streaming import alerts, catalog, chat, kpis
 from agendario.streaming.runner import Cadence
 from tests.samples import RULES, crash, event, reply
-from tests.support import START, add_file, assert_same_rows, at, by_key, run_sql, stored_rows, tuples
+from tests.support import (
+    START,
+    add_file,
+    assert_same_rows,
+    at,
+    by_key,
+    run_sql,
+    stored_rows,
+    tuples,
+)
 
 NO_WAIT = timedelta(0)
 ORDERED = {"lateness": NO_WAIT, "close": True}
 
 STREAMS = {
-    "requests": (partial(chat.serve_requests, **ORDERED), [CHAT_MESSAGES], streams_sql.SERVED_REQUESTS),
-    "rate": (partial(chat.limit_message_rate, **ORDERED), [CHAT_MESSAGES], streams_sql.RATE_DECISIONS),
+    "requests": (
+        partial(chat.serve_requests, **ORDERED),
+        [CHAT_MESSAGES],
+        streams_sql.SERVED_REQUESTS,
+    ),
+    "rate": (
+        partial(chat.limit_message_rate, **ORDERED),
+        [CHAT_MESSAGES],
+        streams_sql.RATE_DECISIONS,
+    ),
     "timeouts": (
         partial(chat.report_reply_timeouts, **ORDERED),
         [CHAT_MESSAGES, AGENT_REPLIES],
@@ -50,7 +67,11 @@ STREAMS = {
     ),
     "catalog": (catalog.follow_scraped_events, [SCRAPED_EVENTS], streams_sql.STREAMED_CATALOG),
     "usage": (kpis.follow_usage, [QUERIES_LOG], streams_sql.DAILY_USAGE),
-    "error rate": (kpis.follow_error_rate, [ERRORS_LOG, QUERIES_LOG], streams_sql.HOURLY_ERROR_RATE),
+    "error rate": (
+        kpis.follow_error_rate,
+        [ERRORS_LOG, QUERIES_LOG],
+        streams_sql.HOURLY_ERROR_RATE,
+    ),
 }
 
 
@@ -69,11 +90,15 @@ def give(tmp_path):
 @pytest.fixture
 def outbox(spark, tmp_path):
     """The keys of the queued messages."""
-    return lambda: sorted(row.message_key for row in spark.read.parquet(f"{tmp_path}/out/outbox").collect())
+    return lambda: sorted(
+        row.message_key for row in spark.read.parquet(f"{tmp_path}/out/outbox").collect()
+    )
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_disordered_files_and_a_stop_do_not_change_the_result(data_dir, folders, give, stopped_at, name):
+def test_disordered_files_and_a_stop_do_not_change_the_result(
+    data_dir, folders, give, stopped_at, name
+):
     job, feeds, sql = STREAMS[name]
     draw = random.Random(8)
     for table in (EVENTOS, INTENT_RULES):
@@ -95,13 +120,18 @@ def test_disordered_files_and_a_stop_do_not_change_the_result(data_dir, folders,
 
 def test_a_burst_and_the_memory_span_restarts(folders, give, outbox):
     give(INTENT_RULES, RULES)
-    give(EVENTOS, [event("play", categoria="cultura", fecha_iso=START), event("gig", fecha_iso=START)])
+    give(
+        EVENTOS,
+        [event("play", categoria="cultura", fecha_iso=START), event("gig", fecha_iso=START)],
+    )
     serve = partial(chat.serve_requests, *folders, NO_WAIT)
     first = (1, "chat", START, "quiero")
     give(CHAT_MESSAGES, [first, (9, "other", at(seconds=5), " ")])
     assert serve().count() == 0
 
-    give(CHAT_MESSAGES, [(2, "chat", at(seconds=5), "teatro"), (3, "chat", at(minutes=1), "y hoy?")])
+    give(
+        CHAT_MESSAGES, [(2, "chat", at(seconds=5), "teatro"), (3, "chat", at(minutes=1), "y hoy?")]
+    )
     assert by_key(serve(), "text", "links") == {"quiero teatro": ["play"]}
 
     give(CHAT_MESSAGES, [first, (4, "late", at(days=-2), "música")])
@@ -112,7 +142,12 @@ def test_a_burst_and_the_memory_span_restarts(folders, give, outbox):
 
 def test_a_cooldown_spans_restarts_and_waits_for_late_rows(folders, give, outbox):
     watch = partial(alerts.watch_crashes, *folders, "admin", 10 * MINUTE)
-    for minutes, alerted in [([5], []), ([0, 30], [0]), ([59, 60, 100], [0, 60]), ([-500], [0, 60])]:
+    for minutes, alerted in [
+        ([5], []),
+        ([0, 30], [0]),
+        ([59, 60, 100], [0, 60]),
+        ([-500], [0, 60]),
+    ]:
         give(ERROR_PAYLOADS, [crash(minute, at(minutes=minute)) for minute in minutes])
         assert sorted(row.delivery_id for row in watch().collect()) == alerted
     assert outbox() == ["0", "60"]
@@ -163,7 +198,9 @@ def test_a_timeout_waits_for_the_slower_stream(folders, give):
     give(AGENT_REPLIES, [])
     assert report().count() == 0
 
-    give(AGENT_REPLIES, [reply(1, 7, at(seconds=60)), reply(2, 1, at(hours=1, seconds=1), output="")])
+    give(
+        AGENT_REPLIES, [reply(1, 7, at(seconds=60)), reply(2, 1, at(hours=1, seconds=1), output="")]
+    )
     assert report().count() == 0
     give(AGENT_REPLIES, [reply(3, 1, at(hours=1, seconds=61))])
     assert by_key(report(), "message_id", "unusable_replies") == {1: 1}
