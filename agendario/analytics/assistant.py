@@ -15,6 +15,7 @@ from agendario.operators.intervals import totals_between
 from agendario.operators.messages import is_valid_message
 from agendario.operators.rendering import MAX_REPLY_CHARS
 from agendario.operators.replies import is_usable
+from agendario.session import materialize
 
 DAILY_CALL_QUOTA = 14_400
 REASK_WAIT = timedelta(minutes=5)
@@ -46,9 +47,10 @@ def prompt_ab_comparison(
     versioned = replies.where(F.col("prompt_version").isNotNull()).select(
         "reply_id", "chat_id", "ts", "prompt_version", "tokens_out", is_usable().alias("usable")
     )
+    sent = messages.where(is_valid_message()).select("message_id", "chat_id", "ts")
     followed = totals_between(
-        versioned,
-        messages.select("message_id", "chat_id", "ts").where(is_valid_message()).distinct(),
+        materialize(versioned),
+        materialize(sent.distinct()),
         {"later_messages": F.lit(1)},
         start=shift("ts", timedelta.resolution),
         end=shift("ts", wait),

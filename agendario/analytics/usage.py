@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from agendario.functions.numbers import divide_half_up, indicator, percentage
 from agendario.functions.times import local_day
 from agendario.operators.intervals import totals_between
+from agendario.session import materialize
 from agendario.sources.schemas import NO_CATEGORY
 
 _DIGEST_LABELS = {
@@ -96,22 +95,22 @@ def kpi_latencia(log: DataFrame, time_zone: str = "UTC") -> DataFrame:
         {"up_to": F.sum("count").over(day), "size": F.sum("count").over(whole_day)}
     )
 
-    def percentile(share: str) -> Column:
-        # Decimal arithmetic keeps exact halves exact, so that they round to the even neighbour.
-        position = (F.col("size") - 1).cast("decimal(18,0)") * F.lit(Decimal(share))
-        below, above = (
-            F.min(F.when(F.col("up_to") > index, F.col("latencia_ms").cast("decimal(10,0)")))
-            for index in (F.floor(position), F.ceil(position))
-        )
-        return F.bround(below + (above - below) * F.max(position % 1)).cast("bigint")
+    def percentile(percent: int) -> Column:
+        # Positions are in hundredths, so that exact halves stay exact and round to even.
+        position, last = (F.col("size") - 1) * percent, (F.col("up_to") - 1) * 100
+        value = F.col("latencia_ms").cast("bigint")
+        below = F.min(F.when(last + 100 > position, value))
+        above = F.min(F.when(last >= position, value))
+        hundredths = below * 100 + (above - below) * F.max(position % 100)
+        return F.bround(hundredths / 100).cast("bigint")
 
     mean = divide_half_up(F.sum(F.col("latencia_ms") * F.col("count")), F.sum("count"))
     return (
         placed.groupBy("dia")
         .agg(
             mean.alias("latencia_promedio_ms"),
-            percentile("0.50").alias("latencia_p50_ms"),
-            percentile("0.95").alias("latencia_p95_ms"),
+            percentile(50).alias("latencia_p50_ms"),
+            percentile(95).alias("latencia_p95_ms"),
         )
         .orderBy(F.desc_nulls_first("dia"))
     )
@@ -153,7 +152,7 @@ def metrics_digest(log: DataFrame) -> DataFrame:
     facts = requests.select("id", "ts", *[term.alias(name) for name, term in terms.items()])
     totals = totals_between(
         commands.select("id", "ts"),
-        facts.unionByName(arrivals, allowMissingColumns=True),
+        facts.unionByName(materialize(arrivals), allowMissingColumns=True),
         {name: F.col(name) for name in ["users", *terms]},
         start=None,
         end=F.col("ts"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from agendario.functions.secrets import mask_secrets, redact
@@ -70,22 +70,33 @@ def _learn_templates(shapes: DataFrame) -> DataFrame:
     """For each shape, the template with one wildcard that the most other shapes share.
 
     A template keeps at least half of the shape's words, and at least two. Shapes meet by grouping
-    on a digest of their candidate templates, never in pairs.
+    on running hashes of the words before and after the wildcard, never in pairs.
     """
-    size, start, width = F.size("words"), F.col("start"), F.col("width")
-    before, after = F.slice("words", 1, start - 1), F.slice("words", start + width, size)
-    template = F.concat_ws(" ", before, F.lit(WILDCARD), after)
     shapes = shapes.withColumns({"words": F.split("shape", " "), "shape_id": F.sha2("shape", 256)})
+    size, start, width = F.col("size"), F.col("start"), F.col("width")
+    forward = Window.partitionBy("shape_id").orderBy("start")
+    backward = Window.partitionBy("shape_id").orderBy(F.desc("start"))
+    earlier = (Window.unboundedPreceding, -1)
+    endings = [F.lead("after", skipped).over(forward) for skipped in range(MAX_VARIABLE_WORDS)]
     candidates = materialize(
-        shapes.withColumn("start", F.explode(F.sequence(F.lit(1), size)))
+        shapes.withColumn("size", F.size("words"))
+        .select("shape_id", "size", F.posexplode("words").alias("start", "word"))
+        .withColumn("head", F.xxhash64(start, "word"))
+        .withColumn("tail", F.xxhash64(size - start, "word"))
+        .withColumn("after", F.bit_xor("tail").over(backward.rowsBetween(*earlier)))
+        .withColumn("before", F.bit_xor("head").over(forward.rowsBetween(*earlier)))
+        .withColumn("endings", F.array(*endings))
         .withColumn("width", F.explode(F.sequence(F.lit(1), F.lit(MAX_VARIABLE_WORDS))))
-        .where((start + width - 1 <= size) & (size - width >= F.greatest(width, F.lit(2))))
-        .select("shape_id", "start", "width", F.sha2(template, 256).alias("template_id"))
+        .where((start + width <= size) & (size - width >= F.greatest(width, F.lit(2))))
+        .withColumn("after", F.element_at("endings", width))
+        .select("shape_id", "start", "width", "before", "after")
     )
-    shared = candidates.groupBy("template_id").count().where(F.col("count") >= MIN_VARIANTS)
+    shared = candidates.groupBy("before", "after").count().where(F.col("count") >= MIN_VARIANTS)
     best = first_per_key(
-        lookup(candidates, shared, ["template_id"], "inner"),
+        lookup(candidates, shared, ["before", "after"], "inner"),
         ["shape_id"],
         [F.desc("count"), "width", "start"],
     )
+    rest = F.slice("words", start + width + 1, F.size("words"))
+    template = F.concat_ws(" ", F.slice("words", 1, start), F.lit(WILDCARD), rest)
     return shapes.join(best, "shape_id").select("shape", template.alias("cause"))

@@ -13,15 +13,18 @@ from agendario.session import materialize
 
 NO_TOPIC = "sin_tema"
 
-# A keyword is in this many ambiguous requests at least, and its requests are this much more
-# likely than others to get no category, as a share of the way from the usual rate to always.
+# A keyword is in at least this many of the ambiguous requests, and in at least this share.
 MIN_KEYWORD_REQUESTS = 3
+MIN_KEYWORD_SHARE = 0.002
+
+# Its requests get no category at a rate that lies this far from the usual rate towards always.
 MIN_KEYWORD_LIFT = 0.8
+
 PHRASES_PER_TOPIC = 5
 
 
 def assign_topics(log: DataFrame) -> DataFrame:
-    """The ambiguous requests (``id``, ``chat_id``, ``mensaje_raw``, ``words``) with a ``topic``.
+    """The ambiguous requests with their ``words`` and a ``topic``.
 
     Greetings, filler and zones occur in all kinds of request. A word that names something the
     assistant lacks occurs almost only in requests that got no category: that makes it a keyword.
@@ -31,11 +34,13 @@ def assign_topics(log: DataFrame) -> DataFrame:
         "id",
         "chat_id",
         "mensaje_raw",
+        "intent_zona",
         or_empty(words("mensaje_raw")).alias("words"),
         is_true("intent_ambiguo").alias("ambiguous"),
         F.col("intent_categoria").isNull().alias("unserved"),
     )
     usual_rate = requests.agg(F.avg(F.col("unserved").cast("int"))).scalar()
+    least_support = requests.agg(F.count_if("ambiguous") * MIN_KEYWORD_SHARE).scalar()
     keywords = (
         requests.select(F.explode(F.array_distinct("words")).alias("word"), "ambiguous", "unserved")
         .groupBy("word")
@@ -43,7 +48,7 @@ def assign_topics(log: DataFrame) -> DataFrame:
             F.count_if("ambiguous").alias("support"),
             F.avg(F.col("unserved").cast("int")).alias("rate"),
         )
-        .where(F.col("support") >= MIN_KEYWORD_REQUESTS)
+        .where(F.col("support") >= F.greatest(least_support, F.lit(MIN_KEYWORD_REQUESTS)))
         .where(F.col("rate") >= usual_rate * (1 - MIN_KEYWORD_LIFT) + MIN_KEYWORD_LIFT)
     )
     ambiguous = requests.where(F.col("ambiguous")).drop("ambiguous", "unserved")
@@ -56,10 +61,15 @@ def assign_topics(log: DataFrame) -> DataFrame:
 
 
 def ambiguous_request_topics(log: DataFrame) -> DataFrame:
-    """One row per topic, largest first: its size, its commonest word pairs and an example."""
+    """One row per topic, largest first: its size, its commonest word pairs and an example.
+
+    ``zone_share`` tells wishes from small talk: people name a zone for a plan, not for a greeting.
+    """
     assigned = materialize(assign_topics(log))
     sizes = assigned.groupBy("topic").agg(
-        F.count("*").alias("requests"), F.count_distinct("chat_id").alias("chats")
+        F.count("*").alias("requests"),
+        F.count_distinct("chat_id").alias("chats"),
+        (F.count("intent_zona") / F.count("*")).alias("zone_share"),
     )
     pairs = assigned.select("topic", F.explode(word_pairs(F.col("words"))).alias("phrase"))
     commonest = [F.desc("count"), "phrase"]

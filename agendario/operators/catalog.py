@@ -54,18 +54,21 @@ def upsert_events(
     return stored.join(incoming, key, "full").select(*merged, action.alias("action"))
 
 
-def merge_sightings(catalog: DataFrame, sightings: DataFrame) -> DataFrame:
-    """An upsert whose result is the same for any order and any repeats of the sightings.
-
-    The updated columns come from a link's latest sighting, and the kept ones from its earliest or
-    from the catalog. The result says which those were, in ``latest_sighting`` and
-    ``first_sighting``, so that it can be merged with further sightings.
-    """
-    ranked = as_catalog_rows(sightings, F.col("fetched_at")).select(
+def rank_sightings(sightings: DataFrame) -> DataFrame:
+    """Dated sightings as catalog rows, with their ranks as latest and as first of their link."""
+    return as_catalog_rows(sightings, F.col("fetched_at")).select(
         *EVENTOS.columns,
         F.struct("fetched_at", F.bitwise_not("item_id").alias("tie")).alias("latest_sighting"),
         F.struct("fetched_at", F.col("item_id").alias("tie")).alias("first_sighting"),
     )
+
+
+def merge_sightings(catalog: DataFrame, ranked: DataFrame) -> DataFrame:
+    """An upsert whose result is the same for any order and any repeats of the ranked sightings.
+
+    The updated columns come from a link's latest sighting, and the kept ones from the catalog or
+    else from its first. The result keeps the ranks, so it can be merged again on either side.
+    """
     # A row that no sighting made has null ranks, which sort first once inside a struct.
     return (
         catalog.unionByName(ranked, allowMissingColumns=True)

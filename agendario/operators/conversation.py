@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from agendario.operators.intents import MEMORY_TURNS
 from agendario.operators.timeline import Timeline
+from agendario.session import materialize
 
 
 def conversation_memory(
@@ -27,7 +28,7 @@ def conversation_memory(
             F.col(text).alias("text"),
         )
 
-    asked = entries(messages, "user", "message_id", "text")
+    asked = entries(materialize(messages), "user", "message_id", "text")
     answered = entries(replies, "assistant", "reply_id", "output")
     return (
         Timeline.of(asked.unionByName(answered), ["chat_id"], ["ts", "is_reply", "entry_id"])

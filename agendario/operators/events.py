@@ -14,6 +14,7 @@ from agendario.functions.text import has_text, trim_to_null
 from agendario.operators.event_json import EVENT_FIELDS
 from agendario.operators.keyed import first_per_key
 from agendario.operators.timeline import Timeline
+from agendario.session import materialize
 
 TEXT_COLUMNS = ("fuente", "fuente_tipo", *EVENT_FIELDS)
 REQUIRED_COLUMNS = ("titulo", "categoria", "link", "fuente")
@@ -81,7 +82,7 @@ def dedup_events(events: DataFrame, keys: Sequence[str] = ("link",)) -> DataFram
 
 def listing_change_history(events: DataFrame) -> DataFrame:
     """Each link's successive versions, with when they held and what changed."""
-    sightings = (
+    sightings = materialize(
         standardize_events(events)
         .where(F.col("link").isNotNull())
         .select("link", "fetched_at", "item_id", *VERSIONED_COLUMNS)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from agendario.functions.numbers import indicator
 from agendario.functions.times import DAY, bucket, utc_day
 from agendario.operators.timeline import Timeline
+from agendario.session import materialize
 
 # How often a service is checked, and how many failures in a row make an outage.
 CHECK_INTERVAL = timedelta(minutes=15)
@@ -101,4 +102,4 @@ def uptime_report(pings: DataFrame, interval: timedelta = CHECK_INTERVAL) -> Dat
 def _checks(pings: DataFrame) -> DataFrame:
     """Each ping once, with ``failures`` 0 for a 2xx status and 1 for anything else."""
     succeeded = indicator(F.col("http_status").between(200, 299))
-    return pings.distinct().withColumn("failures", (1 - succeeded).cast("bigint"))
+    return materialize(pings.distinct()).withColumn("failures", (1 - succeeded).cast("bigint"))

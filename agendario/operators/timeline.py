@@ -46,7 +46,10 @@ class Timeline:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
-        """Measure ``rows`` and cut their hot keys. Without keys, all rows are one sequence."""
+        """Measure ``rows`` and cut their hot keys. Without keys, all rows are one sequence.
+
+        The rows are scanned several times, so materialize them first if they are costly to make.
+        """
         key_hash = F.xxhash64(F.lit(0), *keys)
         placed = rows.withColumn(_POSITION, F.struct(key_hash.alias("_key"), *order))
         setting = rows.sparkSession.conf.get(MIN_SLICE_SETTING, str(MIN_SLICE_ROWS))

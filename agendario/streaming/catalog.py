@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agendario.functions.columns import all_labels
-from agendario.operators.catalog import merge_sightings
 from agendario.operators.events import REQUIRED_COLUMNS, parse_event_dates
 from agendario.session import run_together
 from agendario.sources.catalog_store import CatalogStore
@@ -23,7 +22,7 @@ def follow_scraped_events(
     state_dir: str,
     cadence: Cadence = CATCH_UP,
 ) -> DataFrame:
-    """Merge each batch of scraped events into a new catalog version; return the catalog.
+    """Merge each batch of scraped events into the stored catalog, and return the catalog.
 
     The merge gives the same result for any order and any repeats, so no row is too late and a
     batch may come twice. Rows that lack a required value are quarantined.
@@ -34,14 +33,13 @@ def follow_scraped_events(
     def merge(batch: DataFrame, batch_id: int) -> None:
         sightings = parse_event_dates(batch.dropna(subset=list(REQUIRED_COLUMNS)))
         refused = batch.withColumn("violations", violations).where(F.size("violations") > 0)
-        draft, _ = run_together(
+        run_together(
             spark,
-            lambda: store.draft(merge_sightings(store.read_annotated(), sightings)),
+            lambda: store.add_sightings(sightings),
             lambda: quarantine(
                 refused.distinct(), output_dir, "streamed_events", ["item_id"], "fetched_at"
             ),
         )
-        draft.commit(batch_id=batch_id)
 
     events = stream_table(spark, input_dir, SCRAPED_EVENTS, cadence.max_files_per_batch)
     run_stream(events, merge, state_dir, cadence)

@@ -9,7 +9,9 @@ from functools import partial
 import pytest
 
 from agendario.functions.times import DAY, MINUTE
+from agendario.plans.catalog import purge_catalog
 from agendario.queries import streams_sql
+from agendario.sources.catalog_store import CatalogStore
 from agendario.sources.schemas import (
     AGENT_REPLIES,
     CHAT_MESSAGES,
@@ -24,7 +26,7 @@ from agendario.sources.schemas import (
 from agendario.sources.snapshots import Snapshot
 from agendario.streaming import alerts, catalog, chat, kpis
 from agendario.streaming.runner import Cadence
-from tests.samples import RULES, crash, event, reply
+from tests.samples import RULES, crash, event, reply, sighting
 from tests.support import (
     START,
     add_file,
@@ -205,3 +207,22 @@ def test_a_timeout_waits_for_the_slower_stream(folders, give):
     give(AGENT_REPLIES, [reply(3, 1, at(hours=1, seconds=61))])
     assert by_key(report(), "message_id", "unusable_replies") == {1: 1}
     assert by_key(report(close=True), "message_id", "unusable_replies") == {1: 1, 2: 0}
+
+
+def test_small_batches_change_the_catalog_without_rewriting_it(folders, give):
+    give(EVENTOS, [event(f"link {n}") for n in range(100)])
+    store = CatalogStore(*folders[:3])
+    batches = [
+        [sighting(1, titulo="Primero")],
+        [sighting(200, link="new", categoria="cultura"), sighting(2, fecha_original="2024-01-01")],
+        [sighting(n, link=link, fetched_at=at(days=-1)) for n, link in [(7, "new"), (8, "link 1")]],
+    ]
+    for batch in batches:
+        give(SCRAPED_EVENTS, batch)
+        current = catalog.follow_scraped_events(*folders)
+        assert_same_rows(current, run_sql(streams_sql.STREAMED_CATALOG, folders[1]))
+    assert store.versions.current().number == 1
+
+    purge_catalog(*folders[:3], START)
+    links = by_key(store.read(), "link", "id")
+    assert "new" in links and "link 2" not in links
