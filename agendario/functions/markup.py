@@ -2,16 +2,40 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from agendario.functions.columns import ColumnOrName, column
+from agendario.functions.columns import ColumnOrName, bind, column
 from agendario.functions.text import trim_to_null
 
+# A text that no page contains.
+_MARK = uuid.uuid4().hex
+
 
 def without_scripts(html: ColumnOrName) -> Column:
-    """The page without its script and style blocks. A block that is never closed stays."""
-    return F.regexp_replace(html, r"(?is)<(script|style)[\s/>].*?</\1\s*>", "")
+    """The page without its script and style blocks. A block that is never closed stays.
+
+    After such a block, none of its kind can close either, and trying each would take quadratic
+    time. So the page is split there, and only the other kind is removed from the rest.
+    """
+
+    def rejoin(marked: Column) -> Column:
+        head, rest = (F.substring_index(marked, _MARK, side) for side in (1, -1))
+        no_styles, no_scripts = (
+            F.regexp_replace(rest, _block_or_rest(name), "$2") for name in ("style", "script")
+        )
+        return F.concat(head, F.when(rest.rlike("(?i)^<script"), no_styles).otherwise(no_scripts))
+
+    # The mark begins at the end of the page, and moves in front of an unclosed block.
+    pattern = f"{_block_or_rest('script|style')}({_MARK})"
+    return bind(F.regexp_replace(F.concat(html, F.lit(_MARK)), pattern, "$3$2"), rejoin)
+
+
+def _block_or_rest(names: str) -> str:
+    """Matches a closed block, or else as group 2 all the text from an unclosed one on."""
+    return rf"(?is)<({names})[\s/>].*?</\1\s*>|(<(?:{names})[\s/>].*)"
 
 
 def first_tag_text(html: ColumnOrName, tag: str) -> Column:
@@ -26,4 +50,6 @@ def has_html(text: ColumnOrName) -> Column:
 
 def citations(markdown: ColumnOrName) -> Column:
     """The targets of the text's ``[title](link)`` links, in order and with repeats."""
-    return F.regexp_extract_all(F.coalesce(markdown, F.lit("")), F.lit(r"\]\(([^)]++)\)"))
+    # An unclosed link takes the rest of the text with it, which is then not searched again.
+    pattern = F.lit(r"\]\((?:([^)]*+)\)|[^)]*+)")
+    return F.array_remove(F.regexp_extract_all(F.coalesce(markdown, F.lit("")), pattern), "")

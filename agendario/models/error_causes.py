@@ -17,10 +17,10 @@ WILDCARD = "<*>"
 # them. Indented lines are stack frames.
 VARIABLE_PARTS = (
     (r"\R[ \t]+[^\r\n]*", ""),
-    (r"\b[a-z][a-z0-9+.-]*+://\S+", "<url>"),
+    (r"\b\w++://\S+", "<url>"),
     (r"=[^\s&]+", "=<valor>"),
     (r"\b\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}\b", "<id>"),
-    (r"(?<![\w.-])(?:[\w-]++\.)+[a-z]{2,}\b", "<host>"),
+    (r"(?<![\w.-])[\w.-]*\w\.[a-z]{2,}+\b", "<host>"),
     (r"\b(?=\p{XDigit}*\d)(?=\p{XDigit}*[a-f])\p{XDigit}{8,}\b", "<id>"),
     (r"\d++(?:[.,:]\d++)*+", "<n>"),
 )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+import re
 from datetime import UTC, date, datetime
 
 import pytest
@@ -130,6 +132,21 @@ def test_script_and_style_blocks(check):
     check(markup.without_scripts, cases)
 
 
+def test_block_removal_equals_one_plain_pass(check):
+    draw = random.Random(7)
+    pieces = ["<script>", "</script>", "<STYLE ", "</style\n>", "</sty", "le>", "<scr", "ipt>", "ñ"]
+    pages = ["".join(draw.choices(pieces, k=draw.randrange(12))) for _ in range(3000)]
+    block = re.compile(r"(?is)<(script|style)[\s/>].*?</\1\s*>")
+    check(markup.without_scripts, {page: block.sub("", page) for page in pages} | {None: None})
+
+
+def test_many_unclosed_tags_and_links_take_linear_time(spark):
+    tags, links = (F.repeat("text", 300_000), F.repeat(F.concat("text", F.lit("](")), 300_000))
+    rows = frame(spark, "text string", [("<script><style>",)])
+    results = rows.select(F.length(markup.without_scripts(tags)), markup.citations(links))
+    assert tuples(results) == [(4_500_000, [])]
+
+
 def test_citations_and_html(check):
     cases = {"[a](x) [b]() ](y](z) w)": ["x", "y](z"], "https://a.example": [], None: []}
     check(markup.citations, cases)

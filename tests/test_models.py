@@ -182,3 +182,9 @@ def test_error_causes_recover_the_templates_that_made_the_messages(spark):
     assert len(pairs) == len({cause for _, cause in pairs}) == len(templates)
     groups = by_key(error_causes.error_cause_groups(errors), "cause", "errors")
     assert (groups["agenda <*> trajo <n> resultados"], groups[error_causes.NO_MESSAGE]) == (4, 5)
+
+
+def test_error_causes_of_very_long_messages(spark):
+    messages = [piece * 30_000 for piece in ("ab.", "a1", "palabra ", "1,")]
+    errors = frame(spark, ERRORS_LOG, [{"mensaje": message} for message in messages])
+    assert tuples(error_causes.error_cause_groups(errors), "errors") == [(1,)] * 4
