@@ -22,7 +22,7 @@ def forecast_demand(
 
     A category's level follows a straight line through its weekly means, from its first full week
     on. It is multiplied by a weekday factor that all categories share. ``actual`` is the logged
-    count, to judge the forecast by. After one aggregation, the work is on one row per day and
+    count, to evaluate the forecast. After one aggregation, the work is on one row per day and
     category.
     """
     offset = F.col("offset")

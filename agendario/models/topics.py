@@ -72,15 +72,9 @@ def ambiguous_request_topics(log: DataFrame) -> DataFrame:
         (F.count("intent_zona") / F.count("*")).alias("zone_share"),
     )
     pairs = assigned.select("topic", F.explode(word_pairs(F.col("words"))).alias("phrase"))
-    commonest = [F.desc("count"), "phrase"]
+    counted = pairs.groupBy("topic", "phrase").count()
     phrases = (
-        top_per_key(
-            pairs.groupBy("topic", "phrase").count(),
-            ["topic"],
-            commonest,
-            PHRASES_PER_TOPIC,
-            "rank",
-        )
+        top_per_key(counted, ["topic"], [F.desc("count"), "phrase"], PHRASES_PER_TOPIC, "rank")
         .groupBy("topic")
         .agg(F.sort_array(F.collect_list(F.struct("rank", "phrase")))["phrase"].alias("phrases"))
     )

@@ -28,7 +28,7 @@ def predict_returns(
     """Each known chat's probability of a request within ``horizon`` from ``cutoff``.
 
     A logistic regression learns from the same question asked one horizon earlier, whose answers
-    are known at the cutoff. Later rows only fill ``returned``, which is there to judge it by.
+    are known at the cutoff. Later rows only fill ``returned``, which serves to evaluate it.
     """
     requests = timed_requests_of(log)
     backtest = _habits(requests.where(F.col("ts") < instant(cutoff)), cutoff - horizon, horizon)

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import random
-from datetime import timedelta
+import threading
+from datetime import UTC, datetime, timedelta
 from functools import partial
 
 import pytest
 
-from agendario.functions.times import DAY, MINUTE
+from agendario.functions.times import DAY, MINUTE, SECOND
 from agendario.plans.catalog import purge_catalog
 from agendario.queries import streams_sql
 from agendario.sources.catalog_store import CatalogStore
@@ -155,6 +156,18 @@ def test_a_cooldown_spans_restarts_and_waits_for_late_rows(folders, give, outbox
     assert outbox() == ["0", "60"]
 
 
+def test_a_running_stream_alerts_on_a_lone_crash(spark, folders, give, outbox, stopped_at):
+    give(ERROR_PAYLOADS, [crash(1, datetime.now(UTC))])
+    give_up = threading.Timer(180, lambda: [query.stop() for query in spark.streams.active])
+    give_up.start()
+    try:
+        with stopped_at(Snapshot, "commit", lambda state, **notes: state.read("cooling").count()):
+            alerts.watch_crashes(*folders, "admin", 8 * SECOND, cadence=Cadence(interval=SECOND))
+    finally:
+        give_up.cancel()
+    assert outbox() == ["1"]
+
+
 def test_unlimited_lateness_gives_the_batch_result_for_any_order_of_arrival(folders, give):
     watch = partial(alerts.watch_crashes, *folders, "admin", None)
     for minute in (5000, 30, 0):
