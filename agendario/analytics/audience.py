@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from agendario.analytics.usage import has_results, timed_requests_of
 from agendario.functions.columns import first_label, is_true
-from agendario.functions.times import micros, micros_between, utc_day, utc_week
+from agendario.functions.times import DAY, bucket, micros, micros_between, utc_day, utc_week
 from agendario.operators.intervals import sessions
 from agendario.operators.timeline import Timeline
 
@@ -56,44 +56,37 @@ def retention_cohorts(log: DataFrame) -> DataFrame:
     )
 
 
-def user_activity_profiles(log: DataFrame, visit_gap: timedelta = VISIT_GAP) -> DataFrame:
+def user_activity_profiles(log: DataFrame) -> DataFrame:
     """Each chat's requests, active days, visits, and favourite category and zone."""
     requests = timed_requests_of(log)
-    facets = {
-        "day": utc_day("ts").cast("string"),
-        "categoria": F.col("intent_categoria"),
-        "zona": F.col("intent_zona"),
-    }
-    facet_map = F.map_from_arrays(F.lit(list(facets)), F.array(*facets.values()))
+    facets = F.create_map(F.lit("categoria"), "intent_categoria", F.lit("zona"), "intent_zona")
+    days_of_visit = F.sequence(bucket("started_at", DAY), bucket("ended_at", DAY))
+    days = F.array_distinct(F.flatten(F.collect_set(days_of_visit)))
 
     def favourite(facet: str) -> Column:
         most_first = F.struct(-F.col("count"), "value")
         return F.min(F.when(F.col("facet") == facet, most_first))["value"]
 
     tastes = (
-        requests.select("chat_id", F.explode(facet_map).alias("facet", "value"))
+        requests.select("chat_id", F.explode(facets).alias("facet", "value"))
         .where(F.col("value").isNotNull())
         .groupBy("chat_id", "facet", "value")
         .count()
         .groupBy("chat_id")
-        .agg(
-            F.count_if(F.col("facet") == "day").alias("active_days"),
-            favourite("categoria").alias("top_categoria"),
-            favourite("zona").alias("top_zona"),
-        )
+        .agg(favourite("categoria").alias("top_categoria"), favourite("zona").alias("top_zona"))
     )
     visits = (
-        sessions(requests, ["chat_id"], visit_gap)
+        sessions(requests, ["chat_id"], VISIT_GAP)
         .groupBy("chat_id")
         .agg(
             F.sum("size").alias("requests"),
             F.min("started_at").alias("first_seen"),
             F.max("ended_at").alias("last_seen"),
+            F.size(days).cast("bigint").alias("active_days"),
             F.count("*").alias("visits"),
         )
     )
-    columns = "chat_id requests first_seen last_seen active_days visits top_categoria top_zona"
-    return visits.join(tastes, "chat_id").select(*columns.split())
+    return visits.join(tastes, "chat_id", "left")
 
 
 def outcome_funnel(log: DataFrame) -> DataFrame:

@@ -89,6 +89,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "admin_chat": {"help": "chat id that gets alerts and reports"},
     "time_zone": {"help": "zone of calendar days and of dates without an offset"},
     "extractor": {"type": pkgutil.resolve_name, "help": "module:function of a page's text and url"},
+    "skip_equal_pages": {"action": "store_true", "help": "one call per distinct text and run"},
     "min_yield": {"type": int, "help": "fewest events of a source that raise no warning"},
     "runs_per_commit": {"type": int, "help": "scrape runs per rewrite of the catalog"},
     "min_length": {"type": int, "help": "a usable reply is longer than this"},

@@ -98,6 +98,17 @@ def extract_events(pages: DataFrame, extractor: Extractor | None = None) -> Data
     return extracted.withColumn("error", redact("error"))
 
 
+def extract_distinct_pages(pages: DataFrame, extractor: Extractor | None = None) -> DataFrame:
+    """Like ``extract_events``, but equal pages of one run get the outcome of the earliest."""
+    groups = materialize(group_equal_pages(pages))
+    earliest = pages.join(groups.where(F.col("needs_extraction")), "fetch_id", "left_semi")
+    outcomes = extract_events(earliest, extractor).select(
+        F.col("fetch_id").alias("served_by"), "response", "error"
+    )
+    served = pages.drop("clean_text").join(groups.select("fetch_id", "served_by"), "fetch_id")
+    return lookup(served, materialize(outcomes), ["served_by"]).drop("served_by")
+
+
 def _extract_by_rule(pages: DataFrame) -> DataFrame:
     event = F.struct(
         first_tag_text("clean_text", "title").alias("titulo"),

@@ -59,7 +59,7 @@ def refresh_catalog(
     of being loaded, and the admin gets a report. Returns the new catalog with each row's
     ``action``.
     """
-    harvested = materialize(read_harvest(spark, input_dir))
+    harvested = materialize(read_harvest(spark, input_dir, output_dir))
     yields = materialize(detect_low_yield(harvested, min_yield))
     events = materialize(
         prepare_events(passed_events(harvested, yields), instant(as_of), time_zone)

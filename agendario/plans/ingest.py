@@ -17,12 +17,17 @@ from agendario.operators.harvest import (
     raw_events,
     yield_warnings,
 )
-from agendario.operators.pages import Extractor, clean_html_pages, extract_events
+from agendario.operators.pages import (
+    Extractor,
+    clean_html_pages,
+    extract_distinct_pages,
+    extract_events,
+)
 from agendario.session import materialize, run_together
 from agendario.sources.logs import DailyLog, append_error_log, quarantine
 from agendario.sources.outbox import queue_messages
 from agendario.sources.schemas import EXTRACTOR_OUTPUTS, FETCHES, Table
-from agendario.sources.tables import read_table
+from agendario.sources.tables import read_table, read_tables
 
 RAW_EVENTS = Table(
     "raw_events",
@@ -41,10 +46,15 @@ EXTRACTIONS = Table(
 )
 
 
-def read_harvest(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Every fetch of the input folder with its raw events."""
-    fetches = read_table(spark, input_dir, FETCHES)
-    return harvest(fetches, read_table(spark, input_dir, EXTRACTOR_OUTPUTS))
+def read_harvest(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Every fetch of the input folder with its raw events.
+
+    A page for which the input has no extractor answer takes the one from ``extract_pages``.
+    """
+    fetches, outputs = read_tables(spark, input_dir, FETCHES, EXTRACTOR_OUTPUTS)
+    extracted = DailyLog(spark, output_dir, EXTRACTIONS).read().select("fetch_id", "response")
+    first_attempts = extracted.withColumn("output_id", F.lit(-(2**63)))
+    return harvest(fetches, outputs.unionByName(first_attempts, allowMissingColumns=True))
 
 
 def parse_feeds(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
@@ -63,13 +73,21 @@ def parse_responses(spark: SparkSession, input_dir: str, output_dir: str) -> Dat
 
 
 def extract_pages(
-    spark: SparkSession, input_dir: str, output_dir: str, extractor: Extractor | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    extractor: Extractor | None = None,
+    skip_equal_pages: bool = False,
 ) -> DataFrame:
-    """Run an extractor over the pages that have no stored outcome yet; return all outcomes."""
+    """Run an extractor over the pages that have no stored outcome yet; return all outcomes.
+
+    With ``skip_equal_pages``, pages of one run with the same clean text share one call.
+    """
     log = DailyLog(spark, output_dir, EXTRACTIONS)
     pages = clean_html_pages(read_table(spark, input_dir, FETCHES))
-    waiting = log.unseen(pages.select("fetch_id", "fetched_at", "url", "clean_text"))
-    log.append_all(extract_events(waiting, extractor))
+    waiting = log.unseen(pages.select("fetch_id", "run_id", "fetched_at", "url", "clean_text"))
+    extract = extract_distinct_pages if skip_equal_pages else extract_events
+    log.append_all(extract(waiting, extractor))
     return log.read()
 
 
@@ -81,7 +99,7 @@ def check_yields(
     min_yield: int = MIN_YIELD,
 ) -> DataFrame:
     """Warn about sources that gave too few events, and store the raw events of the others."""
-    harvested = materialize(read_harvest(spark, input_dir))
+    harvested = materialize(read_harvest(spark, input_dir, output_dir))
     yields = materialize(detect_low_yield(harvested, min_yield))
     run_together(
         spark,
@@ -93,7 +111,7 @@ def check_yields(
 
 def report_runs(spark: SparkSession, input_dir: str, output_dir: str, admin_chat: str) -> DataFrame:
     """Queue one report per scrape run for the admin, and return the figures."""
-    report = materialize(etl_run_report(materialize(read_harvest(spark, input_dir))))
+    report = materialize(etl_run_report(materialize(read_harvest(spark, input_dir, output_dir))))
     text = F.format_string(
         "*Corrida %d: %s*\n%d de %d eventos se pueden cargar.\n%d de %d descargas fallaron.",
         "run_id",

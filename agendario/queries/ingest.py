@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from agendario.analytics import scraping
 from agendario.operators import pages
 from agendario.operators.event_json import response_events
-from agendario.operators.harvest import raw_events
+from agendario.operators.harvest import harvest, raw_events
 from agendario.plans import dead_letters, ingest
 from agendario.queries import ADMIN_CHAT, AS_OF
 from agendario.session import scratch_folder
@@ -53,7 +53,8 @@ def parse_event_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw events of the RSS, HTML and XHR branches together, each with its origin."""
-    return ingest.RAW_EVENTS.conform(raw_events(ingest.read_harvest(spark, data_dir)))
+    harvested = harvest(*read_tables(spark, data_dir, FETCHES, EXTRACTOR_OUTPUTS))
+    return ingest.RAW_EVENTS.conform(raw_events(harvested))
 
 
 def detect_low_yield(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -137,6 +137,19 @@ def test_a_page_is_extracted_only_once(folders, give):
     assert by_key(outcomes, "fetch_id", "response") == {1: "first uno", 2: "second dos"}
 
 
+def test_equal_pages_share_one_call_and_their_events_reach_the_catalog(folders, give):
+    bodies = ["agenda", "agenda<script>x</script>", "otra"]
+    give(schemas.FETCHES, [fetch(n, body=body) for n, body in enumerate(bodies)])
+    give(schemas.EXTRACTOR_OUTPUTS, [(1, 2, START, json.dumps([event("hosted")]))])
+    give(schemas.EVENTOS, [])
+    answer = json.dumps([event("%s", id=None)])
+    outcomes = ingest.extract_pages(*folders, lambda text, url: answer % url, skip_equal_pages=True)
+    served_by = dict(enumerate(answer % url for url in ("url 0", "url 0", "url 2")))
+    assert by_key(outcomes, "fetch_id", "response") == served_by
+    loaded = catalog.refresh_catalog(*folders, START, "admin", min_yield=1)
+    assert sorted(tuples(loaded, "link")) == [("hosted",), ("url 0",)]
+
+
 def test_dead_letters_leave_the_table_once_recovered(spark, folders, give, written, stopped_at):
     give(schemas.EXTRACTOR_OUTPUTS, [(1, 1, START, "[{"), (2, 2, START, None), (3, 3, START, "[]")])
     letters = dead_letters.record_failures(*folders)
