@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from agendario.functions.columns import or_empty
+from agendario.functions.columns import bind, or_empty
 from agendario.operators.keyed import first_per_key, lookup, top_per_key
 
 # Keys with fewer rows than this session setting are not worth cutting.
@@ -165,13 +165,19 @@ def _cut_points(placed: DataFrame, min_slice_rows: int) -> list[tuple[int, str]]
 def _with_slices(placed: DataFrame, is_cut: Column, cuts: Sequence[str]) -> DataFrame:
     """Number the rows of cut keys by how many cut points they have reached; others get null.
 
-    This is a binary search with one projection per step, which keeps it in generated code.
+    The binary search is a single expression. With one column per step, the optimizer would copy
+    each step into the next, which takes exponential time for thousands of points.
     """
     array_type = ArrayType(placed.schema[_POSITION].dataType)
-    points = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), array_type, _EXACT_JSON))
-    placed = placed.withColumn(_SLICE, F.when(is_cut, 0))
-    for power in reversed(range(len(cuts).bit_length())):
-        further = F.col(_SLICE) + 2**power
-        reached = F.try_element_at(points, further) <= F.col(_POSITION)
-        placed = placed.withColumn(_SLICE, F.when(reached, further).otherwise(F.col(_SLICE)))
-    return placed.drop(_POSITION)
+    points = F.from_json(F.lit(f"[{','.join(cuts)}]"), array_type, _EXACT_JSON)
+    steps = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
+
+    def search(position: Column) -> Column:
+        def advance(number: Column, step: Column) -> Column:
+            reached = F.try_element_at(points, number + step) <= position
+            return F.when(reached, number + step).otherwise(number)
+
+        return F.aggregate(steps, F.lit(0), advance)
+
+    position = F.col(_POSITION).cast(array_type.elementType.toNullable())
+    return placed.withColumn(_SLICE, F.when(is_cut, bind(position, search))).drop(_POSITION)

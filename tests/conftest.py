@@ -23,8 +23,6 @@ def spark(tmp_path_factory):
         master="local[*]",
         settings={
             "spark.driver.memory": "4g",
-            # On small inputs, the JVM's quick compiler alone is fastest.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Australia/Adelaide",
             "spark.ui.showConsoleProgress": "false",

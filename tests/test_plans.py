@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agendario.operators.keyed import first_per_key, lookup
+from agendario.operators.timeline import MIN_SLICE_SETTING, Timeline
 from agendario.queries import catalog, chat, errors, ingest, kpis, replies
 
 
@@ -17,16 +20,18 @@ def plan_of(rows: DataFrame) -> str:
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""
-    changed = []
+    before = {}
 
     def change(values: dict[str, str]) -> None:
         for name, value in values.items():
+            before[name] = spark.conf.get(name, None)
             spark.conf.set(name, value)
-            changed.append(name)
 
     yield change
-    for name in changed:
+    for name, value in before.items():
         spark.conf.unset(name)
+        if value is not None:
+            spark.conf.set(name, value)
 
 
 def test_a_search_pushes_its_filters_down_and_sorts_nothing_whole(spark, tiny_dir, settings):
@@ -82,3 +87,13 @@ def test_a_lookup_into_an_aggregate_splits_the_hot_partition(spark, settings):
     joined = lookup(rows, rows.groupBy("key").count(), ["key"])
     assert len(joined.collect()) == 100_000
     assert "skew=true" in plan_of(joined)
+
+
+def test_thousands_of_slices_are_planned_quickly(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "20000", MIN_SLICE_SETTING: "1"})
+    rows = spark.range(200_000).withColumn("key", F.least("id", F.lit(9)))
+    timeline = Timeline.of(rows, ["key"], ["id"]).with_previous("previous", ["id"])
+    numbered = timeline.with_running_sums(total=F.size("previous")).rows
+    started = time.monotonic()
+    assert "BroadcastHashJoin" in plan_of(numbered)
+    assert time.monotonic() - started < 30
