@@ -123,8 +123,12 @@ def _fragmented(fetches: DataFrame) -> DataFrame:
         )
 
     fragments = F.flatten(F.transform("pieces", fragments_of))
+    # Pages take far more work than their compressed size suggests, so every core gets some. The
+    # join or grouping on fetch_id that follows reuses this shuffle.
+    pages = fetches.where(is_page()).select("fetch_id", "body")
+    tasks = max(pages.rdd.getNumPartitions(), pages.sparkSession.sparkContext.defaultParallelism)
     return (
-        fetches.where(is_page())
+        pages.repartition(tasks, "fetch_id")
         .withColumn("pieces", pieces)
         .withColumn("tags", tags)
         .select("fetch_id", F.filter(fragments, lambda one: one["text"] != "").alias("fragments"))
