@@ -14,7 +14,7 @@ from agendario.functions.columns import ColumnOrName
 
 T = TypeVar("T")
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 MEMO_BYTES = 128 << 20
 
 # What Python spends on one entry of a dict from bytes to bytes, besides the contents.
@@ -72,17 +72,18 @@ def map_slices(values: Column, compute: Callable[[pa.Array], pa.Array], result:
     @F.arrow_udf(result)
     def sliced(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield from map(compute, _slices(batch))
+            yield from map(compute, slices(batch))
 
     return sliced(values)
 
 
-def _slices(values: pa.Array) -> Iterator[pa.Array]:
+def slices(values: T) -> Iterator[T]:
+    """An Arrow array or batch in parts of at most ``SLICE_BYTES``, or of one larger row."""
     if len(values) < 2 or values.nbytes <= SLICE_BYTES:
         yield values
     else:
-        yield from _slices(values[: len(values) // 2])
-        yield from _slices(values[len(values) // 2 :])
+        yield from slices(values[: len(values) // 2])
+        yield from slices(values[len(values) // 2 :])
 
 
 def flatten(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -23,7 +23,7 @@ from agendario.llm.tables import (
     spread,
 )
 from agendario.llm.token_files import read_token_files, write_token_files
-from agendario.llm.token_ids import token_ids
+from agendario.llm.token_ids import token_encoder, token_ids
 from agendario.llm.vocabularies import MULTILINGUAL_RANKS, TRAINING_TOKENIZER, vocabulary_path
 
 
@@ -75,9 +75,9 @@ def byte_pair_digests(spark: SparkSession, folder: str) -> DataFrame:
 
 def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token files, and give each one's place and checksum as read back."""
-    ids = token_ids(spark, vocabulary_path(TRAINING_TOKENIZER), end_id=0)
+    encoder = token_encoder(spark, vocabulary_path(TRAINING_TOKENIZER), end_id=0)
     corpus = run_folder(spark, "token-files")
-    write_token_files(read_documents(spark, folder), ids, corpus)
+    write_token_files(read_documents(spark, folder), corpus, encoder)
     stored = read_token_files(spark, corpus)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

@@ -14,10 +14,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from agendario.functions.columns import ColumnOrName, column
-from agendario.llm.batches import flatten, split_at
+from agendario.llm.batches import flatten, slices, split_at, whole_text
 from agendario.llm.plane_format import PLANE_BITS, PlaneReader, PlaneWriter
-from agendario.llm.token_ids import ID_TYPE
+from agendario.llm.token_ids import ID_TYPE, TokenEncoder
 
 BLOCK_IDS = 1 << 16
 FILE_IDS = 1 << 26
@@ -28,8 +27,8 @@ _READ_IDS = 1 << 21
 
 def write_token_files(
     docs: DataFrame,
-    ids: ColumnOrName,
     folder: str,
+    encoder: TokenEncoder | None = None,
     *,
     plane_bits: int = 8,
     block_ids: int = BLOCK_IDS,
@@ -38,7 +37,7 @@ def write_token_files(
 ) -> DataFrame:
     """Store the packed ``ids`` of all documents in ``doc_id`` order and return the manifest.
 
-    ``ids`` is evaluated after the rows are put in order, so a tokenizer runs once. Each task starts
+    With an ``encoder``, the ids are made from ``text`` by the tasks that write them. Each task starts
     a new file after the batch that brings it to ``file_ids``. Every attempt of a task writes under
     new names, and only the manifest, which Spark commits last, makes files part of the corpus. So
     what a lost executor leaves behind is never read. A folder that has a manifest is refused.
@@ -53,6 +52,7 @@ def write_token_files(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, path = _open_folder(location)
         part = TaskContext.get().partitionId()
+        batches = (_encoded(rows, encoder) for batch in batches for rows in slices(batch))
         for number, first in enumerate(batches):
             name = f"ids-{part:06d}-{number:04d}-{uuid.uuid4().hex}.planes"
             file_system.create_dir(path)
@@ -64,8 +64,9 @@ def write_token_files(
                 entry["n_bytes"] = stream.tell()
             yield pa.RecordBatch.from_pylist([entry])
 
+    content = whole_text("text").alias("text") if encoder else "ids"
     ordered = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    written = ordered.select("doc_id", column(ids).alias("ids")).mapInArrow(
+    written = ordered.select("doc_id", content).mapInArrow(
         write, "part long, number long, file string, n_docs long, n_ids long, n_bytes long"
     )
     # The one task that adds up the files sees a row per file, not per document.
@@ -95,6 +96,10 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _encoded(rows: pa.RecordBatch, encoder: TokenEncoder | None) -> pa.RecordBatch:
+    return rows.append_column("ids", encoder(rows["text"])) if encoder else rows
+
+
 def _fill(writer: PlaneWriter, batches: Iterator[pa.RecordBatch], file_ids: int) -> None:
     for batch in batches:
         data, bounds = flatten(batch["ids"])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import struct
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -18,17 +19,27 @@ from agendario.llm.vocabularies import read_vocabulary
 
 ID_TYPE = np.dtype("<u4")
 
+TokenEncoder = Callable[[pa.Array], pa.Array]
 
-def token_ids(
-    spark: SparkSession, tokenizer_path: str, end_id: int, text: ColumnOrName = "text"
-) -> Column:
-    """The ids that a ``tokenizers`` file gives each whole text, followed by ``end_id``.
+# The library's answer for one word takes about a kilobyte.
+_WORDS_PER_CALL = 2048
+
+
+def token_encoder(spark: SparkSession, tokenizer_path: str, end_id: int) -> TokenEncoder:
+    """Gives each whole text the ids of a ``tokenizers`` file, followed by ``end_id``, inside a task.
 
     No other special token is added, and the names of special tokens inside a text are ordinary
     text. A null or empty text is the end id alone.
     """
     encoder = PerWorker(spark, CachingTokenizer, read_vocabulary(tokenizer_path), end_id)
-    return map_slices(whole_text(text), lambda texts: encoder.get().encode(texts), "binary")
+    return lambda texts: encoder.get().encode(texts)
+
+
+def token_ids(
+    spark: SparkSession, tokenizer_path: str, end_id: int, text: ColumnOrName = "text"
+) -> Column:
+    """What ``token_encoder`` gives for each text, as a column."""
+    return map_slices(whole_text(text), token_encoder(spark, tokenizer_path, end_id), "binary")
 
 
 class CachingTokenizer:
@@ -55,9 +66,12 @@ class CachingTokenizer:
         return pc.binary_join_element_wise(ids, self._end, b"")
 
     def _tokenize(self, words: list[bytes]) -> list[bytes]:
-        texts = [word.decode() for word in words]
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [struct.pack(f"<{len(encoding)}I", *encoding.ids) for encoding in encodings]
+        packed = []
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            texts = [word.decode() for word in words[first : first + _WORDS_PER_CALL]]
+            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+            packed += [struct.pack(f"<{len(encoding)}I", *encoding.ids) for encoding in encodings]
+        return packed
 
 
 def _splits_like_byte_level(definition: dict) -> bool:

@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException
 from agendario.llm import queries
 from agendario.llm.plane_format import MAGIC, PlaneReader, PlaneWriter, to_planes
 from agendario.llm.token_files import read_token_files, write_token_files
-from agendario.llm.token_ids import token_ids
+from agendario.llm.token_ids import token_encoder
 from agendario.llm.vocabularies import TRAINING_TOKENIZER, vocabulary_path
 from tests.llm.support import ODD_TEXTS, documents, packed, plain_ids, stored, with_clashes
 from tests.support import assert_same_rows, records, tuples
@@ -71,17 +71,18 @@ def test_many_files_of_many_tasks_are_one_stream(spark, tmp_path, settings_for_t
     )
     ids = {key * 37 % 301: packed(range(key, key + key % 23)) for key in range(301)}
     docs = spark.createDataFrame(list(ids.items()), "doc_id long, ids binary")
-    manifest = write_token_files(docs, "ids", str(tmp_path), plane_bits=1, block_ids=16, file_ids=150)
+    manifest = write_token_files(docs, str(tmp_path), plane_bits=1, block_ids=16, file_ids=150)
     assert manifest.count() > 8
     (tmp_path / "ids-000000-0000-left-by-a-lost-task.planes").write_bytes(MAGIC)
     assert_same_rows(read_token_files(spark, str(tmp_path)), laid_out(ids))
     with pytest.raises(AnalysisException, match="already exists"):
-        write_token_files(docs, "ids", str(tmp_path))
+        write_token_files(docs, str(tmp_path))
 
 
 def test_odd_texts_round_trip(spark, tmp_path):
-    ids, folder = token_ids(spark, vocabulary_path(TRAINING_TOKENIZER), 0), str(tmp_path / "a b")
-    write_token_files(with_clashes(documents(spark, ODD_TEXTS)), ids, folder)
+    encoder = token_encoder(spark, vocabulary_path(TRAINING_TOKENIZER), 0)
+    folder = str(tmp_path / "a b")
+    write_token_files(with_clashes(documents(spark, ODD_TEXTS)), folder, encoder)
     expected = laid_out({key: plain_ids(text, 0) for key, text in enumerate(ODD_TEXTS)})
     assert_same_rows(read_token_files(spark, folder), expected)
 
@@ -89,10 +90,10 @@ def test_odd_texts_round_trip(spark, tmp_path):
 def test_nulls_repeats_and_no_rows(spark, tmp_path):
     rows = [(2, None), (1, packed([5])), (1, packed([5])), (None, packed([8, 9]))]
     docs = spark.createDataFrame(rows, "doc_id long, ids binary")
-    write_token_files(docs, "ids", f"{tmp_path}/some")
+    write_token_files(docs, f"{tmp_path}/some")
     read = read_token_files(spark, f"{tmp_path}/some").orderBy("start")
     assert tuples(read.drop("ids")) == [(None, 0, 2), (1, 2, 1), (1, 3, 1), (2, 4, 0)]
-    write_token_files(docs.limit(0), "ids", f"{tmp_path}/none")
+    write_token_files(docs.limit(0), f"{tmp_path}/none")
     assert records(read_token_files(spark, f"{tmp_path}/none")) == []
 
 
