@@ -26,7 +26,7 @@ from agendario.session import materialize, temporary_tables
 
 DOCS_PER_LABEL = 10_000
 NEW_TERMS = 2000
-STEM_LENGTHS = range(4, 9)
+STEM_LENGTHS = range(3, 9)
 
 # Added to every text's length, so that one word does not decide a very short text by itself.
 LENGTH_PRIOR = 25
@@ -35,7 +35,7 @@ LENGTH_PRIOR = 25
 MIN_TOXIC_TEXTS = 2
 MIN_RATE_RATIO = 8
 
-_RIDGE = 0.02
+_RIDGE = 0.1
 _WEIGHT_COST = 0.1
 
 

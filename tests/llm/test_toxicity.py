@@ -95,4 +95,7 @@ def test_held_out_precision_and_recall_on_the_sample_corpus(spark, large_dir):
     judged = [row for row in rows if row["held_out"] and row["doc_id"] in truth]
     flagged = {row["doc_id"] for row in judged if row["predicted"]}
     toxic = {row["doc_id"] for row in judged if truth[row["doc_id"]]}
-    assert len(flagged & toxic) >= 0.95 * max(len(flagged), len(toxic))
+    assert len(flagged & toxic) >= max(0.98 * len(flagged), 0.94 * len(toxic))
+    # A few texts are labelled toxic but hold no insult. Only those may be missed.
+    without_terms = min(row["score"] for row in rows)
+    assert {row["score"] for row in judged if row["doc_id"] in toxic - flagged} <= {without_terms}
