@@ -22,6 +22,7 @@ from agendario.llm.batches import (
     whole_text,
 )
 from agendario.llm.pretokenize import Splitter, character_classes
+from agendario.llm.tables import with_fields
 from agendario.llm.vocabularies import read_ranks
 
 
@@ -49,6 +50,18 @@ def decode(rows: DataFrame, ranks_path: str, ids: ColumnOrName = "tokens.ids") -
     return rows.withColumn("decoded", decoded)
 
 
+def round_trip(docs: DataFrame, ranks_path: str, text: ColumnOrName = "text") -> DataFrame:
+    """Add the ``ids`` of ``encode`` and the ``decoded`` bytes of ``decode``, in one worker."""
+    encoder = PerWorker(docs.sparkSession, Encoder, read_ranks(ranks_path), character_classes())
+
+    def there_and_back(texts: pa.Array) -> pa.StructArray:
+        ids = encoder.get().encode(texts).field("ids")
+        return pa.StructArray.from_arrays([ids, _decode(ids, encoder.get().tokens)], ["ids", "decoded"])
+
+    both = map_slices(whole_text(text), there_and_back, "ids array<int>, decoded binary")
+    return with_fields(docs, both, "ids", "decoded")
+
+
 def ids_covering(start: Column, end: Column, tokens: ColumnOrName = "tokens") -> Column:
     """The ids whose bytes overlap a byte range of the text, so that it can be decoded alone."""
     offsets = column(tokens)["offsets"]
@@ -63,7 +76,8 @@ class Encoder:
 
     def __init__(self, ranks: dict[bytes, int], classes: np.ndarray) -> None:
         self._splitter = Splitter(classes)
-        self._lengths = pc.binary_length(_tokens_by_id(ranks)).fill_null(0).to_numpy()
+        self.tokens = _tokens_by_id(ranks)
+        self._lengths = pc.binary_length(self.tokens).fill_null(0).to_numpy()
         self._memo = Memo(lambda pieces: [_packed(merge_pairs(piece, ranks)) for piece in pieces])
 
     def encode(self, texts: pa.Array) -> pa.StructArray:

@@ -63,9 +63,8 @@ def text_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def byte_pair_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's byte-level BPE ids and of the bytes that they decode to."""
-    ranks = vocabulary_path(MULTILINGUAL_RANKS)
-    encoded = bpe.encode(spread(read_documents(spark, folder)), ranks).select("doc_id", "tokens.ids")
-    return bpe.decode(encoded, ranks, "ids").select(
+    docs = spread(read_documents(spark, folder))
+    return bpe.round_trip(docs, vocabulary_path(MULTILINGUAL_RANKS)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
