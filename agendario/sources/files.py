@@ -16,6 +16,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def modified_at(spark: SparkSession, path: str) -> int | None:
+    """When the file or folder last changed, in milliseconds since the epoch, if it exists."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return None
+    return file_system.getFileStatus(location).getModificationTime()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names inside ``folder``; none if it does not exist."""
     file_system, location = _resolve(spark, folder)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,11 +15,14 @@ from agendario.operators.keyed import first_per_key, without_keys
 from agendario.session import materialize
 from agendario.sources import files
 from agendario.sources.schemas import ERRORS_LOG, QUERIES_LOG, Table
-from agendario.sources.tables import read_table
+from agendario.sources.tables import read_table, stream_files, stream_table
 
 # Rows that agree in these columns record one interaction, whatever their ids.
 INTERACTION_KEY = ("chat_id", "ts", "mensaje_raw")
 
+# The origin under which a shared log keeps its copy of the input folder's past rows.
+PAST_ORIGIN = "existing"
+
 # The name that Spark gives to the partition of a null value.
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
@@ -45,19 +49,29 @@ class DailyLog:
         root = f"{self.folder}/{self.table.name}"
         return f"{root}/origin={self.origin}" if self.origin else root
 
+    def is_empty(self) -> bool:
+        """Whether nothing has been appended yet."""
+        return not self._days()
+
     def read(self) -> DataFrame:
         """The rows stored at this moment, with their ``dia``."""
         return self._read([self.path] if files.exists(self.spark, self.path) else [])
 
-    def read_days_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the days on which ``rows`` fall. Other days are not even listed."""
-        day = F.coalesce(utc_day(self.table.time_column).cast("string"), F.lit(_NULL_DAY))
-        wanted = {f"dia={row[0]}" for row in rows.select(day).distinct().collect()}
+    def read_days_of(self, rows: DataFrame, days_around: int = 0) -> DataFrame:
+        """The stored rows on and around the days of ``rows``. Other days are not even listed."""
+        around = [F.date_add("day", shift) for shift in range(-days_around, days_around + 1)]
+        days = rows.select(utc_day(self.table.time_column).alias("day")).distinct()
+        names = days.select(F.explode(F.array(*around).cast("array<string>"))).collect()
+        wanted = {f"dia={day or _NULL_DAY}" for (day,) in names}
         return self._read([f"{self.path}/{name}" for name in self._days() if name in wanted])
 
+    def read_from(self, day: date) -> DataFrame:
+        """The stored rows of that day and all later ones. Earlier days are not even listed."""
+        return self._read([f"{self.path}/{name}" for name in self._days() if name >= f"dia={day}"])
+
     def unseen(self, rows: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
         """The rows whose key is not stored under their day."""
-        if not self._days():
+        if self.is_empty():
             return rows
         rows = materialize(rows)
         return without_keys(rows, self.read_days_of(rows), key or self.table.key)
@@ -105,6 +119,22 @@ def read_whole_log(spark: SparkSession, input_dir: str, output_dir: str, table:
     return past.unionByName(materialize(without_keys(appended, past, table.key)))
 
 
+def stream_whole_log(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    table: Table,
+    max_files_per_batch: int | None = None,
+) -> DataFrame:
+    """Follow what ``read_whole_log`` reads: the input folder's rows and those that jobs append."""
+    root = DailyLog(spark, output_dir, table).path
+    glob = f"{root}/origin=*/dia=*" if table.shared else f"{root}/dia=*"
+    is_copy = F.col("_metadata.file_path").contains(f"/{table.name}/origin={PAST_ORIGIN}/")
+    appended = stream_files(spark, glob, table, max_files_per_batch).where(~is_copy)
+    past = stream_table(spark, input_dir, table, max_files_per_batch)
+    return past.unionByName(appended.select(*table.columns))
+
+
 def append_query_log(interactions: DataFrame, output_dir: str) -> DataFrame:
     """Log each interaction once, also if it was inserted twice under different ids.
 

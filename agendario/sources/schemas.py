@@ -179,3 +179,18 @@ HEALTH_PINGS = Table(
     key=("ping_id",),
     time_column="ts",
 )
+
+WEBHOOK_DELIVERIES = Table(
+    "webhook_deliveries",
+    "delivery_id bigint, received_at timestamp, payload string",
+    key=("delivery_id",),
+    time_column="received_at",
+)
+
+SITE_PAGES = Table(
+    "site_pages",
+    "page_id bigint, fuente string, fuente_tipo string, url string, fetched_at timestamp, "
+    "body string",
+    key=("page_id",),
+    time_column="fetched_at",
+)

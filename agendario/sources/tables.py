@@ -20,9 +20,16 @@ def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFr
 def stream_table(
     spark: SparkSession, folder: str, table: Table, max_files_per_batch: int | None = None
 ) -> DataFrame:
-    """Follow the table as files are added to it, however old their modification times are."""
+    """Follow the table as files are added to it."""
+    # The braces make the path a glob, which lets the source take a single file too.
+    return stream_files(spark, f"{folder}/{{{table.name}.parquet}}", table, max_files_per_batch)
+
+
+def stream_files(
+    spark: SparkSession, glob: str, table: Table, max_files_per_batch: int | None = None
+) -> DataFrame:
+    """Follow the files that match, from when there are none and however old they are."""
     reader = spark.readStream.schema(table.ddl).option("maxFileAge", "36500d")
     if max_files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    # The braces make the path a glob, which lets the source take a single file too.
-    return reader.parquet(f"{folder}/{{{table.name}.parquet}}")
+    return reader.parquet(glob)

@@ -11,8 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from agendario.session import materialize, run_together, shared_folder, temporary_tables
-from agendario.sources import exports, files
+from agendario.sources import exports, files, increments
 from agendario.sources.constraints import apply_defaults, check_constraints
+from agendario.sources.increments import Increments
 from agendario.sources.logs import DailyLog, append_error_log, append_query_log
 from agendario.sources.schemas import ERRORS_LOG, EVENTOS, QUERIES_LOG
 from agendario.sources.snapshots import Snapshots
@@ -195,3 +196,17 @@ def test_a_writer_expires_only_its_own_old_versions(spark, tmp_path, monkeypatch
     for _ in range(6):
         writer.draft().commit()
     assert sorted(int(path.name[1:11]) for path in tmp_path.iterdir()) == [1, 5, 6, 7]
+
+
+def test_increments_count_once_added_and_merge_into_few_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(increments, "PARTS_PER_MERGE", 2)
+    store = Increments(spark, str(tmp_path), condense={"ids": lambda rows: rows.distinct()})
+    assert store.read("ids") is None
+    for number in range(9):
+        part = store.draft()
+        part.write("ids", spark.range(number, number + 2, numPartitions=1))
+        store.add(part, last=number)
+    store.draft().write("ids", spark.range(100, 101))
+    assert sorted(tuples(store.read("ids"))) == [(n,) for n in [*range(9), 8, 9]]
+    assert sorted(tuples(store.read("ids", only_newest=True))) == [(8,), (9,)]
+    assert (len(store.notes()["parts"]), store.notes()["last"]) == (2, 8)
