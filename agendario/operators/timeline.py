@@ -3,28 +3,31 @@
 A plain window sorts all rows of a key in one task. Here a key that holds more than a task's
 share is cut into consecutive slices, at points taken from a sample. Windows run inside the
 slices, and what a slice needs from earlier ones (their sums, their last rows) reaches it through
-a table with one row per slice. The sample only decides where the work is cut, never a result.
+a table with one row per slice. That table is joined on the partitioning that the windows left, so
+it needs no broadcast. The sample only decides where the work is cut, never a result.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from datetime import timedelta
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from agendario.functions.columns import bind, or_empty
-from agendario.operators.keyed import first_per_key, lookup, top_per_key
+from agendario.functions.columns import bind, is_true, or_empty
+from agendario.functions.times import micros, micros_between
+from agendario.operators.keyed import first_per_key, top_per_key
 
 # Keys with fewer rows than this session setting are not worth cutting.
 MIN_SLICE_SETTING = "spark.agendario.minSliceRows"
 MIN_SLICE_ROWS = 50_000
 
-# The cap on slices bounds the collected sample and the broadcast per-slice tables.
+# The cap on slices bounds the collected sample and the per-slice tables.
 MAX_SLICES = 8192
 SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 16
@@ -58,7 +61,7 @@ class Timeline:
             return cls(rows, keys, order)
         hot_keys, points = zip(*cuts)
         is_cut = key_hash.isin(*set(hot_keys))
-        return cls(_with_slices(placed, is_cut, points), keys, order, is_cut)
+        return cls(_with_slices(placed, keys, is_cut, points), keys, order, is_cut)
 
     @property
     def rows(self) -> DataFrame:
@@ -82,62 +85,103 @@ class Timeline:
         if not self.is_sliced:
             return replace(self, frame=frame)
 
-        slice_keys = [*self.keys, _SLICE]
         last_first = self.reversed()._sorted(self.order)
-        tails = top_per_key(self._cut_rows(), slice_keys, last_first, count, "_from_end")
+        tails = top_per_key(self._cut_rows(), [_SLICE], last_first, count, "_from_end")
         along_key = Window.partitionBy(*self.keys).orderBy(*self._sorted(self.order))
         tails = tails.withColumn(
             "_before", F.collect_list(value).over(along_key.rowsBetween(-count, -1))
         )
-        carried = first_per_key(tails, slice_keys, [F.desc("_from_end")])
+        carried = first_per_key(tails, [_SLICE], [F.desc("_from_end")])
 
         known = F.concat(or_empty("_before"), name)
         nearest = F.slice(known, F.greatest(F.size(known) - count + 1, F.lit(1)), count)
-        frame = self._join_slices(frame, carried.select(*slice_keys, "_before"))
+        frame = frame.join(carried.select(_SLICE, "_before"), _SLICE, "left")
         return replace(self, frame=frame.withColumn(name, nearest).drop("_before"))
 
     def with_running_sums(self, **terms: Column) -> Timeline:
         """Add the sum of each term over the row and all before it. Null terms count as 0."""
         terms = {name: F.coalesce(term, F.lit(0)) for name, term in terms.items()}
+        return self._with_running(terms, F.sum, lambda own, before: own + F.zeroifnull(before))
+
+    def with_running_maxima(self, **terms: Column) -> Timeline:
+        """Add the largest value of each term over the row and all before it."""
+        return self._with_running(terms, F.max, F.greatest)
+
+    def with_sessions(self, name: str, row_id: str, gap: timedelta, ts: str = "ts") -> Timeline:
+        """Add the ``row_id`` of the row that opened each row's session, after a longer ``gap``."""
+
+        def opens(earlier: Column, later: str) -> Column:
+            return F.abs(micros_between(earlier, later)) > micros(gap)
+
+        inside = self._inside_slice()
+        so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        opener = F.when(opens(F.lag(ts).over(inside), ts), F.col(row_id))
+        frame = self.frame.withColumn(name, opener).withColumns(
+            {name: F.last(name, True).over(so_far), "_first": F.first(row_id).over(so_far)}
+        )
+        known = [name, "_first"]
+        if self.is_sliced:
+            first, last = (F.max_by, F.min_by) if self.descending else (F.min_by, F.max_by)
+            position = F.struct(*self.order)
+            summary = (
+                frame.where(self.is_cut)
+                .groupBy(_SLICE, *self.keys, "_first")
+                .agg(
+                    first(ts, position).alias("_from"),
+                    last(ts, position).alias("_to"),
+                    last(name, position).alias(name),
+                )
+            )
+            goes_on = is_true(~opens(F.last("_to").over(self._earlier_slices()), "_from"))
+            left_open = F.last(name, True).over(self._earlier_slices())
+            carried = (
+                summary.withColumn("_goes_on", goes_on)
+                .withColumn(name, F.coalesce(name, F.when(~F.col("_goes_on"), F.col("_first"))))
+                .select(_SLICE, F.when(F.col("_goes_on"), left_open).alias("_carried"))
+            )
+            frame, known = frame.join(carried, _SLICE, "left"), [name, "_carried", "_first"]
+        return replace(self, frame=frame.withColumn(name, F.coalesce(*known)).drop(*known[1:]))
+
+    def _with_running(
+        self,
+        terms: Mapping[str, Column],
+        total: Callable[[Column], Column],
+        combine: Callable[[Column, Column], Column],
+    ) -> Timeline:
         so_far = self._inside_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
         frame = self.frame.withColumns(
-            {name: F.sum(term).over(so_far) for name, term in terms.items()}
+            {name: total(term).over(so_far) for name, term in terms.items()}
         )
         if not self.is_sliced:
             return replace(self, frame=frame)
 
-        offsets = {name: f"_before_{name}" for name in terms}
-        totals = (
+        before = {name: f"_before_{name}" for name in terms}
+        carried = (
             self._cut_rows()
-            .groupBy(*self.keys, _SLICE)
-            .agg(*[F.sum(term).alias(offsets[name]) for name, term in terms.items()])
+            .groupBy(_SLICE, *self.keys)
+            .agg(*[total(term).alias(name) for name, term in terms.items()])
+            .select(_SLICE, *[total(F.col(name)).over(self._earlier_slices()) for name in terms])
+            .toDF(_SLICE, *before.values())
         )
-        earlier_slices = (
-            Window.partitionBy(*self.keys)
-            .orderBy(*self._sorted([_SLICE]))
-            .rowsBetween(Window.unboundedPreceding, -1)
+        frame = frame.join(carried, _SLICE, "left").withColumns(
+            {name: combine(F.col(name), F.col(before[name])) for name in terms}
         )
-        carried = totals.withColumns(
-            {offset: F.sum(offset).over(earlier_slices) for offset in offsets.values()}
-        )
-        frame = self._join_slices(frame, carried).withColumns(
-            {name: F.col(name) + F.coalesce(offset, F.lit(0)) for name, offset in offsets.items()}
-        )
-        return replace(self, frame=frame.drop(*offsets.values()))
+        return replace(self, frame=frame.drop(*before.values()))
 
     def _sorted(self, names: Sequence[str]) -> list[Column]:
         return [F.desc(name) if self.descending else F.asc(name) for name in names]
 
     def _inside_slice(self) -> WindowSpec:
-        keys = [*self.keys, _SLICE] if self.is_sliced else self.keys
+        keys = [_SLICE] if self.is_sliced else self.keys
         return Window.partitionBy(*keys).orderBy(*self._sorted(self.order))
 
+    def _earlier_slices(self) -> WindowSpec:
+        along_key = Window.partitionBy(*self.keys).orderBy(*self._sorted([_SLICE]))
+        return along_key.rowsBetween(Window.unboundedPreceding, -1)
+
     def _cut_rows(self) -> DataFrame:
         return self.frame.where(self.is_cut)
 
-    def _join_slices(self, frame: DataFrame, per_slice: DataFrame) -> DataFrame:
-        return lookup(frame, F.broadcast(per_slice), [*self.keys, _SLICE])
-
 
 def _cut_points(placed: DataFrame, min_slice_rows: int) -> list[tuple[int, str]]:
     """The key hash and the position, as JSON, of each row at which a new slice begins."""
@@ -162,8 +206,10 @@ def _cut_points(placed: DataFrame, min_slice_rows: int) -> list[tuple[int, str]]
     ]
 
 
-def _with_slices(placed: DataFrame, is_cut: Column, cuts: Sequence[str]) -> DataFrame:
-    """Number the rows of cut keys by how many cut points they have reached; others get null.
+def _with_slices(
+    placed: DataFrame, keys: Sequence[str], is_cut: Column, cuts: Sequence[str]
+) -> DataFrame:
+    """Name each row's slice by its keys and, if they are cut, by how many cut points it has reached.
 
     The binary search is a single expression. With one column per step, the optimizer would copy
     each step into the next, which takes exponential time for thousands of points.
@@ -180,4 +226,5 @@ def _with_slices(placed: DataFrame, is_cut: Column, cuts: Sequence[str]) -> Data
         return F.aggregate(steps, F.lit(0), advance)
 
     position = F.col(_POSITION).cast(array_type.elementType.toNullable())
-    return placed.withColumn(_SLICE, F.when(is_cut, bind(position, search))).drop(_POSITION)
+    number = F.when(is_cut, bind(position, search)).alias("_number")
+    return placed.withColumn(_SLICE, F.struct(*keys, number)).drop(_POSITION)

@@ -52,6 +52,17 @@ def test_timeline_sees_previous_rows_and_sums_across_slices(spark, either_plan,
     assert_same_rows(timeline.with_running_sums(sum=F.col("id")).rows, expected)
 
 
+def test_timeline_carries_sessions_and_maxima_across_slices(spark, either_plan):
+    rows, last, expected = skewed_events(3000), {}, []
+    for key, ts, row_id in sorted(rows, key=lambda row: row[1:]):
+        seen_at, opener, most = last.get(key, (ts, row_id, row_id))
+        last[key] = ts, opener if ts - seen_at <= 3 * MINUTE else row_id, max(most, row_id)
+        expected.append({"id": row_id, "opener": last[key][1], "most": last[key][2]})
+    timeline = Timeline.of(frame(spark, EVENTS, rows), ["key"], ["ts", "id"])
+    timeline = timeline.with_sessions("opener", "id", 3 * MINUTE)
+    assert_same_rows(timeline.with_running_maxima(most=F.col("id")).rows, expected)
+
+
 def test_timeline_cuts_hot_keys_even_at_a_single_instant(spark, scaled_out):
     timeline = Timeline.of(frame(spark, EVENTS, skewed_events(9000)), ["key"], ["ts", "id"])
     groups = timeline.frame.drop("ts", "id")
