@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,10 +11,37 @@ from agendario.functions.columns import ColumnOrName, bind
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Texts that no payload contains.
+_OPEN, _CLOSE = uuid.uuid4().hex, uuid.uuid4().hex
+
+# Everything up to the next number with a fraction or an exponent, and that number.
+_FRACTION = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?\d++(?![.eE]))*+)(-?\d[\d.eE+-]*+)'
+
+
+def from_strict_json(text: ColumnOrName, schema: str, keep_digits: bool = False) -> Column:
+    """Like ``from_json``, but null unless the whole text is exactly one standard JSON value.
+
+    Read as a string, 12345678.9 would pass through a double and come out as 1.23456789E7. With
+    ``keep_digits`` such numbers are wrapped before parsing, and ``as_written`` unwraps them.
+    """
+
+    def parse(json: Column) -> Column:
+        wrapped = F.regexp_replace(json, _FRACTION, f'$1"{_OPEN} $2 {_CLOSE}"')
+        parsed = F.from_json(wrapped if keep_digits else json, schema, STRICT)
+        return F.when(_is_one_value(json), parsed)
+
+    return bind(text, parse)
+
+
+def as_written(leaf: Column) -> Column:
+    """A string that was read with ``keep_digits``, with its numbers as they stood in the JSON."""
+    unwrapped = F.regexp_replace(leaf, f'"?{_OPEN} | {_CLOSE}"?', "")
+    return F.when(leaf.contains(_OPEN), unwrapped).otherwise(leaf)
+
 
-def from_strict_json(text: ColumnOrName, schema: str) -> Column:
-    """Like ``from_json``, but null unless the whole text is exactly one standard JSON value."""
-    return bind(text, lambda json: F.when(_is_one_value(json), F.from_json(json, schema, STRICT)))
+def is_zero_fraction(leaf: Column) -> Column:
+    """Whether a string that was read with ``keep_digits`` was a number such as 0.0 or -0e5."""
+    return leaf.rlike(rf"^{_OPEN} -?0(?:\.0++)?[ eE]")
 
 
 def _is_one_value(text: Column) -> Column:

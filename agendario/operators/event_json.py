@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from agendario.functions.columns import ColumnOrName, bind
-from agendario.functions.strict_json import from_strict_json
+from agendario.functions.strict_json import as_written, from_strict_json
 
 EVENT_FIELDS = ("titulo", "fecha_original", "categoria", "ubicacion", "link", "descripcion")
 
@@ -21,10 +21,14 @@ def response_events(response: ColumnOrName) -> Column:
     A Markdown code fence around the JSON is tolerated. Prose and cut-off text are not.
     """
     unfenced = F.regexp_replace(F.btrim(response, F.lit(_ASCII_SPACE)), _CODE_FENCES, "")
-    return bind(
-        from_strict_json(unfenced, _EVENT_ARRAY),
-        lambda events: F.when(F.forall(events, lambda event: event.isNotNull()), events),
-    )
+
+    def restore(event: Column) -> Column:
+        return F.struct(*[as_written(event[name]).alias(name) for name in EVENT_FIELDS])
+
+    def if_all_objects(events: Column) -> Column:
+        return F.when(F.forall(events, F.isnotnull), F.transform(events, restore))
+
+    return bind(from_strict_json(unfenced, _EVENT_ARRAY, keep_digits=True), if_all_objects)
 
 
 def explode_events(rows: DataFrame) -> DataFrame:

@@ -59,16 +59,30 @@ def feed_events(body: str | None, categoria: str | None) -> list[dict] | None:
     ]
 
 
+class WrittenNumber(float):
+    """A JSON number with a fraction or an exponent, which remembers its digits."""
+
+    def __init__(self, digits: str) -> None:
+        self.digits = digits
+
+
 def strict_json(text: str):
     """The JSON value of a text; raises ValueError for anything else, NaN included."""
-    return json.loads(text, parse_constant=int)
+    return json.loads(text, parse_constant=int, parse_float=WrittenNumber)
 
 
 def json_text(value) -> str | None:
-    """A string or null as it is, and any other value as compact JSON."""
-    if value is None or isinstance(value, str):
-        return value
-    return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    """A string or null as it is, and any other value as compact JSON, as far as UTF-8 holds it."""
+    text = value if value is None or isinstance(value, str) else compact_json(value)
+    return text and text.encode(errors="replace").decode()
+
+
+def compact_json(value) -> str:
+    if isinstance(value, list):
+        return f"[{','.join(map(compact_json, value))}]"
+    if isinstance(value, dict):
+        return "{" + ",".join(":".join(map(compact_json, item)) for item in value.items()) + "}"
+    return value.digits if isinstance(value, WrittenNumber) else json.dumps(value, ensure_ascii=False)
 
 
 def response_events(response: str | None) -> list[dict] | None:
@@ -91,6 +105,23 @@ def attempts_by_fetch(outputs: list[dict]) -> dict[int, list[dict]]:
     return attempts
 
 
+def retried_extraction(attempts: list[dict]) -> dict:
+    """How a page stands after two runs of up to three calls that give these recorded outputs."""
+    outcome = {"status": "pending", "calls": 0, "reason": None, "output_id": None, "n_events": 0}
+    recorded = iter(attempts)
+    for status in ("extracted", "recovered"):
+        for _ in range(3):
+            output = next(recorded, {"response": None})
+            outcome["calls"] += 1
+            if output["response"] is not None:
+                break
+        if (events := response_events(output["response"])) is not None:
+            accepted = {"output_id": output["output_id"], "n_events": len(events)}
+            return outcome | accepted | {"status": status}
+        outcome["reason"] = "timeout" if output["response"] is None else "malformed"
+    return outcome
+
+
 def raw_events(fetches: list[dict], outputs: list[dict]) -> list[dict]:
     """The events of all fetches, with their origin."""
     attempts, rows = attempts_by_fetch(outputs), []

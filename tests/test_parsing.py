@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from agendario.operators.alerts import PAYLOAD_FIELDS, parse_error_events
 from agendario.operators.event_json import response_events
 from agendario.operators.feeds import feed_events
-from agendario.sources.schemas import ERROR_PAYLOADS
-from agendario.sources.webhook import read_messages
+from agendario.sources.schemas import ERROR_PAYLOADS, WEBHOOK_DELIVERIES
+from agendario.sources.webhook import parse_deliveries, read_messages
 from tests import brute_force
 from tests.support import assert_same_rows, at, by_key, frame, tuples
 
@@ -23,6 +23,11 @@ ODD_VALUES = [
     0.0,
     7,
     2.5,
+    12345678.9,
+    0.0001,
+    -1e-07,
+    "0.0",
+    [98765432.1, {"1.50": 0.0002}],
     "",
     " ",
     "0",
@@ -119,13 +124,23 @@ def test_crash_payloads(spark):
 
 
 def test_webhook_deliveries(spark):
-    message = '{"message": {"message_id": 1, "chat": {"id": -42}, "text": "hola"}}'
-    others = [
-        message[:-1],
-        '{"poll": {}}',
-        '{"message": {"message_id": 2, "text": "sin chat"}}',
-        None,
-    ]
-    deliveries = [(at(seconds=n), text) for n, text in enumerate([message, message, *others])]
-    messages = read_messages(frame(spark, "received_at timestamp, payload string", deliveries))
-    assert tuples(messages) == [(1, "-42", at(), "hola")]
+    good = {"message_id": 1, "chat": {"id": -42}, "date": int(at().timestamp()), "text": "hola"}
+    payload = json.dumps({"message": good})
+    faults = {
+        "missing_id": [{"message_id": value} for value in (None, "2", 2.5)],
+        "missing_chat": [{"chat": value} for value in (None, "x", {}, {"id": "x"})],
+        "missing_date": [{"date": value} for value in (None, "x", 10**18)],
+        "missing_text": [{"text": value} for value in (None, "\xa0", 7, {"text": "x"})],
+    }
+    reasons = {
+        json.dumps({"message": good | change}): reason
+        for reason, changes in faults.items()
+        for change in changes
+    }
+    broken = [payload[:-1], f"[{payload}]", f"{payload} ok", json.dumps({"edited_message": good})]
+    reasons |= dict.fromkeys([*broken, "", '{"message": 3}'], "no_message")
+    again = json.dumps({"message": good | {"text": "chau"}}, indent=1)
+    rows = [(9 - n, at(seconds=n), text) for n, text in enumerate([payload, again, *reasons, None])]
+    deliveries = frame(spark, WEBHOOK_DELIVERIES, rows)
+    assert tuples(read_messages(deliveries)) == [(1, "-42", at(), "hola", at(), 9)]
+    assert by_key(parse_deliveries(deliveries).dropna(subset="payload"), "payload", "reason") == reasons
