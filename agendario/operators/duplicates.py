@@ -13,6 +13,7 @@ from agendario.functions.text import trim_to_null, word_line, words
 from agendario.functions.times import utc_day
 from agendario.operators.components import connected_components
 from agendario.operators.keyed import lookup
+from agendario.operators.pairing import pair_across_sources
 from agendario.session import materialize
 
 MIN_TITLE_SIMILARITY = Fraction(7, 10)
@@ -57,7 +58,7 @@ def similar_event_pairs(
     """All pairs of events that different sources list for one UTC day under similar titles.
 
     Similarity is the Jaccard index of the titles' words, and the result is exact. Events with
-    the same day, source and words are compared once, as one title.
+    the same day and words are compared once, as one title, and expanded to links only at the end.
     """
     if not Fraction(1, 2) < threshold <= 1:
         raise ValueError("The similarity threshold must be above 1/2 and at most 1.")
@@ -69,25 +70,30 @@ def similar_event_pairs(
             utc_day("fecha_iso").alias("dia"),
             F.sort_array(F.array_distinct(words("titulo"))).alias("words"),
         )
-        .withColumn("title", F.unhex(F.sha2(F.to_json(F.struct("dia", "fuente", "words")), 256)))
+        .where(F.size("words") > 0)
+        .withColumn("title", F.unhex(F.sha2(F.to_json(F.struct("dia", "words")), 256)))
     )
-    titles = events.drop("link").distinct()
+    sole_source = F.when(F.min("fuente") == F.max("fuente"), F.min("fuente")).alias("fuente")
+    titles = materialize(events.groupBy("title", "dia", "words").agg(sole_source))
 
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(F.col("title").alias("other"), F.col(name).alias(f"other_{name}"))
+    def side(rows: DataFrame, *names: str) -> DataFrame:
+        return rows.select("title", *names).toDF("other", *[f"other_{name}" for name in names])
 
     shared = F.size(F.array_intersect("words", "other_words"))
     either = F.size("words") + F.size("other_words") - shared
+    shared_titles = titles.where(F.col("fuente").isNull()).select("title", "title", F.lit(1.0))
     similar = (
         _candidate_titles(titles, threshold)
         .join(titles, "title")
         .join(side(titles, "words"), "other")
         .where(shared >= _ceil_share(either, threshold))
-        .select("title", "other", "dia", (shared / either).alias("similarity"))
+        .select("title", "other", (shared / either).alias("similarity"))
+        .union(shared_titles)
     )
+    listed = materialize(similar).join(events.drop("words"), "title")
     return (
-        similar.join(events.select("title", "link"), "title")
-        .join(side(events, "link"), "other")
+        pair_across_sources(listed, side(events, "link", "fuente"), ["other"])
+        .where((F.col("title") != F.col("other")) | (F.col("link") < F.col("other_link")))
         .select(
             F.least("link", "other_link").alias("link_a"),
             F.greatest("link", "other_link").alias("link_b"),
@@ -98,7 +104,7 @@ def similar_event_pairs(
 
 
 def _candidate_titles(titles: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs (``title``, ``other``) of different sources that include all similar ones.
+    """Pairs (``title``, ``other``) that include all similar ones, unless one source has both.
 
     With words ordered from rare to common, two titles that share ``k`` words have their first
     two shared words within all but the last ``k - 2`` words of each (the prefix filter of Wang,
@@ -130,12 +136,8 @@ def _candidate_titles(titles: DataFrame, threshold: Fraction) -> DataFrame:
         F.col("fuente").alias("other_fuente"),
         size.alias("other_size"),
     )
-    # Going through the sources of each signature keeps one source's titles from ever meeting.
-    sources = shorter.select("dia", "signature", "other_fuente").distinct()
     return (
-        lookup(longer, sources, ["dia", "signature"], "inner")
-        .where(F.col("fuente") != F.col("other_fuente"))
-        .join(shorter, ["dia", "signature", "other_fuente"])
+        pair_across_sources(longer, shorter, ["dia", "signature"])
         .where(F.col("other_size").between(with_shorter, size))
         .where((F.col("other_size") < size) | (F.col("other") < F.col("title")))
         .select("title", "other")

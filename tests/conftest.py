@@ -9,6 +9,7 @@ from unittest import mock
 
 import pytest
 
+from agendario.operators.pairing import BLOCK_SETTING
 from agendario.operators.quota import WALK_ROWS_SETTING
 from agendario.operators.timeline import MIN_SLICE_SETTING
 from agendario.operators.vocabulary import INLINE_TERMS_SETTING
@@ -38,6 +39,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables at each scale."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -59,7 +62,12 @@ def large_dir(data_root) -> str:
 @pytest.fixture
 def scaled_out(spark):
     """Lower the size thresholds so that small inputs take the paths meant for huge ones."""
-    settings = {MIN_SLICE_SETTING: "1", WALK_ROWS_SETTING: "10", INLINE_TERMS_SETTING: "1"}
+    settings = {
+        MIN_SLICE_SETTING: "1",
+        WALK_ROWS_SETTING: "10",
+        INLINE_TERMS_SETTING: "1",
+        BLOCK_SETTING: "1",
+    }
     for name, value in settings.items():
         spark.conf.set(name, value)
     yield

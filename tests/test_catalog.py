@@ -144,3 +144,13 @@ def test_an_extractor_failure_stays_with_its_page(spark):
     assert [row["response"] for row in outcomes] == ['["ok"]', None, None]
     assert outcomes[0]["error"] is None and "key=***" in outcomes[1]["error"]
     assert "NoneType" in outcomes[2]["error"]
+
+
+def test_one_title_on_thousands_of_sources_is_paired_in_many_tasks(spark):
+    rows = [event(f"{n:04}", fuente=f"site {n}", fecha_iso=START) for n in range(2000)]
+    rows += [event(f"own {n}", titulo="Feria", fecha_iso=START) for n in range(60_000)]
+    rows += [event("guest", titulo="Feria", fuente="Otro", fecha_iso=START)]
+    pairs = duplicates.similar_event_pairs(frame(spark, EVENTOS, rows))
+    per_task = by_key(pairs.groupBy(F.spark_partition_id().alias("task")).count(), "task", "count")
+    assert sum(per_task.values()) == pairs.distinct().count() == 2000 * 1999 // 2 + 60_000
+    assert max(per_task.values()) < sum(per_task.values()) / 2
