@@ -25,6 +25,10 @@ UPDATED_COLUMNS = (
 )
 KEPT_COLUMNS = ("id", "categoria", "fuente", "fuente_tipo")
 
+# Which sightings the updated and the kept columns come from, so that older ones cannot undo them.
+RANK_COLUMNS = ("latest_sighting", "first_sighting")
+_RANK = "struct<fetched_at: timestamp, tie: bigint>"
+
 # The columns and the size of one search by the assistant, and the events in one reply.
 SEARCH_COLUMNS = ("titulo", "fecha_original", "ubicacion", "link", "descripcion")
 SEARCH_LIMIT = 10
@@ -36,22 +40,36 @@ def as_catalog_rows(events: DataFrame, scraped_at: Column, key: str = "link") ->
     return events.withColumns({"id": stable_uuid(EVENTOS.name, key), "scraped_at": scraped_at})
 
 
+def with_ranks(catalog: DataFrame) -> DataFrame:
+    """The catalog's own columns and its ranks, which are null where it has none."""
+    unranked = {name: F.lit(None).cast(_RANK) for name in set(RANK_COLUMNS) - set(catalog.columns)}
+    return catalog.withColumns(unranked).select(*EVENTOS.columns, *RANK_COLUMNS)
+
+
 def upsert_events(
     catalog: DataFrame, batch: DataFrame, as_of: datetime, key: str = "link"
 ) -> DataFrame:
-    """Merge a batch with one row per ``key`` into the catalog, and add each row's ``action``."""
-    row = F.struct(*EVENTOS.columns)
-    stored = catalog.select(key, row.alias("old"))
-    incoming = as_catalog_rows(batch, instant(as_of), key).select(key, row.alias("new"))
-    newest, oldest = F.coalesce("new", "old"), F.coalesce("old", "new")
-    merged = [
-        (newest if name in UPDATED_COLUMNS else oldest)[name].alias(name)
-        for name in EVENTOS.columns
-    ]
-    action = first_label(
-        {"untouched": F.col("new").isNull(), "inserted": F.col("old").isNull()}, "updated"
+    """Merge a batch with one row per ``key`` into the catalog, and add each row's ``action``.
+
+    A catalog that has ranks keeps them up to date. The updates are a left join and the inserts an
+    anti join on the keys alone, so a small batch is broadcast and the wide catalog is not shuffled.
+    """
+    columns = _stored_columns(catalog)
+    incoming = _loaded(batch, instant(as_of), columns, key)
+    is_updated = F.col("new").isNotNull()
+    changes = {
+        name: F.when(is_updated, F.col("new")[name]).otherwise(F.col(name))
+        for name in UPDATED_COLUMNS
+    }
+    if "latest_sighting" in columns:
+        changes["latest_sighting"] = F.greatest("latest_sighting", "new.latest_sighting")
+    stored = (
+        catalog.join(incoming.select(key, F.struct(*changes).alias("new")), key, "left")
+        .withColumns(changes)
+        .select(*columns, F.when(is_updated, "updated").otherwise("untouched").alias("action"))
     )
-    return stored.join(incoming, key, "full").select(*merged, action.alias("action"))
+    inserted = incoming.join(catalog.select(key), key, "left_anti")
+    return stored.unionByName(inserted.withColumn("action", F.lit("inserted")))
 
 
 def rank_sightings(sightings: DataFrame) -> DataFrame:
@@ -96,10 +114,13 @@ def replay_runs(catalog: DataFrame, batches: DataFrame, clocks: Sequence[datetim
     and whether it ``is_current`` at the end.
     """
     clock = F.element_at(F.array(*map(instant, clocks)), F.col("step"))
-    incoming = as_catalog_rows(batches, clock).select(*EVENTOS.columns, "step")
+    columns = _stored_columns(catalog)
+    incoming = _loaded(batches, clock, [*columns, "step"])
     states = catalog.withColumn("step", F.lit(0)).unionByName(incoming)
 
     history = Window.partitionBy("link").orderBy("step")
+    if "latest_sighting" in columns:
+        states = states.withColumn("latest_sighting", F.max("latest_sighting").over(history))
     purges = [
         F.when((F.col("step") <= step) & (F.col("fecha_iso") < instant(moment)), step)
         for step, moment in enumerate(clocks, start=1)
@@ -117,7 +138,7 @@ def replay_runs(catalog: DataFrame, batches: DataFrame, clocks: Sequence[datetim
         .withColumn("kept", F.last(as_inserted, ignorenulls=True).over(history))
         .withColumns({name: F.col("kept")[name] for name in KEPT_COLUMNS})
         .withColumn("is_current", F.col("survives") & (F.col("replaced_in") == never))
-        .select(*EVENTOS.columns, "step", "action", "purged_in", "is_current")
+        .select(*columns, "step", "action", "purged_in", "is_current")
     )
 
 
@@ -171,3 +192,18 @@ def paginate_results(
         slot.cast("int").alias("slot"),
         F.greatest(after - (page_size - slot), F.lit(0)).alias("remaining"),
     )
+
+
+def _stored_columns(catalog: DataFrame) -> list[str]:
+    return [*EVENTOS.columns, *(name for name in RANK_COLUMNS if name in catalog.columns)]
+
+
+def _loaded(
+    batch: DataFrame, scraped_at: Column, columns: Sequence[str], key: str = "link"
+) -> DataFrame:
+    """A batch as catalog rows. It outranks every streamed sighting that was fetched no later."""
+    rows = as_catalog_rows(batch, scraped_at, key)
+    if "latest_sighting" in columns:
+        latest = F.struct("fetched_at", F.lit(2**63 - 1).alias("tie"))
+        rows = rows.withColumns(dict(zip(RANK_COLUMNS, [latest, F.lit(None).cast(_RANK)])))
+    return rows.select(*columns)

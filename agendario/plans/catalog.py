@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agendario.functions.times import as_utc, instant
-from agendario.operators.catalog import purge_past_events, replay_runs, upsert_events
+from agendario.operators.catalog import (
+    RANK_COLUMNS,
+    purge_past_events,
+    replay_runs,
+    upsert_events,
+    with_ranks,
+)
 from agendario.operators.events import (
     REQUIRED_COLUMNS,
     latest_per_link,
@@ -66,7 +72,7 @@ def refresh_catalog(
     )
 
     store = CatalogStore(spark, input_dir, output_dir)
-    previous, catalog = store.versions.latest(), store.read()
+    previous, catalog = store.versions.latest(), store.read_ranked()
     batch = latest_per_link(events.where(F.col("valid")), ties=["fetch_id", "item_no"])
     draft, size_before, *_ = run_together(
         spark,
@@ -77,7 +83,7 @@ def refresh_catalog(
         lambda: warn_of_low_yields(yields, output_dir, admin_chat),
     )
 
-    stored = draft.read(EVENTOS.name)
+    stored = draft.read(EVENTOS.name).drop(*RANK_COLUMNS)
     actions = dict(stored.groupBy("action").count().collect())
     counts = {action: actions.get(action, 0) for action in ("inserted", "updated")}
     counts["purged"] = size_before - counts["updated"] - actions.get("untouched", 0)
@@ -119,10 +125,10 @@ def upsert_staged_events(
     """Merge the complete staged events into the catalog as they are; return it with ``action``."""
     staged = read_table(spark, input_dir, SCRAPED_EVENTS).dropna(subset=list(REQUIRED_COLUMNS))
     store = CatalogStore(spark, input_dir, output_dir)
-    batch = parse_event_dates(latest_per_link(staged))
-    draft = store.draft(upsert_events(store.read(), batch, as_of))
+    batch = materialize(parse_event_dates(latest_per_link(staged)))
+    draft = store.draft(upsert_events(store.read_ranked(), batch, as_of))
     draft.commit()
-    return draft.read(EVENTOS.name)
+    return draft.read(EVENTOS.name).drop(*RANK_COLUMNS)
 
 
 def purge_catalog(
@@ -130,7 +136,7 @@ def purge_catalog(
 ) -> DataFrame:
     """Delete the events before ``as_of``; return one row on what went and what is left."""
     store = CatalogStore(spark, input_dir, output_dir)
-    catalog = store.read()
+    catalog = store.read_ranked()
     draft = store.draft(purge_past_events(catalog, as_of))
     draft.commit()
     return draft.read(EVENTOS.name).agg(
@@ -222,7 +228,7 @@ def _load_runs(
     batches = first_per_key(
         events.where(F.col("valid")), ["link", "step"], [F.desc("fetched_at"), "item_id"]
     )
-    states = replay_runs(store.read(), batches, list(clocks.values()))
+    states = replay_runs(store.read_ranked(), batches, list(clocks.values()))
 
     changes = F.array(
         F.struct("step", "action"),
@@ -239,7 +245,7 @@ def _load_runs(
     )
     draft, _ = run_together(
         store.spark,
-        lambda: store.draft(EVENTOS.conform(states.where(F.col("is_current"))), counts),
+        lambda: store.draft(with_ranks(states.where(F.col("is_current"))), counts),
         lambda: _quarantine_invalid(events, store.output_dir, "run_events", ["item_id"]),
     )
     draft.commit()

@@ -8,9 +8,12 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from agendario.operators.catalog import upsert_events
 from agendario.operators.keyed import first_per_key, lookup
 from agendario.operators.timeline import MIN_SLICE_SETTING, Timeline
-from agendario.queries import catalog, chat, errors, ingest, kpis, replies
+from agendario.queries import AS_OF, catalog, chat, errors, ingest, kpis, replies
+from agendario.sources.schemas import EVENTOS
+from agendario.sources.tables import read_table
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -95,5 +98,19 @@ def test_thousands_of_slices_are_planned_quickly(spark, settings):
     timeline = Timeline.of(rows, ["key"], ["id"]).with_previous("previous", ["id"])
     numbered = timeline.with_running_sums(total=F.size("previous")).rows
     started = time.monotonic()
-    assert "BroadcastHashJoin" in plan_of(numbered)
+    assert "Join" in plan_of(numbered)
     assert time.monotonic() - started < 30
+
+
+def test_slices_are_linked_without_a_broadcast_or_a_second_shuffle_of_the_rows(spark, settings):
+    settings({MIN_SLICE_SETTING: "1", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(9000).withColumns({"key": F.least("id", F.lit(9)), "wide": F.hex("id")})
+    plan = plan_of(Timeline.of(rows, ["key"], ["id"]).with_previous("previous", ["wide"]).rows)
+    rows_side = plan.partition("Join")[2].partition("Window")[0]
+    assert "Broadcast" not in plan and "Exchange" not in rows_side
+
+
+def test_a_small_batch_is_merged_without_shuffling_the_catalog_rows(spark, tiny_dir):
+    events = read_table(spark, tiny_dir, EVENTOS)
+    plan = plan_of(upsert_events(events, events.limit(3), AS_OF))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
