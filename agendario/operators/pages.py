@@ -7,7 +7,6 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from agendario.functions.markup import first_tag_text, without_scripts
 from agendario.functions.secrets import redact
@@ -17,9 +16,12 @@ from agendario.session import materialize
 # The most text that the extractor is given of one page.
 EXTRACTOR_INPUT_CHARS = 8000
 
-# Takes a page's clean text and its url; returns a JSON array of events, or raises.
+# Takes a page's clean text and its url; returns a JSON array of events, or raises. Raising
+# TimeoutError says that another call may succeed.
 Extractor = Callable[[str, str], str]
 
+_OUTCOME = pa.struct({"response": pa.string(), "error": pa.string(), "timed_out": pa.bool_()})
+
 
 def fetch_succeeded() -> Column:
     """Whether a fetch got HTTP status 200; false after a timeout."""
@@ -69,32 +71,31 @@ def group_equal_pages(pages: DataFrame) -> DataFrame:
 def extract_events(pages: DataFrame, extractor: Extractor | None = None) -> DataFrame:
     """Replace each page's ``clean_text`` by the extractor's ``response`` or by an ``error``.
 
-    A failure stays with its page. Without an extractor, a rule reads one event per page from its
-    ``title`` and ``time`` tags, which needs no model and no Python.
+    A failure stays with its page, and ``timed_out`` marks timeouts. Without an extractor, a rule
+    reads one event per page from its ``title`` and ``time`` tags, with no model and no Python.
     """
     if extractor is None:
         return _extract_by_rule(pages)
 
-    def attempt(text: str, url: str) -> tuple[str | None, str | None]:
+    def attempt(text: str, url: str) -> tuple[str | None, str | None, bool]:
         try:
             response = extractor(text, url)
             if not isinstance(response, str):
                 raise TypeError(f"the extractor returned {type(response).__name__}, not text")
-            return response, None
+            return response, None, False
         except Exception as error:
-            return None, repr(error)
+            return None, repr(error), isinstance(error, TimeoutError)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             outcomes = list(map(attempt, batch["clean_text"].to_pylist(), batch["url"].to_pylist()))
             batch = batch.drop_columns("clean_text")
-            for position, name in enumerate(["response", "error"]):
-                values = pa.array([outcome[position] for outcome in outcomes], pa.string())
-                batch = batch.append_column(name, values)
+            for field, values in zip(_OUTCOME, pa.array(outcomes, _OUTCOME).flatten()):
+                batch = batch.append_column(field, values)
             yield batch
 
-    schema = StructType(list(pages.drop("clean_text").schema))
-    extracted = pages.mapInArrow(extract, schema.add("response", "string").add("error", "string"))
+    kept = pages.drop("clean_text").schema.toDDL()
+    extracted = pages.mapInArrow(extract, f"{kept}, response string, error string, timed_out boolean")
     return extracted.withColumn("error", redact("error"))
 
 
@@ -103,7 +104,7 @@ def extract_distinct_pages(pages: DataFrame, extractor: Extractor | None = None)
     groups = materialize(group_equal_pages(pages))
     earliest = pages.join(groups.where(F.col("needs_extraction")), "fetch_id", "left_semi")
     outcomes = extract_events(earliest, extractor).select(
-        F.col("fetch_id").alias("served_by"), "response", "error"
+        F.col("fetch_id").alias("served_by"), "response", "error", "timed_out"
     )
     served = pages.drop("clean_text").join(groups.select("fetch_id", "served_by"), "fetch_id")
     return lookup(served, materialize(outcomes), ["served_by"]).drop("served_by")
@@ -121,5 +122,6 @@ def _extract_by_rule(pages: DataFrame) -> DataFrame:
         pages.withColumn("_event", event)
         .withColumn("response", F.when(has_title, response))
         .withColumn("error", F.when(~has_title, "the page has no title"))
+        .withColumn("timed_out", F.lit(False))
         .drop("_event", "clean_text")
     )

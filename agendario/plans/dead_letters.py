@@ -1,4 +1,4 @@
-"""The dead-letter table of pages whose extraction failed, and its replay."""
+"""Dead letters among the hosted extractor's answers, and their recovery from its later ones."""
 
 from __future__ import annotations
 
@@ -9,18 +9,11 @@ from agendario.functions.text import has_text
 from agendario.operators.event_json import explode_events, response_events
 from agendario.operators.keyed import first_per_key, lookup, with_keys, without_keys
 from agendario.session import materialize, run_together
+from agendario.sources.dead_letters import RECOVERIES, DeadLetters
 from agendario.sources.logs import DailyLog
 from agendario.sources.schemas import EXTRACTOR_OUTPUTS, Table
-from agendario.sources.snapshots import Snapshots
 from agendario.sources.tables import read_table
 
-RECOVERIES = Table(
-    "recovered_pages",
-    "fetch_id bigint, failed_at timestamp, failures bigint, recovered_by bigint, n_events bigint",
-    key=("fetch_id",),
-    time_column="failed_at",
-)
-
 RECOVERED_EVENTS = Table(
     "recovered_events",
     "fetch_id bigint, item_no int, failed_at timestamp, recovered_by bigint, titulo string, "
@@ -29,8 +22,6 @@ RECOVERED_EVENTS = Table(
     time_column="failed_at",
 )
 
-DEAD_LETTERS = "dead_letters"
-
 
 def record_failures(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Add the pages whose first extraction failed to the dead-letter table, and return it."""
@@ -47,12 +38,8 @@ def record_failures(spark: SparkSession, input_dir: str, output_dir: str) -> Dat
             "response",
         )
     )
-    letters = without_keys(failed, DailyLog(spark, output_dir, RECOVERIES).read(), ["fetch_id"])
-    store = _store(spark, output_dir)
-    if latest := store.latest():
-        pending = latest.read(DEAD_LETTERS)
-        letters = pending.unionByName(without_keys(letters, pending, ["fetch_id"]))
-    return store.publish(DEAD_LETTERS, letters)
+    store = DeadLetters(spark, output_dir)
+    return store.update(materialize(without_keys(failed, store.read(), ["fetch_id"])))
 
 
 def replay_failures(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
@@ -61,8 +48,8 @@ def replay_failures(spark: SparkSession, input_dir: str, output_dir: str) -> Dat
     Recovered events are stored once and their pages leave the table. Returns the status of every
     page that ever failed.
     """
-    store, recoveries = _store(spark, output_dir), DailyLog(spark, output_dir, RECOVERIES)
-    letters = store.read(DEAD_LETTERS).drop("failures")
+    store, recoveries = DeadLetters(spark, output_dir), DailyLog(spark, output_dir, RECOVERIES)
+    letters = store.read().withColumnRenamed("failures", "failures_before")
     attempts = with_keys(read_table(spark, input_dir, EXTRACTOR_OUTPUTS), letters, ["fetch_id"])
     parsed = attempts.select("fetch_id", "output_id", response_events("response").alias("events"))
     good = first_per_key(parsed.dropna(), ["fetch_id"], ["output_id"])
@@ -76,7 +63,7 @@ def replay_failures(spark: SparkSession, input_dir: str, output_dir: str) -> Dat
     replayed = materialize(
         letters.join(good, "fetch_id", "left")
         .join(failures, "fetch_id", "left")
-        .fillna(1, ["failures"])
+        .withColumn("failures", F.greatest("failures", "failures_before"))
     )
 
     recovered = replayed.dropna(subset=["recovered_by"]).withColumn("n_events", F.size("events"))
@@ -85,8 +72,7 @@ def replay_failures(spark: SparkSession, input_dir: str, output_dir: str) -> Dat
         lambda: DailyLog(spark, output_dir, RECOVERED_EVENTS).append(explode_events(recovered)),
         lambda: recoveries.append(recovered),
     )
-    still_failing = replayed.where(F.col("recovered_by").isNull()).drop("recovered_by", "events")
-    pending = store.publish(DEAD_LETTERS, still_failing)
+    pending = store.update(replayed.where(F.col("recovered_by").isNull()))
 
     status = F.when(F.col("recovered_by").isNull(), "pending").otherwise("recovered")
     return (
@@ -96,7 +82,3 @@ def replay_failures(spark: SparkSession, input_dir: str, output_dir: str) -> Dat
         .select("fetch_id", "failed_at", "failures", "status", "recovered_by", "n_events")
         .fillna(0, ["n_events"])
     )
-
-
-def _store(spark: SparkSession, output_dir: str) -> Snapshots:
-    return Snapshots(spark, f"{output_dir}/{DEAD_LETTERS}")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agendario.operators.event_json import EVENT_FIELDS, parse_event_json
+from agendario.operators.event_json import EVENT_FIELDS, parse_event_json, response_events
 from agendario.operators.harvest import (
     MIN_YIELD,
     ORIGIN_COLUMNS,
@@ -13,17 +13,14 @@ from agendario.operators.harvest import (
     etl_run_report,
     harvest,
     harvest_feeds,
+    last_responses,
     passed_events,
     raw_events,
     yield_warnings,
 )
-from agendario.operators.pages import (
-    Extractor,
-    clean_html_pages,
-    extract_distinct_pages,
-    extract_events,
-)
+from agendario.operators.keyed import with_keys, without_keys
 from agendario.session import materialize, run_together
+from agendario.sources.dead_letters import EXTRACTIONS, accepted_extractions
 from agendario.sources.logs import DailyLog, append_error_log, quarantine
 from agendario.sources.outbox import queue_messages
 from agendario.sources.schemas import EXTRACTOR_OUTPUTS, FETCHES, Table
@@ -38,23 +35,21 @@ RAW_EVENTS = Table(
     time_column="fetched_at",
 )
 
-EXTRACTIONS = Table(
-    "extractions",
-    "fetch_id bigint, fetched_at timestamp, response string, error string",
-    key=("fetch_id",),
-    time_column="fetched_at",
-)
-
 
 def read_harvest(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Every fetch of the input folder with its raw events.
 
-    A page for which the input has no extractor answer takes the one from ``extract_pages``.
+    A page whose last answer in the input is missing or malformed takes the response that
+    ``extract_pages`` or a retry accepted, if there is one.
     """
     fetches, outputs = read_tables(spark, input_dir, FETCHES, EXTRACTOR_OUTPUTS)
-    extracted = DailyLog(spark, output_dir, EXTRACTIONS).read().select("fetch_id", "response")
-    first_attempts = extracted.withColumn("output_id", F.lit(-(2**63)))
-    return harvest(fetches, outputs.unionByName(first_attempts, allowMissingColumns=True))
+    if DailyLog(spark, output_dir, EXTRACTIONS).is_empty():
+        return harvest(fetches, outputs)
+    own = accepted_extractions(spark, output_dir).select("fetch_id", "response")
+    hosted = last_responses(with_keys(outputs, own, ["fetch_id"]))
+    needed = without_keys(own, hosted.where(response_events("response").isNotNull()), ["fetch_id"])
+    latest = needed.withColumn("output_id", F.lit(2**63 - 1))
+    return harvest(fetches, outputs.unionByName(latest, allowMissingColumns=True))
 
 
 def parse_feeds(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
@@ -72,25 +67,6 @@ def parse_responses(spark: SparkSession, input_dir: str, output_dir: str) -> Dat
     return parsed.select("output_id", "item_no", "fetch_id", "status", *EVENT_FIELDS)
 
 
-def extract_pages(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str,
-    extractor: Extractor | None = None,
-    skip_equal_pages: bool = False,
-) -> DataFrame:
-    """Run an extractor over the pages that have no stored outcome yet; return all outcomes.
-
-    With ``skip_equal_pages``, pages of one run with the same clean text share one call.
-    """
-    log = DailyLog(spark, output_dir, EXTRACTIONS)
-    pages = clean_html_pages(read_table(spark, input_dir, FETCHES))
-    waiting = log.unseen(pages.select("fetch_id", "run_id", "fetched_at", "url", "clean_text"))
-    extract = extract_distinct_pages if skip_equal_pages else extract_events
-    log.append_all(extract(waiting, extractor))
-    return log.read()
-
-
 def check_yields(
     spark: SparkSession,
     input_dir: str,

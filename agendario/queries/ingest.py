@@ -9,7 +9,7 @@ from agendario.analytics import scraping
 from agendario.operators import pages
 from agendario.operators.event_json import response_events
 from agendario.operators.harvest import harvest, raw_events
-from agendario.plans import dead_letters, ingest
+from agendario.plans import dead_letters, extraction, ingest
 from agendario.queries import ADMIN_CHAT, AS_OF
 from agendario.session import scratch_folder
 from agendario.sources.schemas import EVENTOS, EXTRACTOR_OUTPUTS, FETCHES, QUERIES_LOG
@@ -34,7 +34,7 @@ def skip_extracted_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the rule-based extractor finds on each page, or why it failed there."""
-    outcomes = ingest.extract_pages(spark, data_dir, scratch_folder(spark, "extractions"))
+    outcomes = extraction.extract_pages(spark, data_dir, scratch_folder(spark, "extractions"))
     return outcomes.withColumn("event", F.get(response_events("response"), 0)).select(
         "fetch_id",
         "event.titulo",
@@ -74,6 +74,14 @@ def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return dead_letters.replay_failures(spark, data_dir, output_dir)
 
 
+def extraction_retry_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each page stands after one run of the recorded extractor and one replay of its failures."""
+    extractor = extraction.RecordedExtractor(read_table(spark, data_dir, EXTRACTOR_OUTPUTS))
+    output_dir = scratch_folder(spark, "extractions")
+    extraction.extract_pages(spark, data_dir, output_dir, extractor)
+    return extraction.retry_dead_letters(spark, data_dir, output_dir, extractor)
+
+
 def extraction_grounding_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run and source, how often the extractor returned links that were not on the page."""
     tables = read_tables(spark, data_dir, FETCHES, EXTRACTOR_OUTPUTS)

@@ -228,3 +228,14 @@ def test_rendered_replies(spark, data_dir):
 def _reply(heading: str, entries: list[str], shown: int) -> str:
     footer = [f"Y hay {len(entries) - shown} eventos más."] if shown < len(entries) else []
     return "\n\n".join([heading, *entries[:shown], *footer])
+
+
+def test_retried_extractions(spark, data_dir, fetches, outputs):
+    attempts = brute_force.attempts_by_fetch(outputs)
+    expected = [
+        {"fetch_id": page["fetch_id"], **brute_force.retried_extraction(attempts[page["fetch_id"]])}
+        for page in fetches
+        if page["fuente_tipo"] != "rss" and page["http_status"] == 200 and page["body"] is not None
+    ]
+    assert {row["status"] for row in expected} == {"extracted", "recovered", "pending"}
+    assert_same_rows(ingest.extraction_retry_job(spark, data_dir), expected)
