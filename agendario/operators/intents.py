@@ -20,6 +20,8 @@ INTENT_COLUMNS = tuple(f"intent_{dimension}" for dimension in DIMENSIONS)
 # How many earlier turns of a chat the assistant remembers.
 MEMORY_TURNS = 2
 
+WEEKEND_DAYS = 2
+
 _SLASH_DATE = r"(?<!\d)\d\d?/\d\d?(?!\d)"
 _WORD_DATE = rf" \d\d? de (?:{MONTH_NAME}) "
 
@@ -78,7 +80,7 @@ def carry_forward_intent(
     }
     return (
         remembered.rows.withColumns(filled)
-        .withColumn("inherited", F.array(*DIMENSIONS) != F.array(*INTENT_COLUMNS))
+        .withColumn("inherited", F.struct(*DIMENSIONS) != F.struct(*INTENT_COLUMNS))
         .drop("_turns")
     )
 
@@ -89,7 +91,7 @@ def resolve_date_range(
     text: str = "mensaje_raw",
     ts: str = "ts",
     time_zone: str = "UTC",
-    weekend_days: int = 2,
+    weekend_days: int = WEEKEND_DAYS,
 ) -> DataFrame:
     """Add the days to search: from ``date_from`` up to, not including, ``date_to``.
 

@@ -23,7 +23,7 @@ from agendario.sources.tables import read_table
 
 def debounce_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that result from merging each chat's messages sent in quick succession."""
-    return jobs.buffer_requests(spark, data_dir, scratch_folder(spark, "requests")).drop("messages")
+    return jobs.buffer_requests(spark, data_dir, scratch_folder(spark, "requests"))
 
 
 def route_commands(spark: SparkSession, data_dir: str) -> DataFrame:

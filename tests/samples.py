@@ -46,3 +46,9 @@ def reply(reply_id: int, message_id: int, ts: datetime, **values) -> dict:
 def crash(delivery_id: int, ts: datetime, node: str = "Nodo", message: str = "falló") -> tuple:
     execution = {"id": delivery_id, "error": {"message": message, "node": {"name": node}}}
     return delivery_id, ts, json.dumps({"workflow": {"name": "Carga"}, "execution": execution})
+
+
+def delivery(message_id: int, sent: datetime, text: str, received: datetime | None = None) -> tuple:
+    message = {"message_id": message_id, "chat": {"id": 7}, "date": int(sent.timestamp())}
+    received = received or sent
+    return int(received.timestamp()), received, json.dumps({"message": message | {"text": text}})

@@ -9,14 +9,24 @@ import pytest
 
 from agendario import cli
 from agendario.operators.replies import FALLBACK_REPLY
-from agendario.plans import catalog, chat, dashboard, dead_letters, errors, ingest
+from agendario.plans import (
+    catalog,
+    chat,
+    dashboard,
+    dead_letters,
+    errors,
+    extraction,
+    ingest,
+    service,
+)
 from agendario.queries import kpis_sql
 from agendario.sources import schemas
 from agendario.sources.catalog_store import CatalogStore
+from agendario.sources.dead_letters import DeadLetters
 from agendario.sources.logs import DailyLog
 from agendario.sources.outbox import OUTBOX
 from agendario.sources.snapshots import Snapshot, Snapshots
-from tests.samples import RULES, USABLE_OUTPUT, crash, event, fetch, reply, sighting
+from tests.samples import RULES, USABLE_OUTPUT, crash, delivery, event, fetch, reply, sighting
 from tests.support import (
     START,
     add_file,
@@ -131,9 +141,9 @@ def test_unreadable_feeds_and_answers_are_quarantined_with_their_text(folders, s
 
 def test_a_page_is_extracted_only_once(folders, give):
     give(schemas.FETCHES, [fetch(1, body="uno")])
-    ingest.extract_pages(*folders, lambda text, url: f"first {text}")
+    extraction.extract_pages(*folders, lambda text, url: f"first {text}")
     give(schemas.FETCHES, [fetch(2, body="dos")])
-    outcomes = ingest.extract_pages(*folders, lambda text, url: f"second {text}")
+    outcomes = extraction.extract_pages(*folders, lambda text, url: f"second {text}")
     assert by_key(outcomes, "fetch_id", "response") == {1: "first uno", 2: "second dos"}
 
 
@@ -143,13 +153,49 @@ def test_equal_pages_share_one_call_and_their_events_reach_the_catalog(folders,
     give(schemas.EXTRACTOR_OUTPUTS, [(1, 2, START, json.dumps([event("hosted")]))])
     give(schemas.EVENTOS, [])
     answer = json.dumps([event("%s", id=None)])
-    outcomes = ingest.extract_pages(*folders, lambda text, url: answer % url, skip_equal_pages=True)
+    outcomes = extraction.extract_pages(
+        *folders, lambda text, url: answer % url, skip_equal_pages=True
+    )
     served_by = dict(enumerate(answer % url for url in ("url 0", "url 0", "url 2")))
     assert by_key(outcomes, "fetch_id", "response") == served_by
     loaded = catalog.refresh_catalog(*folders, START, "admin", min_yield=1)
     assert sorted(tuples(loaded, "link")) == [("hosted",), ("url 0",)]
 
 
+def test_a_page_that_times_out_is_a_dead_letter_until_a_retry_recovers_it(
+    spark, folders, give, stopped_at, tmp_path
+):
+    give(schemas.FETCHES, [fetch(n, body=body) for n, body in enumerate(["ok", "slow", "odd", "bad"])])
+    give(schemas.EXTRACTOR_OUTPUTS, [(1, 1, START, "no sé")])
+    give(schemas.EVENTOS, [])
+    answer, calls = json.dumps([event("%s", id=None)]), tmp_path / "calls"
+
+    def extractor(text: str, url: str) -> str:
+        with calls.open("a") as log:
+            log.write(f"{text}\n")
+        if text == "slow" and calls.read_text().count("slow") < 5:
+            raise TimeoutError
+        return {"ok": answer % text, "slow": answer % text, "odd": "[{"}[text]
+
+    with stopped_at(Snapshot, "commit"):
+        extraction.extract_pages(*folders, extractor)
+    extraction.extract_pages(*folders, extractor)
+    letters = DeadLetters(spark, folders[2])
+    assert by_key(letters.read(), "fetch_id", "reason") == {1: "timeout", 2: "malformed", 3: "error"}
+
+    standing = extraction.retry_dead_letters(*folders, extractor)
+    assert sorted(tuples(standing.drop("output_id"))) == [
+        (0, "extracted", 1, None, 1),
+        (1, "recovered", 5, "timeout", 1),
+        (2, "pending", 2, "malformed", 0),
+        (3, "pending", 2, "error", 0),
+    ]
+    assert len(calls.read_text().split()) == 10
+    assert by_key(letters.read(), "fetch_id", "failures") == {2: 2, 3: 2}
+    loaded = catalog.refresh_catalog(*folders, START, "admin", min_yield=1)
+    assert sorted(tuples(loaded, "link")) == [("ok",), ("slow",)]
+
+
 def test_dead_letters_leave_the_table_once_recovered(spark, folders, give, written, stopped_at):
     give(schemas.EXTRACTOR_OUTPUTS, [(1, 1, START, "[{"), (2, 2, START, None), (3, 3, START, "[]")])
     letters = dead_letters.record_failures(*folders)
@@ -264,6 +310,76 @@ def test_catalog_answers_are_logged_and_sent_once(folders, dialogue, written, st
     assert tuples(written("quarantine/messages"), "message_id", "reason") == [(300, "missing_text")]
 
 
+@pytest.mark.parametrize("job", [chat.answer_requests, chat.log_model_answers])
+def test_a_rerun_on_grown_input_stores_what_it_returns(folders, dialogue, give, written, job):
+    give(schemas.AGENT_REPLIES, [])
+    before = records(job(*folders))
+    give(schemas.CHAT_MESSAGES, [(61, "chat", at(seconds=61), "teatro")])
+    answered = job(*folders)
+    assert_same_rows(answered.where("message_id != 61"), before)
+    assert by_key(answered, "first_ts", "text") == by_key(written("queries_log"), "ts", "mensaje_raw")
+    assert by_key(answered, "first_ts", "reply") == by_key(written("outbox"), "ts", "text")
+    assert answered.count() == len(before) + 1
+
+
+def test_runs_on_separate_inputs_share_cooldown_and_memory(spark, tmp_path, written, stopped_at):
+    asked = delivery(1, START, "teatro")
+    periods = [
+        ([asked], [crash(1, START)]),
+        (
+            [delivery(1, START, "teatro", at(hours=1)), delivery(2, at(minutes=9), "y hoy?")],
+            [crash(2, at(minutes=5)), crash(3, at(minutes=60))],
+        ),
+    ]
+    events = [event("play", categoria="cultura", fecha_iso=START), event("gig", fecha_iso=START)]
+    for run_no, (deliveries, crashes) in enumerate(periods, start=1):
+        give = partial(add_file, tmp_path / str(run_no))
+        give(schemas.WEBHOOK_DELIVERIES, [*deliveries, (-run_no, START, "{")])
+        give(schemas.ERROR_PAYLOADS, crashes)
+        give(schemas.INTENT_RULES, RULES)
+        give(schemas.EVENTOS, events)
+        folders = str(tmp_path / str(run_no)), str(tmp_path / "out")
+        with stopped_at(DailyLog, "append_all", when=writes_outbox):
+            service.serve_period(spark, *folders, "admin", run_no)
+        stored = service.serve_period(spark, *folders, "admin", run_no)
+    assert sorted(tuples(stored, "kind", "source_id", "run_no", "links")) == [
+        ("alert", 1, 1, None),
+        ("alert", 3, 2, None),
+        ("request", 1, 1, ["play"]),
+        ("request", 2, 2, ["play"]),
+    ]
+    logs = ("outbox", "queries_log", "errors_log", "quarantine/deliveries")
+    assert [written(name).count() for name in logs] == [4, 2, 2, 2]
+
+
+def test_pages_and_next_week_go_on_from_run_to_run(folders, give):
+    give(schemas.INTENT_RULES, RULES)
+    give(schemas.EVENTOS, [event(f"next {n:02}", fecha_iso=at(days=10)) for n in range(18)])
+    give(schemas.EVENTOS, [event("this", fecha_iso=at(days=3))])
+    runs = [
+        ["más", "teatro el próximo fin de semana"],
+        ["música", "mostrame más", "/help"],
+        ["más", "más", "gracias", "más"],
+    ]
+    for run, texts in enumerate(runs):
+        sent = enumerate(texts, start=10 * run)
+        give(schemas.WEBHOOK_DELIVERIES, [delivery(n, at(minutes=n), text) for n, text in sent])
+        answered = chat.answer_conversations(*folders).orderBy("message_id")
+    links = [f"next {n:02}" for n in range(18)]
+    assert tuples(answered, "estado", "page", "links", "remaining") == [
+        ("repregunta", None, [], 0),
+        ("sin_resultados", 1, [], 0),
+        ("respuesta", 1, links[:8], 10),
+        ("respuesta", 2, links[8:16], 2),
+        ("comando", None, [], 0),
+        ("respuesta", 3, links[16:], 0),
+        ("sin_resultados", 4, [], 0),
+        ("repregunta", None, [], 0),
+        ("repregunta", None, [], 0),
+    ]
+    assert "Y hay 2 eventos más" in by_key(answered, "message_id", "reply")[11]
+
+
 def test_model_answers_fall_back_and_log_errors(folders, dialogue, give, written, stopped_at):
     good = f"{USABLE_OUTPUT} [x](a) [y](invented)"
     give(
