@@ -2,30 +2,46 @@
 
 from __future__ import annotations
 
+import json
 import random
 import threading
 from datetime import UTC, datetime, timedelta
 from functools import partial
+from itertools import pairwise
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from agendario.functions.times import DAY, MINUTE, SECOND
-from agendario.plans.catalog import purge_catalog
-from agendario.queries import streams_sql
+from agendario.functions.times import DAY, HOUR, MINUTE, SECOND
+from agendario.plans.catalog import (
+    backfill_catalog,
+    purge_catalog,
+    refresh_catalog,
+    upsert_staged_events,
+)
+from agendario.plans.errors import CRASH_ALERTS, feed_error_log
+from agendario.queries import streams_sql, webhook_sql
+from agendario.queries.streams import LATENESS
 from agendario.sources.catalog_store import CatalogStore
+from agendario.sources.logs import DailyLog
 from agendario.sources.schemas import (
     AGENT_REPLIES,
     CHAT_MESSAGES,
     ERROR_PAYLOADS,
     ERRORS_LOG,
     EVENTOS,
+    EXTRACTOR_OUTPUTS,
+    FETCHES,
     HEALTH_PINGS,
     INTENT_RULES,
     QUERIES_LOG,
     SCRAPED_EVENTS,
+    WEBHOOK_DELIVERIES,
+    Table,
 )
 from agendario.sources.snapshots import Snapshot
-from agendario.streaming import alerts, catalog, chat, kpis
+from agendario.streaming import alerts, catalog, chat, kpis, service
 from agendario.streaming.runner import Cadence
 from tests.samples import RULES, crash, event, reply, sighting
 from tests.support import (
@@ -76,6 +92,23 @@ STREAMS = {
         streams_sql.HOURLY_ERROR_RATE,
     ),
 }
+SERVICE = (
+    partial(service.run_service, admin_chat="admin"),
+    [WEBHOOK_DELIVERIES, ERROR_PAYLOADS],
+    webhook_sql.DAILY_SERVICE_HEALTH,
+)
+
+
+def deliveries_of(rows: list[dict], table: Table) -> list[list[dict]]:
+    """Three pieces in stored order. The first has a row from the future; the last has stragglers."""
+    first, second, third = (rows[n * len(rows) // 3 : (n + 1) * len(rows) // 3] for n in range(3))
+    ahead = rows[0] | {table.key[0]: -1, table.time_column: at(days=400)}
+    punctual = [row for position, row in enumerate(first) if position % 7]
+    return [[ahead, *punctual], second, [*third, *first[::7], *second[::50]]]
+
+
+def rows_under(folder: Path) -> int:
+    return sum(pq.read_metadata(path).num_rows for path in folder.rglob("part-*.parquet"))
 
 
 @pytest.fixture
@@ -121,6 +154,18 @@ def test_disordered_files_and_a_stop_do_not_change_the_result(
     assert_same_rows(run(), expected)
 
 
+@pytest.mark.parametrize("name", ["requests", "rate", "timeouts", "crashes", "health", "service"])
+def test_runs_between_late_deliveries_give_the_batch_result(data_dir, folders, give, name):
+    job, feeds, sql = {**STREAMS, "service": SERVICE}[name]
+    for table in (EVENTOS, INTENT_RULES, QUERIES_LOG, ERRORS_LOG):
+        give(table, stored_rows(data_dir, table))
+    for piece in range(3):
+        for table in feeds:
+            give(table, deliveries_of(stored_rows(data_dir, table), table)[piece])
+        result = job(*folders, lateness=LATENESS, close=piece == 2)
+    assert_same_rows(result, run_sql(sql, folders[1]))
+
+
 def test_a_burst_and_the_memory_span_restarts(folders, give, outbox):
     give(INTENT_RULES, RULES)
     give(
@@ -149,19 +194,40 @@ def test_a_cooldown_spans_restarts_and_waits_for_late_rows(folders, give, outbox
         ([5], []),
         ([0, 30], [0]),
         ([59, 60, 100], [0, 60]),
-        ([-500], [0, 60]),
+        ([-500, -320, -30], [-500, -320, 0, 60]),
     ]:
         give(ERROR_PAYLOADS, [crash(minute, at(minutes=minute)) for minute in minutes])
         assert sorted(row.delivery_id for row in watch().collect()) == alerted
-    assert outbox() == ["0", "60"]
+    assert outbox() == ["-320", "-500", "0", "60"]
+
+
+def test_a_crash_later_than_allowed_is_alerted_once_and_whole(spark, folders, give, outbox):
+    watch = partial(alerts.watch_crashes, *folders, "admin", HOUR)
+    give(ERROR_PAYLOADS, [crash(1, at(hours=2))])
+    watch()
+    for _ in range(2):
+        give(ERROR_PAYLOADS, [crash(2, at(hours=-1), node="Otro")])
+        assert by_key(watch(close=True), "delivery_id", "ts") == {1: at(hours=2), 2: at(hours=-1)}
+    logged = by_key(spark.read.parquet(f"{folders[2]}/errors_log"), "id", "ts")
+    assert sorted(logged.values()) == [at(hours=-1), at(hours=2)]
+    assert outbox() == ["1", "2"]
+
+
+def test_a_message_later_than_allowed_is_decided_once(folders, give):
+    limit = partial(chat.limit_message_rate, *folders, HOUR)
+    for hour in (2, -1):
+        give(CHAT_MESSAGES, [(hour, "chat", at(hours=hour), "hola")])
+        limit()
+    assert by_key(limit(close=True), "message_id", "ts") == {2: at(hours=2), -1: at(hours=-1)}
 
 
 def test_a_running_stream_alerts_on_a_lone_crash(spark, folders, give, outbox, stopped_at):
     give(ERROR_PAYLOADS, [crash(1, datetime.now(UTC))])
+    sent = DailyLog(spark, folders[2], CRASH_ALERTS)
     give_up = threading.Timer(180, lambda: [query.stop() for query in spark.streams.active])
     give_up.start()
     try:
-        with stopped_at(Snapshot, "commit", lambda state, **notes: state.read("cooling").count()):
+        with stopped_at(Snapshot, "commit", lambda state, **notes: not sent.is_empty()):
             alerts.watch_crashes(*folders, "admin", 8 * SECOND, cadence=Cadence(interval=SECOND))
     finally:
         give_up.cancel()
@@ -239,3 +305,58 @@ def test_small_batches_change_the_catalog_without_rewriting_it(folders, give):
     purge_catalog(*folders[:3], START)
     links = by_key(store.read(), "link", "id")
     assert "new" in links and "link 2" not in links
+
+
+def test_no_batch_job_lets_an_older_sighting_undo_a_newer_one(folders, give):
+    give(EVENTOS, [event("link 1"), event("loaded")])
+    give(FETCHES, [fetch(1)])
+    give(EXTRACTOR_OUTPUTS, [(1, 1, START, json.dumps([event("loaded", titulo="Nuevo")]))])
+    give(SCRAPED_EVENTS, [sighting(1, titulo="Nuevo")])
+    catalog.follow_scraped_events(*folders)
+    purge_catalog(*folders[:3], START)
+    upsert_staged_events(*folders[:3], START)
+    refresh_catalog(*folders[:3], START, "admin", min_yield=1)
+    backfill_catalog(*folders[:3])
+
+    older = {"titulo": "Viejo", "fetched_at": at(days=-1)}
+    give(SCRAPED_EVENTS, [sighting(2, link="link 1", **older), sighting(3, link="loaded", **older)])
+    titles = by_key(catalog.follow_scraped_events(*folders), "link", "titulo")
+    assert titles == {"link 1": "Nuevo", "loaded": "Nuevo"}
+
+
+def test_the_live_kpis_see_what_the_flows_log(folders, give):
+    give(QUERIES_LOG, [{"id": "past", "ts": START, "chat_id": "other", "es_comando": False}])
+    give(ERRORS_LOG, [{"id": "past", "ts": START, "level": "INFO"}])
+    give(CHAT_MESSAGES, [(1, "chat", START, "hola")])
+    give(ERROR_PAYLOADS, [crash(1, START)])
+    for table in (INTENT_RULES, EVENTOS, AGENT_REPLIES, FETCHES, EXTRACTOR_OUTPUTS):
+        give(table, [])
+    usage = partial(kpis.follow_usage, *folders[:3], f"{folders[3]}/usage")
+    assert tuples(usage(), "total_queries") == [(1,)]
+
+    chat.serve_requests(*folders, **ORDERED)
+    feed_error_log(*folders[:3])
+    assert tuples(usage(), "total_queries", "usuarios_unicos", "repreguntas") == [(2, 2, 1)]
+    rate = kpis.follow_error_rate(*folders[:3], f"{folders[3]}/rate")
+    assert tuples(rate, "errors", "critical", "interactions") == [(2, 1, 2)]
+
+
+EQUAL_BATCHES = {
+    "requests": lambda n: (n, f"chat {n}", at(minutes=n), "teatro"),
+    "catalog": sighting,
+    "usage": lambda n: {"id": str(n), "ts": START, "chat_id": str(n), "es_comando": False},
+}
+
+
+@pytest.mark.parametrize("name", EQUAL_BATCHES)
+def test_a_batch_writes_no_more_as_the_state_grows(folders, give, tmp_path, name):
+    job, (table,), _ = STREAMS[name]
+    give(INTENT_RULES, RULES)
+    give(EVENTOS, [event(f"stored {n}", fecha_iso=START) for n in range(5000)])
+    totals = []
+    for batch in range(5):
+        give(table, [EQUAL_BATCHES[name](40 * batch + n) for n in range(40)])
+        job(*folders, **{"close": False} if name == "requests" else {})
+        totals.append(rows_under(tmp_path))
+    written = [after - before for before, after in pairwise(totals)]
+    assert written == written[:1] * 4 and written[0] <= 10 * 40
