@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from agendario.functions.numbers import divide_half_up, indicator, percentage
 from agendario.functions.times import local_day
 from agendario.operators.intervals import totals_between
+from agendario.operators.percentiles import percentile, with_positions
 from agendario.session import materialize
 from agendario.sources.schemas import NO_CATEGORY
 
@@ -89,28 +90,14 @@ def kpi_latencia(log: DataFrame, time_zone: str = "UTC") -> DataFrame:
         .groupBy(local_day("ts", time_zone).alias("dia"), "latencia_ms")
         .count()
     )
-    day = Window.partitionBy("dia").orderBy("latencia_ms")
-    whole_day = day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    placed = histogram.withColumns(
-        {"up_to": F.sum("count").over(day), "size": F.sum("count").over(whole_day)}
-    )
-
-    def percentile(percent: int) -> Column:
-        # Positions are in hundredths, so that exact halves stay exact and round to even.
-        position, last = (F.col("size") - 1) * percent, (F.col("up_to") - 1) * 100
-        value = F.col("latencia_ms").cast("bigint")
-        below = F.min(F.when(last + 100 > position, value))
-        above = F.min(F.when(last >= position, value))
-        hundredths = below * 100 + (above - below) * F.max(position % 100)
-        return F.bround(hundredths / 100).cast("bigint")
-
     mean = divide_half_up(F.sum(F.col("latencia_ms") * F.col("count")), F.sum("count"))
     return (
-        placed.groupBy("dia")
+        with_positions(histogram, "dia", "latencia_ms")
+        .groupBy("dia")
         .agg(
             mean.alias("latencia_promedio_ms"),
-            percentile(50).alias("latencia_p50_ms"),
-            percentile(95).alias("latencia_p95_ms"),
+            F.bround(percentile("latencia_ms", 50)).cast("bigint").alias("latencia_p50_ms"),
+            F.bround(percentile("latencia_ms", 95)).cast("bigint").alias("latencia_p95_ms"),
         )
         .orderBy(F.desc_nulls_first("dia"))
     )

@@ -13,17 +13,29 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from agendario.functions.times import as_utc
-from agendario.plans import catalog, chat, dashboard, dead_letters, errors, ingest, training
+from agendario.plans import (
+    catalog,
+    chat,
+    dashboard,
+    dead_letters,
+    errors,
+    extraction,
+    ingest,
+    service,
+    training,
+)
 from agendario.session import build_session
 from agendario.streaming.alerts import watch_crashes, watch_health
 from agendario.streaming.catalog import follow_scraped_events
 from agendario.streaming.chat import limit_message_rate, report_reply_timeouts, serve_requests
-from agendario.streaming.kpis import follow_error_rate, follow_usage
+from agendario.streaming.kpis import follow_error_rate, follow_service_health, follow_usage
 from agendario.streaming.runner import Cadence
+from agendario.streaming.service import run_service
 
 JOBS: Sequence[Callable[..., DataFrame]] = (
     ingest.parse_feeds,
-    ingest.extract_pages,
+    extraction.extract_pages,
+    extraction.retry_dead_letters,
     ingest.parse_responses,
     ingest.check_yields,
     ingest.report_runs,
@@ -36,11 +48,13 @@ JOBS: Sequence[Callable[..., DataFrame]] = (
     catalog.upsert_staged_events,
     catalog.purge_catalog,
     chat.answer_requests,
+    chat.answer_conversations,
     chat.log_model_answers,
     chat.check_replies,
     chat.send_recommendations,
     errors.alert_on_crashes,
     errors.feed_error_log,
+    service.serve_period,
     dashboard.publish_dashboard,
     dashboard.publish_active_users,
     training.train_request_model,
@@ -57,6 +71,8 @@ JOBS: Sequence[Callable[..., DataFrame]] = (
     follow_scraped_events,
     follow_usage,
     follow_error_rate,
+    follow_service_health,
+    run_service,
 )
 
 _UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
@@ -90,6 +106,11 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "time_zone": {"help": "zone of calendar days and of dates without an offset"},
     "extractor": {"type": pkgutil.resolve_name, "help": "module:function of a page's text and url"},
     "skip_equal_pages": {"action": "store_true", "help": "one call per distinct text and run"},
+    "max_calls": {"type": int, "help": "most calls for a page that keeps timing out"},
+    "from_webhook": {"action": "store_true", "help": "read raw deliveries, not chat_messages"},
+    "run_no": {"type": int, "help": "the number under which this run stores its rows"},
+    "since": {"type": moment, "help": "take only what was received from this time on"},
+    "until": {"type": moment, "help": "take only what was received before this time"},
     "min_yield": {"type": int, "help": "fewest events of a source that raise no warning"},
     "runs_per_commit": {"type": int, "help": "scrape runs per rewrite of the catalog"},
     "min_length": {"type": int, "help": "a usable reply is longer than this"},

@@ -57,7 +57,8 @@ def with_intents(messages: str) -> str:
 )"""
 
 
-def _with_memory(turns: str, order: str) -> str:
+def with_memory(turns: str, order: str) -> str:
+    """The turns with the intents that they state or inherit."""
     filled = ", ".join(
         f"coalesce(intent_{name}, lag(intent_{name}) OVER chat, lag(intent_{name}, 2) OVER chat)"
         f" AS {name}"
@@ -67,7 +68,8 @@ def _with_memory(turns: str, order: str) -> str:
     return f"(SELECT *, {filled} FROM {turns} WINDOW chat AS ({window}))"
 
 
-def _with_range(requests: str, intent: str, text: str, ts: str) -> str:
+def with_range(requests: str, intent: str, text: str, ts: str) -> str:
+    """The requests with their range of days and the next ``monday``."""
     return rf"""(
     WITH matched AS (
         SELECT *, {day(ts)} AS today, {week(ts)} + 7 AS monday, regexp_extract(
@@ -92,7 +94,10 @@ def _with_range(requests: str, intent: str, text: str, ts: str) -> str:
 )"""
 
 
-def _matches(requests: str, request_id: str, categoria: str, zona: str) -> str:
+def ranked_matches(
+    requests: str, request_id: str, categoria: str, zona: str, limit: int | None = 10
+) -> str:
+    """The events that fit each request, or rank 0 for none."""
     return f"""
     SELECT r.{request_id} AS request_id,
         count(link) OVER (PARTITION BY r.{request_id} ORDER BY fecha_iso, link)::INT AS match_rank,
@@ -103,25 +108,30 @@ def _matches(requests: str, request_id: str, categoria: str, zona: str) -> str:
     ) e ON event_day >= date_from AND event_day < coalesce(date_to, DATE '9999-12-31')
         AND (r.{categoria} IS NULL OR r.{categoria} = e.categoria)
         AND (zone IS NULL OR contains(venue, zone))
-    QUALIFY match_rank <= 10
+    QUALIFY match_rank <= {limit or "match_rank"}
 """
 
 
-_BURSTS = f"""(
+def bursts(messages: str, keys: str = "chat_id") -> str:
+    """The requests that the messages with equal ``keys`` make."""
+    return f"""(
     WITH flagged AS (
-        SELECT *, ts > lag(ts) OVER (PARTITION BY chat_id ORDER BY ts) + INTERVAL 5 SECONDS
+        SELECT *, ts > lag(ts) OVER (PARTITION BY {keys} ORDER BY ts) + INTERVAL 5 SECONDS
             AS starts
-        FROM {VALID_MESSAGES}
+        FROM {messages}
     ), numbered AS (
-        SELECT *, count(*) FILTER (starts) OVER (PARTITION BY chat_id ORDER BY ts) AS burst
+        SELECT *, count(*) FILTER (starts) OVER (PARTITION BY {keys} ORDER BY ts) AS burst
         FROM flagged
     )
-    SELECT first(m.message_id ORDER BY ts, m.message_id) AS message_id, chat_id,
+    SELECT first(m.message_id ORDER BY ts, m.message_id) AS message_id, {keys},
         min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS n_messages,
         string_agg(m.text, ' ' ORDER BY ts, m.message_id) AS text, list(m.message_id) AS parts
-    FROM numbered m GROUP BY chat_id, burst
+    FROM numbered m GROUP BY {keys}, burst
 )"""
 
+
+_BURSTS = bursts(VALID_MESSAGES)
+
 BUFFERED_REQUESTS = f"SELECT * EXCLUDE (parts) FROM {_BURSTS}"
 
 COMMANDS = f"SELECT message_id, chat_id, es_comando, comando FROM {_with_commands(VALID_MESSAGES)}"
@@ -153,14 +163,14 @@ QUALIFY role = 'user'
 INHERITED_INTENTS = f"""
 SELECT id, chat_id, categoria, fecha, zona,
     [categoria, fecha, zona] IS DISTINCT FROM [{_INTENTS}] AS inherited
-FROM {_with_memory(TIMED_REQUESTS, "ts, id")}
+FROM {with_memory(TIMED_REQUESTS, "ts, id")}
 """
 
-_LOGGED_RANGES = _with_range(TIMED_REQUESTS, "intent_fecha", "mensaje_raw", "ts")
+_LOGGED_RANGES = with_range(TIMED_REQUESTS, "intent_fecha", "mensaje_raw", "ts")
 
 DATE_RANGES = f"SELECT id, date_from, date_to FROM {_LOGGED_RANGES}"
 
-REQUEST_MATCHES = _matches(
+REQUEST_MATCHES = ranked_matches(
     f"(SELECT * FROM {_LOGGED_RANGES} WHERE coalesce(intent_categoria, intent_fecha) IS NOT NULL)",
     "id",
     "intent_categoria",
@@ -180,16 +190,17 @@ WHERE {day("fecha_iso")} IN (DATE '2024-02-03', DATE '2024-02-04')
 QUALIFY pick_rank <= 8
 """
 
-_TURNS = _with_memory("(SELECT * FROM requests WHERE NOT es_comando)", "first_ts, message_id")
-_SEARCHES = _with_range(
-    f"(SELECT * FROM {_TURNS} WHERE NOT intent_ambiguo)", "fecha", "text", "first_ts"
-)
 
-ANSWERED_REQUESTS = f"""(
-    WITH requests AS MATERIALIZED {with_intents(_BURSTS)},
+def answered(buffered: str, order: str = "first_ts, message_id") -> str:
+    """The buffered requests with their intents and their answer from the catalog."""
+    turns = with_memory("(SELECT * FROM requests WHERE NOT es_comando)", order)
+    clear = f"(SELECT * FROM {turns} WHERE NOT intent_ambiguo)"
+    searches = with_range(clear, "fecha", "text", "first_ts")
+    return f"""(
+    WITH requests AS MATERIALIZED {with_intents(buffered)},
     found AS (
         SELECT request_id AS message_id, list(link ORDER BY match_rank) AS matches
-        FROM ({_matches(_SEARCHES, "message_id", "categoria", "zona")})
+        FROM ({ranked_matches(searches, "message_id", "categoria", "zona")})
         WHERE match_rank > 0 GROUP BY 1
     )
     SELECT *,
@@ -199,6 +210,9 @@ ANSWERED_REQUESTS = f"""(
     FROM requests LEFT JOIN found USING (message_id)
 )"""
 
+
+ANSWERED_REQUESTS = answered(_BURSTS)
+
 CATALOG_ANSWERS = f"SELECT message_id, chat_id, estado, links, remaining FROM {ANSWERED_REQUESTS}"
 
 MODEL_INTERACTIONS = f"""
