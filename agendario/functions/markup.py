@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from html.entities import name2codepoint
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +14,13 @@ from agendario.functions.text import trim_to_null
 # A text that no page contains.
 _MARK = uuid.uuid4().hex
 
+# The named character references of HTML 4 and XML, as one text to look them up in.
+_NAMED_CODES = "".join(f"&{name};{code}" for name, code in {**name2codepoint, "apos": 39}.items())
+
+# A member's name, if there is one, and then a leaf or a bracket.
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_JSON_TOKEN = rf"(?:({_JSON_STRING})\s*+:\s*+)?({_JSON_STRING}|[\w.+-]++|[\[\]{{}}])"
+
 
 def without_scripts(html: ColumnOrName) -> Column:
     """The page without its script and style blocks. A block that is never closed stays.
@@ -38,6 +46,51 @@ def _block_or_rest(names: str) -> str:
     return rf"(?is)<({names})[\s/>].*?</\1\s*>|(<(?:{names})[\s/>].*)"
 
 
+def decode_entities(text: ColumnOrName) -> Column:
+    """The text with named, decimal and hexadecimal character references decoded, once."""
+
+    def decode(piece: Column) -> Column:
+        def with_code(reference: Column) -> Column:
+            named = F.substring_index(F.split_part(F.lit(_NAMED_CODES), reference, F.lit(2)), "&", 1)
+            digits = F.regexp_extract(reference, r"(?i)^&#x?(\w+)", 1)
+            code = (
+                F.when(reference.ilike("&#x%"), F.conv(digits, 16, 10))
+                .when(reference.startswith("&#"), digits)
+                .otherwise(named)
+                .try_cast("int")
+            )
+            is_character = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
+            character = F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
+            rest = F.substr(piece, F.length(reference) + 1)
+            return F.when(is_character, F.concat(character, rest)).otherwise(piece)
+
+        return bind(F.regexp_extract(piece, r"^&#?\w{1,8};", 0), with_code)
+
+    def if_any(value: Column) -> Column:
+        decoded = F.array_join(F.transform(F.split(value, "(?=&)"), decode), "")
+        return F.when(value.contains("&"), decoded).otherwise(value)
+
+    return bind(text, if_any)
+
+
+def json_as_markup(json: ColumnOrName) -> Column:
+    """A JSON text as HTML that nests alike, with every leaf in an element named after its member."""
+
+    def element(token: Column) -> Column:
+        name, value = (F.regexp_extract(token, _JSON_TOKEN, group) for group in (1, 2))
+        string = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<string>")[0]
+        escaped = F.replace(F.replace(string, F.lit("&"), F.lit("&amp;")), F.lit("<"), F.lit("&lt;"))
+        leaf = F.when(value.startswith('"'), escaped).otherwise(F.nullif(value, F.lit("null")))
+        opening = F.format_string('<json class="%s">', F.regexp_replace(name, r"\W+", ""))
+        return (
+            F.when(value.isin("{", "["), opening)
+            .when(value.isin("}", "]"), "</json>")
+            .otherwise(F.concat(opening, leaf, F.lit("</json>")))
+        )
+
+    return F.array_join(F.transform(F.regexp_extract_all(json, F.lit(_JSON_TOKEN), 0), element), "")
+
+
 def first_tag_text(html: ColumnOrName, tag: str) -> Column:
     """The trimmed content of the first ``tag`` element; null if missing, unclosed or blank."""
     return trim_to_null(F.regexp_extract(html, rf"(?is)<{tag}(?:\s[^>]*)?>(.*?)</{tag}\s*>", 1))

@@ -4,58 +4,68 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from agendario.analytics.usage import timed_requests_of
 from agendario.functions.times import utc_day
+from agendario.session import materialize
 from agendario.sources.schemas import CATEGORIES
 
 FORECAST_DAYS = 14
-HISTORY_WEEKS = 8
+
+# A week counts half as much as one that is this many weeks later.
+HALF_LIFE_WEEKS = 3
 
 
 def forecast_demand(
-    log: DataFrame, first_day: date, days: int = FORECAST_DAYS, history_weeks: int = HISTORY_WEEKS
+    log: DataFrame,
+    first_day: date,
+    days: int = FORECAST_DAYS,
+    half_life_weeks: float = HALF_LIFE_WEEKS,
 ) -> DataFrame:
-    """Forecast each usual category for ``days`` days from ``first_day``, from earlier days only.
+    """Forecast each usual category for ``days`` days from ``first_day``, from all earlier days.
 
-    A category's level follows a straight line through its weekly means, from its first full week
-    on. It is multiplied by a weekday factor that all categories share. ``actual`` is the logged
+    A category's level follows a straight line through its weekly means, with recent weeks weighing
+    more. It is multiplied by a weekday factor that all categories share. ``actual`` is the logged
     count, to evaluate the forecast. After one aggregation, the work is on one row per day and
     category.
     """
     offset = F.col("offset")
-    logged = timed_requests_of(log).select(
-        F.datediff(utc_day("ts"), F.lit(first_day)).alias("offset"),
-        F.col("intent_categoria").alias("categoria"),
-        F.lit(1).alias("requests"),
-    )
-    every_day = log.sparkSession.range(-7 * history_weeks, days, numPartitions=1).select(
-        F.col("id").cast("int"), F.explode(F.lit(list(CATEGORIES))), F.lit(0)
+    logged = materialize(
+        timed_requests_of(log)
+        .where(F.col("intent_categoria").isin(*CATEGORIES))
+        .groupBy(
+            F.datediff(utc_day("ts"), F.lit(first_day)).alias("offset"),
+            F.col("intent_categoria").alias("categoria"),
+        )
+        .count()
+        .where(offset < days)
     )
-    daily = (
-        logged.where(F.col("categoria").isin(*CATEGORIES))
-        .where(offset.between(-7 * history_weeks, days - 1))
-        .union(every_day)
-        .groupBy("offset", "categoria")
-        .agg(F.sum("requests").alias("actual"))
+    calendar = logged.agg(F.sequence(F.least(F.min(offset), F.lit(-7)), F.lit(days - 1)).alias("all"))
+    every_day = calendar.select(F.explode("all").alias("offset")).select(
+        offset, F.explode(F.lit(list(CATEGORIES))), F.lit(0)
     )
+    daily = logged.union(every_day).groupBy("offset", "categoria").agg(F.sum("count").alias("actual"))
 
     category, weekday = Window.partitionBy("categoria"), Window.partitionBy(F.pmod(offset, 7))
-    week_start = offset - F.pmod(offset, 7)
+    week = F.floor(offset / 7)
     first_seen = F.min(F.when((offset < 0) & (F.col("actual") > 0), offset)).over(category)
-    is_history = week_start.between(F.least(first_seen, F.lit(-7)), -7)
-    known, midweek = F.col("known"), week_start + 3
-    slope = F.regr_slope(known, midweek).over(category)
-    line = F.regr_intercept(known, midweek).over(category) + slope * offset
-    level = F.greatest(F.coalesce(line, F.avg(known).over(category)), F.lit(0.0))
-    expected = F.sum(F.when(known.isNotNull(), F.col("level"))).over(weekday)
-    factor = F.coalesce(F.try_divide(F.sum(known).over(weekday), expected), F.lit(1.0))
+    is_history = offset.between(F.least(first_seen, F.lit(-7)), -1)
+    weight, actual, midweek = F.col("weight"), F.col("actual"), week * 7 + 3
+
+    def mean(value: Column, window: WindowSpec = category) -> Column:
+        return F.sum(weight * value).over(window) / F.sum(weight).over(window)
+
+    spread = mean(midweek * midweek) - mean(midweek) ** 2
+    together = mean(midweek * actual) - mean(midweek) * mean(actual)
+    slope = F.when(first_seen <= -14, together / spread).otherwise(0.0)
+    level = F.greatest(mean(actual) + slope * (offset - mean(midweek)), F.lit(0.0))
+    factor = F.try_divide(mean(actual, weekday), mean(F.col("level"), weekday))
     return (
-        daily.withColumn("known", F.when(is_history, F.col("actual")))
+        daily.withColumn("weight", F.when(is_history, F.pow(F.lit(2), week / half_life_weeks)))
         .withColumn("level", level)
-        .withColumn("forecast", F.round(F.col("level") * factor, 6))
+        .withColumn("forecast", F.round(F.col("level") * F.coalesce(factor, F.lit(1.0)), 6))
         .where(offset >= 0)
         .withColumn("dia", F.date_add(F.lit(first_day), offset))
         .select("dia", "categoria", "actual", "forecast")

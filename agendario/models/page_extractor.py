@@ -1,22 +1,26 @@
 """An event extractor that learns from a hosted extractor's past answers.
 
-A page is cut into fragments: its texts, link targets and JSON strings. Past answers tell which
-fragment was a title, a date and so on, and a classifier learns that from a fragment's markup and
-wording. On a new page the labelled fragments are read in order and assembled into events. Whole
-pages are read, so it also finds the events beyond the hosted extractor's input limit.
+A page is cut into fragments: its texts, link targets and JSON leaves. Past answers tell which
+fragment was a title, a date and so on, and a classifier learns that from a fragment's wording, shape
+and markup. It also sees every example without its markup, so that it copes with unknown layouts.
+The labelled fragments of a new page are grouped into events by how it nests. Whole pages are
+read, so it also finds the events beyond the hosted extractor's input limit.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from agendario.functions.columns import bind, first_label
-from agendario.functions.markup import without_scripts
+from agendario.functions.markup import decode_entities, json_as_markup, without_scripts
 from agendario.functions.text import trim, words
 from agendario.models.categories import categorize_events, train_event_classifier
+from agendario.models.records import Record, find_records
 from agendario.models.text_classifier import TokenClassifier
 from agendario.operators.event_json import EVENT_FIELDS, explode_events, response_events
 from agendario.operators.harvest import last_responses
@@ -26,19 +30,8 @@ from agendario.session import materialize, run_together
 # The fields that stand on a page. The category does not, so it is predicted from the others.
 PAGE_FIELDS = ("link", "titulo", "fecha_original", "ubicacion", "descripcion")
 OTHER = "other"
+_LABELS = (*PAGE_FIELDS, OTHER)
 
-# The entities that HTML writers escape text with; the ampersand comes last.
-ENTITIES = {
-    "&lt;": "<",
-    "&gt;": ">",
-    "&quot;": '"',
-    "&#39;": "'",
-    "&#x27;": "'",
-    "&nbsp;": "\xa0",
-    "&amp;": "&",
-}
-
-_JSON_MEMBER = r'"(\w+)"\s*:\s*("(?:[^"\\]++|\\.)*+")'
 _TAG_START = r"(?=<[A-Za-z/!])"
 
 
@@ -57,11 +50,11 @@ class PageExtractor:
             .join(last_responses(outputs), "fetch_id")
             .select("fragments", response_events("response").alias("events"))
         )
+        views = bind(_content_tokens(), lambda own: F.array(own, F.concat(own, _markup_tokens())))
+        examples = _labelled(answered).select("label", F.explode(views).alias("tokens"))
         fields, categories = run_together(
             fetches.sparkSession,
-            lambda: TokenClassifier.train(
-                _labelled(answered), _fragment_tokens(), F.col("label"), (*PAGE_FIELDS, OTHER)
-            ),
+            lambda: TokenClassifier.train(examples, F.col("tokens"), F.col("label"), _LABELS),
             lambda: train_event_classifier(explode_events(answered.select("events"))),
         )
         return cls(fields, categories)
@@ -69,16 +62,16 @@ class PageExtractor:
     def extract(self, fetches: DataFrame) -> DataFrame:
         """One row per event with a title, with the lowest ``confidence`` among its fragments."""
         fragments = _fragmented(fetches).select(
-            "fetch_id", F.posexplode_outer("fragments").alias("position", "fragment")
+            "fetch_id", "tags", F.posexplode_outer("fragments").alias("position", "fragment")
         )
-        labelled = self.fields.predict(fragments.dropna(), _fragment_tokens())
-        field = F.struct("position", "predicted", "fragment.text", "confidence")
+        once = fragments.dropna().withColumn("tags", F.when(F.col("position") == 0, F.col("tags")))
+        labelled = self.fields.predict(once, F.concat(_content_tokens(), _markup_tokens()))
+        field = F.struct("position", "fragment.piece", "fragment.text", "predicted", "confidence")
         pages = labelled.groupBy("fetch_id").agg(
-            F.sort_array(F.collect_list(F.when(F.col("predicted") != OTHER, field))).alias("fields")
-        )
-        events = explode_events(
-            pages.select("fetch_id", _assemble(F.col("fields")).alias("events"))
+            F.first("tags", ignorenulls=True).alias("tags"),
+            F.sort_array(F.collect_list(F.when(F.col("predicted") != OTHER, field))).alias("fields"),
         )
+        events = explode_events(pages.select("fetch_id", _assemble("tags", "fields").alias("events")))
         return (
             categorize_events(self.categories, events)
             .withColumns({"categoria": F.col("predicted"), "confidence": F.col("certainty")})
@@ -101,8 +94,10 @@ class PageExtractor:
 
 
 def _fragmented(fetches: DataFrame) -> DataFrame:
-    """Each page's ``fragments`` in order: a ``text``, its ``kind`` and the tags ``around`` it."""
-    pieces = F.split(without_scripts(_as_markup(F.col("body"))), _TAG_START)
+    """Each page's ``tags``, and its ``fragments``: a ``text``, its ``kind``, the tags ``around``."""
+    is_json = F.col("body").rlike(r"^\s*[\[{]")
+    markup = F.when(is_json, json_as_markup("body")).otherwise(without_scripts("body"))
+    pieces = F.split(markup, _TAG_START)
     tags = F.transform("pieces", _tag_label)
 
     def fragments_of(piece: Column, index: Column) -> Column:
@@ -114,9 +109,10 @@ def _fragmented(fetches: DataFrame) -> DataFrame:
         return F.array(
             *[
                 F.struct(
-                    trim(_decoded(text)).alias("text"),
+                    trim(decode_entities(text)).alias("text"),
                     F.lit(kind).alias("kind"),
                     around.alias("around"),
+                    index.alias("piece"),
                 )
                 for kind, text in texts.items()
             ]
@@ -131,41 +127,38 @@ def _fragmented(fetches: DataFrame) -> DataFrame:
         pages.repartition(tasks, "fetch_id")
         .withColumn("pieces", pieces)
         .withColumn("tags", tags)
-        .select("fetch_id", F.filter(fragments, lambda one: one["text"] != "").alias("fragments"))
+        .withColumn("fragments", F.filter(fragments, lambda one: one["text"] != ""))
+        .select("fetch_id", "tags", "fragments")
     )
 
 
-def _as_markup(body: Column) -> Column:
-    """A JSON body with each string member written as an element; any other body as it is."""
-
-    def element(member: Column) -> Column:
-        name, quoted = (F.regexp_extract(member, _JSON_MEMBER, group) for group in (1, 2))
-        value = F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), "array<string>")[0]
-        return F.concat(F.lit("<json-"), name, F.lit(">"), value)
-
-    members = F.regexp_extract_all(body, F.lit(_JSON_MEMBER), 0)
-    is_json = body.rlike(r"^\s*[\[{]")
-    return F.when(is_json, F.array_join(F.transform(members, element), "")).otherwise(body)
-
-
 def _tag_label(piece: Column) -> Column:
     name = F.lower(F.regexp_extract(piece, r"^<(/?[\w-]+)", 1))
     return F.concat_ws(".", name, F.regexp_extract(piece, r"""^<[^>]*?\sclass=["']([^"']*)""", 1))
 
 
-def _decoded(text: Column) -> Column:
-    for entity, character in ENTITIES.items():
-        text = F.replace(text, F.lit(entity), F.lit(character))
-    return text
+def _markup_tokens() -> Column:
+    return F.transform(
+        "fragment.around", lambda tag, at: F.format_string("%s:%d:%s", "fragment.kind", at, tag)
+    )
+
 
+def _content_tokens() -> Column:
+    """The words of a fragment, its size, and how its kinds of character begin, end and run."""
+    text = shape = F.col("fragment.text")
+    for run, sign in ((r"\p{Ll}+", "a"), (r"\p{Lu}+", "A"), (r"\d+", "0"), (r"(?:a[ -])++", "a")):
+        shape = F.regexp_replace(shape, run, sign)
 
-def _fragment_tokens() -> Column:
-    text, kind = F.col("fragment.text"), F.col("fragment.kind")
-    markup = F.transform(
-        "fragment.around", lambda tag, i: F.format_string("%s:%d:%s", kind, i, tag)
-    )
-    size = F.format_string("size:%d", F.floor(F.log2(F.length(text))))
-    return F.array_union(F.array_append(markup, size), words(F.regexp_replace(text, r"\d", "0")))
+    def with_shape(signs: Column) -> Column:
+        parts = {
+            "size": F.floor(F.log2(F.length(text))),
+            "shape": signs,
+            "start": F.substring(signs, 1, 5),
+            "end": F.substring(signs, -2, 2),
+        }
+        return F.array(*[F.concat(F.lit(f"{name}:"), part) for name, part in parts.items()])
+
+    return F.array_union(bind(shape, with_shape), words(F.regexp_replace(text, r"\d", "0")))
 
 
 def _labelled(answered: DataFrame) -> DataFrame:
@@ -197,28 +190,17 @@ def _labelled(answered: DataFrame) -> DataFrame:
     return pages.select(F.inline(bind(F.transform("fragments", with_label), trusted)))
 
 
-def _assemble(fields: Column) -> Column:
-    """Group a page's labelled fragments into events.
+def _assemble(tags: str, fields: str) -> Column:
+    """A page's events, each with the lowest confidence among its fields as its ``certainty``."""
+    layout = pa.struct({**dict.fromkeys(PAGE_FIELDS, pa.string()), "certainty": pa.float64()})
 
-    A new event begins where the field that opened the page's first event comes again, or where
-    the current event has that field already.
-    """
+    def as_event(record: Record) -> dict:
+        certainty = min(field["confidence"] for field in record.values())
+        return {name: field["text"] for name, field in record.items()} | {"certainty": certainty}
 
-    def note_start(starts: Column, position: Column) -> Column:
-        name, start = F.element_at(fields, position)["predicted"], F.element_at(starts, -1)
-        current = F.slice(fields, start, position - start)["predicted"]
-        begins = (name == fields[0]["predicted"]) | F.array_contains(current, name)
-        return F.when(begins & (position > 1), F.array_append(starts, position)).otherwise(starts)
-
-    def event(start: Column, end: Column) -> Column:
-        own = F.slice(fields, start, F.coalesce(end, F.size(fields) + 1) - start)
-        texts = F.map_from_arrays(own["predicted"], own["text"])
-        values = [F.try_element_at(texts, F.lit(name)).alias(name) for name in PAGE_FIELDS]
-        return F.struct(*values, F.array_min(own["confidence"]).alias("certainty"))
-
-    positions = F.transform(fields, lambda _, index: index + 1)
-    events = bind(
-        F.aggregate(positions, F.array(F.lit(1)), note_start),
-        lambda starts: F.zip_with(starts, F.slice(starts, 2, F.size(starts)), event),
-    )
-    return F.filter(events, lambda one: one["titulo"].isNotNull())
+    @F.arrow_udf(from_arrow_type(pa.list_(layout)))
+    def assemble(tags: pa.Array, fields: pa.Array) -> pa.Array:
+        pages = (find_records(*(part.as_py() for part in page)) for page in zip(tags, fields))
+        return pa.array([list(map(as_event, records)) for records in pages], pa.list_(layout))
+
+    return assemble(tags, fields)

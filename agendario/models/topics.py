@@ -2,71 +2,71 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from agendario.analytics.usage import requests_of
-from agendario.functions.columns import is_true, or_empty
+from agendario.functions.columns import ColumnOrName, column, first_label, is_true, or_empty
 from agendario.functions.text import word_pairs, words
+from agendario.operators.components import connected_components
 from agendario.operators.keyed import first_per_key, lookup, top_per_key
 from agendario.session import materialize
 
-NO_TOPIC = "sin_tema"
+# The topics of requests that name no wish: small talk, a misspelt known word, a zone alone, nothing.
+SMALL_TALK, TYPO, ZONE_ONLY, NO_TOPIC = "sin_pedido", "mal_escrito", "solo_zona", "sin_tema"
 
-# A keyword is in at least this many of the ambiguous requests, and in at least this share.
+# A keyword is in at least this many of the ambiguous requests, however many there are.
 MIN_KEYWORD_REQUESTS = 3
-MIN_KEYWORD_SHARE = 0.002
 
 # Its requests get no category at a rate that lies this far from the usual rate towards always.
 MIN_KEYWORD_LIFT = 0.8
 
+# Small talk comes with a date or a zone this many times more rarely than other requests, and a
+# typo is this many times rarer than the word that it stands for.
+RARITY = 5
+
+WORDS_PER_NAME = 3
 PHRASES_PER_TOPIC = 5
 
 
 def assign_topics(log: DataFrame) -> DataFrame:
     """The ambiguous requests with their ``words`` and a ``topic``.
 
-    Greetings, filler and zones occur in all kinds of request. A word that names something the
-    assistant lacks occurs almost only in requests that got no category: that makes it a keyword.
-    A request's topic is its most widespread keyword, which also gathers words that go together.
+    Filler and zones occur in all kinds of request. A word that occurs almost only in requests that
+    got no category is a keyword. It is small talk if people never ask for it by date or zone, a typo
+    if it is one letter from a common word, and otherwise a wish. Wish words that mostly occur
+    together are one topic, and a request takes the topic of its most widespread wish.
     """
-    requests = requests_of(log).select(
-        "id",
-        "chat_id",
-        "mensaje_raw",
-        "intent_zona",
-        or_empty(words("mensaje_raw")).alias("words"),
-        is_true("intent_ambiguo").alias("ambiguous"),
-        F.col("intent_categoria").isNull().alias("unserved"),
-    )
-    usual_rate = requests.agg(F.avg(F.col("unserved").cast("int"))).scalar()
-    least_support = requests.agg(F.count_if("ambiguous") * MIN_KEYWORD_SHARE).scalar()
-    keywords = (
-        requests.select(F.explode(F.array_distinct("words")).alias("word"), "ambiguous", "unserved")
-        .groupBy("word")
-        .agg(
-            F.count_if("ambiguous").alias("support"),
-            F.avg(F.col("unserved").cast("int")).alias("rate"),
+    requests = materialize(
+        requests_of(log).select(
+            "id",
+            "chat_id",
+            F.when(F.col("intent_ambiguo"), F.col("mensaje_raw")).alias("mensaje_raw"),
+            "intent_zona",
+            or_empty(words("mensaje_raw")).alias("words"),
+            is_true("intent_ambiguo").alias("ambiguous"),
+            F.col("intent_categoria").isNull().cast("int").alias("unserved"),
+            F.coalesce("intent_fecha", "intent_zona").isNotNull().cast("int").alias("planned"),
         )
-        .where(F.col("support") >= F.greatest(least_support, F.lit(MIN_KEYWORD_REQUESTS)))
-        .where(F.col("rate") >= usual_rate * (1 - MIN_KEYWORD_LIFT) + MIN_KEYWORD_LIFT)
     )
-    ambiguous = requests.where(F.col("ambiguous")).drop("ambiguous", "unserved")
-    mentions = ambiguous.select("id", F.explode(F.array_distinct("words")).alias("word"))
-    chosen = first_per_key(
-        lookup(mentions, keywords, ["word"], "inner"), ["id"], [F.desc("support"), "word"]
+    keywords = materialize(_keywords(requests))
+    ambiguous = requests.where("ambiguous").drop("ambiguous", "unserved", "planned")
+    uses = ambiguous.select("id", F.posexplode(F.array_distinct("words")).alias("position", "word"))
+    mentions = materialize(uses.join(keywords, "word"))
+
+    named = lookup(mentions, _wish_names(mentions.where(F.col("kind").isNull())), ["word"])
+    chosen = first_per_key(named, ["id"], ["kind", F.desc("support"), "word"])
+    vague = F.when(F.col("intent_zona").isNotNull(), ZONE_ONLY).otherwise(NO_TOPIC)
+    return ambiguous.join(chosen, "id", "left").select(
+        *ambiguous.columns, F.coalesce("kind", "name", vague).alias("topic")
     )
-    topics = chosen.select("id", F.col("word").alias("topic"))
-    return ambiguous.join(topics, "id", "left").fillna(NO_TOPIC, ["topic"])
 
 
 def ambiguous_request_topics(log: DataFrame) -> DataFrame:
-    """One row per topic, largest first: its size, its commonest word pairs and an example.
-
-    ``zone_share`` tells wishes from small talk: people name a zone for a plan, not for a greeting.
-    """
+    """One row per topic, wishes first and by size: its commonest word pairs and an example."""
     assigned = materialize(assign_topics(log))
     sizes = assigned.groupBy("topic").agg(
+        (~F.col("topic").isin(SMALL_TALK, TYPO, ZONE_ONLY, NO_TOPIC)).alias("is_wish"),
         F.count("*").alias("requests"),
         F.count_distinct("chat_id").alias("chats"),
         (F.count("intent_zona") / F.count("*")).alias("zone_share"),
@@ -76,7 +76,7 @@ def ambiguous_request_topics(log: DataFrame) -> DataFrame:
     phrases = (
         top_per_key(counted, ["topic"], [F.desc("count"), "phrase"], PHRASES_PER_TOPIC, "rank")
         .groupBy("topic")
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "phrase")))["phrase"].alias("phrases"))
+        .agg(_in_order("rank", "phrase").alias("phrases"))
     )
     texts = assigned.groupBy("topic", F.col("mensaje_raw").alias("example")).count()
     examples = first_per_key(texts, ["topic"], [F.desc("count"), "example"]).drop("count")
@@ -85,5 +85,79 @@ def ambiguous_request_topics(log: DataFrame) -> DataFrame:
         .join(phrases, "topic", "left")
         .join(examples, "topic")
         .withColumn("phrases", or_empty("phrases"))
-        .orderBy(F.desc("requests"), "topic")
+        .orderBy(F.desc("is_wish"), F.desc("requests"), "topic")
+    )
+
+
+def _keywords(requests: DataFrame) -> DataFrame:
+    """Each keyword with its ``support`` and its ``kind``, which is null for a wish."""
+    vocabulary = materialize(
+        requests.withColumn("word", F.explode(F.array_distinct("words")))
+        .groupBy("word")
+        .agg(
+            F.count("*").alias("uses"),
+            F.count_if("ambiguous").alias("support"),
+            F.avg("unserved").alias("unserved"),
+            F.sum("planned").alias("planned"),
+        )
+    )
+    unserved, planned = (rate or 0 for rate in requests.groupBy().avg("unserved", "planned").first())
+    is_telling = F.col("unserved") >= unserved + (1 - unserved) * MIN_KEYWORD_LIFT
+    keywords = vocabulary.where(is_telling & (F.col("support") >= MIN_KEYWORD_REQUESTS))
+    typos = _typos(keywords, vocabulary.where(~is_telling)).withColumn("is_typo", F.lit(True))
+    kinds = {
+        SMALL_TALK: (F.col("planned") + 1) * RARITY <= F.col("uses") * planned,
+        TYPO: F.col("is_typo"),
+    }
+    marked = keywords.join(typos, "word", "left")
+    return marked.select("word", "support", first_label(kinds).alias("kind"))
+
+
+def _typos(keywords: DataFrame, known: DataFrame) -> DataFrame:
+    """The keywords that are a far commoner known word less one letter. They share a half of it."""
+
+    def halves(word: str, length: Column) -> Column:
+        half = F.floor(length / 2).cast("int")
+        ends = (side(word, half).alias("half") for side in (F.left, F.right))
+        return F.inline(F.array(*[F.struct(length.alias("length"), end) for end in ends]))
+
+    common = known.where(F.col("uses") >= RARITY * MIN_KEYWORD_REQUESTS).select("word", "uses")
+    right = common.toDF("right", "right_uses").select("*", halves("right", F.length("right") - 1))
+    return (
+        keywords.select("word", "uses", halves("word", F.length("word")))
+        .join(right, ["length", "half"])
+        .where(F.levenshtein("word", "right", 1) == 1)
+        .where(F.col("uses") * RARITY <= F.col("right_uses"))
+        .select("word")
+        .distinct()
     )
+
+
+def _wish_names(mentions: DataFrame) -> DataFrame:
+    """Each wish ``word`` with the ``name`` of its topic: its main words in their usual order."""
+    wishes = materialize(
+        mentions.groupBy("word", "support").agg(F.avg("position").alias("position"))
+    )
+    in_order = _in_order("position", F.struct("word", "support"))
+    neighbours = F.arrays_zip(F.col("wishes"), F.slice("wishes", 2, F.size("wishes")))
+    together = (
+        mentions.groupBy("id")
+        .agg(in_order.alias("wishes"))
+        .select(F.inline(neighbours).alias("a", "b"))
+        .groupBy("a", "b")
+        .count()
+        .where(F.col("b").isNotNull() & (2 * F.col("count") > F.greatest("a.support", "b.support")))
+    )
+    groups = connected_components(together.select("a.word", "b.word").toDF("a", "b"))
+    grouped = wishes.join(groups.toDF("word", "group"), "word", "left")
+    grouped = materialize(grouped.withColumn("group", F.coalesce("group", "word")))
+    names = (
+        top_per_key(grouped, ["group"], [F.desc("support"), "word"], WORDS_PER_NAME, "rank")
+        .groupBy("group")
+        .agg(F.array_join(_in_order("position", "word"), " ").alias("name"))
+    )
+    return grouped.join(names, "group").select("word", "name")
+
+
+def _in_order(order: str, value: ColumnOrName) -> Column:
+    return F.sort_array(F.collect_list(F.struct(order, column(value).alias("value"))))["value"]

@@ -21,13 +21,16 @@ from agendario.sources.schemas import (
     FETCHES,
     QUERIES_LOG,
     SCRAPED_EVENTS,
+    SITE_PAGES,
 )
-from agendario.sources.tables import read_table
+from agendario.sources.tables import read_table, read_tables
 
 REQUEST_MODEL = "models/request_category"
 EVENT_MODEL = "models/event_category"
 PAGE_MODEL = "models/page_extractor"
 
+PAGE_FOLDS = 5
+
 
 def train_request_model(
     spark: SparkSession, input_dir: str, output_dir: str, cutoff: datetime
@@ -64,19 +67,31 @@ def categorize_staged_events(spark: SparkSession, input_dir: str, output_dir: st
 
 
 def train_page_model(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Learn to extract events from past extractor answers; return the events of all pages."""
-    fetches = read_table(spark, input_dir, FETCHES)
-    model = PageExtractor.train(fetches, read_table(spark, input_dir, EXTRACTOR_OUTPUTS))
+    """Learn to extract events from past extractor answers; return the events of all pages.
+
+    One page in ``PAGE_FOLDS`` is ``held_out`` of the training, to judge the model by.
+    """
+    fetches, outputs = read_tables(spark, input_dir, FETCHES, EXTRACTOR_OUTPUTS)
+    held_out = F.pmod(F.xxhash64("fetch_id"), F.lit(PAGE_FOLDS)) == 0
+    model = PageExtractor.train(fetches.where(~held_out), outputs)
     model.save(spark, f"{output_dir}/{PAGE_MODEL}")
-    return model.extract(fetches)
+    return model.extract(fetches).withColumn("held_out", held_out)
 
 
 def extract_with_page_model(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Extract the events of all pages with the stored page model."""
+    """Extract the events of all fetched pages with the stored page model."""
     model = PageExtractor.load(spark, f"{output_dir}/{PAGE_MODEL}")
     return model.extract(read_table(spark, input_dir, FETCHES))
 
 
+def extract_site_pages(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Extract the events of pages that no extractor has seen, with the stored page model."""
+    model = PageExtractor.load(spark, f"{output_dir}/{PAGE_MODEL}")
+    as_fetches = {"fetch_id": F.col("page_id"), "http_status": F.lit(200)}
+    pages = read_table(spark, input_dir, SITE_PAGES).withColumns(as_fetches)
+    return model.extract(pages).withColumnRenamed("fetch_id", "page_id")
+
+
 def _suggestions(
     spark: SparkSession, input_dir: str, output_dir: str, model: TokenClassifier
 ) -> DataFrame:

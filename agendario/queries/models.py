@@ -28,6 +28,13 @@ def extract_events_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_page_model(spark, data_dir, scratch_folder(spark, "page-model"))
 
 
+def extract_unseen_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events that the learned extractor finds on pages whose layouts it was not trained on."""
+    output_dir = scratch_folder(spark, "page-model")
+    training.train_page_model(spark, data_dir, output_dir)
+    return training.extract_site_pages(spark, data_dir, output_dir)
+
+
 def user_return_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's chance of coming back within two weeks of the training cutoff."""
     return users.predict_returns(read_table(spark, data_dir, QUERIES_LOG), TRAINING_CUTOFF)

@@ -175,3 +175,14 @@ def test_stable_ids_tell_their_parts_apart(spark):
     ids = rows.select(stable_uuid("test", "a", "b").alias("id"))
     pattern = "^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$"
     assert ids.where(F.col("id").rlike(pattern)).distinct().count() == 4
+
+
+def test_character_references_are_decoded_once(check):
+    kept = ["a & b", "&nada;", "&#0;", "&#xD800;", "&#99999999;", "&;", "&amp", "", None]
+    decoded = {"M&uacute;sica &#243;&#x1F642;": "Música ó🙂", "&amp;lt;&Ntilde;&apos;": "&lt;Ñ'"}
+    check(markup.decode_entities, decoded | dict(zip(kept, kept)))
+
+
+def test_every_json_leaf_becomes_an_element(check):
+    leaves = '<json class="ab">1.50</json><json class="c"><json class="">&lt;é:</json></json>'
+    check(markup.json_as_markup, {r'{"a-b": 1.50, "c": ["<\u00e9:", null]}': f'<json class="">{leaves}</json>'})

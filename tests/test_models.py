@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import json
+import re
 from collections import Counter
 from statistics import mean
 
 import pytest
 from pyspark.sql import functions as F
 
-from agendario.functions.times import instant
+from agendario.functions.times import DAY, instant
 from agendario.models import categories, error_causes, forecast, topics, users
 from agendario.models.page_extractor import PageExtractor
 from agendario.plans import training
@@ -16,9 +18,11 @@ from agendario.queries import TRAINING_CUTOFF, models
 from agendario.sources.schemas import (
     CATEGORIES,
     ERRORS_LOG,
+    EVENTOS,
     EXTRACTOR_OUTPUTS,
     FETCHES,
     QUERIES_LOG,
+    SITE_PAGES,
 )
 from agendario.sources.tables import read_table, read_tables
 from tests import brute_force
@@ -97,6 +101,13 @@ def test_the_forecast_beats_a_flat_one(spark, large_dir, categorized):
     assert error <= 0.75 * sum(abs(flat[day["categoria"]] - day["actual"]) for day in days)
 
 
+def test_the_oldest_days_influence_the_forecast(spark, data_dir):
+    log = read_table(spark, data_dir, QUERIES_LOG)
+    recent = log.where(F.col("ts") >= instant(TRAINING_CUTOFF - 63 * DAY))
+    whole, cut = (forecast.forecast_demand(rows, TRAINING_CUTOFF.date()) for rows in (log, recent))
+    assert sorted(tuples(whole)) != sorted(tuples(cut))
+
+
 @pytest.mark.parametrize(
     "predict",
     [
@@ -113,11 +124,24 @@ def test_rows_after_the_cutoff_have_no_influence(spark, data_dir, predict):
     assert from_nothing.dropna().count() == from_nothing.count()
 
 
-def test_the_page_extractor_reads_pages_of_later_runs(spark, data_dir, tmp_path):
+@pytest.fixture(scope="module")
+def page_model_dir(spark, data_dir, tmp_path_factory):
+    """An output folder with a page model that knows the earlier scrape runs only."""
     fetches, outputs = read_tables(spark, data_dir, FETCHES, EXTRACTOR_OUTPUTS)
+    folder = tmp_path_factory.mktemp("pages")
+    model = PageExtractor.train(fetches.where(F.col("fetched_at") < instant(TRAINING_CUTOFF)), outputs)
+    model.save(spark, f"{folder}/{training.PAGE_MODEL}")
+    return str(folder)
+
+
+@pytest.fixture(scope="module")
+def model(spark, page_model_dir):
+    return PageExtractor.load(spark, f"{page_model_dir}/{training.PAGE_MODEL}")
+
+
+def test_the_page_extractor_reads_pages_of_later_runs(spark, data_dir, model):
+    fetches = read_table(spark, data_dir, FETCHES)
     is_earlier = F.col("fetched_at") < instant(TRAINING_CUTOFF)
-    PageExtractor.train(fetches.where(is_earlier), outputs).save(spark, str(tmp_path))
-    model = PageExtractor.load(spark, str(tmp_path))
     found = {
         (row["fetch_id"], row["link"]): row
         for row in records(model.extract(fetches.where(~is_earlier)))
@@ -137,11 +161,43 @@ def test_the_page_extractor_reads_pages_of_later_runs(spark, data_dir, tmp_path)
     for field in brute_force.FIELDS:
         least = 0.7 if field == "categoria" else 0.9
         assert mean(agrees for name, agrees in agreements if name == field) >= least, field
+    assert mean("/e/" in (link or "") for _, link in found) >= 0.95
 
     odd = [fetch(n, body=body) for n, body in enumerate([None, "", "<", "{}", "<nav>shows</nav>"])]
     assert model.extract(frame(spark, FETCHES, odd)).count() == 0
 
 
+def test_precision_and_recall_on_layouts_that_were_never_seen(spark, large_dir, page_model_dir):
+    titles = {row["link"]: row["titulo"].strip() for row in stored_rows(large_dir, EVENTOS)}
+    shown = {
+        (page["page_id"], link, titles[link])
+        for page in stored_rows(large_dir, SITE_PAGES)
+        for link in re.findall("""["'](http[^"']+)""", (page["body"] or "").replace("&amp;", "&"))
+        if link in titles
+    }
+    extracted = training.extract_site_pages(spark, large_dir, page_model_dir)
+    found = tuples(extracted, "page_id", "link", "titulo")
+    assert len(shown.intersection(found)) >= 0.9 * max(len(found), len(shown))
+
+
+def test_plain_tables_entities_and_unusual_json_members(spark, model):
+    # The listings are made up for the test.
+    events = [
+        (f"Ciclo de cine Música {name}", f"Sábado {day} de Marzo, 21:00 hs", "Sala Córdoba, Centro")
+        for day, name in enumerate(["Alfa", "Beta", "Gama", "Delta", "Zeta"], start=2)
+    ]
+    about = "Proyección seguida de un debate."
+    cells = "".join(f"<tr><td>{'</td><td>'.join([*event, about])}</td></tr>" for event in events)
+    table = f"<table>{cells}</table>".replace("ú", "&uacute;").replace("ó", "&#243;")
+    members = [
+        {"event-id": n, "event-name": title, "starts-on": day, "price": 9.5, "at-venues": [venue]}
+        for n, (title, day, venue) in enumerate(events)
+    ]
+    pages = [fetch(1, body=table), fetch(2, body=json.dumps({"all-events": members}))]
+    found = model.extract(frame(spark, FETCHES, pages)).orderBy("fetch_id", "item_no")
+    assert tuples(found, "titulo", "fecha_original", "ubicacion") == events * 2
+
+
 def test_topics_ignore_filler_that_served_requests_have_too(spark):
     # The requests are made up for the test.
     wishes = {"teatro": "cultura", "un recital": "shows", "Karaoke": None, "juegos de mesa": None}
@@ -159,7 +215,31 @@ def test_topics_ignore_filler_that_served_requests_have_too(spark):
         row | {"id": str(n), "chat_id": "c", "es_comando": False} for n, row in enumerate(rows)
     ]
     found = topics.ambiguous_request_topics(frame(spark, QUERIES_LOG, numbered))
-    assert by_key(found, "topic", "requests") == {"karaoke": 4, "juegos": 4, topics.NO_TOPIC: 2}
+    assert by_key(found, "topic", "requests") == {"karaoke": 4, "juegos mesa": 4, topics.NO_TOPIC: 2}
+
+
+def test_a_rare_wish_keeps_its_topic_in_a_large_log_and_small_talk_is_no_wish(spark):
+    # The requests are made up for the test.
+    counts = {
+        ("teatro hoy", "cultura", "hoy"): 3000,
+        ("algo de teatro", "cultura", None): 3000,
+        ("hola", None, None): 3000,
+        ("algo", None, None): 1000,
+        ("teato", None, None): 4,
+        ("algo de yoga", None, None): 3,
+    }
+    names = ("mensaje_raw", "intent_categoria", "intent_fecha")
+    rows = [
+        dict(zip(names, request), id=str(n), es_comando=False, intent_ambiguo=not request[1])
+        for n, request in enumerate(Counter(counts).elements())
+    ]
+    found = topics.ambiguous_request_topics(frame(spark, QUERIES_LOG, rows))
+    assert tuples(found, "topic", "is_wish", "requests") == [
+        ("yoga", True, 3),
+        (topics.SMALL_TALK, False, 3000),
+        (topics.NO_TOPIC, False, 1000),
+        (topics.TYPO, False, 4),
+    ]
 
 
 def test_error_causes_recover_the_templates_that_made_the_messages(spark):
