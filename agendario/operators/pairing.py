@@ -40,12 +40,13 @@ def pair_across_sources(left: DataFrame, right: DataFrame, keys: Sequence[str])
     pools = materialize(
         sources.groupBy(*keys, "owner").agg(F.ceil(F.sum("count") / size).alias("blocks"))
     )
-    blocks, tile = F.coalesce("blocks", F.lit(1)), F.struct(*keys, "owner", "block").alias("tile")
+    blocks = F.coalesce("blocks", F.lit(1))
+    tile = F.concat_ws(":", "block", "owner").alias("tile")
     owned = lookup(right, sources.drop("count"), [*keys, "other_fuente"])
     dealt = (
         lookup(owned, pools, [*keys, "owner"])
         .withColumn("block", F.pmod(F.xxhash64(*right.columns), blocks))
-        .select(tile, *right.drop(*keys).columns)
+        .select(tile, *right.columns)
     )
     sent = (
         lookup(left, pools, keys)
@@ -53,6 +54,6 @@ def pair_across_sources(left: DataFrame, right: DataFrame, keys: Sequence[str])
         .withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .select(tile, *left.columns)
     )
-    tasks = int(settings.get("spark.sql.shuffle.partitions"))
-    pairs = sent.repartition(tasks, "tile").join(dealt.repartition(tasks, "tile"), "tile")
+    tasks, place = int(settings.get("spark.sql.shuffle.partitions")), [*keys, "tile"]
+    pairs = sent.repartition(tasks, *place).join(dealt.repartition(tasks, *place), place)
     return pairs.where(differ).drop("tile")
