@@ -4,23 +4,25 @@ Documents with equal sets are one node. Nodes whose sketches agree on a band of
 bucket, and no bucket is ever expanded into all its pairs:
 
 1. Each member is compared with the first of its bucket, which joins most copies in linear time.
-2. Where a bucket still holds several groups, members that have too many shingles of their own to
-   match anything drop out. The rest are compared across groups only, in tiles of bounded size.
+2. Where a bucket still holds several groups, members are compared across groups only, in tiles of
+   bounded size. Shingles that a text shares with no other limit how similar it can be, which rules
+   out most near misses exactly: whole members before the tiles, and single pairs inside them.
 
 In both steps a pair has to pass the sketches' estimate before its texts are fetched and compared.
+A tile fetches each text once, and returns only as many links as connect its groups.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from agendario.llm import hyperminhash
 from agendario.llm.batches import flatten, map_slices
@@ -31,14 +33,21 @@ from agendario.session import materialize
 # The low bits of a bucket's key say which band it belongs to.
 _BAND_MASK = hyperminhash.BUCKETS - 1
 
+# A member takes one more place in its block for every so many shingles.
+_SHINGLES_PER_PLACE = 4096
+_TILE = ("bucket", "low", "high")
+_SUSPECTS = pa.schema(
+    {**dict.fromkeys([*_TILE, "node", "component"], pa.int64()), "partners": pa.list_(pa.int64())}
+)
+
 
 @dataclass(frozen=True)
 class Similarity:
     """When two texts are near duplicates, and how hard to look for them.
 
     With five registers to a band there are 51 bands, and a pair at 0.75 shares none of them about
-    once in a million times. The estimate may fall ``sigmas`` standard errors short of the threshold.
-    A tile holds two blocks of about ``block_size`` sketches.
+    once in a million times. The estimate may fall ``sigmas`` standard errors short of the
+    threshold. A tile holds two blocks of about ``block_size`` members, fewer if texts are long.
     """
 
     threshold: float = 0.75
@@ -47,6 +56,11 @@ class Similarity:
     sigmas: float = 5.0
     block_size: int = 128
 
+    def holds(self, first: set[bytes], second: set[bytes]) -> bool:
+        """Whether two non-empty sets of shingles, spelled out and not hashed, are that similar."""
+        shared = len(first & second)
+        return shared / (len(first) + len(second) - shared) >= self.threshold
+
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Each ``doc_id`` with its ``n_shingles``, its ``component_id`` and whether it is ``kept``.
@@ -64,7 +78,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         sketches = materialize(_sketches(spread(texts), similarity))
         nodes = materialize(
             sketches.dropna(subset="digest")
-            .groupBy("digest")
+            .groupBy("digest", F.col("n_shingles").alias("size"))
             .agg(F.min("doc_id").alias("node"), F.first("sketch").alias("sketch"))
         )
         components = _components(nodes.drop("digest"), texts.toDF("node", "text"), similarity)
@@ -120,7 +134,8 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     members = materialize(_bucket_members(nodes, similarity))
     involved = broadcast_if_few(materialize(members.select("node").distinct()))
-    sketches = materialize(nodes.join(involved, "node", "left_semi"))
+    nodes = materialize(nodes.join(involved, "node", "left_semi"))
+    sketches = nodes.select("node", "sketch")
     texts = materialize(texts.join(involved, "node", "left_semi"))
 
     to_first = members.where("node != first").select("first", "node").toDF("a", "b").distinct()
@@ -128,9 +143,11 @@ def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> D
     components = smallest_reachable(_confirmed(likely, texts, similarity))
 
     unsettled = materialize(_unsettled_members(members, components))
-    hopeless = _too_original(texts.join(unsettled, "node", "left_semi"), similarity)
-    contenders = materialize(unsettled.join(materialize(hopeless), "node", "left_anti"))
-    more = _confirmed(_pairs_across_groups(contenders, sketches, similarity), texts, similarity)
+    open_texts = texts.join(unsettled, "node", "left_semi")
+    overlaps = materialize(_overlaps(open_texts, nodes.select("node", "size"), similarity))
+    contenders = materialize(_contenders(materialize(unsettled.join(overlaps, "node")), similarity))
+    suspects = materialize(_suspects(contenders, sketches, similarity))
+    more = materialize(_confirmed_in_tiles(suspects, texts, similarity))
     return smallest_reachable(more.union(components))
 
 
@@ -155,20 +172,16 @@ def _both_ends(pairs: DataFrame, values: DataFrame) -> DataFrame:
 def _passing_estimate(pairs: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
     def passes(ends: pa.StructArray) -> pa.Array:
         left, right = map(_unpacked, ends.flatten())
-        return pa.array(hyperminhash.may_reach(left, right, similarity.threshold, similarity.sigmas))
+        likely = hyperminhash.may_reach(left, right, similarity.threshold, similarity.sigmas)
+        return pa.array(likely)
 
     test = map_slices(F.struct("left", "right"), passes, "boolean")
     return _both_ends(pairs, sketches).where(test).select("a", "b")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs whose sets of shingles, spelled out and not hashed, are similar enough."""
-    threshold, size = Fraction(str(similarity.threshold)), similarity.shingle_words
-
-    def similar(left: bytes, right: bytes) -> bool:
-        first, second = set(_shingles(left, size)), set(_shingles(right, size))
-        shared = len(first & second)
-        return shared >= threshold * (len(first) + len(second) - shared)
+    def similar(*pair: bytes) -> bool:
+        return similarity.holds(*(set(_shingles(text, similarity.shingle_words)) for text in pair))
 
     def passes(ends: pa.StructArray) -> pa.Array:
         return pa.array(map(similar, *(side.to_pylist() for side in ends.flatten())), pa.bool_())
@@ -189,27 +202,31 @@ def _unsettled_members(members: DataFrame, components: DataFrame) -> DataFrame:
     return labelled.join(unsettled, "bucket", "left_semi")
 
 
-def _too_original(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The nodes that share too few of their shingles with all these texts to match one of them."""
+def _overlaps(texts: DataFrame, sizes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``size`` of each node's set, and how much of it is ``shared`` with any of the others."""
 
     def hash_sets(batch: pa.Array) -> pa.Array:
         sets = [_shingle_hashes(text, similarity.shingle_words) for text in batch.to_pylist()]
         return pa.array([hashes.view(np.int64) for hashes in sets], pa.list_(pa.int64()))
 
     sets = texts.select("node", map_slices(F.col("text"), hash_sets, "array<long>").alias("set"))
-    uses = sets.select("node", F.size("set").alias("size"), F.explode_outer("set").alias("shingle"))
-    users = uses.groupBy("shingle").agg(
-        F.count("*").alias("n"), F.min("node").alias("node"), F.min("size").alias("size")
-    )
-    own = users.where("n = 1").groupBy("node", "size").agg(F.count("*").alias("own"))
-    shared_part = (F.col("size") - F.col("own")) / F.col("size")
-    return own.where(shared_part < similarity.threshold).select("node")
+    uses = sets.select("node", F.explode_outer("set").alias("shingle"))
+    users = uses.groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("node"))
+    own = users.where("n = 1").groupBy("node").agg(F.count("*").alias("own"))
+    shared = (F.col("size") - F.zeroifnull("own")).alias("shared")
+    return sizes.join(own, "node", "left").select("node", "size", shared)
+
+
+def _contenders(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that could match if the smallest set of their bucket held all that they share."""
+    smallest = materialize(members.groupBy("bucket").agg(F.min("size").alias("smallest")))
+    least_union = F.col("size") + F.greatest(F.col("smallest") - F.col("shared"), F.lit(0))
+    could_match = F.col("shared") / least_union >= similarity.threshold
+    return members.join(smallest, "bucket").where(could_match).drop("smallest")
 
 
-def _pairs_across_groups(
-    members: DataFrame, sketches: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """The pairs in a bucket that are not yet connected and pass the estimate, once each.
+def _suspects(members: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of each tile that pass the estimate with ``partners`` of other groups there.
 
     A bucket's largest group and its other members are each dealt into blocks. Two blocks of the
     largest group never meet, so a huge group of copies costs only what its outsiders need.
@@ -218,7 +235,8 @@ def _pairs_across_groups(
     def n_blocks(n_members: Column) -> Column:
         return F.ceil(n_members / similarity.block_size)
 
-    groups = members.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    places = F.least(F.ceil(F.col("size") / _SHINGLES_PER_PLACE), F.lit(similarity.block_size))
+    groups = members.groupBy("bucket", "component").agg(F.sum(places).alias("n"))
     layout = groups.groupBy("bucket").agg(
         F.max(F.struct("n", "component"))["component"].alias("largest"),
         n_blocks(F.max("n")).alias("inner"),
@@ -227,6 +245,7 @@ def _pairs_across_groups(
     inside, draw = F.col("component") == F.col("largest"), F.xxhash64("node")
     block = F.when(inside, F.col("outer") + F.pmod(draw, "inner")).otherwise(F.pmod(draw, "outer"))
     last_partner = F.col("outer") + F.when(inside, 0).otherwise(F.col("inner")) - 1
+    member = F.struct("node", "component", "block", "shared", "sketch")
     tiles = (
         members.join(materialize(layout.where(F.col("outer") > 0)), "bucket")
         .join(sketches, "node")
@@ -237,30 +256,59 @@ def _pairs_across_groups(
             F.least("block", "partner").alias("low"),
             F.greatest("block", "partner").alias("high"),
         )
-        .agg(F.collect_list(F.struct("node", "component", "block", "sketch")).alias("members"))
+        .agg(F.collect_list(member).alias("members"))
         .where(F.size("members") > 1)
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = zip(*(batch[name].to_pylist() for name in ("bucket", "low", "high")))
             found = [
-                _pairs_in_tile(*key, tile.values, similarity)
-                for key, tile in zip(keys, batch["members"])
+                tile | suspect
+                for tile, held in zip(batch.select(_TILE).to_pylist(), batch["members"])
+                for suspect in _suspects_in_tile(held.values, similarity, **tile)
             ]
-            yield pa.record_batch(list(np.hstack(found)), names=["a", "b"])
+            yield pa.RecordBatch.from_pylist(found, _SUSPECTS)
 
-    return tiles.mapInArrow(compare, "a long, b long")
+    return tiles.mapInArrow(compare, from_arrow_schema(_SUSPECTS))
 
 
-def _pairs_in_tile(
-    bucket: int, low: int, high: int, members: pa.StructArray, similarity: Similarity
-) -> np.ndarray:
+def _suspects_in_tile(
+    members: pa.StructArray, similarity: Similarity, bucket: int, low: int, high: int
+) -> Iterator[dict]:
+    """Each pair is left to the first band that it shares, and is listed by one of its ends."""
     *numbers, packed = members.flatten()
-    nodes, components, blocks = (column.to_numpy() for column in numbers)
+    nodes, components, blocks, shared = (column.to_numpy() for column in numbers)
+    sketches, most_shared = _unpacked(packed), np.minimum.outer(shared, shared)
+    at_best = most_shared / (np.add.outer(sketches["size"], sketches["size"]) - most_shared)
     apart = (np.less if low == high else np.not_equal).outer(components, components)
-    pairs = np.array((apart & np.outer(blocks == low, blocks == high)).nonzero())
-    left, right = _unpacked(packed)[pairs]
-    here = hyperminhash.first_equal_band(left, right, similarity.band_registers)
+    wanted = apart & np.outer(blocks == low, blocks == high) & (at_best >= similarity.threshold)
+    if not wanted.any():
+        return
+    left, right = sketches[np.array(wanted.nonzero())]
+    band = hyperminhash.first_equal_band(left, right, similarity.band_registers)
     likely = hyperminhash.may_reach(left, right, similarity.threshold, similarity.sigmas)
-    return nodes[pairs[:, likely & (here == bucket & _BAND_MASK)]]
+    wanted[wanted.nonzero()] = likely & (band == bucket & _BAND_MASK)
+    for at in np.flatnonzero(wanted.any(axis=0) | wanted.any(axis=1)):
+        yield {"node": nodes[at], "component": components[at], "partners": nodes[wanted[at]]}
+
+
+def _confirmed_in_tiles(suspects: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links between the groups of confirmed partners. Groups already joined are not compared."""
+
+    def links_of(tile: list[dict]) -> Iterator[tuple[int, int]]:
+        sets = {row["node"]: set(_shingles(row["text"], similarity.shingle_words)) for row in tile}
+        group = {row["node"]: row["component"] for row in tile}
+        for node, partner in ((row["node"], other) for row in tile for other in row["partners"]):
+            kept, joined = group[node], group[partner]
+            if kept != joined and similarity.holds(sets[node], sets[partner]):
+                group = {member: kept if own == joined else own for member, own in group.items()}
+                yield kept, joined
+
+    def confirm(tiles: pa.ListArray) -> pa.Array:
+        link = pa.struct({"a": pa.int64(), "b": pa.int64()})
+        return pa.array([list(links_of(tile.as_py())) for tile in tiles], pa.list_(link))
+
+    members = F.collect_list(F.struct("node", "component", "partners", "text")).alias("members")
+    tiles = suspects.join(texts, "node").groupBy(*_TILE).agg(members)
+    links = map_slices(F.col("members"), confirm, "array<struct<a: long, b: long>>")
+    return tiles.select(F.inline(links))
