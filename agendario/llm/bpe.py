@@ -56,7 +56,8 @@ def round_trip(docs: DataFrame, ranks_path: str, text: ColumnOrName = "text") ->
 
     def there_and_back(texts: pa.Array) -> pa.StructArray:
         ids = encoder.get().encode(texts).field("ids")
-        return pa.StructArray.from_arrays([ids, _decode(ids, encoder.get().tokens)], ["ids", "decoded"])
+        decoded = _decode(ids, encoder.get().tokens)
+        return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
 
     both = map_slices(whole_text(text), there_and_back, "ids array<int>, decoded binary")
     return with_fields(docs, both, "ids", "decoded")

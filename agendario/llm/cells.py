@@ -23,7 +23,7 @@ _ITERATIONS = 5
 def split_cells(
     members: DataFrame, width: int, cell_size: int, fan_out: int, margin: float, radius: float
 ) -> DataFrame:
-    """Split each ``cell`` of stored rows (``id``, ``vector``) until about ``cell_size`` live in one.
+    """Split each ``cell`` of stored rows (``id``, ``vector``) down to about ``cell_size`` rows.
 
     A row is at ``home`` in one cell, and is a guest of every other whose border lies within
     ``margin``. Centres keep twice ``radius`` apart, so a tight group stays whole in one cell

@@ -55,7 +55,7 @@ class GraphSearch:
 def embedding_duplicate_groups(
     embeddings: DataFrame, threshold: float = 0.98, search: GraphSearch = GraphSearch()
 ) -> DataFrame:
-    """Link each ``embedding`` with those of the same ``label`` at a cosine of ``threshold`` or more.
+    """Link each ``embedding`` to those of its ``label`` at a cosine of at least ``threshold``.
 
     Returns ``vec_id``, ``n_links``, ``component_id`` (the smallest id reachable), ``kept`` (it is
     that id) and ``audited_recall``, the mean share of their true links that the audited nodes got.
@@ -72,7 +72,8 @@ def embedding_duplicate_groups(
         rows = one_row_per_id(named.toDF("vec_id", "label", "vector"), "vec_id", "vector")
         content = F.unhex(F.sha2(F.to_json(F.struct("label", "vector")), 256))
         linkable = is_usable("vector") & F.col("label").isNotNull()
-        rows = materialize(rows.dropna(subset="vec_id").withColumn("key", F.when(linkable, content)))
+        keyed = rows.dropna(subset="vec_id").withColumn("key", F.when(linkable, content))
+        rows = materialize(keyed)
         nodes = materialize(
             rows.dropna(subset="key")
             .groupBy("key")
@@ -159,7 +160,8 @@ def _search_cells(
         return _search_shard(block, shard, width, threshold, search.beam)
 
     shards = materialize(deal(members, "shard", search.shard_size))
-    lists = shards.groupBy("cell", "shard").applyInArrow(adjacency_lists, "id long, near array<long>")
+    layout = "id long, near array<long>"
+    lists = shards.groupBy("cell", "shard").applyInArrow(adjacency_lists, layout)
     union = F.sort_array(F.array_distinct(F.flatten(F.collect_list("near"))))
     residents = shards.join(materialize(lists.groupBy("id").agg(union.alias("near"))), "id", "left")
     return visit_shards(members.where("home"), residents, meet, _FINDINGS, search.shard_size // 2)

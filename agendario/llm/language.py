@@ -84,7 +84,7 @@ def fit_language_model(
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred``, the likeliest language of each whole ``text``, and its posterior ``score``.
+    """Add each whole ``text``'s likeliest language, ``lang_pred``, and its posterior ``score``.
 
     Case and everything between words are ignored, and ties go to the first language by name. A
     text that is null or has no letter is ``und`` with score 0, as is every text if the model knows
@@ -138,8 +138,9 @@ class Scorer:
         posterior = 1 / np.exp(sums - sums.max(axis=1, keepdims=True)).sum(axis=1)
         best = pa.array(self._languages).take(sums.argmax(axis=1))
         has_letter = pc.match_substring_regex(texts, r"\pL")
-        fields = [pc.if_else(has_letter, best, UNDETERMINED), pc.if_else(has_letter, posterior, 0.0)]
-        return pa.StructArray.from_arrays(fields, ["lang_pred", "score"])
+        names = pc.if_else(has_letter, best, UNDETERMINED)
+        scores = pc.if_else(has_letter, posterior, 0.0)
+        return pa.StructArray.from_arrays([names, scores], ["lang_pred", "score"])
 
     def _score_words(self, words: list[bytes]) -> list[bytes]:
         scores, step = [], max(1, _LATTICE_WORDS // len(self._languages))

@@ -55,7 +55,7 @@ class Pivots:
 
 @dataclass(frozen=True)
 class PermutationIndex:
-    """The pivots, and a stored table of ``cell``, ``shard``, ``id``, ``vector``, ``permutation``."""
+    """The pivots, and stored rows of ``cell``, ``shard``, ``id``, ``vector``, ``permutation``."""
 
     pivots: Pivots
     entries: DataFrame
@@ -202,7 +202,8 @@ def _usable_rows(embeddings: DataFrame) -> DataFrame:
 
 def _represented(rows: DataFrame, pivots: Pivots, probes: int) -> DataFrame:
     """Each row with its ``permutation``, once for each ``probe`` into its nearest cells."""
-    shared, width = PerWorker(rows.sparkSession, np.asarray, pivots.vectors), pivots.vectors.shape[1]
+    shared = PerWorker(rows.sparkSession, np.asarray, pivots.vectors)
+    width = pivots.vectors.shape[1]
 
     def nearest(among: int, count: int) -> Column:
         def rank(batch: pa.Array) -> pa.Array:
@@ -234,7 +235,8 @@ def _top_hits(
     def meet(block: pa.Table, entries: pa.Table) -> pa.Table:
         shard = Shard(entries, n_ranked, prefix, width)
         permutations = to_matrix(block["permutation"], prefix).astype(int)
-        hits = [find(shard, *query) for query in zip(to_matrix(block["vector"], width), permutations)]
+        vectors = to_matrix(block["vector"], width)
+        hits = [find(shard, *query) for query in zip(vectors, permutations)]
         counts = [len(best) for best, _, _ in hits]
         ids, probe = (values.repeat(counts) for values in columns_of(block, "id", "probe"))
         best, scores, depths = map(np.concatenate, zip(*hits))

@@ -68,7 +68,9 @@ def fit_span_models(docs: DataFrame, kinds: Sequence[Kind] = KINDS) -> dict[str,
 
     candidates = docs.select(F.inline(F.concat(*map(evidence, kinds))))
     counted = sorted(candidates.groupBy(*candidates.columns).agg(F.count("*").alias("n")).collect())
-    return {kind.name: _fit(kind, [row for row in counted if row.kind == kind.name]) for kind in kinds}
+    return {
+        kind.name: _fit(kind, [row for row in counted if row.kind == kind.name]) for kind in kinds
+    }
 
 
 def find_personal_data(
@@ -76,9 +78,9 @@ def find_personal_data(
 ) -> DataFrame:
     """Add the ``spans`` of personal data in each whole ``text``, by kind and then by start.
 
-    A span has ``kind``, ``start``, ``end``, the classifier's ``probability``, and ``base``, which is
-    true where a strict rule found it. Base spans stay whatever the classifier says; others need a
-    probability of one half. Spans of different kinds may overlap. A null or empty text has none,
+    A span has ``kind``, ``start``, ``end``, the classifier's ``probability``, and ``base``, which
+    is true where a strict rule found it. Base spans stay whatever the classifier says; others need
+    a probability of one half. Spans of different kinds may overlap. A null or empty text has none,
     and repeated rows have the same. Nothing is shuffled.
     """
     return docs.withColumn("spans", _spans(models, kinds))
@@ -137,7 +139,9 @@ def _fit(kind: Kind, counted: Sequence[Row]) -> SpanModel:
 
 def _candidates(kind: Kind) -> Column:
     matches = find_matches("text", kind.pattern, kind.needs)
-    return F.filter(matches, lambda match: kind.plausible(match.value)) if kind.plausible else matches
+    if kind.plausible is None:
+        return matches
+    return F.filter(matches, lambda match: kind.plausible(match.value))
 
 
 def _bucket(value: Column) -> Column:

@@ -155,7 +155,7 @@ KINDS = (
         r"[0-9](?:[ -]?[0-9])++",
         {
             "checksum": check(_passes_luhn),
-            "grouping": regex(r"^[0-9]{4}([ -])(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5})$"),
+            "grouping": regex(r"^\d{4}([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{5})$"),
             "issuer": check(lambda value: value.rlike("^(?:2[2-7]|3[4-8]|4|5[1-5]|6[025])")),
             "cue": context("amex card carte karte kreditkarte mastercard tarjeta visa", _NUMBERING),
         },

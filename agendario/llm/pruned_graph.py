@@ -27,11 +27,12 @@ def build_graph(points: np.ndarray, degree: int, beam: int, alpha: float) -> np.
     if size <= degree + 1:
         return robust_prune(points, np.arange(size), np.indices((size, size))[1], degree, alpha)
     order, entry = random.permutation(size), medoid(points)
-    graph = np.empty((size, degree), int)
-    graph[order] = order[(np.arange(size)[:, None] + 1 + random.permutation(size - 1)[:degree]) % size]
+    graph, strides = np.empty((size, degree), int), 1 + random.permutation(size - 1)[:degree]
+    graph[order] = order[np.add.outer(np.arange(size), strides) % size]
     for _ in range(2):
         for nodes in np.array_split(order, -(-size // _INSERTS_AT_ONCE)):
-            met = np.hstack([greedy_search(points, graph, entry, points[nodes], beam), graph[nodes]])
+            ends = greedy_search(points, graph, entry, points[nodes], beam)
+            met = np.hstack([ends, graph[nodes]])
             graph[nodes] = robust_prune(points, nodes, met, degree, alpha)
 
             rank, source = (graph[nodes].T != NONE).nonzero()
@@ -54,7 +55,7 @@ def as_graph(sources: np.ndarray, targets: np.ndarray, size: int) -> np.ndarray:
 def robust_prune(
     points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, degree: int, alpha: float
 ) -> np.ndarray:
-    """Keep each node's nearest candidates, but none that a kept one is ``alpha`` times nearer to."""
+    """Keep each node's nearest candidates, but none ``alpha`` times nearer to a kept one."""
     if len(nodes) > 1 and candidates.size * points.shape[1] > _VALUES_AT_ONCE:
         halves = zip(np.array_split(nodes, 2), np.array_split(candidates, 2))
         return np.vstack([robust_prune(points, *half, degree, alpha) for half in halves])

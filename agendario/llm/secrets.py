@@ -121,7 +121,7 @@ class BlobLedger:
         return n_pairs
 
     def entries(self) -> DataFrame:
-        """Each scan of a ``blob``: the versions of the ``rules`` that ran, and their ``findings``."""
+        """Each scan of a ``blob``: the versions of the ``rules`` used, and their ``findings``."""
         paths = [self._folder] if files.exists(self._spark, self._folder) else []
         return self._spark.read.schema(_LEDGER_LAYOUT).parquet(*paths)
 

@@ -51,16 +51,16 @@ def find_matches(text: ColumnOrName, pattern: str, needs: str | None = None) ->
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Combine every prefix of a non-empty array, in steps that double their reach."""
 
+    def step(partial: Column, reach: Column) -> Column:
+        def extend(own: Column, at: Column) -> Column:
+            return F.when(at < reach, own).otherwise(combine(partial[at - reach], own))
+
+        return F.transform(partial, extend)
+
     def scan(items: Column) -> Column:
         powers = F.sequence(F.lit(0), F.floor(F.log2(F.size(items))))
-        return F.aggregate(
-            F.transform(powers, lambda power: F.pow(F.lit(2), power).cast("int")),
-            items,
-            lambda partial, reach: F.transform(
-                partial,
-                lambda own, at: F.when(at < reach, own).otherwise(combine(partial[at - reach], own)),
-            ),
-        )
+        reaches = F.transform(powers, lambda power: F.pow(F.lit(2), power).cast("int"))
+        return F.aggregate(reaches, items, step)
 
     return bind(values, scan)
 

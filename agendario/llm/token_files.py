@@ -37,9 +37,9 @@ def write_token_files(
 ) -> DataFrame:
     """Store the packed ``ids`` of all documents in ``doc_id`` order and return the manifest.
 
-    With an ``encoder``, the ids are made from ``text`` by the tasks that write them. Each task starts
-    a new file after the batch that brings it to ``file_ids``. Every attempt of a task writes under
-    new names, and only the manifest, which Spark commits last, makes files part of the corpus. So
+    With an ``encoder``, the ids are made from ``text`` by the tasks that write them. Each task
+    starts a new file once it has written ``file_ids``. Every attempt of a task writes under new
+    names, and only the manifest, which Spark commits last, makes files part of the corpus. So
     what a lost executor leaves behind is never read. A folder that has a manifest is refused.
 
     Rows without an id come first, rows that share one lie side by side in no set order, and null
@@ -82,7 +82,7 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each stored document's ``doc_id``, ``start`` in the corpus, ``n_tokens`` and packed ``ids``."""
+    """Each document's ``doc_id``, ``start`` in the corpus, ``n_tokens`` and packed ``ids``."""
     location, manifest = _qualified(spark, folder), read_manifest(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -26,7 +26,7 @@ _WORDS_PER_CALL = 2048
 
 
 def token_encoder(spark: SparkSession, tokenizer_path: str, end_id: int) -> TokenEncoder:
-    """Gives each whole text the ids of a ``tokenizers`` file, followed by ``end_id``, inside a task.
+    """Inside a task, gives each whole text the ids of a ``tokenizers`` file and then ``end_id``.
 
     No other special token is added, and the names of special tokens inside a text are ordinary
     text. A null or empty text is the end id alone.

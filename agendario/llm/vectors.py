@@ -41,7 +41,7 @@ def sample_rows(rows: DataFrame, size: int, *keys: ColumnOrName) -> pa.Table:
 
 
 def deal(rows: DataFrame, name: str, size: int) -> DataFrame:
-    """Number each ``id`` of a ``cell`` in column ``name``, so that about ``size`` share a number."""
+    """Number each ``id`` of a ``cell`` in column ``name``, with about ``size`` to a number."""
     parts = rows.groupBy("cell").agg(F.ceil(F.count("*") / size).alias(name))
     number = F.pmod(F.xxhash64(F.lit(name), "id"), F.col(name))
     return rows.join(materialize(parts), "cell").withColumn(name, number)

@@ -38,11 +38,12 @@ ODD_TEXTS = [
 CLASHING = "id ids node score spans start group blob cell vector tokens count kept row".split()
 
 
-def documents(spark: SparkSession, texts: Sequence, ids: Iterable | None = None, **more) -> DataFrame:
+def documents(spark: SparkSession, texts: Sequence, ids=None, **more) -> DataFrame:
     """The texts as documents, numbered from 0 unless ids are given."""
     ids = pa.array(range(len(texts)) if ids is None else ids, pa.int64())
     strings = {name: pa.array(values, pa.string()) for name, values in more.items()}
-    return spark.createDataFrame(pa.table({"doc_id": ids, "text": pa.array(texts, pa.string()), **strings}))
+    columns = {"doc_id": ids, "text": pa.array(texts, pa.string()), **strings}
+    return spark.createDataFrame(pa.table(columns))
 
 
 def embeddings(spark: SparkSession, vectors: Sequence, labels=None, ids=None) -> DataFrame:

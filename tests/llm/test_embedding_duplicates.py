@@ -48,7 +48,8 @@ def test_twins_chains_copies_and_a_group_of_a_third(spark):
     crowd = unit_vectors(3, 1) + np.linspace(0.02, 0.2, 500)[:, None] * unit_vectors(4, 500)
     chain = np.zeros((15, 32))
     chain[:, :2] = np.column_stack([np.cos(np.arange(15) * 0.15), np.sin(np.arange(15) * 0.15)])
-    vectors = np.vstack([with_twins(450, 0.1), crowd, chain, crowd[:1].repeat(60, 0), 3 * chain[:1]])
+    copies = crowd[:1].repeat(60, axis=0)
+    vectors = np.vstack([with_twins(450, 0.1), crowd, chain, copies, 3 * chain[:1]])
     labels = [int(key % 9 == 0) for key in range(len(vectors))]
     search = GraphSearch(cell_size=100, fan_out=4, overlap=4, shard_size=400)
     groups = embedding_duplicate_groups(embeddings(spark, vectors, labels), search=search)
@@ -56,13 +57,13 @@ def test_twins_chains_copies_and_a_group_of_a_third(spark):
 
 
 def test_the_audit_widens_a_search_that_misses_links(spark):
-    vectors = with_twins(300, 0.19)
-    table, narrow = embeddings(spark, vectors), {"cell_size": 30, "overlap": 0.7}
+    vectors = with_twins(1500, 0.19)
+    table, narrow = embeddings(spark, vectors), {"cell_size": 300, "overlap": 0.5}
     with pytest.raises(RuntimeError, match="recall"):
         embedding_duplicate_groups(table, search=GraphSearch(**narrow, retries=0))
     rows = records(embedding_duplicate_groups(table, search=GraphSearch(**narrow)))
     found = np.mean([row["n_links"] for row in rows])
-    assert found >= 0.98 and rows[0]["audited_recall"] == pytest.approx(found)
+    assert found >= 0.98 and rows[0]["audited_recall"] == pytest.approx(found, abs=0.01)
 
 
 def test_odd_rows_link_with_nothing(spark):

@@ -37,7 +37,7 @@ def lattice():
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(prose(seed, 60, parts), name) for name, parts in SYLLABLES.items() for seed in range(30)]
+    rows = [(prose(n, 60, parts), name) for name, parts in SYLLABLES.items() for n in range(30)]
     texts, languages = zip(*rows, *rows[:3], (None, "soft"), ("123", "digits"), ("la le", None))
     docs = with_clashes(documents(spark, texts, lang=languages))
     return fit_language_model(docs, vocabulary_path(MULTILINGUAL_RANKS), docs_per_language=20)

@@ -142,5 +142,5 @@ def test_the_report_on_the_sample_corpus(spark, data_dir):
         expected.append({"doc_id": doc["doc_id"], **counts, "base_sha256": digest})
     rows = records(queries.personal_data(spark, data_dir))
     assert_same_rows(rows, expected)
-    with_digits = {d["doc_id"] for d in stored(data_dir, "documents") if re.search(r"\d\d|@", d["text"])}
-    assert {row["doc_id"] for row in rows if row["spans"]} <= with_digits
+    texts = {doc["doc_id"]: doc["text"] for doc in stored(data_dir, "documents")}
+    assert all(re.search(r"\d\d|@", texts[row["doc_id"]]) for row in rows if row["spans"])
