@@ -51,12 +51,12 @@ def decode_entities(text: ColumnOrName) -> Column:
 
     def decode(piece: Column) -> Column:
         def with_code(reference: Column) -> Column:
-            named = F.substring_index(F.split_part(F.lit(_NAMED_CODES), reference, F.lit(2)), "&", 1)
+            after_name = F.split_part(F.lit(_NAMED_CODES), reference, F.lit(2))
             digits = F.regexp_extract(reference, r"(?i)^&#x?(\w+)", 1)
             code = (
                 F.when(reference.ilike("&#x%"), F.conv(digits, 16, 10))
                 .when(reference.startswith("&#"), digits)
-                .otherwise(named)
+                .otherwise(F.substring_index(after_name, "&", 1))
                 .try_cast("int")
             )
             is_character = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
@@ -74,12 +74,12 @@ def decode_entities(text: ColumnOrName) -> Column:
 
 
 def json_as_markup(json: ColumnOrName) -> Column:
-    """A JSON text as HTML that nests alike, with every leaf in an element named after its member."""
+    """A JSON text as HTML that nests alike, with each leaf in an element of its own name."""
 
     def element(token: Column) -> Column:
         name, value = (F.regexp_extract(token, _JSON_TOKEN, group) for group in (1, 2))
         string = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<string>")[0]
-        escaped = F.replace(F.replace(string, F.lit("&"), F.lit("&amp;")), F.lit("<"), F.lit("&lt;"))
+        escaped = F.regexp_replace(F.regexp_replace(string, "&", "&amp;"), "<", "&lt;")
         leaf = F.when(value.startswith('"'), escaped).otherwise(F.nullif(value, F.lit("null")))
         opening = F.format_string('<json class="%s">', F.regexp_replace(name, r"\W+", ""))
         return (

@@ -42,11 +42,10 @@ def forecast_demand(
         .count()
         .where(offset < days)
     )
-    calendar = logged.agg(F.sequence(F.least(F.min(offset), F.lit(-7)), F.lit(days - 1)).alias("all"))
-    every_day = calendar.select(F.explode("all").alias("offset")).select(
-        offset, F.explode(F.lit(list(CATEGORIES))), F.lit(0)
-    )
-    daily = logged.union(every_day).groupBy("offset", "categoria").agg(F.sum("count").alias("actual"))
+    offsets = F.sequence(F.least(F.min(offset), F.lit(-7)), F.lit(days - 1)).alias("offsets")
+    calendar = logged.agg(offsets).select(F.explode("offsets").alias("offset"))
+    zeros = calendar.select(offset, F.explode(F.lit(list(CATEGORIES))), F.lit(0))
+    daily = logged.union(zeros).groupBy("offset", "categoria").agg(F.sum("count").alias("actual"))
 
     category, weekday = Window.partitionBy("categoria"), Window.partitionBy(F.pmod(offset, 7))
     week = F.floor(offset / 7)

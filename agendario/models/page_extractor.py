@@ -1,8 +1,8 @@
 """An event extractor that learns from a hosted extractor's past answers.
 
 A page is cut into fragments: its texts, link targets and JSON leaves. Past answers tell which
-fragment was a title, a date and so on, and a classifier learns that from a fragment's wording, shape
-and markup. It also sees every example without its markup, so that it copes with unknown layouts.
+fragment was a title, a date and so on, and a classifier learns that from a fragment's wording,
+shape and markup. It also sees every example without its markup, to cope with unknown layouts.
 The labelled fragments of a new page are grouped into events by how it nests. Whole pages are
 read, so it also finds the events beyond the hosted extractor's input limit.
 """
@@ -67,11 +67,12 @@ class PageExtractor:
         once = fragments.dropna().withColumn("tags", F.when(F.col("position") == 0, F.col("tags")))
         labelled = self.fields.predict(once, F.concat(_content_tokens(), _markup_tokens()))
         field = F.struct("position", "fragment.piece", "fragment.text", "predicted", "confidence")
-        pages = labelled.groupBy("fetch_id").agg(
-            F.first("tags", ignorenulls=True).alias("tags"),
-            F.sort_array(F.collect_list(F.when(F.col("predicted") != OTHER, field))).alias("fields"),
+        fields = F.sort_array(F.collect_list(F.when(F.col("predicted") != OTHER, field)))
+        events = explode_events(
+            labelled.groupBy("fetch_id")
+            .agg(F.first("tags", ignorenulls=True).alias("tags"), fields.alias("fields"))
+            .select("fetch_id", _assemble("tags", "fields").alias("events"))
         )
-        events = explode_events(pages.select("fetch_id", _assemble("tags", "fields").alias("events")))
         return (
             categorize_events(self.categories, events)
             .withColumns({"categoria": F.col("predicted"), "confidence": F.col("certainty")})
@@ -94,7 +95,7 @@ class PageExtractor:
 
 
 def _fragmented(fetches: DataFrame) -> DataFrame:
-    """Each page's ``tags``, and its ``fragments``: a ``text``, its ``kind``, the tags ``around``."""
+    """Each page's ``tags`` and ``fragments``: a ``text``, its ``kind``, the tags ``around``."""
     is_json = F.col("body").rlike(r"^\s*[\[{]")
     markup = F.when(is_json, json_as_markup("body")).otherwise(without_scripts("body"))
     pieces = F.split(markup, _TAG_START)

@@ -60,8 +60,9 @@ def _records(depths: Sequence[int], fields: Sequence[dict]) -> Iterator[Record]:
 
     record: Record = {}
     for gap, block in blocks:
-        changed = [new for kind, new in block.items() if record.get(kind, new)["text"] != new["text"]]
-        if gap < level or any(field["confidence"] >= SURE for field in changed):
+        sure = {kind: field for kind, field in block.items() if field["confidence"] >= SURE}
+        clashes = (record[kind]["text"] != sure[kind]["text"] for kind in sure.keys() & record)
+        if gap < level or any(clashes):
             yield record
             record = {}
         for field in block.values():

@@ -12,7 +12,7 @@ from agendario.operators.components import connected_components
 from agendario.operators.keyed import first_per_key, lookup, top_per_key
 from agendario.session import materialize
 
-# The topics of requests that name no wish: small talk, a misspelt known word, a zone alone, nothing.
+# The topics of requests that name no wish: small talk, a misspelt word, a zone alone, nothing.
 SMALL_TALK, TYPO, ZONE_ONLY, NO_TOPIC = "sin_pedido", "mal_escrito", "solo_zona", "sin_tema"
 
 # A keyword is in at least this many of the ambiguous requests, however many there are.
@@ -33,8 +33,8 @@ def assign_topics(log: DataFrame) -> DataFrame:
     """The ambiguous requests with their ``words`` and a ``topic``.
 
     Filler and zones occur in all kinds of request. A word that occurs almost only in requests that
-    got no category is a keyword. It is small talk if people never ask for it by date or zone, a typo
-    if it is one letter from a common word, and otherwise a wish. Wish words that mostly occur
+    got no category is a keyword. It is small talk if people never ask for it by date or zone, a
+    typo if it is a common word less a letter, and otherwise a wish. Wish words that mostly occur
     together are one topic, and a request takes the topic of its most widespread wish.
     """
     requests = materialize(
@@ -101,7 +101,7 @@ def _keywords(requests: DataFrame) -> DataFrame:
             F.sum("planned").alias("planned"),
         )
     )
-    unserved, planned = (rate or 0 for rate in requests.groupBy().avg("unserved", "planned").first())
+    unserved, planned = requests.groupBy().avg("unserved", "planned").fillna(0).first()
     is_telling = F.col("unserved") >= unserved + (1 - unserved) * MIN_KEYWORD_LIFT
     keywords = vocabulary.where(is_telling & (F.col("support") >= MIN_KEYWORD_REQUESTS))
     typos = _typos(keywords, vocabulary.where(~is_telling)).withColumn("is_typo", F.lit(True))

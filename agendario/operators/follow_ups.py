@@ -30,19 +30,16 @@ def resolve_follow_ups(
 
     A clear request is a ``'busqueda'``: page 1 of a search named after it. An ambiguous one that
     asks for more and names no zone is a ``'mas'`` if the chat's turn before it was a search or a
-    ``'mas'``, and means the next page of that search. The rest are ``'comando'`` or ``'repregunta'``.
+    ``'mas'``, and means the next page of that search. Any other request is a ``'comando'`` or a
+    ``'repregunta'``. ``says_next`` marks those that ask about the next weekend or week.
     """
-    asks_for_more = is_true(
-        F.col("is_new")
-        & F.col("intent_ambiguo")
-        & F.col("intent_zona").isNull()
-        & word_line("text").contains(f" {MORE_WORD} ")
-    )
-    names_next = word_line("text").rlike(f" ({'|'.join(NEXT_WORDS)}) ")
+    line = word_line("text")
+    names_next = line.rlike(f" ({'|'.join(NEXT_WORDS)}) ")
     says_next = F.col("intent_fecha").isin("finde", "semana") & names_next
-    requests = requests.withColumn("says_next", says_next)
-    searched = _with_own_search(as_turns(requests, earlier_turns), time_zone)
-    turns = materialize(searched.withColumn("more", asks_for_more))
+    requests = requests.withColumn("says_next", is_true(says_next))
+    is_vague = F.col("is_new") & F.col("intent_ambiguo") & F.col("intent_zona").isNull()
+    turns = _with_search(as_turns(requests, earlier_turns), time_zone)
+    turns = materialize(turns.withColumn("more", is_vague & line.contains(f" {MORE_WORD} ")))
 
     # A thread is a turn and the requests for more that follow it.
     counted = materialize(
@@ -82,31 +79,27 @@ def answer_follow_ups(
     return with_outcomes(searched, resolved.where(F.col("page").isNull()))
 
 
-def _with_own_search(turns: DataFrame, time_zone: str) -> DataFrame:
+def _with_search(turns: DataFrame, time_zone: str) -> DataFrame:
     """Add the ``search`` that a new clear turn starts, or that an earlier turn was resolved to."""
-    earlier = F.lit(None)
-    if "search_id" in turns.columns:
-        earlier = F.when(F.col("search_id").isNotNull(), F.struct(*SEARCH_PAGE))
-    stated = F.col("intent_fecha")
+    search = F.struct(*SEARCH_PAGE)
+    was_resolved = "search_id" in turns.columns
+    earlier = F.when(F.col("search_id").isNotNull(), search) if was_resolved else F.lit(None)
+
     # "Next" travels with the date intent, so that later turns inherit both.
-    date_intent = F.when(stated.isNotNull(), F.struct(stated.alias("kind"), "says_next"))
-    carried = carry_forward_intent(
-        turns.withColumns({"search": earlier, "intent_fecha": date_intent}), TURN_ORDER
-    ).withColumn("intent_fecha", stated["kind"])
-    carried = carried.withColumns({"period": F.col("fecha.kind"), "next": F.col("fecha.says_next")})
+    stated = F.col("intent_fecha")
+    with_next = F.when(stated.isNotNull(), F.struct(stated.alias("period"), "says_next"))
+    packed = turns.withColumns({"earlier": earlier, "intent_fecha": with_next})
+    carried = carry_forward_intent(packed, TURN_ORDER).withColumn("intent_fecha", stated["period"])
 
-    monday = F.col("date_to")
-    first_day = F.date_add(monday, F.when(F.col("period") == "finde", 7 - WEEKEND_DAYS).otherwise(0))
-    own = {
-        "search_id": F.col("message_id"),
-        "page": F.lit(1),
-        "date_from": F.when(F.col("next"), first_day).otherwise(F.col("date_from")),
-        "date_to": F.when(F.col("next"), F.date_add(monday, 7)).otherwise(F.col("date_to")),
-    }
+    is_next, monday = F.col("fecha.says_next"), F.col("date_to")
+    days_to_start = F.when(F.col("fecha.period") == "finde", 7 - WEEKEND_DAYS).otherwise(0)
+    start = F.when(is_next, F.date_add(monday, days_to_start)).otherwise(F.col("date_from"))
+    end = F.when(is_next, F.date_add(monday, 7)).otherwise(F.col("date_to"))
+    own = {"search_id": F.col("message_id"), "page": F.lit(1), "date_from": start, "date_to": end}
     starts_search = F.col("is_new") & ~F.col("intent_ambiguo")
     return (
-        resolve_date_range(carried, "period", "text", "first_ts", time_zone)
+        resolve_date_range(carried, "fecha.period", "text", "first_ts", time_zone)
         .withColumns(own)
-        .withColumn("search", F.when(starts_search, F.struct(*SEARCH_PAGE)).otherwise(F.col("search")))
-        .drop(*SEARCH_PAGE, "fecha", "period", "next", "inherited")
+        .withColumn("search", F.when(starts_search, search).otherwise(F.col("earlier")))
+        .select(*turns.drop(*SEARCH_PAGE).columns, "search")
     )

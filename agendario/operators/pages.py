@@ -95,8 +95,8 @@ def extract_events(pages: DataFrame, extractor: Extractor | None = None) -> Data
             yield batch
 
     kept = pages.drop("clean_text").schema.toDDL()
-    extracted = pages.mapInArrow(extract, f"{kept}, response string, error string, timed_out boolean")
-    return extracted.withColumn("error", redact("error"))
+    layout = f"{kept}, response string, error string, timed_out boolean"
+    return pages.mapInArrow(extract, layout).withColumn("error", redact("error"))
 
 
 def extract_distinct_pages(pages: DataFrame, extractor: Extractor | None = None) -> DataFrame:

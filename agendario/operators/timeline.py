@@ -209,7 +209,7 @@ def _cut_points(placed: DataFrame, min_slice_rows: int) -> list[tuple[int, str]]
 def _with_slices(
     placed: DataFrame, keys: Sequence[str], is_cut: Column, cuts: Sequence[str]
 ) -> DataFrame:
-    """Name each row's slice by its keys and, if they are cut, by how many cut points it has reached.
+    """Name each row's slice by its keys and, if they are cut, by the cut points it has reached.
 
     The binary search is a single expression. With one column per step, the optimizer would copy
     each step into the next, which takes exponential time for thousands of points.

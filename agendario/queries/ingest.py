@@ -75,7 +75,7 @@ def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extraction_retry_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each page stands after one run of the recorded extractor and one replay of its failures."""
+    """How each page stands after a run of the recorded extractor and a replay of failures."""
     extractor = extraction.RecordedExtractor(read_table(spark, data_dir, EXTRACTOR_OUTPUTS))
     output_dir = scratch_folder(spark, "extractions")
     extraction.extract_pages(spark, data_dir, output_dir, extractor)

@@ -53,7 +53,7 @@ class DeadLetters:
         return latest.read(DEAD_LETTERS.name) if latest else DEAD_LETTERS.empty(self._spark)
 
     def update(self, letters: DataFrame) -> DataFrame:
-        """Add or replace these letters, drop those of pages that have events by now, and publish."""
+        """Add or replace these letters, drop those of pages that are settled, and publish."""
         others = without_keys(self.read(), letters, ["fetch_id"])
         settled = accepted_extractions(self._spark, self._output_dir).unionByName(
             DailyLog(self._spark, self._output_dir, RECOVERIES).read(), allowMissingColumns=True

@@ -82,7 +82,9 @@ def compact_json(value) -> str:
         return f"[{','.join(map(compact_json, value))}]"
     if isinstance(value, dict):
         return "{" + ",".join(":".join(map(compact_json, item)) for item in value.items()) + "}"
-    return value.digits if isinstance(value, WrittenNumber) else json.dumps(value, ensure_ascii=False)
+    if isinstance(value, WrittenNumber):
+        return value.digits
+    return json.dumps(value, ensure_ascii=False)
 
 
 def response_events(response: str | None) -> list[dict] | None:

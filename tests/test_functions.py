@@ -185,4 +185,5 @@ def test_character_references_are_decoded_once(check):
 
 def test_every_json_leaf_becomes_an_element(check):
     leaves = '<json class="ab">1.50</json><json class="c"><json class="">&lt;é:</json></json>'
-    check(markup.json_as_markup, {r'{"a-b": 1.50, "c": ["<\u00e9:", null]}': f'<json class="">{leaves}</json>'})
+    text = r'{"a-b": 1.50, "c": ["<\u00e9:", null]}'
+    check(markup.json_as_markup, {text: f'<json class="">{leaves}</json>'})

@@ -165,7 +165,8 @@ def test_equal_pages_share_one_call_and_their_events_reach_the_catalog(folders,
 def test_a_page_that_times_out_is_a_dead_letter_until_a_retry_recovers_it(
     spark, folders, give, stopped_at, tmp_path
 ):
-    give(schemas.FETCHES, [fetch(n, body=body) for n, body in enumerate(["ok", "slow", "odd", "bad"])])
+    bodies = ["ok", "slow", "odd", "bad"]
+    give(schemas.FETCHES, [fetch(n, body=body) for n, body in enumerate(bodies)])
     give(schemas.EXTRACTOR_OUTPUTS, [(1, 1, START, "no sé")])
     give(schemas.EVENTOS, [])
     answer, calls = json.dumps([event("%s", id=None)]), tmp_path / "calls"
@@ -181,7 +182,8 @@ def test_a_page_that_times_out_is_a_dead_letter_until_a_retry_recovers_it(
         extraction.extract_pages(*folders, extractor)
     extraction.extract_pages(*folders, extractor)
     letters = DeadLetters(spark, folders[2])
-    assert by_key(letters.read(), "fetch_id", "reason") == {1: "timeout", 2: "malformed", 3: "error"}
+    reasons = by_key(letters.read(), "fetch_id", "reason")
+    assert reasons == {1: "timeout", 2: "malformed", 3: "error"}
 
     standing = extraction.retry_dead_letters(*folders, extractor)
     assert sorted(tuples(standing.drop("output_id"))) == [
@@ -317,7 +319,8 @@ def test_a_rerun_on_grown_input_stores_what_it_returns(folders, dialogue, give,
     give(schemas.CHAT_MESSAGES, [(61, "chat", at(seconds=61), "teatro")])
     answered = job(*folders)
     assert_same_rows(answered.where("message_id != 61"), before)
-    assert by_key(answered, "first_ts", "text") == by_key(written("queries_log"), "ts", "mensaje_raw")
+    logged = by_key(written("queries_log"), "ts", "mensaje_raw")
+    assert by_key(answered, "first_ts", "text") == logged
     assert by_key(answered, "first_ts", "reply") == by_key(written("outbox"), "ts", "text")
     assert answered.count() == len(before) + 1
 

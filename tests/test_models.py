@@ -129,8 +129,8 @@ def page_model_dir(spark, data_dir, tmp_path_factory):
     """An output folder with a page model that knows the earlier scrape runs only."""
     fetches, outputs = read_tables(spark, data_dir, FETCHES, EXTRACTOR_OUTPUTS)
     folder = tmp_path_factory.mktemp("pages")
-    model = PageExtractor.train(fetches.where(F.col("fetched_at") < instant(TRAINING_CUTOFF)), outputs)
-    model.save(spark, f"{folder}/{training.PAGE_MODEL}")
+    earlier = fetches.where(F.col("fetched_at") < instant(TRAINING_CUTOFF))
+    PageExtractor.train(earlier, outputs).save(spark, f"{folder}/{training.PAGE_MODEL}")
     return str(folder)
 
 
@@ -215,7 +215,8 @@ def test_topics_ignore_filler_that_served_requests_have_too(spark):
         row | {"id": str(n), "chat_id": "c", "es_comando": False} for n, row in enumerate(rows)
     ]
     found = topics.ambiguous_request_topics(frame(spark, QUERIES_LOG, numbered))
-    assert by_key(found, "topic", "requests") == {"karaoke": 4, "juegos mesa": 4, topics.NO_TOPIC: 2}
+    sizes = by_key(found, "topic", "requests")
+    assert sizes == {"karaoke": 4, "juegos mesa": 4, topics.NO_TOPIC: 2}
 
 
 def test_a_rare_wish_keeps_its_topic_in_a_large_log_and_small_talk_is_no_wish(spark):

@@ -143,4 +143,5 @@ def test_webhook_deliveries(spark):
     rows = [(9 - n, at(seconds=n), text) for n, text in enumerate([payload, again, *reasons, None])]
     deliveries = frame(spark, WEBHOOK_DELIVERIES, rows)
     assert tuples(read_messages(deliveries)) == [(1, "-42", at(), "hola", at(), 9)]
-    assert by_key(parse_deliveries(deliveries).dropna(subset="payload"), "payload", "reason") == reasons
+    set_aside = parse_deliveries(deliveries).dropna(subset="payload")
+    assert by_key(set_aside, "payload", "reason") == reasons

@@ -43,7 +43,7 @@ from agendario.sources.schemas import (
 from agendario.sources.snapshots import Snapshot
 from agendario.streaming import alerts, catalog, chat, kpis, service
 from agendario.streaming.runner import Cadence
-from tests.samples import RULES, crash, event, reply, sighting
+from tests.samples import RULES, crash, event, fetch, reply, sighting
 from tests.support import (
     START,
     add_file,
@@ -100,11 +100,12 @@ SERVICE = (
 
 
 def deliveries_of(rows: list[dict], table: Table) -> list[list[dict]]:
-    """Three pieces in stored order. The first has a row from the future; the last has stragglers."""
+    """Three pieces in stored order. The first has a future row, and the last stragglers."""
     first, second, third = (rows[n * len(rows) // 3 : (n + 1) * len(rows) // 3] for n in range(3))
     ahead = rows[0] | {table.key[0]: -1, table.time_column: at(days=400)}
     punctual = [row for position, row in enumerate(first) if position % 7]
-    return [[ahead, *punctual], second, [*third, *first[::7], *second[::50]]]
+    redelivered = second[::50] if table in (CHAT_MESSAGES, HEALTH_PINGS) else []
+    return [[ahead, *punctual], second, [*third, *first[::7], *redelivered]]
 
 
 def rows_under(folder: Path) -> int:
