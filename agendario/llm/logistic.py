@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import numpy as np
 
-from agendario.llm.batches import bounds_of
-
 _MAX_SWEEPS = 200
 _TOLERANCE = 1e-2
 
@@ -36,8 +34,8 @@ def fit_logistic(
     """
     rows, features, values = entries
     order = np.argsort(features, kind="stable")
-    bounds = bounds_of(np.bincount(features, minlength=len(prior)))
-    columns = [(rows[part], values[part]) for part in np.split(order, bounds[1:])[:-1]]
+    ends = np.bincount(features, minlength=len(prior)).cumsum()
+    columns = [(rows[part], values[part]) for part in np.split(order, ends)[:-1]]
     columns.append((np.arange(len(targets)), np.ones(len(targets))))
 
     centre = np.append(prior, prior_bias).astype(float)
