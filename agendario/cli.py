@@ -63,6 +63,7 @@ JOBS: Sequence[Callable[..., DataFrame]] = (
     training.categorize_staged_events,
     training.train_page_model,
     training.extract_with_page_model,
+    training.extract_site_pages,
     serve_requests,
     limit_message_rate,
     report_reply_timeouts,

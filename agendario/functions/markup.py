@@ -50,18 +50,18 @@ def decode_entities(text: ColumnOrName) -> Column:
     """The text with named, decimal and hexadecimal character references decoded, once."""
 
     def decode(piece: Column) -> Column:
-        def with_code(reference: Column) -> Column:
-            after_name = F.split_part(F.lit(_NAMED_CODES), reference, F.lit(2))
-            digits = F.regexp_extract(reference, r"(?i)^&#x?(\w+)", 1)
+        def with_code(entity: Column) -> Column:
+            after_name = F.split_part(F.lit(_NAMED_CODES), entity, F.lit(2))
+            digits = F.regexp_extract(entity, r"(?i)^&#x?(\w+)", 1)
             code = (
-                F.when(reference.ilike("&#x%"), F.conv(digits, 16, 10))
-                .when(reference.startswith("&#"), digits)
+                F.when(entity.ilike("&#x%"), F.conv(digits, 16, 10))
+                .when(entity.startswith("&#"), digits)
                 .otherwise(F.substring_index(after_name, "&", 1))
                 .try_cast("int")
             )
             is_character = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
             character = F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
-            rest = F.substr(piece, F.length(reference) + 1)
+            rest = F.substr(piece, F.length(entity) + 1)
             return F.when(is_character, F.concat(character, rest)).otherwise(piece)
 
         return bind(F.regexp_extract(piece, r"^&#?\w{1,8};", 0), with_code)

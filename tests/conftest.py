@@ -15,6 +15,9 @@ from agendario.operators.timeline import MIN_SLICE_SETTING
 from agendario.operators.vocabulary import INLINE_TERMS_SETTING
 from agendario.session import build_session
 
+# The tests run thousands of tiny jobs, for which the optimising compiler costs more than it gains.
+SHORT_JOB_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -24,6 +27,7 @@ def spark(tmp_path_factory):
         master="local[*]",
         settings={
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": SHORT_JOB_OPTIONS,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Australia/Adelaide",
             "spark.ui.showConsoleProgress": "false",
