@@ -12,6 +12,9 @@ from agendario.llm.batches import bounds_of
 
 NONE = -1
 
+# Distances in single precision that differ by less than this are equal.
+_ROUNDING = 1e-6
+
 _INSERTS_AT_ONCE = 512
 _VALUES_AT_ONCE = 1 << 21
 
@@ -55,7 +58,11 @@ def as_graph(sources: np.ndarray, targets: np.ndarray, size: int) -> np.ndarray:
 def robust_prune(
     points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, degree: int, alpha: float
 ) -> np.ndarray:
-    """Keep each node's nearest candidates, but none ``alpha`` times nearer to a kept one."""
+    """Keep each node's nearest candidates, but none ``alpha`` times nearer to a kept one.
+
+    Those that survive even a factor of 1, and repeat no kept point, come first. Otherwise the
+    members of a tight crowd would spend all their edges on each other, and no walk could leave it.
+    """
     if len(nodes) > 1 and candidates.size * points.shape[1] > _VALUES_AT_ONCE:
         halves = zip(np.array_split(nodes, 2), np.array_split(candidates, 2))
         return np.vstack([robust_prune(points, *half, degree, alpha) for half in halves])
@@ -67,11 +74,14 @@ def robust_prune(
 
     vectors = points[candidates]
     # One minus the cosine is half the squared distance.
-    clear = alpha**2 * (1 - vectors @ vectors.transpose(0, 2, 1)) > gaps[:, None, :]
+    between = 1 - vectors @ vectors.transpose(0, 2, 1)
+    clear = np.stack([between, alpha**2 * between]) + _ROUNDING > gaps[:, None, :]
+    clear[0] &= between > _ROUNDING
+    kept = np.stack([alive, alive])
     for at in range(candidates.shape[1] - 1):
-        alive[:, at + 1 :] &= clear[:, at, at + 1 :] | ~alive[:, at, None]
-    kept_first = np.argsort(~alive, axis=1, kind="stable")[:, :degree]
-    return np.take_along_axis(np.where(alive, candidates, NONE), kept_first, 1)
+        kept[..., at + 1 :] &= clear[..., at, at + 1 :] | ~kept[..., at, None]
+    chosen = np.lexsort(~kept[::-1])[:, :degree]
+    return np.take_along_axis(np.where(kept.any(axis=0), candidates, NONE), chosen, 1)
 
 
 def greedy_search(

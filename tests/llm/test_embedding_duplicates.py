@@ -44,6 +44,17 @@ def test_walks_from_the_medoid_reach_their_targets():
     assert graph.shape == (1500, 16) and np.mean(ends[:, 0] == np.arange(1500)) > 0.95
 
 
+@pytest.mark.parametrize("noise", [0, 1e-6, 1e-3, 1e-2, 0.12])
+def test_walks_are_not_trapped_by_tight_crowds(noise):
+    crowds = unit_vectors(1, 10).repeat(60, axis=0) + noise * unit_vectors(2, 600)
+    crowds /= np.linalg.norm(crowds, axis=1, keepdims=True)
+    points, visitors = np.vstack([crowds[::2], unit_vectors(3, 500)]), crowds[1::2]
+    graph = pruned_graph.build_graph(points, degree=16, beam=16, alpha=1.2)
+    ends = pruned_graph.greedy_search(points, graph, pruned_graph.medoid(points), visitors, 16)
+    within = pruned_graph.expand_range(points, graph, visitors, ends, 0.98)
+    assert np.array_equal(within, visitors @ points.T >= 0.98)
+
+
 def test_twins_chains_copies_and_a_group_of_a_third(spark):
     crowd = unit_vectors(3, 1) + np.linspace(0.02, 0.2, 500)[:, None] * unit_vectors(4, 500)
     chain = np.zeros((15, 32))
