@@ -158,7 +158,12 @@ def _word_bucket(match: Column) -> Column:
 
 def _spans(models: Mapping[str, SpanModel], kinds: Sequence[Kind]) -> Column:
     judged = F.concat(*[_judged(kind, models[kind.name]) for kind in kinds])
-    return F.filter(judged, lambda span: span.base | (span.probability >= 0.5))
+
+    def base_then_added(spans: Column) -> Column:
+        added = F.filter(spans, lambda span: ~span.base & (span.probability >= 0.5))
+        return F.concat(F.filter(spans, lambda span: span.base), added)
+
+    return bind(judged, base_then_added)
 
 
 def _judged(kind: Kind, model: SpanModel) -> Column:

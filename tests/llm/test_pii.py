@@ -93,6 +93,11 @@ def test_the_classifier_adds_spans_and_leaves_clean_texts_alone(spark, models, f
     assert added == [[span] for span in ADDED.values()] + [[]] * len(CLEAN)
 
 
+def test_base_spans_come_before_added_ones(spark, models):
+    docs = documents(spark, ["amex card 3782 822463 10005 or +1 (555) 010-9999"])
+    assert tuples(find_personal_data(docs, models), "spans.kind") == [(["phone", "card_like"],)]
+
+
 def test_agreement_reveals_how_reliable_labelers_are():
     draw, accuracies = np.random.default_rng(0), np.array([0.95, 0.85, 0.7, 0.6])
     truth = np.where(draw.random((20_000, 1)) < 0.3, 1, -1)
