@@ -243,6 +243,13 @@ def test_unlimited_lateness_gives_the_batch_result_for_any_order_of_arrival(fold
     assert sorted(tuples(watch(close=True), "delivery_id")) == [(0,), (5000,)]
 
 
+def test_a_stream_that_was_closed_empty_goes_on(folders, give):
+    watch = partial(alerts.watch_crashes, *folders, "admin", None, close=True)
+    for crashes in ([], [crash(1, START)]):
+        give(ERROR_PAYLOADS, crashes)
+        assert watch().count() == len(crashes)
+
+
 def test_the_rate_limit_remembers_admissions(folders, give, outbox):
     limit = partial(chat.limit_message_rate, *folders, NO_WAIT, messages_per_hour=2)
     for minutes in ([0, 10, 20], [10, 59, 60, 61]):
