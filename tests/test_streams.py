@@ -332,6 +332,17 @@ def test_no_batch_job_lets_an_older_sighting_undo_a_newer_one(folders, give):
     assert titles == {"link 1": "Nuevo", "loaded": "Nuevo"}
 
 
+def test_only_a_newer_sighting_brings_a_purged_event_back(folders, give):
+    give(EVENTOS, [])
+    give(SCRAPED_EVENTS, [sighting(n, fecha_original="2024-01-01") for n in (1, 2)])
+    catalog.follow_scraped_events(*folders)
+    for _ in range(2):
+        purge_catalog(*folders[:3], START)
+    again = [(3, "link 1", at(days=-1)), (4, "link 2", at(days=1))]
+    give(SCRAPED_EVENTS, [sighting(n, link=link, fetched_at=when) for n, link, when in again])
+    assert tuples(catalog.follow_scraped_events(*folders), "link") == [("link 2",)]
+
+
 def test_the_live_kpis_see_what_the_flows_log(folders, give):
     give(QUERIES_LOG, [{"id": "past", "ts": START, "chat_id": "other", "es_comando": False}])
     give(ERRORS_LOG, [{"id": "past", "ts": START, "level": "INFO"}])
