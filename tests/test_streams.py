@@ -235,6 +235,21 @@ def test_a_running_stream_alerts_on_a_lone_crash(spark, folders, give, outbox, s
     assert outbox() == ["1"]
 
 
+def test_a_running_service_stops_as_a_whole_when_one_stream_fails(spark, folders, give, stopped_at):
+    for table in (WEBHOOK_DELIVERIES, QUERIES_LOG, ERRORS_LOG, INTENT_RULES, EVENTOS):
+        give(table, [])
+    give(ERROR_PAYLOADS, [crash(1, START)])
+    cadence = Cadence(interval=SECOND)
+    give_up = threading.Timer(180, cadence.stop.set)
+    give_up.start()
+    try:
+        with stopped_at(alerts, "send_alerts"):
+            service.run_service(*folders, "admin", NO_WAIT, cadence=cadence)
+        assert give_up.is_alive() and not spark.streams.active
+    finally:
+        give_up.cancel()
+
+
 def test_unlimited_lateness_gives_the_batch_result_for_any_order_of_arrival(folders, give):
     watch = partial(alerts.watch_crashes, *folders, "admin", None)
     for minute in (5000, 30, 0):
