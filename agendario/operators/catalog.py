@@ -102,7 +102,12 @@ def merge_sightings(catalog: DataFrame, ranked: DataFrame) -> DataFrame:
 
 def purge_past_events(catalog: DataFrame, as_of: datetime) -> DataFrame:
     """The catalog without the events before ``as_of``. Undated events stay."""
-    return catalog.where(F.col("fecha_iso").isNull() | is_upcoming(as_of))
+    return catalog.where(outlasts_purge(as_of))
+
+
+def outlasts_purge(as_of: datetime) -> Column:
+    """Whether an event is undated or upcoming; never null."""
+    return F.col("fecha_iso").isNull() | is_upcoming(as_of)
 
 
 def replay_runs(catalog: DataFrame, batches: DataFrame, clocks: Sequence[datetime]) -> DataFrame:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from agendario.functions.times import as_utc, instant
 from agendario.operators.catalog import (
     RANK_COLUMNS,
+    outlasts_purge,
     purge_past_events,
     replay_runs,
     upsert_events,
@@ -72,28 +73,24 @@ def refresh_catalog(
     )
 
     store = CatalogStore(spark, input_dir, output_dir)
-    previous, catalog = store.versions.latest(), store.read_ranked()
+    previous, changes = store.versions.latest(), Observation()
     batch = latest_per_link(events.where(F.col("valid")), ties=["fetch_id", "item_no"])
-    draft, size_before, *_ = run_together(
+    merged = _counted(upsert_events(store.read_ranked(), batch, as_of), changes, as_of)
+    draft, *_ = run_together(
         spark,
-        lambda: store.draft(purge_past_events(upsert_events(catalog, batch, as_of), as_of)),
-        catalog.count,
+        lambda: store.draft(purge_past_events(merged, as_of)),
         lambda: quarantine_unreadable(harvested, output_dir),
         lambda: _quarantine_invalid(events, output_dir, "fetched_events", ["fetch_id", "item_no"]),
         lambda: warn_of_low_yields(yields, output_dir, admin_chat),
     )
 
-    stored = draft.read(EVENTOS.name).drop(*RANK_COLUMNS)
-    actions = dict(stored.groupBy("action").count().collect())
-    counts = {action: actions.get(action, 0) for action in ("inserted", "updated")}
-    counts["purged"] = size_before - counts["updated"] - actions.get("untouched", 0)
-    load = as_utc(as_of).isoformat()
+    load, counts = as_utc(as_of).isoformat(), changes.get
     if previous and previous.notes.get("load") == load:
         # A rerun finds the work done. The report keeps the figures of the run that did it.
         counts = previous.notes["counts"]
     draft.commit(load=load, counts=counts)
     _report_load(spark, output_dir, as_of, admin_chat, counts)
-    return stored
+    return draft.read(EVENTOS.name).drop(*RANK_COLUMNS)
 
 
 def backfill_catalog(
@@ -176,6 +173,17 @@ def _quarantine_invalid(events: DataFrame, output_dir: str, name: str, key: list
     quarantine(invalid, output_dir, name, key, "fetched_at")
 
 
+def _counted(merged: DataFrame, changes: Observation, as_of: datetime) -> DataFrame:
+    """Count a load's changes in the tasks that write them, where a retried task counts once."""
+    stays, action = outlasts_purge(as_of), F.col("action")
+    return merged.observe(
+        changes,
+        F.count_if(stays & (action == "inserted")).alias("inserted"),
+        F.count_if(stays & (action == "updated")).alias("updated"),
+        F.count_if(~stays & (action != "inserted")).alias("purged"),
+    )
+
+
 def _report_load(
     spark: SparkSession, output_dir: str, as_of: datetime, admin_chat: str, counts: dict[str, int]
 ) -> None:
