@@ -9,7 +9,7 @@ from agendario.functions.numbers import divide_half_up, indicator, percentage
 from agendario.functions.times import local_day
 from agendario.operators.intervals import totals_between
 from agendario.operators.percentiles import percentile, with_positions
-from agendario.session import materialize
+from agendario.session import materialize, run_together
 from agendario.sources.schemas import NO_CATEGORY
 
 _DIGEST_LABELS = {
@@ -43,39 +43,17 @@ def came_back_empty() -> Column:
 
 def kpi_queries_por_dia(log: DataFrame, time_zone: str = "UTC") -> DataFrame:
     """Requests and distinct users per day, newest first."""
-    return (
-        requests_of(log)
-        .groupBy(local_day("ts", time_zone).alias("dia"))
-        .agg(
-            F.count("*").alias("total_queries"),
-            F.count_distinct("chat_id").alias("usuarios_unicos"),
-        )
-        .orderBy(F.desc_nulls_first("dia"))
-    )
+    return _daily_requests(_chat_days(log, time_zone))
 
 
 def kpi_top_categorias(log: DataFrame) -> DataFrame:
     """Requests per category with their share of all requests, largest first."""
-    counts = (
-        requests_of(log)
-        .groupBy(F.coalesce("intent_categoria", F.lit(NO_CATEGORY)).alias("categoria"))
-        .agg(F.count("*").alias("total"))
-    )
-    return (
-        counts.withColumn("overall", counts.agg(F.sum("total")).scalar())
-        .select("categoria", "total", percentage("total", "overall", 1).alias("porcentaje"))
-        .orderBy(F.desc("total"), "categoria")
-    )
+    return _category_shares(_request_terms(log))
 
 
 def kpi_tasa_resultados(log: DataFrame) -> DataFrame:
     """One row: how many requests were answered with events and how many came back empty."""
-    counts = requests_of(log).agg(
-        F.sum(indicator(has_results())).alias("con_resultados"),
-        F.sum(indicator(came_back_empty())).alias("sin_resultados"),
-        F.count("*").alias("total"),
-    )
-    return counts.withColumn("tasa_exito_pct", percentage("con_resultados", "total", 1))
+    return _result_rate(_request_terms(log))
 
 
 def kpi_latencia(log: DataFrame, time_zone: str = "UTC") -> DataFrame:
@@ -105,25 +83,32 @@ def kpi_latencia(log: DataFrame, time_zone: str = "UTC") -> DataFrame:
 
 def kpi_fuentes(log: DataFrame) -> DataFrame:
     """Answers and events shown per main source, most events first."""
-    return (
-        requests_of(log)
-        .where(F.col("fuente_resuelta").isNotNull())
-        .groupBy(F.col("fuente_resuelta").alias("fuente"))
-        .agg(
-            F.count("*").alias("apariciones"),
-            F.sum("eventos_devueltos").alias("total_eventos_resueltos"),
-        )
-        .orderBy(F.desc_nulls_first("total_eventos_resueltos"), "fuente")
-    )
+    return _events_by_source(_request_terms(log))
 
 
 def kpi_resumen(log: DataFrame) -> DataFrame:
     """One row of headline figures. Dashboards rely on the spelling ``total_repregunas``."""
-    totals = requests_of(log).agg(
-        F.count_distinct("chat_id").alias("users"),
-        *[F.sum(term).alias(name) for name, term in _headline_terms().items()],
+    return _headline(_request_terms(log))
+
+
+def usage_views(log: DataFrame, time_zone: str = "UTC") -> dict[str, DataFrame]:
+    """All six views by name. Five are read from two stored aggregates instead of from the log."""
+    terms, keys = _request_terms(log).drop("chat_id"), ("categoria", "fuente")
+    sums = [F.sum(name).alias(name) for name in terms.drop(*keys).columns]
+    totals, chat_days = run_together(
+        log.sparkSession,
+        lambda: materialize(terms.groupBy(*keys).agg(*sums)),
+        lambda: materialize(_chat_days(log, time_zone)),
     )
-    return totals.select(*_headline_figures())
+    with_chats = totals.unionByName(chat_days.select("chat_id"), allowMissingColumns=True)
+    return {
+        "kpi_queries_por_dia": _daily_requests(chat_days),
+        "kpi_top_categorias": _category_shares(totals),
+        "kpi_tasa_resultados": _result_rate(totals),
+        "kpi_latencia": kpi_latencia(log, time_zone),
+        "kpi_fuentes": _events_by_source(totals),
+        "kpi_resumen": _headline(with_chats),
+    }
 
 
 def metrics_digest(log: DataFrame) -> DataFrame:
@@ -153,6 +138,65 @@ def metrics_digest(log: DataFrame) -> DataFrame:
     return figures.withColumn("digest", F.concat_ws("\n", F.lit("📊 *Métricas*"), *lines))
 
 
+def _chat_days(log: DataFrame, time_zone: str) -> DataFrame:
+    return requests_of(log).groupBy(local_day("ts", time_zone).alias("dia"), "chat_id").count()
+
+
+def _request_terms(log: DataFrame) -> DataFrame:
+    """What each request adds to the views. They only sum these, so partial sums serve as well."""
+    return requests_of(log).select(
+        "chat_id",
+        F.coalesce("intent_categoria", F.lit(NO_CATEGORY)).alias("categoria"),
+        F.col("fuente_resuelta").alias("fuente"),
+        F.col("eventos_devueltos").alias("shown"),
+        indicator(came_back_empty()).alias("empty"),
+        *[term.alias(name) for name, term in _headline_terms().items()],
+    )
+
+
+def _daily_requests(chat_days: DataFrame) -> DataFrame:
+    return (
+        chat_days.groupBy("dia")
+        .agg(F.sum("count").alias("total_queries"), F.count("chat_id").alias("usuarios_unicos"))
+        .orderBy(F.desc_nulls_first("dia"))
+    )
+
+
+def _category_shares(terms: DataFrame) -> DataFrame:
+    counts = terms.groupBy("categoria").agg(F.sum("requests").alias("total"))
+    return (
+        counts.withColumn("overall", counts.agg(F.sum("total")).scalar())
+        .select("categoria", "total", percentage("total", "overall", 1).alias("porcentaje"))
+        .orderBy(F.desc("total"), "categoria")
+    )
+
+
+def _result_rate(terms: DataFrame) -> DataFrame:
+    counts = terms.agg(
+        F.sum("answered").alias("con_resultados"),
+        F.sum("empty").alias("sin_resultados"),
+        F.zeroifnull(F.sum("requests")).alias("total"),
+    )
+    return counts.withColumn("tasa_exito_pct", percentage("con_resultados", "total", 1))
+
+
+def _events_by_source(terms: DataFrame) -> DataFrame:
+    return (
+        terms.where(F.col("fuente").isNotNull())
+        .groupBy("fuente")
+        .agg(
+            F.sum("requests").alias("apariciones"),
+            F.sum("shown").alias("total_eventos_resueltos"),
+        )
+        .orderBy(F.desc_nulls_first("total_eventos_resueltos"), "fuente")
+    )
+
+
+def _headline(terms: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in _headline_terms()]
+    return terms.agg(F.count_distinct("chat_id").alias("users"), *sums).select(*_headline_figures())
+
+
 def _headline_terms() -> dict[str, Column]:
     return {
         "requests": F.lit(1),

@@ -27,12 +27,7 @@ def register_views(
     """Make the eleven views queryable by name in Spark SQL, and return them."""
     views = {
         "eventos_futuros": eventos_futuros(catalog, as_of),
-        "kpi_queries_por_dia": usage.kpi_queries_por_dia(log, time_zone),
-        "kpi_top_categorias": usage.kpi_top_categorias(log),
-        "kpi_tasa_resultados": usage.kpi_tasa_resultados(log),
-        "kpi_latencia": usage.kpi_latencia(log, time_zone),
-        "kpi_fuentes": usage.kpi_fuentes(log),
-        "kpi_resumen": usage.kpi_resumen(log),
+        **usage.usage_views(log, time_zone),
         "kpi_errores_24h": reliability.kpi_errores_24h(errors, log, as_of),
         "kpi_errores_por_tipo": reliability.kpi_errores_por_tipo(errors),
         "kpi_errores_por_dia": reliability.kpi_errores_por_dia(errors, time_zone),
@@ -53,10 +48,8 @@ def publish_dashboard(
     datasets = {EVENTOS.name: catalog, **register_views(catalog, log, errors, as_of, time_zone)}
 
     draft = Snapshots(spark, f"{output_dir}/dashboard").draft()
-    entries = run_together(
-        spark, *[partial(_write_dataset, draft, name, rows) for name, rows in datasets.items()]
-    )
-    manifest = draft.write(MANIFEST, reduce(DataFrame.union, entries).coalesce(1))
+    run_together(spark, *[partial(draft.write, name, rows) for name, rows in datasets.items()])
+    manifest = draft.write(MANIFEST, _manifest(draft, list(datasets)))
     draft.commit(as_of=as_of.isoformat())
     return manifest
 
@@ -68,12 +61,18 @@ def publish_active_users(spark: SparkSession, input_dir: str, output_dir: str) -
     return active_users(store.publish(USER_SKETCHES, sketches))
 
 
-def _write_dataset(draft: Snapshot, name: str, rows: DataFrame) -> DataFrame:
-    """Write one dataset and return its manifest row, which describes it as read back."""
-    stored = draft.write(name, rows)
-    return draft.spark.range(1, numPartitions=1).select(
-        F.lit(name).alias("dataset"),
-        F.lit(stored.count()).cast("bigint").alias("row_count"),
-        F.lit(sorted(stored.columns)).alias("column_names"),
-        F.lit(draft.location(name)).alias("location"),
-    )
+def _manifest(draft: Snapshot, names: list[str]) -> DataFrame:
+    """One row for each dataset, which describes it as read back. One pass counts them all."""
+    stored = {name: draft.read(name) for name in names}
+    marks = reduce(DataFrame.union, [rows.select(F.lit(name)) for name, rows in stored.items()])
+    counts = dict(marks.toDF("dataset").groupBy("dataset").count().collect())
+    entries = [
+        F.struct(
+            F.lit(name).alias("dataset"),
+            F.lit(counts.get(name, 0)).cast("bigint").alias("row_count"),
+            F.lit(sorted(rows.columns)).alias("column_names"),
+            F.lit(draft.location(name)).alias("location"),
+        )
+        for name, rows in stored.items()
+    ]
+    return draft.spark.range(1, numPartitions=1).select(F.inline(F.array(*entries)))
