@@ -6,7 +6,8 @@ distances, and only the vectors that rank best by them are scored exactly.
 
 The index is sharded by the nearest of some routing pivots. How many of those cells a query visits,
 and how much of each it scores, is set by measuring recall against brute force. Clustered vectors
-need little of both; vectors without any structure need most cells.
+need little of both; vectors without any structure need most cells. Equal vectors are posted once
+and searched for once, so a group of copies costs in proportion to its size, not to its square.
 """
 
 from __future__ import annotations
@@ -20,10 +21,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from agendario.functions.columns import or_empty
 from agendario.llm.batches import PerWorker, bounds_of, columns_of, map_slices
-from agendario.llm.tables import one_row_per_id, spread
+from agendario.llm.tables import one_row_per_id, spread, working_tables
 from agendario.llm.vectors import deal, directions, is_usable, sample_rows, to_matrix, visit_shards
-from agendario.operators.keyed import top_per_key
+from agendario.operators.keyed import lookup, top_per_key
 from agendario.session import materialize
 
 MIN_CELLS, MAX_CELLS = 8, 1 << 14
@@ -55,10 +57,15 @@ class Pivots:
 
 @dataclass(frozen=True)
 class PermutationIndex:
-    """The pivots, and stored rows of ``cell``, ``shard``, ``id``, ``vector``, ``permutation``."""
+    """The pivots and two stored tables.
+
+    ``entries`` has the ``cell``, ``shard`` and ``permutation`` of each distinct ``vector``, under
+    its smallest ``id``. ``members`` has every indexed ``id``, with that ``first`` id of its vector.
+    """
 
     pivots: Pivots
     entries: DataFrame
+    members: DataFrame
 
 
 @dataclass(frozen=True)
@@ -82,15 +89,11 @@ def build_index(
     Rows without an id and vectors that are null, zero or not finite throughout take no part. Of
     rows that share an id, the smallest vector counts. Shorter vectors go on with zeros.
     """
-    rows = _usable_rows(embeddings)
-    n_rows, width = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
-    n_cells = min(max(math.ceil(n_rows / cell_size), MIN_CELLS), MAX_CELLS)
-    sample = sample_rows(rows.select("vector").distinct(), max(n_pivots, n_cells), "vector")
-    vectors = directions(to_matrix(sample["vector"], width)) if n_rows else np.ones((1, 1))
-    n_ranked = min(n_pivots, len(vectors))
-    pivots = Pivots(vectors, n_ranked, min(n_cells, len(vectors)), min(prefix, n_ranked))
-    entries = materialize(_represented(rows, pivots, probes=1).drop("probe"))
-    return PermutationIndex(pivots, materialize(deal(entries, "shard", 2 * cell_size)))
+    with working_tables(embeddings.sparkSession) as keep:
+        rows, members = _distinct_vectors(_usable_rows(embeddings))
+        pivots = _sampled_pivots(rows, n_pivots, prefix, cell_size)
+        entries = materialize(_represented(rows, pivots, probes=1).drop("probe"))
+        return PermutationIndex(pivots, keep(deal(entries, "shard", 2 * cell_size)), keep(members))
 
 
 def calibrate(
@@ -200,6 +203,24 @@ def _usable_rows(embeddings: DataFrame) -> DataFrame:
     return one_row_per_id(rows.dropna(subset="id"), "id", "vector").where(is_usable("vector"))
 
 
+def _distinct_vectors(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each ``vector`` under its smallest ``id``, and each ``id`` with that ``first`` one."""
+    first, size = F.min("id").alias("first"), F.count("*").alias("n")
+    groups = materialize(rows.groupBy("vector").agg(first, size))
+    named = rows.join(groups.where("n > 1"), "vector", "left")
+    members = named.select("id", F.coalesce("first", "id").alias("first"))
+    return groups.select(F.col("first").alias("id"), "vector"), members
+
+
+def _sampled_pivots(rows: DataFrame, n_pivots: int, prefix: int, cell_size: int) -> Pivots:
+    n_rows, width = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
+    n_cells = min(max(math.ceil(n_rows / cell_size), MIN_CELLS), MAX_CELLS)
+    sample = sample_rows(rows.select("vector"), max(n_pivots, n_cells), "vector")
+    vectors = directions(to_matrix(sample["vector"], width)) if n_rows else np.ones((1, 1))
+    n_ranked = min(n_pivots, len(vectors))
+    return Pivots(vectors, n_ranked, min(n_cells, len(vectors)), min(prefix, n_ranked))
+
+
 def _represented(rows: DataFrame, pivots: Pivots, probes: int) -> DataFrame:
     """Each row with its ``permutation``, once for each ``probe`` into its nearest cells."""
     shared = PerWorker(rows.sparkSession, np.asarray, pivots.vectors)
@@ -242,7 +263,29 @@ def _top_hits(
         best, scores, depths = map(np.concatenate, zip(*hits))
         return pa.table([ids, shard.ids[best], scores, probe, depths], schema=_HITS)
 
-    visitors = materialize(_represented(queries, index.pivots, probes))
-    hits = visit_shards(visitors, index.entries, meet, _HITS, QUERY_BLOCK)
-    others = hits.where("query_id != vec_id")
-    return top_per_key(others, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
+    distinct, askers = _distinct_vectors(queries)
+    visitors = materialize(_represented(distinct, index.pivots, probes))
+    vectors = _best(visit_shards(visitors, index.entries, meet, _HITS, QUERY_BLOCK), k + 1)
+    return _handed_out(_best(_with_copies(vectors, index.members, k), k + 1), askers, k)
+
+
+def _best(hits: DataFrame, count: int) -> DataFrame:
+    return top_per_key(hits, ["query_id"], [F.desc("score"), "vec_id"], count, "rank")
+
+
+def _with_copies(hits: DataFrame, members: DataFrame, k: int) -> DataFrame:
+    """Repeat each hit for the next ``k`` ids of its vector. Later ones lose every tie to those."""
+    next_ids = top_per_key(members.where("id != first"), ["first"], ["id"], k, "rank")
+    copies = next_ids.groupBy("first").agg(F.collect_list("id")).toDF("vec_id", "copies")
+    ids = F.array_prepend(or_empty("copies"), F.col("vec_id"))
+    return lookup(hits, copies, ["vec_id"]).withColumn("vec_id", F.explode(ids)).drop("copies")
+
+
+def _handed_out(hits: DataFrame, askers: DataFrame, k: int) -> DataFrame:
+    """Give every query the ``k`` best hits of its vector that are not the query's own row."""
+    ranking = F.sort_array(F.collect_list(F.struct("rank", "vec_id", "score", "probe", "depth")))
+    rankings = hits.groupBy("query_id").agg(ranking).toDF("first", "ranking")
+    others = F.slice(F.filter("ranking", lambda hit: hit.vec_id != F.col("id")), 1, k)
+    renumbered = F.transform(others, lambda hit, at: hit.withField("rank", at + 1))
+    answered = lookup(askers, rankings, ["first"], "inner")
+    return answered.select(F.col("id").alias("query_id"), F.inline(renumbered))

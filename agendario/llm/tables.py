@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from contextvars import copy_context
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,11 +81,18 @@ def broadcast_if_few(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
 
 
-def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
-    """Store what ``build`` returns, then remove the tables that it materialized on the way."""
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A block of temporary tables. It gives a function that stores a result to outlast them."""
     outside = copy_context()
     with temporary_tables(spark):
-        return outside.run(materialize, build())
+        yield partial(outside.run, materialize)
+
+
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``build`` returns, then remove the tables that it materialized on the way."""
+    with working_tables(spark) as keep:
+        return keep(build())
 
 
 def run_folder(spark: SparkSession, purpose: str) -> str:

@@ -61,6 +61,25 @@ def test_ties_go_to_the_smaller_id_across_the_shards_of_a_hot_vector(spark):
     assert tuples(hits.orderBy("rank"), "vec_id") == [(0,), (1,), (3,), (4,)]
 
 
+def test_copies_are_posted_once_and_found_exactly_as_by_brute_force(spark):
+    draw = np.random.default_rng(6)
+    # Small whole components make different vectors tie as well.
+    distinct = np.unique(draw.choice([-2.0, -1.0, 1.0, 2.0], (150, 4)), axis=0)
+    vectors = draw.permutation(distinct.repeat([200, *draw.integers(1, 9, len(distinct) - 1)], 0))
+    table = embeddings(spark, vectors)
+    index = build_index(table, cell_size=4)
+    assert (index.entries.count(), index.members.count()) == (len(distinct), len(vectors))
+
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    expected = [
+        (query, rank, other, own[other])
+        for query, own in enumerate(scores)
+        for rank, other in enumerate(np.argsort(-own, kind="stable")[:5], start=1)
+    ]
+    assert sorted(tuples(search(index, table, 5, Effort(index.pivots.n_cells, 1.0)))) == expected
+
+
 def test_odd_rows_take_no_part_and_a_small_table_gives_all_it_has(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     vectors = [[1.0, 2.0], [3.0], [3.0], [-1.0, -1.0], [0.0, 1.0], [9.0, 9.0], *odd]
