@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from agendario.llm.batches import map_slices
 from agendario.llm.vectors import copy_to_all, deal, directions, to_matrix
 from agendario.operators.keyed import top_per_key
 from agendario.session import materialize
@@ -19,6 +20,9 @@ SAMPLE_SIZE = 1000
 _ASSIGNED_AT_ONCE = 8192
 _ITERATIONS = 5
 
+# Far more than the rounding error of a cosine in double precision.
+_SAFETY = 1e-9
+
 
 def split_cells(
     members: DataFrame, width: int, cell_size: int, fan_out: int, margin: float, radius: float
@@ -38,6 +42,35 @@ def split_cells(
     return members
 
 
+def mark_cores(members: DataFrame, width: int, threshold: float, crowd_size: int) -> DataFrame:
+    """Say which rows are in the ``core`` of a cell where over ``crowd_size`` rows are at home.
+
+    A core is what lies within half the angle of ``threshold`` around the cell's densest spot, so
+    any two of its rows have at least that cosine. A sample places the spot; every row is tested.
+    """
+    sizes = members.where("home").groupBy("cell").count()
+    crowded = materialize(sizes.where(F.col("count") > crowd_size).withColumn("home", F.lit(True)))
+    if crowded.isEmpty():
+        return members.withColumn("core", F.lit(False))
+
+    def densest(sample: pa.Table) -> pa.Table:
+        points = directions(to_matrix(sample.sort_by("draw")["vector"], width))
+        linked = (points @ points.T >= threshold) | np.eye(len(points), dtype=bool)
+        spot = points[linked[linked.sum(axis=1).argmax()]].sum(axis=0)
+        return pa.table({"cell": sample["cell"][:1], "spot": pa.array([spot])})
+
+    def is_close(pairs: pa.StructArray) -> pa.Array:
+        points, spots = (directions(to_matrix(side, width)) for side in pairs.flatten())
+        return pa.array((points * spots).sum(axis=1) >= math.sqrt((1 + threshold) / 2) + _SAFETY)
+
+    crowds, others = (members.join(crowded, ["cell", "home"], how) for how in ("semi", "anti"))
+    sample = top_per_key(crowds, ["cell"], [F.xxhash64("id")], SAMPLE_SIZE, "draw")
+    spots = sample.groupBy("cell").applyInArrow(densest, "cell long, spot array<double>")
+    core = map_slices(F.struct("vector", "spot"), is_close, "boolean")
+    marked = crowds.join(materialize(spots), "cell").withColumn("core", core).drop("spot")
+    return materialize(marked.unionByName(others.withColumn("core", F.lit(False))))
+
+
 def _centres(
     members: DataFrame, width: int, cell_size: int, fan_out: int, radius: float
 ) -> DataFrame:

@@ -4,7 +4,8 @@ Equal vectors are one node. The nodes of each label are split into overlapping c
 of a cluster builds a graph, and a node's adjacency lists from all its shards are united. Each node
 then walks from the medoids of its home cluster's shards and widens the search while it finds more.
 Tasks return counts and a spanning star, never the pairs, so a huge group costs no more rows than
-it has searches.
+it has searches. In the tight core of a crowded cluster, the triangle inequality verifies all links
+at once. Its nodes only have to be found by the others, so it costs in proportion to its size.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from agendario.llm import pruned_graph
 from agendario.llm.batches import bounds_of, columns_of
-from agendario.llm.cells import split_cells
+from agendario.llm.cells import mark_cores, split_cells
 from agendario.llm.components import local_components, smallest_reachable
 from agendario.llm.tables import materialize_result, one_row_per_id
 from agendario.llm.vectors import deal, directions, is_usable, sample_rows, to_matrix, visit_shards
@@ -159,18 +160,30 @@ def _search_cells(
     def meet(block: pa.Table, shard: pa.Table) -> pa.Table:
         return _search_shard(block, shard, width, threshold, search.beam)
 
-    shards = materialize(deal(members, "shard", search.shard_size))
+    members = mark_cores(members, width, threshold, search.shard_size)
+    inner, outer = members.where("core"), members.where(~F.col("core"))
+    totals = F.sum("copies").alias("total"), F.min("id").alias("root")
+    cores = materialize(inner.groupBy("cell").agg(*totals))
+    # A core gets shards of its own, which every other member of its cluster visits.
+    core_cell = F.xxhash64("cell", F.lit("core"))
+    placed = outer.unionByName(inner.withColumn("cell", core_cell))
+    to_cores = outer.join(cores, "cell", "left_semi").withColumn("cell", core_cell)
+
+    shards = materialize(deal(placed, "shard", search.shard_size))
     layout = "id long, near array<long>"
     lists = shards.groupBy("cell", "shard").applyInArrow(adjacency_lists, layout)
     union = F.sort_array(F.array_distinct(F.flatten(F.collect_list("near"))))
     residents = shards.join(materialize(lists.groupBy("id").agg(union.alias("near"))), "id", "left")
-    return visit_shards(members.where("home"), residents, meet, _FINDINGS, search.shard_size // 2)
+    visitors = outer.where("home").unionByName(to_cores)
+    found = visit_shards(visitors, residents, meet, _FINDINGS, search.shard_size // 2)
+    n_links = (F.col("total") - F.col("copies")).alias("n_links")
+    return found.unionByName(inner.join(cores, "cell").select("id", n_links, "root"))
 
 
 def _search_shard(
     block: pa.Table, shard: pa.Table, width: int, threshold: float, beam: int
 ) -> pa.Table:
-    """The links from a block to larger ids in a shard, so that each link is found in one place."""
+    """The links from a block to a shard. Each counts only where its smaller id is at home."""
     (own_ids, own_copies), (ids, copies) = (columns_of(x, "id", "copies") for x in (block, shard))
     queries, points = (directions(to_matrix(x["vector"], width)) for x in (block, shard))
 
@@ -187,7 +200,9 @@ def _search_shard(
     seeds = np.column_stack([ends, positions(block["id"])])
     within = pruned_graph.expand_range(points, graph, queries, seeds, threshold)
 
-    asking, found = (within & np.less.outer(own_ids, ids)).nonzero()
+    (at_home,), (in_core,) = columns_of(block, "home"), columns_of(shard, "core")
+    counts_here = np.where(np.less.outer(own_ids, ids), at_home[:, None], in_core)
+    asking, found = (within & counts_here).nonzero()
     nodes, roots = local_components(own_ids[asking], ids[found])
     n_links = np.zeros(len(nodes), np.int64)
     np.add.at(n_links, np.searchsorted(nodes, own_ids)[asking], copies[found])

@@ -6,8 +6,10 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from agendario.llm import pruned_graph, queries
+from agendario.llm.cells import mark_cores
 from agendario.llm.embedding_duplicates import GraphSearch, embedding_duplicate_groups
 from tests.llm.support import components, embeddings, stored, unit_vectors, with_clashes
 from tests.support import assert_same_rows, records, tuples
@@ -67,6 +69,19 @@ def test_twins_chains_copies_and_a_group_of_a_third(spark):
     assert_same_rows(groups, plain_groups(vectors, labels))
 
 
+def test_a_core_holds_the_tight_rows_at_home_and_no_pair_below_the_threshold(spark):
+    noise = np.linspace(0.0, 0.2, 400)
+    crowd = unit_vectors(3, 1) + noise[:, None] * unit_vectors(4, 400)
+    crowd /= np.linalg.norm(crowd, axis=1, keepdims=True)
+    table = embeddings(spark, np.vstack([crowd, unit_vectors(5, 200)])).toDF("id", "vector", "cell")
+    members = table.withColumns({"cell": F.col("cell").cast("long"), "home": F.col("id") > 0})
+    marked = mark_cores(members, 32, 0.98, crowd_size=100)
+    core = [key for (key,) in tuples(marked.where("core"), "id")]
+    assert marked.count() == 600 and 0 not in core
+    assert set(np.flatnonzero(noise < 0.09)[1:]) <= set(core)
+    assert (crowd[core] @ crowd[core].T).min() >= 0.98
+
+
 def test_the_audit_widens_a_search_that_misses_links(spark):
     vectors = with_twins(1500, 0.19)
     table, narrow = embeddings(spark, vectors), {"cell_size": 300, "overlap": 0.5}
