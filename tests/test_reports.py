@@ -5,11 +5,14 @@ from __future__ import annotations
 import math
 from datetime import date
 
+import pytest
+
 from agendario.analytics import audience, reliability, usage
 from agendario.operators import alerts
 from agendario.queries import audience as audience_queries
 from agendario.queries import audience_sql
 from agendario.sources.schemas import ERROR_PAYLOADS, ERRORS_LOG, QUERIES_LOG
+from agendario.sources.tables import read_table
 from tests.samples import crash
 from tests.support import START, at, by_key, frame, records, run_sql, tuples
 
@@ -26,6 +29,14 @@ def test_one_row_views_of_an_empty_log(spark):
     assert tuples(reliability.kpi_errores_24h(errors, log, START)) == [(0, None, None, 0, None)]
 
 
+@pytest.mark.parametrize("kept", ["true", "es_comando"])
+def test_views_that_share_aggregates_equal_those_read_from_the_log(spark, tiny_dir, kept):
+    log = read_table(spark, tiny_dir, QUERIES_LOG).where(kept)
+    for name, shared in usage.usage_views(log).items():
+        alone = getattr(usage, name)(log)
+        assert (shared.dtypes, tuples(shared)) == (alone.dtypes, tuples(alone))
+
+
 def test_null_and_negative_counts_are_only_in_the_total(spark):
     log = log_of(spark, *[{"eventos_devueltos": count} for count in (3, 0, None, -1, 0, 0)])
     assert tuples(usage.kpi_tasa_resultados(log)) == [(1, 3, 6, 16.7)]
