@@ -16,7 +16,14 @@ NONE = -1
 _ROUNDING = 1e-6
 
 _INSERTS_AT_ONCE = 512
-_VALUES_AT_ONCE = 1 << 21
+
+# Few enough for the processor's cache.
+_VALUES_AT_ONCE = 1 << 19
+
+# A candidate is one integer, so that a plain sort ranks it: the bits of its distance, then its
+# point, then whether it was expanded. The largest integer reads as ``NONE``, already expanded.
+_EXPANDED = 1
+_VACANT = np.iinfo(np.int64).max
 
 
 def medoid(points: np.ndarray) -> int:
@@ -38,11 +45,9 @@ def build_graph(points: np.ndarray, degree: int, beam: int, alpha: float) -> np.
             met = np.hstack([ends, graph[nodes]])
             graph[nodes] = robust_prune(points, nodes, met, degree, alpha)
 
-            rank, source = (graph[nodes].T != NONE).nonzero()
-            incoming = as_graph(graph[nodes[source], rank], nodes[source], size)[:, :degree]
-            targets = np.flatnonzero(incoming[:, 0] != NONE)
-            offered = np.hstack([graph[targets], incoming[targets]])
-            graph[targets] = robust_prune(points, targets, offered, degree, alpha)
+        rank, source = (graph.T != NONE).nonzero()
+        incoming = as_graph(graph[source, rank], source, size)[:, :degree]
+        graph = robust_prune(points, np.arange(size), np.hstack([graph, incoming]), degree, alpha)
     return graph
 
 
@@ -68,42 +73,40 @@ def robust_prune(
         return np.vstack([robust_prune(points, *half, degree, alpha) for half in halves])
     candidates = np.sort(candidates, axis=1)
     alive = (np.diff(candidates, axis=1, prepend=NONE) != 0) & (candidates != nodes[:, None])
-    gaps = np.where(alive, 1 - _similarities(points, candidates, points[nodes]), np.inf)
-    order = np.argsort(gaps, axis=1, kind="stable")
-    candidates, alive, gaps = (np.take_along_axis(x, order, 1) for x in (candidates, alive, gaps))
-
-    vectors = points[candidates]
-    # One minus the cosine is half the squared distance.
-    between = 1 - vectors @ vectors.transpose(0, 2, 1)
-    clear = np.stack([between, alpha**2 * between]) + _ROUNDING > gaps[:, None, :]
-    clear[0] &= between > _ROUNDING
-    kept = np.stack([alive, alive])
-    for at in range(candidates.shape[1] - 1):
-        kept[..., at + 1 :] &= clear[..., at, at + 1 :] | ~kept[..., at, None]
-    chosen = np.lexsort(~kept[::-1])[:, :degree]
-    return np.take_along_axis(np.where(kept.any(axis=0), candidates, NONE), chosen, 1)
+    ranked = np.sort(np.where(alive, _as_candidates(points, candidates, points[nodes]), _VACANT))
+    candidates, gaps = _point_of(ranked), _gap_of(ranked)[:, None, :] - _ROUNDING
+
+    vectors = points.take(candidates, axis=0)
+    between = 1 - vectors @ np.ascontiguousarray(vectors.transpose(0, 2, 1))
+    clear = np.stack([between > np.maximum(gaps, _ROUNDING), between > gaps / alpha**2])
+    # With the nodes as the last axis, each step of the loop runs over contiguous memory.
+    clear = np.ascontiguousarray(clear.transpose(2, 3, 0, 1))
+    kept = np.stack([candidates.T != NONE] * 2, axis=1).copy()
+    for at in range(len(kept) - 1):
+        kept[at + 1 :] &= clear[at, at + 1 :] | ~kept[at]
+    strictly, loosely = kept.transpose(1, 2, 0)
+    chosen = np.lexsort([~loosely, ~strictly])[:, :degree]
+    return np.take_along_axis(np.where(strictly | loosely, candidates, NONE), chosen, 1)
 
 
 def greedy_search(
     points: np.ndarray, graph: np.ndarray, entry: int, queries: np.ndarray, beam: int
 ) -> np.ndarray:
     """Walk from ``entry`` towards each query until its ``beam`` best points are all expanded."""
-    best = np.full((len(queries), beam), NONE)
-    scores, waiting = np.full(best.shape, -np.inf, np.float32), np.zeros(best.shape, bool)
-    best[:, 0], scores[:, 0], waiting[:, 0] = entry, queries @ points[entry], True
+    best, active = np.full((len(queries), beam), _VACANT), np.arange(len(queries))
+    best[:, :1] = _as_candidates(points, np.full((len(queries), 1), entry), queries)
     seen = np.zeros((len(queries), len(points) + 1), bool)
     seen[:, [entry, NONE]] = True
-    while len(active := np.flatnonzero(waiting.any(axis=1))):
-        chosen = waiting[active].argmax(axis=1)
-        waiting[active, chosen] = False
-        around = graph[best[active, chosen]]
-        new = ~seen[active[:, None], around]
+    while len(active):
+        chosen = active, (best[active] & _EXPANDED).argmin(axis=1)
+        best[chosen] |= _EXPANDED
+        around = graph[_point_of(best[chosen])]
+        offered = _as_candidates(points, around, queries[active])
+        offered[seen[active[:, None], around]] = _VACANT
         seen[active[:, None], around] = True
-        found = np.where(new, _similarities(points, around, queries[active]), -np.inf)
-        order = np.argsort(-np.hstack([scores[active], found]), axis=1, kind="stable")[:, :beam]
-        for kept, added in ((best, np.where(new, around, NONE)), (scores, found), (waiting, new)):
-            kept[active] = np.take_along_axis(np.hstack([kept[active], added]), order, 1)
-    return best
+        best[active] = beams = np.sort(np.hstack([best[active], offered]))[:, :beam]
+        active = active[~(beams & _EXPANDED).all(axis=1)]
+    return _point_of(best)
 
 
 def expand_range(
@@ -133,8 +136,19 @@ def expand_range(
     return within
 
 
-def _similarities(points: np.ndarray, nodes: np.ndarray, queries: np.ndarray) -> np.ndarray:
-    return (points[nodes] @ queries[:, :, None])[:, :, 0]
+def _as_candidates(points: np.ndarray, nodes: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    """Each query's nodes with their gaps: one minus the cosine, or half the squared distance."""
+    cosines = (points.take(nodes, axis=0) @ queries[:, :, None])[:, :, 0]
+    gaps = np.maximum(1 - cosines, 0).astype(np.float32, copy=False)
+    return gaps.view(np.int32).astype(np.int64) << 32 | nodes << 1
+
+
+def _point_of(candidates: np.ndarray) -> np.ndarray:
+    return candidates << 32 >> 33
+
+
+def _gap_of(candidates: np.ndarray) -> np.ndarray:
+    return (candidates >> 32).astype(np.int32).view(np.float32)
 
 
 def _pair_cosines(
