@@ -71,29 +71,20 @@ def embedding_duplicate_groups(
     def build() -> DataFrame:
         named = embeddings.select(F.col("vec_id").cast("long"), "label", "embedding")
         rows = one_row_per_id(named.toDF("vec_id", "label", "vector"), "vec_id", "vector")
-        content = F.unhex(F.sha2(F.to_json(F.struct("label", "vector")), 256))
-        linkable = is_usable("vector") & F.col("label").isNotNull()
-        keyed = rows.dropna(subset="vec_id").withColumn("key", F.when(linkable, content))
-        rows = materialize(keyed)
-        nodes = materialize(
-            rows.dropna(subset="key")
-            .groupBy("key")
-            .agg(
-                F.min("vec_id").alias("id"),
-                F.count("*").alias("copies"),
-                F.xxhash64(F.first("label")).alias("cell"),
-                F.first("vector").alias("vector"),
-            )
+        rows, content = rows.dropna(subset="vec_id"), ["label", "vector"]
+        distinct = materialize(
+            rows.where(is_usable("vector") & F.col("label").isNotNull())
+            .groupBy(content)
+            .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
         )
-        findings, recall = _audited_findings(nodes.drop("key"), threshold, search)
+        nodes = distinct.select("id", "copies", F.xxhash64("label").alias("cell"), "vector")
+        findings, recall = _audited_findings(nodes, threshold, search)
         components = smallest_reachable(findings.select("id", "root").toDF("a", "b"))
-        described = (
-            nodes.select("key", "id", "copies")
-            .join(_link_counts(findings), "id", "left")
-            .join(components.withColumnRenamed("node", "id"), "id", "left")
-        )
-        component = F.coalesce("component", "id", "vec_id")
-        return rows.join(described, "key", "left").select(
+        linked = _link_counts(findings).join(components.toDF("id", "component"), "id", "left")
+        copied = rows.join(materialize(distinct.where("copies > 1")), content, "left")
+        placed = copied.select("vec_id", "copies", F.coalesce("id", "vec_id").alias("id"))
+        component = F.coalesce("component", "id")
+        return placed.join(materialize(linked), "id", "left").select(
             "vec_id",
             (F.zeroifnull("n_links") + F.zeroifnull(F.col("copies") - 1)).alias("n_links"),
             component.alias("component_id"),
@@ -155,9 +146,13 @@ def _search_cells(
         graph = pruned_graph.build_graph(points, search.degree, search.beam, search.alpha)
         edges = graph != pruned_graph.NONE
         bounds = bounds_of(edges.sum(axis=1)).astype(np.int32)
-        return pa.table({"id": ids, "near": pa.ListArray.from_arrays(bounds, ids[graph[edges]])})
+        near = pa.ListArray.from_arrays(bounds, ids[graph[edges]])
+        return shard.select(["cell", "shard", "id"]).append_column("near", near)
 
-    def meet(block: pa.Table, shard: pa.Table) -> pa.Table:
+    def meet(block: pa.Table, residents: pa.Table) -> pa.Table:
+        is_list = residents["near"].is_valid()
+        nodes = residents.drop_columns("near").filter(pc.invert(is_list))
+        shard = nodes.append_column("near", residents["near"].filter(is_list))
         return _search_shard(block, shard, width, threshold, search.beam)
 
     members = mark_cores(members, width, threshold, search.shard_size)
@@ -169,17 +164,25 @@ def _search_cells(
     placed = outer.unionByName(inner.withColumn("cell", core_cell))
     to_cores = outer.join(cores, "cell", "left_semi").withColumn("cell", core_cell)
 
-    shards = materialize(deal(placed, "shard", search.shard_size))
-    layout = "id long, near array<long>"
-    lists = shards.groupBy("cell", "shard").applyInArrow(adjacency_lists, layout)
-    union = F.sort_array(F.array_distinct(F.flatten(F.collect_list("near"))))
-    residents = shards.join(materialize(lists.groupBy("id").agg(union.alias("near"))), "id", "left")
+    shards = deal(placed, "shard", search.shard_size)
+    layout = "cell long, shard long, id long, near array<long>"
+    lists = _united(shards.groupBy("cell", "shard").applyInArrow(adjacency_lists, layout))
+    # A node's vector and its list reach a shard as two rows; a join would shuffle the vectors.
+    residents = shards.unionByName(lists, allowMissingColumns=True)
     visitors = outer.where("home").unionByName(to_cores)
     found = visit_shards(visitors, residents, meet, _FINDINGS, search.shard_size // 2)
     n_links = (F.col("total") - F.col("copies")).alias("n_links")
     return found.unionByName(inner.join(cores, "cell").select("id", n_links, "root"))
 
 
+def _united(lists: DataFrame) -> DataFrame:
+    """The union of each node's ``near`` lists, for every ``cell`` and ``shard`` that holds it."""
+    near = F.sort_array(F.array_distinct(F.flatten(F.collect_list("near")))).alias("near")
+    places = F.collect_list(F.struct("cell", "shard")).alias("places")
+    united = materialize(lists.groupBy("id").agg(near, places))
+    return united.select("id", "near", F.inline("places"))
+
+
 def _search_shard(
     block: pa.Table, shard: pa.Table, width: int, threshold: float, beam: int
 ) -> pa.Table:

@@ -265,7 +265,9 @@ def _top_hits(
 
     distinct, askers = _distinct_vectors(queries)
     visitors = materialize(_represented(distinct, index.pivots, probes))
-    vectors = _best(visit_shards(visitors, index.entries, meet, _HITS, QUERY_BLOCK), k + 1)
+    # There are at most MAX_CELLS cells.
+    visited = index.entries.join(F.broadcast(visitors.select("cell").distinct()), "cell", "semi")
+    vectors = _best(visit_shards(visitors, visited, meet, _HITS, QUERY_BLOCK), k + 1)
     return _handed_out(_best(_with_copies(vectors, index.members, k), k + 1), askers, k)
 
 

@@ -42,15 +42,15 @@ def sample_rows(rows: DataFrame, size: int, *keys: ColumnOrName) -> pa.Table:
 
 def deal(rows: DataFrame, name: str, size: int) -> DataFrame:
     """Number each ``id`` of a ``cell`` in column ``name``, with about ``size`` to a number."""
-    parts = rows.groupBy("cell").agg(F.ceil(F.count("*") / size).alias(name))
-    number = F.pmod(F.xxhash64(F.lit(name), "id"), F.col(name))
-    return rows.join(materialize(parts), "cell").withColumn(name, number)
+    last = rows.groupBy("cell").agg((F.ceil(F.count("*") / size) - 1).alias(name))
+    number = F.pmod(F.xxhash64(F.lit(name), "id"), F.col(name) + 1)
+    return _with_last(rows, last, name).withColumn(name, number)
 
 
 def copy_to_all(rows: DataFrame, dealt: DataFrame, name: str) -> DataFrame:
     """Repeat each row for every number that its ``cell`` has in column ``name`` of ``dealt``."""
-    last = materialize(dealt.groupBy("cell").agg(F.max(name).alias(name)))
-    return rows.join(last, "cell").withColumn(name, F.explode(F.sequence(F.lit(0), name)))
+    last = dealt.groupBy("cell").agg(F.max(name).alias(name))
+    return _with_last(rows, last, name).withColumn(name, F.explode(F.sequence(F.lit(0), name)))
 
 
 def visit_shards(
@@ -74,3 +74,9 @@ def visit_shards(
     left, right = copy_to_all(blocks, residents, "shard"), copy_to_all(residents, blocks, "block")
     sides = [side.toDF(*side.columns).groupBy(*tile) for side in (left, right)]
     return sides[0].cogroup(sides[1]).applyInArrow(meet_if_both, from_arrow_schema(layout))
+
+
+def _with_last(rows: DataFrame, last: DataFrame, name: str) -> DataFrame:
+    """Add each cell's last number. Only crowded cells are listed, so the list is usually small."""
+    crowded = materialize(last.where(F.col(name) > 0))
+    return rows.join(crowded, "cell", "left").withColumn(name, F.zeroifnull(name))

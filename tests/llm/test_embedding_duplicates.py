@@ -46,6 +46,14 @@ def test_walks_from_the_medoid_reach_their_targets():
     assert graph.shape == (1500, 16) and np.mean(ends[:, 0] == np.arange(1500)) > 0.95
 
 
+def test_a_walk_ranks_what_it_met_and_pads_a_beam_that_it_cannot_fill():
+    angles = np.radians([0, 40, 170, 90])
+    points = np.column_stack([np.cos(angles), np.sin(angles)])
+    graph = np.array([[1], [2], [pruned_graph.NONE], [0]])
+    ends = pruned_graph.greedy_search(points, graph, 0, points[[1]], beam=4)
+    assert ends.tolist() == [[1, 0, 2, pruned_graph.NONE]]
+
+
 @pytest.mark.parametrize("noise", [0, 1e-6, 1e-3, 1e-2, 0.12])
 def test_walks_are_not_trapped_by_tight_crowds(noise):
     crowds = unit_vectors(1, 10).repeat(60, axis=0) + noise * unit_vectors(2, 600)
@@ -104,6 +112,19 @@ def test_odd_rows_link_with_nothing(spark):
     ]
 
 
+def test_copies_stay_within_their_label_whatever_the_sign_of_a_zero(spark):
+    vectors = [[1.0, 0.0], [1.0, -0.0], [1.0, 0.0], [1.0, 0.0], [1.0, 0.0], [1.0, 0.01]]
+    groups = embedding_duplicate_groups(embeddings(spark, vectors, [0, 0, 1, 1, None, 0]))
+    assert tuples(groups.orderBy("vec_id"), "n_links", "component_id") == [
+        (2, 0),
+        (2, 0),
+        (1, 2),
+        (1, 2),
+        (0, 4),
+        (2, 0),
+    ]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert records(embedding_duplicate_groups(embeddings(spark, []))) == []
 
