@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
 
 import numpy as np
@@ -11,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agendario.llm.batches import PerWorker, columns_of, map_slices, whole_text
+from agendario.llm.batches import PerWorker, columns_of, map_slices, slices, whole_text
 from agendario.llm.lexicon import (
     STARTER_LEXICON,
     STEM_MARK,
@@ -37,6 +36,7 @@ MIN_RATE_RATIO = 8
 
 _RIDGE = 0.1
 _WEIGHT_COST = 0.1
+_USES = ("toxic_texts", "in_toxic", "in_clean")
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon = STARTER_LEXICON) -> DataFrame:
@@ -96,6 +96,26 @@ def learn_lexicon(
     return replace(start, weights=kept, bias=min(bias, -1.0))
 
 
+def term_uses(labelled: DataFrame) -> DataFrame:
+    """Count every folded word and stem, as a ``term``, in texts whose ``toxic`` is 0 or 1.
+
+    Returns its uses ``in_toxic`` and ``in_clean`` texts, and the ``toxic_texts`` that hold it. Null
+    and empty texts add nothing. Tasks sum over many texts before a count leaves them.
+    """
+    table = PerWorker(labelled.sparkSession, np.asarray, folding_table())
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (rows for batch in batches for rows in slices(batch)):
+            folded = [readings(text, table.get())[0] for text in rows["text"].to_pylist()]
+            words = pa.array(folded, pa.list_(pa.string()))
+            yield from _uses_in_slice(words, rows["toxic"].to_numpy())
+
+    partial = labelled.select("toxic", whole_text("text").alias("text")).mapInArrow(
+        count, "term string, toxic_texts long, in_toxic long, in_clean long"
+    )
+    return partial.groupBy("term").agg(*[F.sum(name).alias(name) for name in _USES])
+
+
 def _per_hundred_words(count: int, n_words: int) -> float:
     return 100 * count / (n_words + LENGTH_PRIOR)
 
@@ -142,21 +162,7 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, docs_per_label: int) ->
 
 
 def _typical_terms(sample: DataFrame, limit: int) -> list[str]:
-    table = PerWorker(sample.sparkSession, np.asarray, folding_table())
-
-    def count_terms(texts: pa.Array) -> pa.Array:
-        counts = [_term_counts(readings(text, table.get())[0]) for text in texts.to_pylist()]
-        return pa.array(counts, pa.map_(pa.string(), pa.int32()))
-
-    counts = map_slices(whole_text("text"), count_terms, "map<string, int>")
-    uses = sample.select("toxic", F.explode(counts).alias("term", "n"))
-    terms = materialize(
-        uses.groupBy("term").agg(
-            F.sum("toxic").alias("toxic_texts"),
-            F.sum(F.col("n") * F.col("toxic")).alias("in_toxic"),
-            F.sum(F.col("n") * (1 - F.col("toxic"))).alias("in_clean"),
-        )
-    )
+    terms = materialize(term_uses(sample))
     all_toxic, all_clean = terms.agg(F.sum("in_toxic"), F.sum("in_clean")).first()
     ratio = F.col("in_toxic") / (F.col("in_clean") + 1) * ((all_clean or 1) / (all_toxic or 1))
     typical = terms.where((F.col("toxic_texts") >= MIN_TOXIC_TEXTS) & (ratio >= MIN_RATE_RATIO))
@@ -164,8 +170,18 @@ def _typical_terms(sample: DataFrame, limit: int) -> list[str]:
     return [row.term for row in best.collect()]
 
 
-def _term_counts(words: list[str]) -> dict[str, int]:
-    counts = Counter(words)
-    for length in STEM_LENGTHS:
-        counts.update([word[:length] + STEM_MARK for word in words if len(word) >= length])
-    return counts
+def _uses_in_slice(words: pa.ListArray, toxic: np.ndarray) -> Iterator[pa.RecordBatch]:
+    coded = words.flatten().dictionary_encode()
+    word_at, text_at = coded.indices.to_numpy(), words.value_parent_indices().to_numpy()
+    distinct, is_toxic = coded.dictionary.to_pylist(), toxic[text_at] == 1
+    stems = (
+        [word[:length] + STEM_MARK if len(word) >= length else None for word in distinct]
+        for length in STEM_LENGTHS
+    )
+    for forms in (distinct, *stems):
+        terms = pa.array(forms, pa.string()).dictionary_encode(null_encoding="encode")
+        term_at, n_terms = terms.indices.to_numpy()[word_at], len(terms.dictionary)
+        once_a_text = np.unique(text_at[is_toxic] * n_terms + term_at[is_toxic]) % n_terms
+        uses = once_a_text, term_at[is_toxic], term_at[~is_toxic]
+        counts = [np.bincount(used, minlength=n_terms) for used in uses]
+        yield pa.record_batch([terms.dictionary, *counts], ["term", *_USES]).drop_null()

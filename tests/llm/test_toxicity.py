@@ -7,14 +7,21 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from agendario.llm import queries
-from agendario.llm.lexicon import STARTER_LEXICON, Lexicon, Matcher, folding_table
-from agendario.llm.toxicity import drop_toxic, learn_lexicon, score_toxicity
+from agendario.llm.lexicon import STARTER_LEXICON, Lexicon, Matcher, folding_table, readings
+from agendario.llm.toxicity import (
+    STEM_LENGTHS,
+    drop_toxic,
+    learn_lexicon,
+    score_toxicity,
+    term_uses,
+)
 from tests.llm.support import ODD_TEXTS, documents, prose, stored, with_clashes
 from tests.support import records, tuples
 
@@ -72,6 +79,21 @@ def test_odd_rows_get_the_score_of_the_bias(spark, lexicon):
     assert records(score_toxicity(docs.limit(0), lexicon)) == []
 
 
+def test_term_uses_equal_counting_text_by_text(spark):
+    texts = [*(prose(seed % 20, 40) for seed in range(30)), "L0ser losers ñandú", None, "", "?"]
+    rows = [(at % 2, text) for at, text in enumerate(texts)]
+    holders, uses = Counter(), (Counter(), Counter())
+    for toxic, text in rows:
+        words = readings(text or "", folding_table())[0]
+        terms = words + [f"{word[:n]}*" for word in words for n in STEM_LENGTHS if len(word) >= n]
+        uses[toxic].update(terms)
+        holders.update(set(terms) if toxic else ())
+    expected = [(term, holders[term], uses[1][term], uses[0][term]) for term in uses[0] + uses[1]]
+    labelled = spark.createDataFrame(rows, "toxic int, text string")
+    assert sorted(tuples(term_uses(labelled))) == sorted(expected)
+    assert tuples(term_uses(labelled.where("text is null"))) == []
+
+
 def test_labels_teach_new_stems_and_clear_harmless_terms(spark):
     toxic = [f"{prose(seed, 60)} zorgat{prose(seed, 1)} zorgata" for seed in range(40)]
     clean = [f"{prose(seed, 60)} clown clown" for seed in range(40, 200)]
