@@ -3,9 +3,10 @@
 Equal vectors are one node. The nodes of each label are split into overlapping clusters, every shard
 of a cluster builds a graph, and a node's adjacency lists from all its shards are united. Each node
 then walks from the medoids of its home cluster's shards and widens the search while it finds more.
-Tasks return counts and a spanning star, never the pairs, so a huge group costs no more rows than
-it has searches. In the tight core of a crowded cluster, the triangle inequality verifies all links
-at once. Its nodes only have to be found by the others, so it costs in proportion to its size.
+A link counts once, whichever end finds it. Links travel as bit matrices, never as rows, and those
+between the same two home shards are united into counts and spanning stars. In the tight core of a
+crowded cluster, the triangle inequality verifies all links at once. Its nodes only have to be found
+by the others, so it costs in proportion to its size.
 """
 
 from __future__ import annotations
@@ -17,8 +18,9 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from agendario.llm import pruned_graph
 from agendario.llm.batches import bounds_of, columns_of
@@ -30,6 +32,19 @@ from agendario.session import materialize
 
 _FINDINGS = pa.schema({"id": pa.int64(), "n_links": pa.int64(), "root": pa.int64()})
 
+# Links between the home shards ``low`` and ``high``: one bit for each of the first ``n_asking``
+# ids with each of the remaining ones.
+_PATCHES = pa.schema(
+    {
+        "low": pa.int64(),
+        "high": pa.int64(),
+        "ids": pa.list_(pa.int64()),
+        "copies": pa.list_(pa.int64()),
+        "n_asking": pa.int64(),
+        "bits": pa.binary(),
+    }
+)
+
 
 @dataclass(frozen=True)
 class GraphSearch:
@@ -147,12 +162,13 @@ def _search_cells(
         edges = graph != pruned_graph.NONE
         bounds = bounds_of(edges.sum(axis=1)).astype(np.int32)
         near = pa.ListArray.from_arrays(bounds, ids[graph[edges]])
-        return shard.select(["cell", "shard", "id"]).append_column("near", near)
+        return shard.select(["cell", "shard", "id", "home"]).append_column("near", near)
 
     def meet(block: pa.Table, residents: pa.Table) -> pa.Table:
         is_list = residents["near"].is_valid()
-        nodes = residents.drop_columns("near").filter(pc.invert(is_list))
-        shard = nodes.append_column("near", residents["near"].filter(is_list))
+        shard = residents.drop_columns(["near", "home_shard"]).filter(pc.invert(is_list))
+        for name in ("near", "home_shard"):
+            shard = shard.append_column(name, residents[name].filter(is_list))
         return _search_shard(block, shard, width, threshold, search.beam)
 
     members = mark_cores(members, width, threshold, search.shard_size)
@@ -165,29 +181,39 @@ def _search_cells(
     to_cores = outer.join(cores, "cell", "left_semi").withColumn("cell", core_cell)
 
     shards = deal(placed, "shard", search.shard_size)
-    layout = "cell long, shard long, id long, near array<long>"
-    lists = _united(shards.groupBy("cell", "shard").applyInArrow(adjacency_lists, layout))
+    layout = "cell long, shard long, id long, home boolean, near array<long>"
+    united = _united(shards.groupBy("cell", "shard").applyInArrow(adjacency_lists, layout))
+    lists = united.select("id", "near", "home_shard", F.inline("places"))
     # A node's vector and its list reach a shard as two rows; a join would shuffle the vectors.
     residents = shards.unionByName(lists, allowMissingColumns=True)
-    visitors = outer.where("home").unionByName(to_cores)
-    found = visit_shards(visitors, residents, meet, _FINDINGS, search.shard_size // 2)
+    at_home = shards.where("home and not core").withColumn("home_shard", _home_shard())
+    visitors = at_home.drop("shard").unionByName(
+        to_cores.join(united.select("id", "home_shard"), "id")
+    )
+    patches = visit_shards(visitors, residents, meet, _PATCHES, search.shard_size // 2)
+    found = patches.groupBy("low", "high").applyInArrow(_reconcile, from_arrow_schema(_FINDINGS))
     n_links = (F.col("total") - F.col("copies")).alias("n_links")
     return found.unionByName(inner.join(cores, "cell").select("id", n_links, "root"))
 
 
+def _home_shard() -> Column:
+    """A name for the row's shard if the row is at home there, and null otherwise."""
+    return F.when(F.col("home"), F.xxhash64("cell", "shard"))
+
+
 def _united(lists: DataFrame) -> DataFrame:
-    """The union of each node's ``near`` lists, for every ``cell`` and ``shard`` that holds it."""
+    """Each node's united ``near`` lists, its ``home_shard`` and all ``places`` that hold it."""
     near = F.sort_array(F.array_distinct(F.flatten(F.collect_list("near")))).alias("near")
     places = F.collect_list(F.struct("cell", "shard")).alias("places")
-    united = materialize(lists.groupBy("id").agg(near, places))
-    return united.select("id", "near", F.inline("places"))
+    home_shard = F.max(_home_shard()).alias("home_shard")
+    return materialize(lists.groupBy("id").agg(near, places, home_shard))
 
 
 def _search_shard(
     block: pa.Table, shard: pa.Table, width: int, threshold: float, beam: int
 ) -> pa.Table:
-    """The links from a block to a shard. Each counts only where its smaller id is at home."""
-    (own_ids, own_copies), (ids, copies) = (columns_of(x, "id", "copies") for x in (block, shard))
+    """All links that the searches of a block find in a shard, as patches."""
+    own_ids, ids = (x["id"].to_numpy() for x in (block, shard))
     queries, points = (directions(to_matrix(x["vector"], width)) for x in (block, shard))
 
     def positions(wanted: pa.ChunkedArray) -> np.ndarray:
@@ -202,12 +228,45 @@ def _search_shard(
     # A walk can end in a local optimum, so a query that lives in this shard also starts at itself.
     seeds = np.column_stack([ends, positions(block["id"])])
     within = pruned_graph.expand_range(points, graph, queries, seeds, threshold)
-
-    (at_home,), (in_core,) = columns_of(block, "home"), columns_of(shard, "core")
-    counts_here = np.where(np.less.outer(own_ids, ids), at_home[:, None], in_core)
-    asking, found = (within & counts_here).nonzero()
-    nodes, roots = local_components(own_ids[asking], ids[found])
-    n_links = np.zeros(len(nodes), np.int64)
-    np.add.at(n_links, np.searchsorted(nodes, own_ids)[asking], copies[found])
-    np.add.at(n_links, np.searchsorted(nodes, ids)[found], own_copies[asking])
-    return pa.table([nodes, n_links, roots], schema=_FINDINGS)
+    return _as_patches(block, shard, within & np.not_equal.outer(own_ids, ids))
+
+
+def _as_patches(block: pa.Table, shard: pa.Table, linked: np.ndarray) -> pa.Table:
+    """Cut a matrix of links by the home shards of their ends, leaving out nodes without a link."""
+    own_ids, own_copies, own_homes = columns_of(block, "id", "copies", "home_shard")
+    ids, copies, homes = columns_of(shard, "id", "copies", "home_shard")
+    patches = []
+    for own_home in np.unique(own_homes):
+        rows = np.flatnonzero(own_homes == own_home)
+        reached = linked[rows].any(axis=0)
+        for home in np.unique(homes[reached]):
+            found = np.flatnonzero(reached & (homes == home))
+            bits = linked[np.ix_(rows, found)]
+            has_link = bits.any(axis=1)
+            asking = rows[has_link]
+            patches.append(
+                {
+                    "low": min(own_home, home),
+                    "high": max(own_home, home),
+                    "ids": np.concatenate([own_ids[asking], ids[found]]),
+                    "copies": np.concatenate([own_copies[asking], copies[found]]),
+                    "n_asking": len(asking),
+                    "bits": np.packbits(bits[has_link]).tobytes(),
+                }
+            )
+    return pa.Table.from_pylist(patches, _PATCHES)
+
+
+def _reconcile(patches: pa.Table) -> pa.Table:
+    """Counts and stars from all patches between two home shards, taking each link once."""
+    ids, copies = (pc.list_flatten(patches[name]).to_numpy() for name in ("ids", "copies"))
+    nodes, firsts = np.unique(ids, return_index=True)
+    linked = np.zeros((len(nodes), len(nodes)), bool)
+    for own_ids, n_asking, packed in zip(*columns_of(patches, "ids", "n_asking", "bits")):
+        asking, found = np.split(np.searchsorted(nodes, own_ids), [n_asking])
+        bits = np.unpackbits(np.frombuffer(packed, np.uint8), count=len(asking) * len(found))
+        linked[np.ix_(asking, found)] |= bits.view(bool).reshape(len(asking), len(found))
+    linked |= linked.T
+    n_links = np.einsum("ij,j->i", linked, copies[firsts])
+    _, roots = local_components(*np.triu(linked).nonzero())
+    return pa.table([nodes, n_links, nodes[roots]], schema=_FINDINGS)

@@ -8,9 +8,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from agendario.llm import pruned_graph, queries
+from agendario.llm import embedding_duplicates, pruned_graph, queries
 from agendario.llm.cells import mark_cores
 from agendario.llm.embedding_duplicates import GraphSearch, embedding_duplicate_groups
+from agendario.session import materialize
 from tests.llm.support import components, embeddings, stored, unit_vectors, with_clashes
 from tests.support import assert_same_rows, records, tuples
 
@@ -77,6 +78,26 @@ def test_twins_chains_copies_and_a_group_of_a_third(spark):
     assert_same_rows(groups, plain_groups(vectors, labels))
 
 
+@pytest.mark.parametrize("shard_size", [2048, 20], ids=["no core", "core"])
+def test_a_link_counts_once_whichever_end_finds_it(spark, monkeypatch, shard_size):
+    crowd = unit_vectors(3, 1) + 0.01 * unit_vectors(4, 30)
+    twins = with_twins(3, 0.1)
+    vectors = np.vstack([twins, crowd, twins[:1], twins[5:]])
+    # Of the twins (0, 3), (1, 4) and (2, 5), the smaller, the larger and both ids are guests.
+    # The border also cuts 6 and 35 off the crowd; 6 is the crowd's only node that is no guest.
+    cell, guests = F.col("id").isin(3, 4, 5, 6, 35).cast("long"), [0, 4, 2, 5, *range(7, 36)]
+
+    def two_cells(nodes, *_):
+        at_home = nodes.withColumns({"cell": cell, "home": F.lit(True)})
+        away = nodes.withColumns({"cell": 1 - cell, "home": F.lit(False)})
+        return materialize(at_home.union(away.where(F.col("id").isin(guests))))
+
+    monkeypatch.setattr(embedding_duplicates, "split_cells", two_cells)
+    search = GraphSearch(shard_size=shard_size, retries=0)
+    groups = embedding_duplicate_groups(embeddings(spark, vectors), search=search)
+    assert_same_rows(groups, plain_groups(vectors, [0] * len(vectors)))
+
+
 def test_a_core_holds_the_tight_rows_at_home_and_no_pair_below_the_threshold(spark):
     noise = np.linspace(0.0, 0.2, 400)
     crowd = unit_vectors(3, 1) + noise[:, None] * unit_vectors(4, 400)
