@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from agendario.llm.batches import bounds_of, columns_of
 from agendario.llm.cells import mark_cores, split_cells
 from agendario.llm.components import local_components, smallest_reachable
 from agendario.llm.tables import materialize_result, one_row_per_id
-from agendario.llm.vectors import deal, directions, is_usable, sample_rows, to_matrix, visit_shards
+from agendario.llm.vectors import deal, directions, is_usable, to_matrix, visit_shards
 from agendario.session import materialize
 
 _FINDINGS = pa.schema({"id": pa.int64(), "n_links": pa.int64(), "root": pa.int64()})
@@ -45,6 +46,10 @@ _PATCHES = pa.schema(
     }
 )
 
+# How many components of audited vectors travel with a task, and how many cosines it holds.
+_DRAWN_AT_ONCE = 1 << 21
+_COSINES_AT_ONCE = 1 << 20
+
 
 @dataclass(frozen=True)
 class GraphSearch:
@@ -52,8 +57,12 @@ class GraphSearch:
 
     About ``cell_size`` nodes are at home in a cluster, and one split makes up to ``fan_out``
     clusters. Clusters overlap by ``overlap`` times what a link at the threshold typically spans
-    along one axis. One with over ``shard_size`` nodes is dealt into shards. ``audit_size`` nodes
-    are compared with all others; below ``min_recall``, overlap and beam double, ``retries`` times.
+    along one axis. One with over ``shard_size`` nodes is dealt into shards.
+
+    The audit compares ``audit_size`` nodes with all others of their label. It draws more until
+    ``audit_linked`` have links outside a crowd, that is to at most ``degree`` nodes, or none is
+    left. So a table with fewer such nodes has all its pairs compared, unless ``audit_linked`` is 0.
+    Below ``min_recall`` inside or outside the crowds, overlap and beam double, ``retries`` times.
     """
 
     cell_size: int = 512
@@ -66,6 +75,7 @@ class GraphSearch:
     audit_size: int = 1000
     min_recall: float = 0.98
     retries: int = 3
+    audit_linked: int = 200
 
 
 def embedding_duplicate_groups(
@@ -74,7 +84,8 @@ def embedding_duplicate_groups(
     """Link each ``embedding`` to those of its ``label`` at a cosine of at least ``threshold``.
 
     Returns ``vec_id``, ``n_links``, ``component_id`` (the smallest id reachable), ``kept`` (it is
-    that id) and ``audited_recall``, the mean share of their true links that the audited nodes got.
+    that id) and ``audited_recall``, the mean share of their true links that the audited nodes got:
+    the lower of the means inside and outside the crowds, or null if no audited node has a link.
     Every link is verified in double precision and counts for both ends. Raises if the recall is
     still too low after the last retry.
 
@@ -104,7 +115,7 @@ def embedding_duplicate_groups(
             (F.zeroifnull("n_links") + F.zeroifnull(F.col("copies") - 1)).alias("n_links"),
             component.alias("component_id"),
             (component == F.col("vec_id")).alias("kept"),
-            F.lit(recall).alias("audited_recall"),
+            F.lit(recall).cast("double").alias("audited_recall"),
         )
 
     return materialize_result(embeddings.sparkSession, build)
@@ -112,18 +123,20 @@ def embedding_duplicate_groups(
 
 def _audited_findings(
     nodes: DataFrame, threshold: float, search: GraphSearch
-) -> tuple[DataFrame, float]:
+) -> tuple[DataFrame, float | None]:
     width = nodes.agg(F.max(F.size("vector"))).first()[0] or 1
     radius = math.sqrt(2 - 2 * threshold)
-    truth = materialize(_true_link_counts(nodes, width, threshold, search.audit_size))
+    truth = _audit_sample(nodes, width, threshold, search)
     for _ in range(search.retries + 1):
         margin = radius * min(1, search.overlap / math.sqrt(width))
         members = split_cells(nodes, width, search.cell_size, search.fan_out, margin, radius)
         findings = materialize(_search_cells(members, width, threshold, search))
         audited = truth.join(_link_counts(findings), "id", "left")
-        recall = audited.agg(F.avg(F.zeroifnull("n_links") / F.col("expected"))).first()[0]
+        share, in_crowd = F.zeroifnull("n_links") / F.col("expected"), F.col("in_crowd")
+        means = [F.avg(F.when(part, share)) for part in (in_crowd, ~in_crowd)]
+        recall = audited.agg(F.least(*means)).first()[0]
         if recall is None or recall >= search.min_recall:
-            return findings, 1.0 if recall is None else recall
+            return findings, recall
         search = replace(search, overlap=2 * search.overlap, beam=2 * search.beam)
     raise RuntimeError(f"The audit found a recall of {recall:.3f}; raise the degree or the beam.")
 
@@ -132,24 +145,50 @@ def _link_counts(findings: DataFrame) -> DataFrame:
     return findings.groupBy("id").agg(F.sum("n_links").alias("n_links"))
 
 
-def _true_link_counts(nodes: DataFrame, width: int, threshold: float, size: int) -> DataFrame:
-    """How many links brute force has ``expected`` for those of ``size`` sampled nodes with any."""
-    sample = sample_rows(nodes, size, F.lit("audit"), "id")
+def _audit_sample(nodes: DataFrame, width: int, threshold: float, search: GraphSearch) -> DataFrame:
+    """The ``expected`` links of each drawn ``id`` that has any, and whether it is ``in_crowd``."""
+    # The hash of one long is one-to-one, so a draw can go on exactly where the last one ended.
+    left = numbered = nodes.withColumn("draw", F.xxhash64(F.lit("audit"), "id"))
+    in_crowd = (F.col("partners") > search.degree).alias("in_crowd")
+    size, missing, parts = search.audit_size, search.audit_linked, []
+    while True:
+        sample = left.orderBy("draw").limit(size).toArrow()
+        counts = _true_link_counts(nodes, sample, width, threshold)
+        parts.append(materialize(counts.select("id", "expected", in_crowd)))
+        missing -= parts[-1].where("not in_crowd").count()
+        if missing <= 0 or len(sample) < max(size, 1):
+            return reduce(DataFrame.unionByName, parts)
+        left = numbered.where(F.col("draw") > pc.max(sample["draw"]).as_py())
+        size = max(size, min(4 * size, _DRAWN_AT_ONCE // width))
+
+
+def _true_link_counts(
+    nodes: DataFrame, sample: pa.Table, width: int, threshold: float
+) -> DataFrame:
+    """By brute force, each sampled node's distinct ``partners`` and its ``expected`` links."""
     sample_ids, sample_cells = columns_of(sample, "id", "cell")
     probes = directions(to_matrix(sample["vector"], width))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(probes), np.int64)
+        partners, links = np.zeros((2, len(probes)), np.int64)
         for batch in batches:
             ids, cells, copies = columns_of(batch, "id", "cell", "copies")
-            linked = probes @ directions(to_matrix(batch["vector"], width)).T >= threshold
-            linked &= np.equal.outer(sample_cells, cells) & np.not_equal.outer(sample_ids, ids)
-            probe, other = linked.nonzero()
-            np.add.at(counts, probe, copies[other])
-        yield pa.record_batch({"id": sample_ids[counts > 0], "n": counts[counts > 0]})
-
-    partial = nodes.mapInArrow(count, "id long, n long")
-    return partial.groupBy("id").agg(F.sum("n").alias("expected"))
+            points = directions(to_matrix(batch["vector"], width))
+            for cell in np.intersect1d(cells, sample_cells):
+                drawn, others = np.flatnonzero(sample_cells == cell), np.flatnonzero(cells == cell)
+                targets, step = points[others].T, max(1, _COSINES_AT_ONCE // len(others))
+                for some in np.split(drawn, range(step, len(drawn), step)):
+                    hits = np.flatnonzero(probes[some] @ targets >= threshold)
+                    probe, other = some[hits // len(others)], others[hits % len(others)]
+                    apart = sample_ids[probe] != ids[other]
+                    np.add.at(partners, probe[apart], 1)
+                    np.add.at(links, probe[apart], copies[other[apart]])
+        counts = pa.record_batch({"id": sample_ids, "partners": partners, "links": links})
+        yield counts.filter(pa.array(partners > 0))
+
+    partial = nodes.mapInArrow(count, "id long, partners long, links long")
+    totals = F.sum("partners").alias("partners"), F.sum("links").alias("expected")
+    return partial.groupBy("id").agg(*totals)
 
 
 def _search_cells(

@@ -121,6 +121,25 @@ def test_the_audit_widens_a_search_that_misses_links(spark):
     assert found >= 0.98 and rows[0]["audited_recall"] == pytest.approx(found, abs=0.01)
 
 
+@pytest.mark.parametrize(("crowd_size", "audit_size"), [(0, 5), (300, 1000)])
+def test_the_audit_notices_one_lost_pair(spark, monkeypatch, crowd_size, audit_size):
+    crowd = unit_vectors(3, 1) + 0.01 * unit_vectors(4, crowd_size)
+    table = embeddings(spark, np.vstack([with_twins(1, 0.1), unit_vectors(5, 100), crowd]))
+
+    def twins_apart(nodes, *_):
+        return nodes.withColumns({"cell": (F.col("id") == 0).cast("long"), "home": F.lit(True)})
+
+    monkeypatch.setattr(embedding_duplicates, "split_cells", twins_apart)
+    with pytest.raises(RuntimeError, match="recall of 0.000"):
+        embedding_duplicate_groups(table, search=GraphSearch(audit_size=audit_size, retries=0))
+
+
+def test_the_recall_is_unknown_without_a_link_to_audit(spark):
+    groups = embedding_duplicate_groups(embeddings(spark, unit_vectors(1, 5)))
+    assert tuples(groups, "audited_recall") == [(None,)] * 5
+    assert dict(groups.dtypes)["audited_recall"] == "double"
+
+
 def test_odd_rows_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]] * 2
     vectors = [[1.0, 0.0], [1e300], [1e300], [1.0, 0.0], [1.0, 0.0], [1.0, 0.0], [1.0, 0.0], *odd]
