@@ -101,11 +101,13 @@ def keep_languages(
 ) -> DataFrame:
     """The rows whose text is, by at least ``min_score``, in one of ``languages`` or any known one.
 
+    The languages also compete with evenly drawn pieces, so a text goes if none explains it better
+    than chance. That rejects gibberish and unrelated languages; a close relative can still pass.
     A model that knows no language can reject only the texts without a letter.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    prediction, wanted = _prediction(docs, model), list(languages or model.languages)
+    prediction, wanted = _prediction(docs, _with_chance(model)), list(languages or model.languages)
     return docs.where(prediction["lang_pred"].isin(wanted) & (prediction["score"] >= min_score))
 
 
@@ -151,6 +153,14 @@ class Scorer:
         return scores
 
 
+def _with_chance(model: LanguageModel) -> LanguageModel:
+    """Add a language in which all pieces are equally likely, under a name that no other has."""
+    n_pieces, name = len(model.log_probabilities), f"none of {', '.join(model.languages)}"
+    uniform = np.full((n_pieces, 1), -np.log(n_pieces), np.float32)
+    log_probabilities = np.hstack([model.log_probabilities, uniform])
+    return LanguageModel((*model.languages, name), log_probabilities, model.trie)
+
+
 def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
     if not model.languages:
         return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))

@@ -86,6 +86,13 @@ def test_the_filter_keeps_the_wanted_languages(spark, model):
     assert tuples(keep_languages(docs, model, ["hard"]), "doc_id") == [(1,)]
 
 
+def test_the_filter_drops_gibberish_and_unlearned_languages(spark, model):
+    # The gibberish and the foreign sentences are made up for the test.
+    unknown = ["xqjv bgdy qqhx vvjb ydgq", "Сегодня мы идём в театр", "今天我们去剧院"]
+    docs = documents(spark, [*(prose(7, 20, parts) for parts in SYLLABLES.values()), *unknown])
+    assert tuples(keep_languages(docs, model), "doc_id") == [(0,), (1,)]
+
+
 def test_without_labels_no_language_is_known(spark):
     docs = documents(spark, ["some words", "1"], lang=[None, None])
     empty = fit_language_model(docs, vocabulary_path(MULTILINGUAL_RANKS))
