@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from agendario.functions.columns import ColumnOrName, column
+from agendario.llm.tables import with_fields
 from agendario.llm.token_ids import ID_TYPE
 
 SEQUENCE_LENGTH = 2048
@@ -63,8 +64,7 @@ def pack_documents(
     longest_first = pieces.repartition("group").sortWithinPartitions(
         "group", F.desc("length"), *pieces.columns[1:]
     )
-    layout = f"{pieces.schema.toDDL()}, sequence_id long, offset long"
-    return longest_first.mapInArrow(lambda rows: _place(rows, capacity), layout).drop("group")
+    return with_fields(longest_first, _place(capacity), "sequence_id", "offset").drop("group")
 
 
 def assemble_sequences(
@@ -116,16 +116,25 @@ class TournamentTree:
             self._room[node] = max(self._room[2 * node], self._room[2 * node + 1])
 
 
-def _place(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.RecordBatch]:
-    """Place sorted pieces as they stream by, holding only the tree of the current group."""
-    current, tree = None, None
-    for batch in batches:
-        sequences, offsets = [], []
-        for group, length in zip(batch["group"].to_pylist(), batch["length"].to_pylist()):
-            if group != current:
-                current, tree = group, TournamentTree(capacity)
-            sequence, offset = tree.place(length)
-            sequences.append(group << _GROUP_SHIFT | sequence)
-            offsets.append(offset)
-        placed = batch.append_column("sequence_id", pa.array(sequences, pa.int64()))
-        yield placed.append_column("offset", pa.array(offsets, pa.int64()))
+def _place(capacity: int) -> Column:
+    """Place sorted pieces as they stream by, holding only the tree of the current group.
+
+    Python sees a piece's ``group`` and ``length``. Its ids stay with Spark, which can spill them.
+    """
+
+    @F.arrow_udf("sequence_id long, offset long")
+    def place(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        current, tree = None, None
+        for groups, lengths in batches:
+            sequences, offsets = [], []
+            for group, length in zip(groups.to_pylist(), lengths.to_pylist()):
+                if group != current:
+                    current, tree = group, TournamentTree(capacity)
+                sequence, offset = tree.place(length)
+                sequences.append(group << _GROUP_SHIFT | sequence)
+                offsets.append(offset)
+            places = [pa.array(sequences, pa.int64()), pa.array(offsets, pa.int64())]
+            yield pa.StructArray.from_arrays(places, ["sequence_id", "offset"])
+
+    # A place depends on the rows before it, so Spark must neither filter first nor drop the sort.
+    return place.asNondeterministic()("group", "length")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import tracemalloc
 from itertools import accumulate, product
 
 import pyarrow as pa
@@ -95,6 +96,23 @@ def test_the_memo_computes_a_string_once_until_it_is_full():
     assert asked == [b"a", b"b", b"c", b"a"]
 
 
+def test_the_memo_takes_little_more_memory_than_its_contents():
+    words = pa.array([b"%08d" % number for number in range(60_000)])
+    memo = Memo(lambda keys: [key[::-1] for key in keys])
+    memo.lookup(words[:1])
+    before = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        for first in range(0, len(words), 200):
+            memo.lookup(words[first : first + 200])
+        held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    finally:
+        tracemalloc.stop()
+    assert held < 50 * len(words)
+    values, which = memo.lookup(words[::-1])
+    assert values.take(which).to_pylist() == [word[::-1] for word in words[::-1].to_pylist()]
+
+
 def test_the_digests_of_the_sample_corpus(spark, data_dir, library):
     expected = [
         {

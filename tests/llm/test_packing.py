@@ -76,6 +76,20 @@ def test_each_group_is_packed_longest_first_whatever_the_partitions(spark):
     assert_same_rows(again, pieces)
 
 
+def test_placing_sends_no_ids_to_python(spark, capsys):
+    pack_documents(id_lists(spark, [(1, packed([6, 7]))]), "ids").explain()
+    (step,) = [line for line in capsys.readouterr().out.splitlines() if "Arrow" in line]
+    assert "length#" in step and "ids#" not in step
+
+
+def test_filtering_or_sorting_the_pieces_moves_none(spark):
+    docs = id_lists(spark, [(key, packed([key] * (1 + key * 7 % 40))) for key in range(100)])
+    pieces = pack_documents(docs, "ids", capacity=64)
+    placed = records(pieces)
+    assert_same_rows(pieces.where("length < 9"), [piece for piece in placed if piece["length"] < 9])
+    assert_same_rows(pieces.orderBy("doc_id"), placed)
+
+
 def test_odd_rows_keep_every_id_once(spark):
     ids = token_ids(spark, vocabulary_path(TRAINING_TOKENIZER), end_id=1)
     pieces = records(pack_documents(with_clashes(documents(spark, ODD_TEXTS)), ids))
