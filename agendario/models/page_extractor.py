@@ -9,18 +9,21 @@ read, so it also finds the events beyond the hosted extractor's input limit.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from agendario.functions.columns import bind, first_label
 from agendario.functions.markup import decode_entities, json_as_markup, without_scripts
 from agendario.functions.text import trim, words
 from agendario.models.categories import categorize_events, train_event_classifier
-from agendario.models.records import Record, find_records
+from agendario.models.records import find_records
 from agendario.models.text_classifier import TokenClassifier
 from agendario.operators.event_json import EVENT_FIELDS, explode_events, response_events
 from agendario.operators.harvest import last_responses
@@ -34,6 +37,11 @@ _LABELS = (*PAGE_FIELDS, OTHER)
 
 _TAG_START = r"(?=<[A-Za-z/!])"
 
+_EVENT = pa.schema(
+    {"item_no": pa.int32(), **dict.fromkeys(PAGE_FIELDS, pa.string()), "certainty": pa.float64()}
+)
+_EVENTS_PER_BATCH = 1024
+
 
 @dataclass(frozen=True)
 class PageExtractor:
@@ -61,17 +69,19 @@ class PageExtractor:
 
     def extract(self, fetches: DataFrame) -> DataFrame:
         """One row per event with a title, with the lowest ``confidence`` among its fragments."""
-        fragments = _fragmented(fetches).select(
-            "fetch_id", "tags", F.posexplode_outer("fragments").alias("position", "fragment")
+        labelled = self.fields.predict(
+            _fragment_rows(fetches), F.concat(_content_tokens(), _markup_tokens())
         )
-        once = fragments.dropna().withColumn("tags", F.when(F.col("position") == 0, F.col("tags")))
-        labelled = self.fields.predict(once, F.concat(_content_tokens(), _markup_tokens()))
         field = F.struct("position", "fragment.piece", "fragment.text", "predicted", "confidence")
-        fields = F.sort_array(F.collect_list(F.when(F.col("predicted") != OTHER, field)))
-        events = explode_events(
-            labelled.groupBy("fetch_id")
-            .agg(F.first("tags", ignorenulls=True).alias("tags"), fields.alias("fields"))
-            .select("fetch_id", _assemble("tags", "fields").alias("events"))
+        is_field = F.col("predicted") != OTHER
+        row = F.array(F.struct("tags", F.when(is_field, field).alias("field")))
+        # A filter on the prediction would make Spark classify every fragment twice.
+        needed = F.inline(F.when(is_field | F.col("tags").isNotNull(), row))
+        events = (
+            labelled.select("fetch_id", needed)
+            .repartition("fetch_id")
+            .sortWithinPartitions("fetch_id", "field")
+            .mapInArrow(_assemble, from_arrow_schema(_EVENT).add(labelled.schema["fetch_id"]))
         )
         return (
             categorize_events(self.categories, events)
@@ -133,6 +143,18 @@ def _fragmented(fetches: DataFrame) -> DataFrame:
     )
 
 
+def _fragment_rows(fetches: DataFrame) -> DataFrame:
+    """Each ``fragment`` with its ``position``. Only the first of a page has the page's ``tags``."""
+
+    # Choosing after the explode would copy all tags into each row that waits for the classifier.
+    def as_row(fragment: Column, position: Column) -> Column:
+        tags = F.when(position == 0, F.col("tags")).alias("tags")
+        return F.struct(tags, position.alias("position"), fragment.alias("fragment"))
+
+    rows = _fragmented(fetches).select("fetch_id", F.inline_outer(F.transform("fragments", as_row)))
+    return rows.dropna(subset=["fetch_id", "fragment"])
+
+
 def _tag_label(piece: Column) -> Column:
     name = F.lower(F.regexp_extract(piece, r"^<(/?[\w-]+)", 1))
     return F.concat_ws(".", name, F.regexp_extract(piece, r"""^<[^>]*?\sclass=["']([^"']*)""", 1))
@@ -191,17 +213,25 @@ def _labelled(answered: DataFrame) -> DataFrame:
     return pages.select(F.inline(bind(F.transform("fragments", with_label), trusted)))
 
 
-def _assemble(tags: str, fields: str) -> Column:
-    """A page's events, each with the lowest confidence among its fields as its ``certainty``."""
-    layout = pa.struct({**dict.fromkeys(PAGE_FIELDS, pa.string()), "certainty": pa.float64()})
-
-    def as_event(record: Record) -> dict:
-        certainty = min(field["confidence"] for field in record.values())
-        return {name: field["text"] for name, field in record.items()} | {"certainty": certainty}
+def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn sorted fields into events as they stream by, holding one page at a time."""
+    rows = (
+        row
+        for batch in batches
+        for row in zip(batch["fetch_id"], batch["tags"], batch["field"].to_pylist())
+    )
+    pages = groupby(rows, itemgetter(0))
+    found = ((fetch_id, event) for fetch_id, page in pages for event in _page_events(page))
+    while some := list(islice(found, _EVENTS_PER_BATCH)):
+        ids, events = zip(*some)
+        yield pa.RecordBatch.from_pylist(events, _EVENT).append_column("fetch_id", pa.array(ids))
 
-    @F.arrow_udf(from_arrow_type(pa.list_(layout)))
-    def assemble(tags: pa.Array, fields: pa.Array) -> pa.Array:
-        pages = (find_records(*(part.as_py() for part in page)) for page in zip(tags, fields))
-        return pa.array([list(map(as_event, records)) for records in pages], pa.list_(layout))
 
-    return assemble(tags, fields)
+def _page_events(rows: Iterable[tuple]) -> Iterator[dict]:
+    """A page's events, each with the lowest confidence among its fields as its ``certainty``."""
+    _, tag_lists, fields = zip(*rows)
+    tags = next(tags for tags in tag_lists if tags.is_valid).as_py()
+    for item_no, record in enumerate(find_records(tags, list(filter(None, fields))), start=1):
+        certainty = min(field["confidence"] for field in record.values())
+        texts = {name: field["text"] for name, field in record.items()}
+        yield {"item_no": item_no, **texts, "certainty": certainty}

@@ -5,13 +5,15 @@ from __future__ import annotations
 import json
 import re
 from collections import Counter
+from itertools import islice
 from statistics import mean
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from agendario.functions.times import DAY, instant
-from agendario.models import categories, error_causes, forecast, topics, users
+from agendario.models import categories, error_causes, forecast, page_extractor, topics, users
 from agendario.models.page_extractor import PageExtractor
 from agendario.plans import training
 from agendario.queries import TRAINING_CUTOFF, models
@@ -198,6 +200,40 @@ def test_plain_tables_entities_and_unusual_json_members(spark, model):
     assert tuples(found, "titulo", "fecha_original", "ubicacion") == events * 2
 
 
+def test_events_come_out_while_pages_stream_in_and_a_page_may_span_batches():
+    # The listings are made up for the test.
+    kinds, n_pages, read = ("titulo", "fecha_original", "ubicacion"), 5000, []
+
+    def rows():
+        for page in range(n_pages):
+            read.append(page)
+            yield {"fetch_id": page, "tags": ["p", "/p"] * 3, "field": None}
+            for at, kind in enumerate(kinds):
+                field = {"piece": 2 * at, "text": str(page), "predicted": kind, "confidence": 1.0}
+                yield {"fetch_id": page, "tags": None, "field": field}
+
+    source = rows()
+    batches = map(pa.RecordBatch.from_pylist, iter(lambda: list(islice(source, 101)), []))
+    events = page_extractor._assemble(batches)
+    first = next(events)
+    assert len(read) < n_pages / 2
+    found = pa.Table.from_batches([first, *events]).select(["fetch_id", "item_no", *kinds])
+    assert found.to_pylist() == [
+        {"fetch_id": page, "item_no": 1, **dict.fromkeys(kinds, str(page))}
+        for page in range(n_pages)
+    ]
+
+
+def test_a_long_page_keeps_all_its_events_in_order(spark, model):
+    # The listings are made up for the test.
+    titles = [f"Ciclo de cine Música {name}" for name in ("Alfa", "Beta", "Gama")] * 900
+    about = "Proyección seguida de un debate."
+    rest = ["Sábado 2 de Marzo, 21:00 hs", "Sala Córdoba, Centro", about]
+    cells = "".join(f"<tr><td>{'</td><td>'.join([title, *rest])}</td></tr>" for title in titles)
+    found = model.extract(frame(spark, FETCHES, [fetch(1, body=f"<table>{cells}</table>")]))
+    assert sorted(tuples(found, "item_no", "titulo")) == list(enumerate(titles, start=1))
+
+
 def test_topics_ignore_filler_that_served_requests_have_too(spark):
     # The requests are made up for the test.
     wishes = {"teatro": "cultura", "un recital": "shows", "Karaoke": None, "juegos de mesa": None}
