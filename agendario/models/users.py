@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,7 +40,7 @@ def predict_returns(
     current = _habits(requests, cutoff, horizon)
     if 0 < returned < chats:
         model = LogisticRegression(regParam=0.01, maxIter=25).fit(examples)
-        current, chance = model.transform(current), vector_to_array("probability")[1]
+        chance = _probability(model)
     else:
         chance = F.lit((returned + 1) / (chats + 2))
     return current.select(
@@ -89,6 +89,17 @@ def rank_interests(log: DataFrame, cutoff: datetime) -> DataFrame:
     )
 
 
+def _probability(model: LogisticRegressionModel) -> Column:
+    """The model's probability of label 1 for ``features``, from its coefficients alone.
+
+    Its ``transform`` ships the training summary and with it the session, which cannot be serialized
+    once any job of the session has used ``observe``.
+    """
+    features, weights = vector_to_array("features"), model.coefficients.toArray().tolist()
+    margin = sum(features[i] * weight for i, weight in enumerate(weights))
+    return 1 / (1 + F.exp(-(margin + model.intercept)))
+
+
 def _days_before(moment: datetime) -> Column:
     return micros_between("ts", instant(moment)) / micros(DAY)
 

@@ -10,6 +10,7 @@ from statistics import mean
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from agendario.functions.times import DAY, instant
@@ -75,6 +76,14 @@ def test_returning_users_get_higher_probabilities(spark, data_dir):
     assert mean((a > b) + (a == b) / 2 for a in back for b in gone) >= 0.85
 
 
+def test_returns_are_predicted_in_a_session_that_has_observed_metrics(spark, data_dir):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("rows")).collect()
+    assert seen.get == {"rows": 3}
+    chances = set(tuples(models.user_return_model(spark, data_dir), "return_probability"))
+    assert len(chances) > 1 and all(0 <= chance <= 1 for (chance,) in chances)
+
+
 def test_the_top_interest_beats_the_most_popular_category(spark, large_dir, categorized):
     ranked = models.user_interest_model(spark, large_dir)
     favourite = by_key(ranked.where("interest_rank = 1"), "chat_id", "categoria")
