@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from agendario.llm.batches import flatten, slices, split_at, whole_text
+from agendario.llm.batches import flatten, limit_batches, slices, split_at, whole_text
 from agendario.llm.plane_format import PLANE_BITS, PlaneReader, PlaneWriter
 from agendario.llm.token_ids import ID_TYPE, TokenEncoder
 
@@ -48,6 +48,7 @@ def write_token_files(
     if plane_bits not in PLANE_BITS:
         raise ValueError(f"plane_bits must be one of {PLANE_BITS}.")
     location = _qualified(docs.sparkSession, folder)
+    limit_batches(docs.sparkSession)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, path = _open_folder(location)

@@ -10,7 +10,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agendario.llm.batches import PerWorker, columns_of, map_slices, slices, whole_text
+from agendario.llm.batches import (
+    PerWorker,
+    columns_of,
+    limit_batches,
+    map_slices,
+    slices,
+    whole_text,
+)
 from agendario.llm.lexicon import (
     STARTER_LEXICON,
     STEM_MARK,
@@ -102,6 +109,7 @@ def term_uses(labelled: DataFrame) -> DataFrame:
     Returns its uses ``in_toxic`` and ``in_clean`` texts, and the ``toxic_texts`` that hold it. Null
     and empty texts add nothing. Tasks sum over many texts before a count leaves them.
     """
+    limit_batches(labelled.sparkSession)
     table = PerWorker(labelled.sparkSession, np.asarray, folding_table())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
